@@ -1,0 +1,117 @@
+"""A hierarchical grid of nearly equal hexagons over the whole globe, in Spark expressions.
+
+Each edge of an icosahedron is cut into 2**resolution steps, which lays a triangular lattice over its
+faces. A cell is what lies nearest to one lattice point: a hexagon, or a pentagon at the twelve
+corners. Positions on a face are measured by spherical areas, which keeps the cells even.
+
+A cell's number holds its resolution and its steps towards up to three corners. Corners with no
+steps are left out, so a cell on an edge has the same number from both faces.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hazardlake.functions.columns import ColumnLike, as_column, with_computed
+from hazardlake.functions.geo import unit_vector
+
+MAX_RESOLUTION = 14
+
+_STEP_BITS = MAX_RESOLUTION + 1
+_CORNER_BITS = _STEP_BITS + 4
+
+_GOLDEN = (1 + math.sqrt(5)) / 2
+_SHORT, _LONG = 1 / math.hypot(1, _GOLDEN), _GOLDEN / math.hypot(1, _GOLDEN)
+_CORNERS = [
+    corner
+    for short in (-_SHORT, _SHORT)
+    for long in (-_LONG, _LONG)
+    for corner in ((0.0, short, long), (short, long, 0.0), (long, 0.0, short))
+]
+# Of one face on the unit sphere: the cosine between two corners, their triple product, and its area.
+_COSINE = 1 / math.sqrt(5)
+_VOLUME = math.sqrt(1 - 3 * _COSINE**2 + 2 * _COSINE**3)
+_FACE_AREA = math.pi / 5
+
+
+def hexagon_count(resolution: int) -> int:
+    return 10 * 4**resolution + 2
+
+
+def with_hexagon(frame: DataFrame, resolution: int, name: str = "hexagon") -> DataFrame:
+    """Add the cell of each row's `lat` and `lon`. Cells lie about 7,700 km / 2**resolution apart."""
+    if not 0 <= resolution <= MAX_RESOLUTION:
+        raise ValueError(f"The resolution must be between 0 and {MAX_RESOLUTION}")
+    steps = 2**resolution
+
+    # The three nearest corners span the face that holds the point.
+    nearness = [
+        F.struct((x * F.col("_x") + y * F.col("_y") + z * F.col("_z")).alias("cosine"), F.lit(number).alias("corner"))
+        for number, (x, y, z) in enumerate(_CORNERS)
+    ]
+    placed = frame.withColumns(dict(zip(("_x", "_y", "_z"), unit_vector(), strict=True)))
+    placed = with_computed(placed, _face=F.sort_array(F.array(*nearness), asc=False))
+    cosines = [F.col("_face")[place]["cosine"] for place in range(3)]
+
+    def steps_towards(own: Column) -> Column:
+        """In proportion to the area of the triangle that the point forms with the opposite edge."""
+        weight = (own - sum(cosines) * (_COSINE / (1 + 2 * _COSINE))) / (1 - _COSINE)
+        return F.atan2(_VOLUME * weight, 1 + _COSINE + sum(cosines) - own) * (2 * steps / _FACE_AREA)
+
+    placed = placed.withColumns({f"_exact_{place}": steps_towards(cosines[place]) for place in range(3)})
+    exact = [F.col(f"_exact_{place}") for place in range(3)]
+    # Whole steps must still add up; the coordinate that was rounded furthest takes the difference.
+    whole = [F.rint(each).cast("bigint") for each in exact]
+    errors = [F.abs(each - F.rint(each)) for each in exact]
+    worst = F.when(errors[0] >= F.greatest(errors[1], errors[2]), 0).when(errors[1] >= errors[2], 1).otherwise(2)
+    whole = [each - F.when(worst == place, sum(whole) - steps).otherwise(0) for place, each in enumerate(whole)]
+    placed = placed.withColumns({f"_steps_{place}": whole[place] for place in range(3)})
+    parts = [(F.col("_face")[place]["corner"], F.col(f"_steps_{place}")) for place in range(3)]
+    return placed.select(*frame.columns, _pack(F.lit(resolution), parts).alias(name))
+
+
+def parent_hexagon(cell: ColumnLike) -> Column:
+    """The cell of the next coarser resolution, or null at resolution 0.
+
+    A parent's children are the cell at its centre and, typically, three of the six on its border.
+    """
+    resolution, parts = _unpack(as_column(cell))
+    (first, a), (second, b), (third, c) = parts
+    # None or two of the step counts are odd. Of two, the earlier is rounded up and the later down.
+    half_a, half_c = F.shiftright(a + 1, 1), F.shiftright(c, 1)
+    half_b = F.shiftright(a + b + c, 1) - half_a - half_c
+    return F.when(resolution > 0, _pack(resolution - 1, [(first, half_a), (second, half_b), (third, half_c)]))
+
+
+def with_hexagon_centre(frame: DataFrame, cell: str = "hexagon") -> DataFrame:
+    """Add `centre_lat` and `centre_lon` of each row's cell."""
+    resolution, parts = _unpack(F.col(cell))
+    tangents = [F.tan(steps / F.pow(F.lit(2), resolution) * (_FACE_AREA / 2)) for _, steps in parts]
+    weights = {f"_weight_{place}": each / (_VOLUME + each * (1 - _COSINE)) for place, each in enumerate(tangents)}
+
+    def coordinate(axis: int) -> Column:
+        values = F.lit([corner[axis] for corner in _CORNERS])
+        return sum(F.col(name) * values[corner.cast("int")] for name, (corner, _) in zip(weights, parts, strict=True))
+
+    vector = frame.withColumns(weights).withColumns({"_x": coordinate(0), "_y": coordinate(1), "_z": coordinate(2)})
+    return vector.select(
+        *frame.columns,
+        F.degrees(F.atan2("_z", F.hypot("_x", "_y"))).alias("centre_lat"),
+        F.degrees(F.atan2("_y", "_x")).alias("centre_lon"),
+    )
+
+
+def _pack(resolution: Column, parts: list[tuple[Column, Column]]) -> Column:
+    codes = [F.when(steps > 0, corner * (1 << _STEP_BITS) + steps).otherwise(0) for corner, steps in parts]
+    highest, lowest = F.greatest(*codes), F.least(*codes)
+    cell = resolution.cast("bigint")
+    for code in (highest, sum(codes) - highest - lowest, lowest):
+        cell = F.shiftleft(cell, _CORNER_BITS) + code
+    return cell
+
+
+def _unpack(cell: Column) -> tuple[Column, list[tuple[Column, Column]]]:
+    codes = [F.shiftright(cell, place * _CORNER_BITS) % (1 << _CORNER_BITS) for place in (2, 1, 0)]
+    parts = [(F.shiftright(code, _STEP_BITS), code % (1 << _STEP_BITS)) for code in codes]
+    return F.shiftright(cell, 3 * _CORNER_BITS), parts

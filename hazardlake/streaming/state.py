@@ -1,0 +1,27 @@
+"""Deduplication of a stream."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hazardlake.plans.silver.feeds import ARRIVAL_ORDER
+
+
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Emit each key once, with its first row in order of arrival. Write the result in update mode.
+
+    `dropDuplicates` would keep an arbitrary row of a micro-batch, and would send all copies of a key
+    to one task. An aggregation picks the right row and combines copies before the shuffle. A key is
+    new when its winner carries the current micro-batch's timestamp, which Spark replays on a retry.
+    One of the keys should have a watermark, so that the state can be forgotten.
+    """
+    order = [name for name in ARRIVAL_ORDER if name not in keys]
+    others = [name for name in stream.columns if name not in (*keys, *order)]
+    return (
+        stream.withColumn("_seen_at", F.current_timestamp())
+        .groupBy(*keys)
+        .agg(F.min(F.struct("_seen_at", *order, *others)).alias("_first"))
+        .where(F.col("_first._seen_at") == F.current_timestamp())
+        .select(*(F.col(name if name in keys else f"_first.{name}") for name in stream.columns))
+    )
