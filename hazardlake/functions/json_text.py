@@ -4,10 +4,12 @@
 Here a member of another type than the one asked for is null.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazardlake.functions.columns import ColumnLike, holds, with_computed
+from hazardlake.functions.columns import ColumnLike, finite, holds, with_computed
 
 _END_MARK = "end of the document"
 
@@ -37,12 +39,16 @@ def has_text(document: ColumnLike, name: str) -> Column:
     return holds(F.schema_of_variant(member(document, name)) == "STRING")
 
 
-def text_member(document: ColumnLike, name: str) -> Column:
-    return F.when(has_text(document, name), member(document, name, "string"))
+def with_members(frame: DataFrame, document: str, types: Mapping[str, str]) -> DataFrame:
+    """Add a column per member. Its type is "string" for JSON strings or "double" for JSON numbers."""
 
+    def typed(name: str, data_type: str) -> Column:
+        # A member's JSON text shows its type, and is far cheaper to get than a cast of the variant.
+        spelled = F.col(name)
+        if data_type == "double":
+            return finite(F.when(F.left(spelled, F.lit(1)).between("-", "9"), spelled.cast("double")))
+        unquoted = F.when(spelled.contains("\\"), member(document, name, "string")).otherwise(F.btrim(spelled, F.lit('"')))
+        return F.when(spelled.startswith('"'), unquoted)
 
-def number_member(document: ColumnLike, name: str) -> Column:
-    """The member if it is a JSON number that fits a double."""
-    value = member(document, name, "double")
-    is_number = ~F.schema_of_variant(member(document, name)).isin("STRING", "BOOLEAN")
-    return F.when(is_number & (F.abs(value) < float("inf")), value)
+    spelled_out = frame.withColumns({name: F.to_json(member(document, name)) for name in types})
+    return with_computed(spelled_out, **{name: typed(name, data_type) for name, data_type in types.items()})

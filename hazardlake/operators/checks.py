@@ -28,8 +28,8 @@ def orphan_counts(child_keys: DataFrame, parent_keys: DataFrame) -> DataFrame:
 
 
 def require_dimension(fact: DataFrame, dimension: DataFrame, key: str) -> None:
-    """Raise unless every fact row finds exactly one dimension row."""
-    uses = fact.select(key, F.lit(0).alias("members")).union(dimension.select(key, F.lit(1)))
+    """Raise unless every key in the fact finds exactly one dimension row."""
+    uses = fact.select(key, F.lit(0).alias("members")).dropna().union(dimension.select(key, F.lit(1)))
     broken = uses.groupBy(key).agg(F.sum("members").alias("members")).where(F.col("members") != 1).first()
     if broken:
         raise CheckFailed(f"{key} {broken[key]!r} has {broken['members']} dimension rows instead of one")

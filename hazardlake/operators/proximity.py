@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardlake.functions.geo import EARTH_RADIUS_KM, distance_km
-from hazardlake.functions.times import SECOND, floor_divide, micros, micros_between, seconds_between
+from hazardlake.functions.times import HOUR, SECOND, floor_divide, micros, micros_between, seconds_between
 
 # Added to search limits so that rounding never hides a pair from the exact test.
 _SLACK_DEGREES = 1e-7
@@ -113,10 +113,13 @@ def proximity_join(anchors: DataFrame, points: DataFrame, reach: Reach, salts: i
         bucket["_salt"] = F.pmod(F.hash(*points.columns), F.lit(salts))
 
     conditions = [F.col(f"anchor.{name}") == F.col(f"point.{name}") for name in bucket]
-    # As intervals, the time limits also tell a stream-stream join when it may forget a row.
-    earliest, latest = F.col("anchor.at") - _interval(reach.window), F.col("anchor.at") + _interval(reach.window)
+    conditions.append(reach.covers("anchor", "point"))
+    if anchors.isStreaming and points.isStreaming:
+        # Only a limit written as an interval tells the join when it may forget a row. Intervals follow
+        # the session's clock, which may skip an hour.
+        margin = F.expr(f"INTERVAL {math.ceil((reach.window + HOUR) / SECOND)} SECONDS")
+        conditions.append(F.col("point.at").between(F.col("anchor.at") - margin, F.col("anchor.at") + margin))
     distance = _distance("anchor", "point")
-    conditions += [F.col("point.at") >= earliest, F.col("point.at") <= latest, distance <= reach.radius_km]
     # Size estimates ignore the repetition of anchors, so an automatic broadcast would be unchecked.
     return (
         probes.hint("merge")
@@ -128,8 +131,3 @@ def proximity_join(anchors: DataFrame, points: DataFrame, reach: Reach, salts: i
 
 def _distance(left: str, right: str) -> Column:
     return distance_km(f"{left}.lat", f"{left}.lon", f"{right}.lat", f"{right}.lon")
-
-
-def _interval(duration: timedelta) -> Column:
-    seconds, fraction = divmod(micros(duration), micros(SECOND))
-    return F.expr(f"INTERVAL '{seconds}.{fraction:06d}' SECOND")

@@ -12,8 +12,8 @@ from hazardlake.functions.columns import finite
 from hazardlake.operators.lookups import as_lookup, lookup_strategy
 
 _TILE_DEGREES = 5
+_TILE_COLUMNS = 360 // _TILE_DEGREES + 1
 _BOUNDS = ("min_lat", "max_lat", "min_lon", "max_lon")
-_TILE = ["_tile_row", "_tile_column"]
 
 
 def join_regions(points: DataFrame, regions: DataFrame, how: str = "inner") -> DataFrame:
@@ -21,43 +21,50 @@ def join_regions(points: DataFrame, regions: DataFrame, how: str = "inner") -> D
 
     With `how="left"`, a point outside all regions stays, under a null `region_id`.
     """
-    tiles = as_lookup(_boxes_by_tile(regions))
-    in_tile = (F.col("_tile_row") == _tile("lat", 90)) & (F.col("_tile_column") == _tile("lon", 180))
-    return points.join(tiles, in_tile & _contains(F.col("_box")), how).select(*points.columns, "_box.region_id")
+    is_inside = (F.col("_tile") == point_tile()) & box_contains_point(F.col("_box"))
+    return points.join(as_lookup(_boxes_by_tile(regions)), is_inside, how).select(*points.columns, "_box.region_id")
 
 
 def with_region_ids(points: DataFrame, regions: DataFrame) -> DataFrame:
     """Add `region_ids`, the ascending and possibly empty list of regions that contain each point."""
     tiles = _boxes_by_tile(regions)
-    index = tiles.groupBy(*_TILE).agg(F.sort_array(F.collect_list("_box")).alias("_boxes"))
-    placed = points.withColumns({"_tile_row": _tile("lat", 90), "_tile_column": _tile("lon", 180)})
-    region_ids = F.coalesce(F.filter("_boxes", _contains)["region_id"], F.array().cast("array<bigint>"))
-    return placed.join(index.hint(lookup_strategy(tiles)), _TILE, "left").select(
-        *points.columns, region_ids.alias("region_ids")
-    )
+    index = tiles.groupBy("_tile").agg(F.sort_array(F.collect_list("_box")).alias("_boxes"))
+    region_ids = F.coalesce(F.filter("_boxes", box_contains_point)["region_id"], F.array().cast("array<bigint>"))
+    placed = points.join(index.hint(lookup_strategy(tiles)), F.col("_tile") == point_tile(), "left")
+    return placed.select(*points.columns, region_ids.alias("region_ids"))
 
 
-def _contains(box: Column) -> Column:
+def region_boxes(regions: DataFrame) -> DataFrame:
+    """`region_id` and `box` of the regions that can contain anything: active, complete and right side up."""
+    bounds = regions.where("active").select("region_id", *(finite(name).alias(name) for name in _BOUNDS))
+    return bounds.dropna().where("min_lat < max_lat").select("region_id", F.struct("*").alias("box"))
+
+
+def box_contains_point(box: Column) -> Column:
     lat, lon = F.col("lat"), F.col("lon")
-    from_west, before_east = lon >= box["min_lon"], lon < box["max_lon"]
-    crosses = box["min_lon"] > box["max_lon"]
-    in_longitude = F.when(crosses, from_west | before_east).otherwise(from_west & before_east)
-    return (lat >= box["min_lat"]) & (lat < box["max_lat"]) & in_longitude
+    south, north, west, east = (box[name] for name in _BOUNDS)
+    from_west, before_east = lon >= west, lon < east
+    in_longitude = F.when(west > east, from_west | before_east).otherwise(from_west & before_east)
+    return (lat >= south) & (lat < north) & in_longitude
+
+
+def point_tile() -> Column:
+    """The tile of a row's `lat` and `lon`. Tile numbers are never negative."""
+    return _step(F.col("lat"), 90) * _TILE_COLUMNS + _step(F.col("lon"), 180)
+
+
+def box_tiles(box: Column) -> Column:
+    """The tiles that a box touches, each once."""
+    west, east = _step(box["min_lon"], 180), _step(box["max_lon"], 180)
+    across = F.array_union(F.sequence(west, F.lit(_TILE_COLUMNS - 1)), F.sequence(F.lit(0), east))
+    columns = F.when(box["min_lon"] > box["max_lon"], across).otherwise(F.sequence(west, east))
+    rows = F.sequence(_step(box["min_lat"], 90), _step(box["max_lat"], 90))
+    return F.flatten(F.transform(rows, lambda row: F.transform(columns, lambda column: row * _TILE_COLUMNS + column)))
 
 
-def _tile(degrees: str, limit: int) -> Column:
-    return F.floor(F.least(F.greatest(degrees, F.lit(-limit)), F.lit(limit)) / _TILE_DEGREES)
+def _step(degrees: Column, limit: int) -> Column:
+    return F.floor(F.least(F.greatest(degrees + limit, F.lit(0)), F.lit(2 * limit)) / _TILE_DEGREES)
 
 
 def _boxes_by_tile(regions: DataFrame) -> DataFrame:
-    boxes = regions.where("active").select("region_id", *(finite(name).alias(name) for name in _BOUNDS))
-    west, east, edge = _tile("min_lon", 180), _tile("max_lon", 180), 180 // _TILE_DEGREES
-    across = F.array_union(F.sequence(west, F.lit(edge)), F.sequence(F.lit(-edge), east))
-    columns = F.when(F.col("min_lon") > F.col("max_lon"), across).otherwise(F.sequence(west, east))
-    return (
-        boxes.dropna()
-        .where(F.col("min_lat") < F.col("max_lat"))
-        .withColumn("_tile_row", F.explode(F.sequence(_tile("min_lat", 90), _tile("max_lat", 90))))
-        .withColumn("_tile_column", F.explode(columns))
-        .select(*_TILE, F.struct("region_id", *_BOUNDS).alias("_box"))
-    )
+    return region_boxes(regions).select(F.explode(box_tiles(F.col("box"))).alias("_tile"), F.col("box").alias("_box"))

@@ -9,11 +9,13 @@ from hazardlake.functions.columns import finite
 from hazardlake.functions.text import tidy
 from hazardlake.operators.dedup import greatest_per_key
 from hazardlake.operators.lookups import as_lookup
-from hazardlake.operators.regions import with_region_ids
+from hazardlake.operators.regions import box_contains_point, box_tiles, point_tile, region_boxes
+from hazardlake.sources.scratch import checkpoint
 
 DIRECTIONS = ("above", "below")
 
-_EVERYWHERE = "everywhere"
+# Scopes are numbers: a map tile, this one for everywhere, and those below it for stations.
+_EVERYWHERE = -1
 
 
 def current_rules(rule_log: DataFrame) -> DataFrame:
@@ -51,7 +53,7 @@ def evaluate_rules(readings: DataFrame, rules: DataFrame, regions: DataFrame) ->
     """
     value, threshold = F.col("value"), F.col("rule.threshold")
     is_ceiling = F.col("rule.direction") == "above"
-    pairs = _join_rules(readings.where(value.isNotNull()), rules, regions, "inner")
+    pairs = _join_rules(readings.where(value.isNotNull()), tidy_rules(rules), regions, "inner")
     return pairs.where(F.col("rule.metric") == F.col("metric")).withColumns(
         {
             "margin": F.when(is_ceiling, value - threshold).otherwise(threshold - value),
@@ -67,35 +69,37 @@ def with_lowest_ceilings(
 
     It holds the least threshold among that metric's applying "above" rules, or null.
     """
-    is_ceiling = F.col("rule.direction") == "above"
-    ceilings = [
-        F.min(F.when(is_ceiling & (F.col("rule.metric") == metric), F.col("rule.threshold"))).alias(name)
+    ceilings = tidy_rules(rules).where((F.col("direction") == "above") & F.col("metric").isin(*metrics.values()))
+    lowest = [
+        F.min(F.when(F.col("rule.metric") == metric, F.col("rule.threshold"))).alias(name)
         for name, metric in metrics.items()
     ]
-    return _join_rules(readings, rules, regions, "left").groupBy(*readings.columns).agg(*ceilings)
-
-
-def _scope(kind: str, identifier: Column) -> Column:
-    return F.concat(F.lit(f"{kind}:"), identifier.cast("string"))
+    return _join_rules(readings, ceilings, regions, "left").groupBy(*readings.columns).agg(*lowest)
 
 
 def _join_rules(readings: DataFrame, rules: DataFrame, regions: DataFrame, how: str) -> DataFrame:
-    """A rule is filed under its narrowest scope and a reading looks up each scope it is in."""
-    station, region = _scope("station", F.col("station_id")), _scope("region", F.col("region_id"))
-    is_live = F.col("active") & ~F.col("is_deleted")
-    usable = tidy_rules(rules).where(
-        is_live & F.col("threshold").isNotNull() & F.col("direction").isin(*DIRECTIONS)
+    """A tidy rule is filed under its narrowest scope, and a reading looks up the three scopes it is in."""
+    station_scope = _EVERYWHERE - 1 - F.shiftrightunsigned(F.xxhash64("station_id"), 2)
+    scopes = (
+        F.when(F.isnotnull("station_id"), F.array(station_scope))
+        .when(F.isnotnull("box"), box_tiles(F.col("box")))
+        .otherwise(F.array(F.lit(_EVERYWHERE)))
     )
-    filed = usable.select(
-        F.coalesce(station, region, F.lit(_EVERYWHERE)).alias("_rule_scope"), F.struct("*").alias("rule")
+    filed = checkpoint(
+        rules.where("active AND NOT is_deleted AND threshold IS NOT NULL")
+        .where(F.col("direction").isin(*DIRECTIONS))
+        .join(region_boxes(regions), "region_id", "left")
+        .where("region_id IS NULL OR box IS NOT NULL")
+        .select(F.explode(scopes), F.struct(*rules.columns), "box")
+        .toDF("_rule_scope", "rule", "_box")
     )
-    scopes = F.concat(
-        F.array(station, F.lit(_EVERYWHERE)), F.transform("region_ids", lambda each: _scope("region", each))
+    applies = (
+        (F.col("_scope") == F.col("_rule_scope"))
+        & (F.isnull("rule.station_id") | (F.col("rule.station_id") == F.col("station_id")))
+        & (F.isnull("_box") | box_contains_point(F.col("_box")))
     )
-    in_region = F.col("rule.region_id").isNull() | F.array_contains("region_ids", F.col("rule.region_id"))
     return (
-        with_region_ids(readings, regions)
-        .withColumn("_scope", F.explode(scopes))
-        .join(as_lookup(filed), (F.col("_scope") == F.col("_rule_scope")) & in_region, how)
+        readings.withColumn("_scope", F.explode(F.array(station_scope, point_tile(), F.lit(_EVERYWHERE))))
+        .join(as_lookup(filed), applies, how)
         .select(*readings.columns, "rule")
     )

@@ -36,12 +36,9 @@ def with_previous(
     lagged = {name: F.lag(row, back).over(in_slice) for back, name in enumerate(names, start=1)}
     rows = frame.withColumns({**lagged, "_at_edge": at_edge})
 
-    across = Window.partitionBy(*keys).orderBy(*order)
-    stitched = {
-        name: F.coalesce(name, F.lag(row, back).over(across)) for back, name in enumerate(names, start=1)
-    }
-    edges = rows.where("_at_edge").withColumns(stitched)
-    return rows.where(~F.col("_at_edge")).unionByName(edges).drop("_at_edge")
+    across = Window.partitionBy(*keys, _lane(F.col("_at_edge"), time_bucket(order[0], span))).orderBy(*order)
+    stitched = {name: F.coalesce(name, F.lag(row, back).over(across)) for back, name in enumerate(names, start=1)}
+    return rows.withColumns(stitched).drop("_at_edge")
 
 
 def with_running_max(
@@ -115,9 +112,13 @@ def find_runs(
     greatest = [F.max(name).alias(name) for name in maxima]
     pieces = _runs_inside_slices(rows, keys, max_gap, greatest)
     at_edge = F.col("_opens_slice") | F.col("next_at").isNull()
-    stitched = _stitch_runs(pieces.where(at_edge), keys, max_gap, greatest)
-    runs = stitched.unionByName(pieces.where(~at_edge).select(*stitched.columns))
-    return runs.where(F.col("label").isNotNull())
+    runs = _stitch_runs(pieces.withColumn("_lane", _lane(at_edge, F.col("_slice"))), [*keys, "_lane"], max_gap, greatest)
+    return runs.where(F.isnotnull("label")).drop("_lane")
+
+
+def _lane(at_edge: Column, slice_no: Column) -> Column:
+    """For stitching, the few rows at the edges of a key's slices come together. The others stay apart."""
+    return F.when(~at_edge, slice_no)
 
 
 def _follows_closely(earlier: Column, later: Column, max_gap: timedelta | None) -> Column:

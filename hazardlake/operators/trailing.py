@@ -57,7 +57,7 @@ def with_rate_of_change(
     def earliest(reading: Column, over: Callable[[Column], Column]) -> Column:
         return over(F.min(reading))
 
-    rows = _with_trailing(frame, keys, at, F.struct(at, value), lookback, slices, earliest, F.array_min)
+    rows = _with_trailing(frame, keys, at, F.struct(at, value), lookback, slices, earliest, F.least)
     start = F.col("_trailing")
     change = (F.col(value) - start[value]) / hours_between(start[at], at)
     return rows.select(*frame.columns, start[at].alias("reference_at"), change.alias("change_per_hour"))
@@ -71,9 +71,9 @@ def _with_trailing(
     lookback: timedelta,
     slices: int,
     summarise: Summarise,
-    merge: Callable[[Column], Column],
+    merge: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """Add `_trailing`, the summary of the period before each row. `merge` folds an array of summaries."""
+    """Add `_trailing`, the summary of the period before each row. `merge` combines two summaries."""
     span, remainder = divmod(micros(lookback), slices)
     if span <= 0 or remainder:
         raise ValueError(f"A lookback of {lookback} does not divide into {slices} slices")
@@ -91,18 +91,21 @@ def _with_trailing(
         "_tail": summarise(F.when(is_echo, value), lambda aggregate: aggregate.over(not_before)),
         "_head": summarise(F.when(~is_echo, value), lambda aggregate: aggregate.over(before)),
     }
-    rows = rows.withColumns(parts).where(~is_echo)
+    rows = rows.withColumns(parts).where(~is_echo).withColumn("_trailing", merge(*map(F.col, parts)))
     if slices == 1:
-        return rows.withColumn("_trailing", merge(F.array(*parts)))
+        return rows
 
     between = Window.partitionBy(*keys).orderBy("_slice").rangeBetween(1 - slices, -1)
+    folded = F.aggregate(F.slice("_wholes", 2, slices), F.get("_wholes", 0), lambda left, right: merge(left, right))
     middles = (
         frame.groupBy(*keys, floor_divide(F.unix_micros(at), span).alias("_slice"))
         .agg(summarise(value, lambda aggregate: aggregate).alias("_whole"))
-        .select(*keys, "_slice", merge(F.collect_list("_whole").over(between)).alias("_middle"))
+        .withColumn("_wholes", F.collect_list("_whole").over(between))
+        .select(*keys, "_slice", folded.alias("_middle"))
     )
+    ends, middle = F.col("_trailing"), F.col("_middle")
     rows = rows.join(middles.hint("merge"), [*keys, "_slice"])
-    return rows.withColumn("_trailing", merge(F.array("_tail", "_middle", "_head")))
+    return rows.withColumn("_trailing", F.when(middle.isNull(), ends).otherwise(merge(ends, middle)))
 
 
 def _moment_struct(count: Column, mean: Column, squares: Column, least: Column, greatest: Column) -> Column:
@@ -123,20 +126,15 @@ def _moments(value: Column, over: Callable[[Column], Column]) -> Column:
     return _moment_struct(count, mean, squares, over(F.min(value)), over(F.max(value)))
 
 
-def _merge_moments(parts: Column) -> Column:
+def _merge_moments(left: Column, right: Column) -> Column:
     """The pairwise update of Chan, Golub and LeVeque."""
-
-    def add(left: Column, right: Column) -> Column:
-        count = left["count"] + right["count"]
-        share = right["count"] / F.greatest(count, F.lit(1))
-        shift = right["mean"] - left["mean"]
-        return _moment_struct(
-            count,
-            left["mean"] + share * shift,
-            left["squares"] + right["squares"] + left["count"] * share * shift * shift,
-            F.least(left["least"], right["least"]),
-            F.greatest(left["greatest"], right["greatest"]),
-        )
-
-    zero, unknown = F.lit(0.0), F.lit(None).cast("double")
-    return F.aggregate(parts, _moment_struct(F.lit(0).cast("bigint"), zero, zero, unknown, unknown), add)
+    count = left["count"] + right["count"]
+    share = right["count"] / F.greatest(count, F.lit(1))
+    shift = right["mean"] - left["mean"]
+    return _moment_struct(
+        count,
+        left["mean"] + share * shift,
+        left["squares"] + right["squares"] + left["count"] * share * shift * shift,
+        F.least(left["least"], right["least"]),
+        F.greatest(left["greatest"], right["greatest"]),
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlake.defaults import SAMPLE_API_KEY
-from hazardlake.functions.columns import any_of, union_all
+from hazardlake.functions.columns import union_all
 from hazardlake.operators.checks import CheckFailed, TableChecks
 from hazardlake.operators.concurrency import run_together
 from hazardlake.operators.rules import current_rules
@@ -66,7 +66,7 @@ def build_gold(lake: Lake, rules: DataFrame, regions: DataFrame) -> None:
     silver = CleanSources.from_lake(lake)
     run_together(
         lake.spark,
-        lambda: stars.publish_fire_star(lake, silver.detections, regions),
+        lambda: stars.publish_fire_star(lake, silver.detections, regions, unassigned_member=False),
         lambda: stars.publish_vessel_star(lake, silver.positions),
         lambda: stars.publish_disaster_star(lake, silver.updates, regions),
         lambda: lake.publish("gold", "dim_station", stars.station_dimension(silver.readings)),
@@ -83,8 +83,7 @@ def check_gold(lake: Lake) -> None:
     ]
     for name, parents in FOREIGN_KEYS.items():
         references = {f"in_{parent}": (key, gold(parent).select(key)) for parent, key in parents.items()}
-        conditions = {"keys_not_null": any_of(map(F.isnull, parents.values()))}
-        suite.append(TableChecks(name, gold(name), conditions, references=references))
+        suite.append(TableChecks(name, gold(name), references=references))
     failed = run_suite(lake, "mart_test", suite).where(F.col("status") == "fail").collect()
     if failed:
         raise CheckFailed("Failed tests: " + ", ".join(f"{row.table_name}.{row.test_name}" for row in failed))

@@ -54,7 +54,8 @@ class CleanSources:
                 measure.cast("double").alias("measure"),
             )
 
-        reading = F.concat("station_kind", F.lit("_reading"))
+        # With literal kinds, a filter on `kind` removes the other sources from the plan.
+        reading = F.when(F.col("station_kind") == "gauge", "gauge_reading").otherwise("buoy_reading")
         return union_all(
             [
                 shaped(self.detections, F.lit("detection"), "data_id", "detected_at", F.col("frp")),

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlake.functions.times import utc_day
 from hazardlake.functions.geo import cell_corner
-from hazardlake.operators.hexgrid import parent_hexagon, with_hexagon, with_hexagon_centre
+from hazardlake.functions.hexgrid import hexagon, hexagon_ancestor, hexagon_centre
+from hazardlake.functions.times import utc_day
 from hazardlake.operators.regions import with_region_ids
 from hazardlake.plans.gold.disasters import SERIOUS_LEVELS
 from hazardlake.plans.gold.observations import KINDS, CleanSources, is_kind
@@ -23,8 +23,8 @@ _KIND_COUNTS = [f"{kind}s" for kind in KINDS]
 def regional_kpis(observations: DataFrame, regions: DataFrame) -> DataFrame:
     """Figures per region and day, per region and per day, with exact distinct counts at each level.
 
-    Regions overlap, so a rollup over one row per region would count an observation twice in its day.
-    Instead each observation lists the result rows it belongs to.
+    Regions overlap, so a plain rollup would count an observation twice in its day. Only its row for
+    the first region goes into the day's figures.
     """
     measure = F.col("measure")
     counts = (
@@ -33,27 +33,24 @@ def regional_kpis(observations: DataFrame, regions: DataFrame) -> DataFrame:
         | (is_kind("quake") & (measure >= SIGNIFICANT_MAGNITUDE))
         | (is_kind("update") & (measure >= level_rank(F.lit(SERIOUS_LEVELS[0]))))
     )
-    day, nothing = utc_day("at"), F.lit(None)
-
-    def row(level: str, region_id: Column, kpi_date: Column) -> Column:
-        return F.struct(
-            F.lit(level).alias("level"),
-            region_id.cast("bigint").alias("region_id"),
-            kpi_date.cast("date").alias("kpi_date"),
-        )
-
-    rows = F.concat(
-        F.transform("region_ids", lambda region_id: row("region_day", region_id, day)),
-        F.transform("region_ids", lambda region_id: row("region", region_id, nothing)),
-        F.array(row("day", nothing, day)),
+    placed = with_region_ids(observations.where(counts), regions).select(
+        "kind",
+        F.when(is_kind("position") | is_kind("update"), F.col("entity_id")).alias("counted_once"),
+        F.when(is_kind("detection"), measure).alias("power"),
+        utc_day("at").alias("kpi_date"),
+        F.posexplode("region_ids").alias("region_no", "region_id"),
     )
-    counted_once = F.when(is_kind("position") | is_kind("update"), F.col("entity_id"))
-    grain = ("level", "region_id", "kpi_date")
+    level, grain = F.col("level"), ("level", "region_id", "kpi_date")
+    coarsened = {
+        "region_id": F.when(level != "day", F.col("region_id")),
+        "kpi_date": F.when(level != "region", F.col("kpi_date")),
+    }
     entities = (
-        with_region_ids(observations.where(counts), regions)
-        .select("kind", "entity_id", "measure", F.inline(F.when(F.array_size("region_ids") > 0, rows)))
-        .groupBy(*grain, "kind", counted_once)
-        .agg(F.count("*").alias("observations"), F.sum(F.when(is_kind("detection"), measure)).alias("power"))
+        placed.withColumn("level", F.explode(F.lit(["region_day", "region", "day"])))
+        .where((level != "day") | (F.col("region_no") == 0))
+        .withColumns(coarsened)
+        .groupBy(*grain, "kind", "counted_once")
+        .agg(F.count("*").alias("observations"), F.sum("power").alias("power"))
     )
 
     def total(kind: str) -> Column:
@@ -80,19 +77,14 @@ def hexagon_pyramid(observations: DataFrame, resolution: int, coarsest: int) ->
     """Observations of each kind per hexagon, at every resolution. A parent adds up its children."""
     if not 0 <= coarsest <= resolution:
         raise ValueError("The coarsest resolution must lie between 0 and the finest")
-    cells = _count_kinds(with_hexagon(observations, resolution, f"_at_{resolution}"), f"_at_{resolution}")
-    for level in reversed(range(coarsest, resolution)):
-        cells = cells.withColumn(f"_at_{level}", parent_hexagon(f"_at_{level + 1}"))
-    lineage = [
-        F.struct(F.lit(level).alias("resolution"), F.col(f"_at_{level}").alias("hexagon"))
-        for level in range(coarsest, resolution + 1)
-    ]
+    cells = _count_kinds(observations.withColumn("finest", hexagon(resolution)), "finest")
+    ancestors = [hexagon_ancestor("finest", up) for up in range(1, resolution - coarsest + 1)]
     totals = (
-        cells.select(F.inline(F.array(*lineage)), *_KIND_COUNTS)
-        .groupBy("resolution", "hexagon")
+        cells.select(F.posexplode(F.array("finest", *ancestors)).alias("up", "hexagon"), *_KIND_COUNTS)
+        .groupBy((resolution - F.col("up")).alias("resolution"), "hexagon")
         .agg(*(F.sum(name).alias(name) for name in _KIND_COUNTS))
     )
-    return with_hexagon_centre(totals.select("*", _source_count(), parent_hexagon("hexagon").alias("parent_hexagon")))
+    return _describe_hexagons(totals.select("*", _source_count()))
 
 
 def region_daily_kpis(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -111,8 +103,7 @@ def hexagon_spatial_key(spark: SparkSession, data_dir: str, *, resolution: int =
     """Key every observation of every source by its hexagon, with that cell's parent and centre."""
     observations = CleanSources.from_inputs(spark, data_dir).observations()
     places = observations.select("kind", "entity_id", F.col("at").alias("event_time"), "lat", "lon")
-    keyed = with_hexagon(places.withColumn("resolution", F.lit(resolution)), resolution)
-    return with_hexagon_centre(keyed.withColumn("parent_hexagon", parent_hexagon("hexagon")))
+    return _describe_hexagons(places.withColumns({"resolution": F.lit(resolution), "hexagon": hexagon(resolution)}))
 
 
 def hexagon_coverage(
@@ -122,6 +113,11 @@ def hexagon_coverage(
     return hexagon_pyramid(CleanSources.from_inputs(spark, data_dir).observations(), resolution, coarsest)
 
 
+def _describe_hexagons(keyed: DataFrame) -> DataFrame:
+    described = keyed.withColumns({"parent_hexagon": hexagon_ancestor("hexagon"), "centre": hexagon_centre("hexagon")})
+    return described.select(*keyed.columns, "parent_hexagon", "centre.*")
+
+
 def _count_kinds(observations: DataFrame, key: str) -> DataFrame:
     counts = [F.count_if(is_kind(kind)).alias(name) for kind, name in zip(KINDS, _KIND_COUNTS, strict=True)]
     return observations.groupBy(key).agg(*counts)

@@ -44,11 +44,18 @@ def dimension_key(dimension: str, natural_key: str) -> Column:
     return F.md5(F.concat_ws(":", F.lit(dimension), F.col(natural_key).cast("string"))).alias(f"{dimension}_key")
 
 
-def publish_fire_star(lake: Lake, detections: DataFrame, regions: DataFrame) -> Star:
-    """A detection is a fact of every region that contains it, or else of the member "unassigned"."""
-    key = dimension_key("region", "region_id")
-    unassigned = lake.spark.range(1, numPartitions=1).select(F.lit(UNASSIGNED).alias("region_name"))
-    dimension = union_all([regions, unassigned]).select(key, "*")
+def publish_fire_star(lake: Lake, detections: DataFrame, regions: DataFrame, unassigned_member: bool = True) -> Star:
+    """A detection is a fact of every region that contains it.
+
+    Outside all regions it belongs to the member "unassigned" or, without that member, has a null key.
+    """
+    key, members = dimension_key("region", "region_id"), regions
+    if unassigned_member:
+        unassigned = lake.spark.range(1, numPartitions=1).select(F.lit(UNASSIGNED).alias("region_name"))
+        members = union_all([regions, unassigned])
+    else:
+        key = F.when(F.isnotnull("region_id"), key).alias("region_key")
+    dimension = members.select(key, "*")
     fact = join_regions(detections, regions, "left").select(
         key, *DETECTION_KEY, "cell", "satellite", "confidence", "frp", utc_day("detected_at").alias(EVENT_DAY)
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazardlake.functions.columns import finite
 from hazardlake.operators.portions import split_in_order
 from hazardlake.operators.rules import current_rules
 from hazardlake.sources.inputs import read_input
@@ -56,7 +57,7 @@ def config_sync(spark: SparkSession, data_dir: str, lake_dir: str | None = None,
         "region_name",
         "station_id",
         "metric",
-        "threshold",
+        finite("threshold").alias("threshold"),
         "direction",
         "active",
     )

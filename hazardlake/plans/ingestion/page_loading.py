@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hazardlake.defaults import SAMPLE_API_KEY
 from hazardlake.functions.columns import with_computed
+from hazardlake.functions.json_text import with_members
 from hazardlake.functions.masking import Masker
 from hazardlake.plans.ingestion import landing
 from hazardlake.plans.ingestion.bronze import LINEAGE, BronzeLoader
@@ -37,12 +38,12 @@ def parse_ndjson_files(files: DataFrame, source: PagedSource) -> DataFrame:
     lines = files.select(
         "response_id", "subject", *LINEAGE, F.posexplode(ndjson_lines("content")).alias("_place", "_line")
     )
-    values = source.columns(F.col("_record"))
-    return with_computed(lines, _record=F.parse_json("_line")).select(
+    records = with_computed(lines, _record=F.parse_json("_line"))
+    return with_members(records, "_record", source.members).select(
         "response_id",
         (F.col("_place") + 1).alias("record_no"),
         F.col("subject").alias(source.id_column),
-        *(value.alias(name) for name, value in values.items()),
+        *source.members,
         *LINEAGE,
     )
 

@@ -1,6 +1,6 @@
 """Paged JSON replies of the statistics sources: which pages are sound, and what their records say."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardlake.functions.columns import any_of, first_match, with_computed
-from hazardlake.functions.json_text import has_text, member, number_member, text_member, with_json_object
+from hazardlake.functions.json_text import has_text, member, with_json_object, with_members
 from hazardlake.plans.ingestion.calls import is_answered
 
 
@@ -19,26 +19,23 @@ class PagedSource:
 
     name: str
     id_column: str
-    members: Mapping[str, Callable[[Column, str], Column]]
+    members: Mapping[str, str]
     required: tuple[str, ...]
 
     def is_complete(self, record: Column) -> Column:
         return reduce(and_, (has_text(record, name) for name in self.required))
 
-    def columns(self, record: Column) -> dict[str, Column]:
-        return {name: read(record, name) for name, read in self.members.items()}
-
 
 ECONOMIC_SERIES = PagedSource(
     name="economic_series",
     id_column="series_id",
-    members={"date": text_member, "value": text_member},
+    members={"date": "string", "value": "string"},
     required=("date",),
 )
 COUNTRY_INDICATORS = PagedSource(
     name="country_indicators",
     id_column="indicator_id",
-    members={"country_id": text_member, "country_name": text_member, "year": text_member, "value": number_member},
+    members={"country_id": "string", "country_name": "string", "year": "string", "value": "double"},
     required=("country_id", "year"),
 )
 PAGED_SOURCES = (ECONOMIC_SERIES, COUNTRY_INDICATORS)
@@ -69,5 +66,5 @@ def page_records(pages: DataFrame, source: PagedSource) -> DataFrame:
     page = ["source_system", "series_id", "batch_id", "requested_at", "response_id"]
     judged = judge_pages(pages.where(F.col("source_system") == source.name))
     records = judged.select(*page, F.posexplode("records").alias("_place", "_record"))
-    typed = with_computed(records, **source.columns(F.col("_record")))
+    typed = with_members(records, "_record", source.members)
     return typed.select(*page, (F.col("_place") + 1).alias("record_no"), *source.members)

@@ -10,8 +10,8 @@ WITH calls AS (
 )
 SELECT table_name, response_id,
     concat_ws(',',
-        if(batch_id ~ '[ \t-\r]*', 'blank_batch', NULL),
-        if(id ~ '[ \t-\r]*', 'blank_id', NULL),
+        if(regexp_full_match(batch_id, '[ \t-\r]*'), 'blank_batch', NULL),
+        if(regexp_full_match(id, '[ \t-\r]*'), 'blank_id', NULL),
         if(bad_day_range, 'bad_day_range', NULL),
         if(bad_date, 'bad_date', NULL),
         if(bad_page, 'bad_page', NULL)) AS faults

@@ -5,11 +5,11 @@ SELECT data_id, lat, lon, detected_at,
     lower(trim(b.confidence, ' ')) AS confidence,
     nullif(trim(b.version, ' '), '') AS version,
     upper(nullif(trim(b.daynight, ' '), '')) AS daynight,
-    try_cast(regexp_extract(b.bright_ti4, '^ *(-?[0-9]+([.][0-9]+)?) *$', 1) AS DOUBLE) AS bright_ti4,
-    try_cast(regexp_extract(b.bright_ti5, '^ *(-?[0-9]+([.][0-9]+)?) *$', 1) AS DOUBLE) AS bright_ti5,
-    try_cast(regexp_extract(b.scan, '^ *(-?[0-9]+([.][0-9]+)?) *$', 1) AS DOUBLE) AS scan,
-    try_cast(regexp_extract(b.track, '^ *(-?[0-9]+([.][0-9]+)?) *$', 1) AS DOUBLE) AS track,
-    power AS frp,
+    nullif(try_cast(regexp_extract(b.bright_ti4, '^ *(-?[0-9]+([.][0-9]+)?) *$', 1) AS DOUBLE), 'inf') AS bright_ti4,
+    nullif(try_cast(regexp_extract(b.bright_ti5, '^ *(-?[0-9]+([.][0-9]+)?) *$', 1) AS DOUBLE), 'inf') AS bright_ti5,
+    nullif(try_cast(regexp_extract(b.scan, '^ *(-?[0-9]+([.][0-9]+)?) *$', 1) AS DOUBLE), 'inf') AS scan,
+    nullif(try_cast(regexp_extract(b.track, '^ *(-?[0-9]+([.][0-9]+)?) *$', 1) AS DOUBLE), 'inf') AS track,
+    nullif(power, 'inf') AS frp,
     least(floor(lat)::BIGINT + 90, 179) * 360 + (floor(lon)::BIGINT + 180) % 360 AS cell,
     _batch_id, _source_file, _ingested_at,
     min(_batch_date) OVER (PARTITION BY data_id, lat, lon, detected_at) AS first_batch_date

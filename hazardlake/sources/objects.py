@@ -9,6 +9,7 @@ import hashlib
 import re
 import sys
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import partial
 from uuid import uuid4
 
@@ -76,9 +77,14 @@ def _write(files: fs.FileSystem, path: str, content: bytes) -> None:
     files.create_dir(folder)
     # An executor that dies mid-write must not leave half a file under the final name.
     draft = f"{folder}/.draft-{uuid4().hex}"
-    with files.open_output_stream(draft, compression=None) as file:
-        file.write(content)
-    files.move(draft, path)
+    try:
+        with files.open_output_stream(draft, compression=None) as file:
+            file.write(content)
+        files.move(draft, path)
+    except OSError:
+        with suppress(OSError):
+            files.delete_file(draft)
+        raise
 
 
 def _write_once(files: fs.FileSystem, path: str, content: bytes) -> dict:

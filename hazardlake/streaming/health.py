@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,10 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from hazardlake.functions.times import seconds_between
 from hazardlake.operators.dedup import greatest_per_key
-from hazardlake.operators.merge import upsert
 from hazardlake.sources.lake import Lake
+from hazardlake.sources.tables import Table
 from hazardlake.streaming.messages import ARRIVAL_WATERMARK, SOURCES, decode, known_source
-from hazardlake.streaming.runner import DEFAULT_DELIVERIES, each_batch, replay_input
+from hazardlake.streaming.runner import DEFAULT_DELIVERIES, into_table, replay_input
 
 OUTAGE_AFTER = timedelta(minutes=15)
 
@@ -79,9 +78,9 @@ def _keep_windows(
     )
     rows = windows.select("source", "window.start", *windows.columns[2:]).toDF(*keys, *windows.columns[2:])
 
-    def write(changed: DataFrame, batch_id: str) -> None:
+    def write(table: Table, changed: DataFrame, tag: str) -> None:
         # A window only ever gains messages, so its fullest version is its newest.
-        newest = partial(greatest_per_key, keys=keys, order=["message_count"])
-        upsert(lake.table("audit", name), changed, keys, newest, batch_id)
+        known = table.read().unionByName(changed) if table.exists() else changed
+        table.replace(greatest_per_key(known, keys, ["message_count"]), tag)
 
-    return each_batch(lake, name, rows, write, mode="update")
+    return into_table(lake, "audit", name, rows, write).outputMode("update")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazardlake.functions.columns import all_matches, any_of, first_match, holds, with_computed
-from hazardlake.functions.json_text import number_member, text_member, with_json_object
+from hazardlake.functions.json_text import with_json_object, with_members
 from hazardlake.functions.text import iso_instant, number, tidy
 from hazardlake.functions.times import micros, micros_between
 from hazardlake.functions.xml_text import with_xml_element
@@ -50,13 +50,15 @@ def decode(messages: DataFrame, sources: Sequence[str] = tuple(SOURCES)) -> Data
     The reason is null for a sound message. Only structure is judged: values out of range pass.
     """
     source, payload = F.col("source_system"), F.col("payload")
-    json_feeds = {SOURCES[name] for name in sources if name != XML_SOURCE}
+    json_feeds = [SOURCES[name] for name in sources if name != XML_SOURCE]
     parsed, fields = messages, {}
     if json_feeds:
         is_json = source.isin(*sources) & (source != XML_SOURCE)
         parsed = with_json_object(parsed, "_json", F.when(is_json, payload))
         types = {name: data_type for feed in json_feeds for name, data_type in payload_fields(feed).items()}
-        fields = {name: _json_field(name, data_type) for name, data_type in sorted(types.items())}
+        times = {name for name, data_type in types.items() if data_type == "timestamp"}
+        parsed = with_members(parsed, "_json", {**types, **dict.fromkeys(times, "string")})
+        fields = {name: iso_instant(name) if name in times else F.col(name) for name in types}
     if XML_SOURCE in sources:
         types = payload_fields(SOURCES[XML_SOURCE])
         parsed = with_xml_element(parsed, "_xml", F.when(source == XML_SOURCE, payload), "item", list(types))
@@ -113,14 +115,10 @@ def is_late(feed: Feed) -> Column:
     return micros_between(feed.time_column, "arrived_at") > micros(MAX_DELAY)
 
 
-def _json_field(name: str, data_type: str) -> Column:
-    if data_type == "double":
-        return number_member("_json", name)
-    return iso_instant(text_member("_json", name)) if data_type == "timestamp" else text_member("_json", name)
-
-
 def _xml_field(name: str, data_type: str) -> Column:
     text = F.col("_xml")[name]
     if data_type == "boolean":
         return F.when(F.trim(text).isin("true", "false"), F.trim(text) == "true")
-    return {"string": text, "double": number(text), "timestamp": iso_instant(text)}[data_type]
+    if data_type == "timestamp":
+        return iso_instant(text)
+    return number(text) if data_type == "double" else text

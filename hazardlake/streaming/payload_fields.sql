@@ -13,7 +13,8 @@ WITH messages AS (
     SELECT message_id, unnest(regexp_extract_all(payload, '<(\w+)>([^<]*)</', 1) || [NULL]) AS name,
         unnest(regexp_extract_all(payload, '<(\w+)>([^<]*)</', 2)) AS escaped
     FROM messages
-    WHERE source_system = 'disaster_alerts' AND payload ~ '\s*<item>(\s*<\w+>[^<]*</\w+>|\s*<\w+ ?/>)*\s*</item>\s*'
+    WHERE source_system = 'disaster_alerts'
+        AND regexp_full_match(payload, '\s*<item>(\s*<\w+>[^<]*</\w+>|\s*<\w+ ?/>)*\s*</item>\s*')
 ), fields AS (
     SELECT message_id, name, if(json_type(member) = 'VARCHAR', member ->> '$', NULL) AS text,
         if(json_type(member) IN ('DOUBLE', 'BIGINT', 'UBIGINT'), try_cast(member ->> '$' AS DOUBLE), NULL) AS number

@@ -1,6 +1,7 @@
 """Feeding consumers: from a live stream, or by replaying archived messages."""
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,42 +11,63 @@ from hazardlake.operators.portions import split_in_order
 from hazardlake.sources.folders import Folder
 from hazardlake.sources.inputs import SCHEMAS, read_input
 from hazardlake.sources.lake import Lake
+from hazardlake.sources.tables import Table
 
 Consumer = Callable[[Lake, DataFrame], list[DataStreamWriter]]
 
 DEFAULT_DELIVERIES = 2
 
+_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 
 def read_message_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The stream of Parquet files that producers drop into a folder in order of arrival."""
     return spark.readStream.schema(SCHEMAS["stream_messages"]).parquet(folder)
 
 
-def each_batch(
-    lake: Lake, name: str, stream: DataFrame, write: Callable[[DataFrame, str], None], mode: str = "append"
-) -> DataStreamWriter:
+def each_batch(lake: Lake, name: str, stream: DataFrame, write: Callable[[DataFrame, str], object]) -> DataStreamWriter:
     """A writer that passes each micro-batch to `write`, with a tag that a retry of the batch repeats."""
-    return (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", lake.checkpoint_path(name))
-        .foreachBatch(lambda rows, batch_no: write(rows, f"{name}_{batch_no:010d}"))
-    )
+    writer = stream.writeStream.option("checkpointLocation", lake.checkpoint_path(name))
+    return writer.foreachBatch(lambda rows, batch_no: write(rows, f"{name}_{batch_no:010d}"))
+
+
+def into_table(
+    lake: Lake,
+    layer: str,
+    name: str,
+    stream: DataFrame,
+    write: Callable[[Table, DataFrame, str], object] = Table.append,
+) -> DataStreamWriter:
+    """A writer of a stateful stream to one table."""
+    table = lake.table(layer, name)
+
+    def write_once(rows: DataFrame, tag: str) -> None:
+        if tag in table.tags():
+            # The rows are there already, but Spark saves a batch's state only when it is computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            write(table, rows, tag)
+
+    return each_batch(lake, name, stream, write_once)
 
 
-def start(writers: list[DataStreamWriter], every: str = "1 minute") -> list[StreamingQuery]:
+def start(writers: list[DataStreamWriter], every: timedelta = timedelta(minutes=1)) -> list[StreamingQuery]:
     """Keep a consumer running."""
-    return [writer.trigger(processingTime=every).start() for writer in writers]
+    return [writer.trigger(processingTime=f"{every.total_seconds()} seconds").start() for writer in writers]
 
 
-def drain(writers: list[DataStreamWriter]) -> None:
+def drain(spark: SparkSession, writers: list[DataStreamWriter]) -> None:
     """Start a consumer from its checkpoints, let it work off all waiting messages, and stop it."""
-    queries = []
+    queries, usual = [], spark.conf.get(_EMPTY_BATCHES)
+    # No consumer holds rows back for the watermark, and the next start clears expired state anyway.
+    spark.conf.set(_EMPTY_BATCHES, "false")
     try:
         for writer in writers:
             queries.append(writer.trigger(availableNow=True).start())
         for query in queries:
             query.awaitTermination()
     finally:
+        spark.conf.set(_EMPTY_BATCHES, usual)
         for query in queries:
             query.stop()
 
@@ -60,9 +82,11 @@ def replay(lake: Lake, archive: DataFrame, consumer: Consumer, deliveries: int =
     if Folder(lake.spark, inbox).names():
         newest = lake.spark.read.schema(archive.schema).parquet(inbox).agg(F.max(_arrival())).first()[0]
         archive = archive if newest is None else archive.where(_arrival() > newest)
+    writers = []
     for delivery in split_in_order(archive, _arrival(), deliveries):
         delivery.write.mode("append").parquet(inbox)
-        drain(consumer(lake, read_message_folder(lake.spark, inbox)))
+        writers = writers or consumer(lake, read_message_folder(lake.spark, inbox))
+        drain(lake.spark, writers)
 
 
 def replay_input(spark: SparkSession, data_dir: str, lake_dir: str | None, consumer: Consumer, deliveries: int) -> Lake:

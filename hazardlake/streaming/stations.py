@@ -19,7 +19,7 @@ from hazardlake.streaming.messages import (
     reject_also,
     timely_rows_of,
 )
-from hazardlake.streaming.runner import DEFAULT_DELIVERIES, each_batch, replay_input
+from hazardlake.streaming.runner import DEFAULT_DELIVERIES, each_batch, into_table, replay_input
 from hazardlake.streaming.state import first_arrivals
 
 
@@ -34,7 +34,7 @@ def reading_consumer(lake: Lake, messages: DataFrame) -> list[DataStreamWriter]:
     faults = {**message_faults(READINGS), "late": is_late(READINGS)}
     others = reject_also(decode_only(messages, *STATION_SOURCES), faults).where(F.isnotnull("rejection_reason"))
     return [
-        each_batch(lake, "live_readings", readings, lake.table("silver", "live_readings").append, mode="update"),
+        into_table(lake, "silver", "live_readings", readings).outputMode("update"),
         each_batch(lake, "untimely_readings", others, partial(quarantine_messages, lake, "live_readings")),
     ]
 
@@ -48,7 +48,7 @@ def alert_consumer(lake: Lake, messages: DataFrame, rules: DataFrame, regions: D
     once = first_arrivals(
         alerts.withWatermark("observed_at", EVENT_TIME_WATERMARK), ["message_id", "alert_rule_id", "observed_at"]
     )
-    return [each_batch(lake, "live_alerts", once, lake.table("gold", "live_alerts").append, mode="update")]
+    return [into_table(lake, "gold", "live_alerts", once).outputMode("update")]
 
 
 def stream_dedup_readings(

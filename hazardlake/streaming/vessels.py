@@ -24,7 +24,7 @@ from hazardlake.streaming.messages import (
     timely_rows_of,
     valid_rows_of,
 )
-from hazardlake.streaming.runner import DEFAULT_DELIVERIES, each_batch, replay_input
+from hazardlake.streaming.runner import DEFAULT_DELIVERIES, each_batch, into_table, replay_input
 
 _SOURCE = "vessel_positions"
 _SIGHTING = ("lat", "lon", "speed_knots", "cell")
@@ -86,7 +86,7 @@ def quake_proximity_consumer(
         F.col("point.message_id").alias("position_message_id"),
         *("event_id", "vessel_id", "distance_km", "gap_s"),
     )
-    return [each_batch(lake, "live_quake_vessels", pairs, lake.table("gold", "live_quake_vessels").append)]
+    return [into_table(lake, "gold", "live_quake_vessels", pairs)]
 
 
 def stream_vessel_upsert(
