@@ -43,12 +43,13 @@ def with_members(frame: DataFrame, document: str, types: Mapping[str, str]) -> D
     """Add a column per member. Its type is "string" for JSON strings or "double" for JSON numbers."""
 
     def typed(name: str, data_type: str) -> Column:
-        # A member's JSON text shows its type, and is far cheaper to get than a cast of the variant.
+        # A member's JSON text shows both its type and its value, so the variant is read only once.
         spelled = F.col(name)
         if data_type == "double":
             return finite(F.when(F.left(spelled, F.lit(1)).between("-", "9"), spelled.cast("double")))
-        unquoted = F.when(spelled.contains("\\"), member(document, name, "string")).otherwise(F.btrim(spelled, F.lit('"')))
-        return F.when(spelled.startswith('"'), unquoted)
+        is_string, has_escapes = spelled.startswith('"'), spelled.contains("\\")
+        unquoted = F.when(has_escapes, member(document, name, "string")).otherwise(F.btrim(spelled, F.lit('"')))
+        return F.when(is_string, unquoted)
 
     spelled_out = frame.withColumns({name: F.to_json(member(document, name)) for name in types})
     return with_computed(spelled_out, **{name: typed(name, data_type) for name, data_type in types.items()})

@@ -45,13 +45,15 @@ from hazardlake.plans.ingestion.fire_runs import fire_fetch_and_validate, fire_i
 from hazardlake.plans.ingestion.fire_verdicts import fire_load_verdict
 from hazardlake.plans.ingestion.page_landing import ndjson_page_sink, raw_manifest
 from hazardlake.plans.ingestion.page_loading import indicator_bronze_load, series_bronze_load
+from hazardlake.plans.marts import business_dashboard
 from hazardlake.plans.models.fire_confidence import fire_confidence_model
-from hazardlake.plans.models.gauges import gauge_height_forecast, gauge_rating_curve
+from hazardlake.plans.models.gauges import gauge_discharge_check, gauge_height_forecast, gauge_rating_curve
 from hazardlake.plans.quality.dashboard import approx_delivery_delay, freshness_sla, quality_summary
 from hazardlake.plans.quality.integrity import quality_tests, relationship_check
 from hazardlake.plans.quality.loads import duplicate_keys, feed_row_counts, load_reconciliation, run_status
 from hazardlake.plans.quality.profiles import series_profile
 from hazardlake.plans.quality.request_logs import request_validation, secret_redaction, source_health
+from hazardlake.plans.quality.sensors import stuck_sensors
 from hazardlake.plans.silver.feeds import (
     feed_semantic_quarantine,
     silver_disaster_updates,
@@ -154,14 +156,17 @@ JOBS_BY_AREA = {
         request_validation,
         secret_redaction,
         source_health,
+        stuck_sensors,
     ),
     "models": (
         fire_confidence_model,
         gauge_rating_curve,
+        gauge_discharge_check,
         gauge_height_forecast,
     ),
     "end to end": (
         daily_lakehouse_run,
+        business_dashboard,
     ),
     "streaming": (
         stream_disaster_level_changes,

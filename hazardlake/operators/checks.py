@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hazardlake.functions.columns import all_matches, any_of, union_all
 from hazardlake.operators.dedup import repeated_keys
+from hazardlake.operators.lookups import skew_safe
 
 
 class CheckFailed(RuntimeError):
@@ -16,9 +17,7 @@ class CheckFailed(RuntimeError):
 
 def orphans(children: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
     """Rows whose non-null `column` is missing from the single column of `parent_keys`."""
-    # Each distinct key is looked up once, so a key with a third of the rows is no heavier than others.
-    missing = children.select(column).distinct().join(parent_keys.toDF(column), column, "anti")
-    return children.join(missing, column, "semi")
+    return children.where(F.isnotnull(column)).join(parent_keys.toDF(column), column, "anti")
 
 
 def orphan_counts(child_keys: DataFrame, parent_keys: DataFrame) -> DataFrame:
@@ -56,7 +55,7 @@ class TableChecks:
             broken = F.explode(F.split(all_matches(self.conditions), ","))
             failing.append(self.rows.where(any_of(self.conditions.values())).withColumn("_test", broken))
         for name, key in self.unique.items():
-            shared = self.rows.join(repeated_keys(self.rows, key), list(key), "semi")
+            shared = self.rows.join(skew_safe(repeated_keys(self.rows, key)), list(key), "semi")
             failing.append(shared.withColumn("_test", F.lit(name)))
         for name, (column, parent_keys) in self.references.items():
             failing.append(orphans(self.rows, column, parent_keys).withColumn("_test", F.lit(name)))

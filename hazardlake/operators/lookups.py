@@ -1,4 +1,4 @@
-"""Broadcasting configuration-sized tables, but only after counting them."""
+"""Preparing the smaller side of a join."""
 
 from pyspark.sql import DataFrame
 
@@ -11,4 +11,14 @@ def lookup_strategy(entries: DataFrame) -> str:
 
 
 def as_lookup(entries: DataFrame) -> DataFrame:
+    """A configuration-sized table, broadcast only after it has been counted."""
     return entries.hint(lookup_strategy(entries))
+
+
+def skew_safe(per_key: DataFrame) -> DataFrame:
+    """An aggregate that is about to be joined back to rows of which one key may have very many.
+
+    Adaptive execution splits a hot join partition only if both sides come straight from a shuffle,
+    and an aggregate on the join key does not. Reshuffling it also reveals its true size.
+    """
+    return per_key.hint("rebalance")

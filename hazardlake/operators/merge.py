@@ -5,9 +5,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazardlake.sources.scratch import materialize
+from hazardlake.sources.scratch import cached
 from hazardlake.sources.tables import Table
 
+# True on the rows of the increment while they are being resolved against stored ones.
+IS_INCOMING = "_is_incoming"
+
 
 def upsert(
     table: Table,
@@ -19,26 +22,32 @@ def upsert(
     """Insert new keys and update present ones, in one commit.
 
     `resolve` reduces rows to one per key. If it does not depend on their order or repetition, then
-    neither does the table on the order or repetition of increments.
+    neither does the table on the order or repetition of increments. It may break ties by `IS_INCOMING`.
 
     Keys are not null, and they determine the partition (a day, say) if the table has partitions.
     Only partitions that the increment touches are read and rewritten.
     """
     if tag and tag in table.tags():
         return
+
+    def marked(rows: DataFrame, is_incoming: bool) -> DataFrame:
+        return rows.withColumn(IS_INCOMING, F.lit(is_incoming))
+
+    incoming = resolve(marked(increment, True)).drop(IS_INCOMING)
     if not table.exists():
-        table.replace(resolve(increment), tag)
+        table.replace(incoming, tag)
         return
 
-    increment = materialize(resolve(increment))
-    stored = table.read()
-    if table.partition_by:
-        touched = increment.agg(F.collect_set(table.partition_by)).first()[0]
-        stored = stored.where(F.col(table.partition_by).isin(touched))
-
-    changed_keys = increment.select(*keys)
-    changed = resolve(stored.join(changed_keys, list(keys), "semi").unionByName(increment))
-    if table.partition_by:
-        changed = changed.hint("rebalance", table.partition_by)
-    merged = stored.join(changed_keys, list(keys), "anti").unionByName(changed)
-    table.replace_partitions(merged.select(*stored.columns), tag, rebalance=False)
+    stored, partition = table.read(), table.partition_by
+    # Once the increment is cached its size is known, and a small one is joined without shuffling the table.
+    with cached(incoming):
+        if partition:
+            stored = stored.where(F.col(partition).isin(incoming.agg(F.collect_set(partition)).first()[0]))
+        elif incoming.count() == 0:
+            return
+        changed_keys = incoming.select(*keys)
+        rivals = marked(stored.join(changed_keys, list(keys), "semi"), False)
+        changed = resolve(rivals.unionByName(marked(incoming, True))).drop(IS_INCOMING)
+        changed = changed.hint("rebalance", partition) if partition else changed
+        merged = changed.unionByName(stored.join(changed_keys, list(keys), "anti"))
+        table.replace_partitions(merged.select(*stored.columns), tag, rebalance=False)

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardlake.functions.columns import ColumnLike, holds
-from hazardlake.functions.times import HOUR, micros, micros_between, time_bucket
+from hazardlake.functions.times import micros, micros_between, time_bucket
 
-DEFAULT_SPAN = HOUR
+DEFAULT_SPAN = timedelta(minutes=10)
 
 
 def with_previous(
@@ -112,7 +112,8 @@ def find_runs(
     greatest = [F.max(name).alias(name) for name in maxima]
     pieces = _runs_inside_slices(rows, keys, max_gap, greatest)
     at_edge = F.col("_opens_slice") | F.col("next_at").isNull()
-    runs = _stitch_runs(pieces.withColumn("_lane", _lane(at_edge, F.col("_slice"))), [*keys, "_lane"], max_gap, greatest)
+    pieces = pieces.withColumn("_lane", _lane(at_edge, F.col("_slice")))
+    runs = _stitch_runs(pieces, [*keys, "_lane"], max_gap, greatest)
     return runs.where(F.isnotnull("label")).drop("_lane")
 
 

@@ -1,13 +1,17 @@
 """The clean rows of all sources in one shape, for questions that span them."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlake.functions.columns import union_all
-from hazardlake.plans.silver.feeds import POSITIONS, QUAKES, READINGS, UPDATES, level_rank, read_clean
-from hazardlake.plans.silver.fires import read_detections
+from hazardlake.operators.concurrency import run_together
+from hazardlake.plans.silver.feeds import POSITIONS, QUAKES, READINGS, UPDATES, level_rank, publish_feed, read_clean
+from hazardlake.plans.silver.fires import publish_detections, read_detections
+from hazardlake.sources.inputs import read_input
 from hazardlake.sources.lake import Lake
 
 KINDS = ("detection", "quake", "position", "gauge_reading", "buoy_reading", "update")
@@ -39,6 +43,18 @@ class CleanSources:
         """Read the Silver tables that an earlier run wrote."""
         return cls(lake.read("silver", "fires"), *(lake.read("silver", feed.silver_name) for feed in _FEEDS))
 
+    @classmethod
+    def publish(cls, lake: Lake, data_dir: str) -> "CleanSources":
+        """Build whichever Silver tables the lake does not have yet, and read them all."""
+
+        def build(name: str, table_name: str, write: Callable[[Lake, DataFrame], object]) -> None:
+            if not lake.table("silver", name).exists():
+                write(lake, read_input(lake.spark, data_dir, table_name))
+
+        feeds = (partial(build, each.silver_name, each.table_name, partial(publish_feed, feed=each)) for each in _FEEDS)
+        run_together(lake.spark, partial(build, "fires", "fire_bronze", publish_detections), *feeds)
+        return cls.from_lake(lake)
+
     def observations(self) -> DataFrame:
         """One row per clean row: `kind`, `entity_id`, `at`, `lat`, `lon`, `cell` and `measure`.
 

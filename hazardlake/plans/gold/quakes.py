@@ -9,6 +9,7 @@ from hazardlake.defaults import AS_OF
 from hazardlake.functions.columns import first_match, zero_if_null
 from hazardlake.functions.times import instant
 from hazardlake.operators.clustering import with_clusters
+from hazardlake.operators.lookups import skew_safe
 from hazardlake.operators.proximity import Reach, proximity_join
 from hazardlake.plans.gold.vessels import VESSEL_NEARBY, vessel_points
 from hazardlake.plans.silver.feeds import POSITIONS, QUAKES, read_clean
@@ -84,7 +85,7 @@ def sequences(quakes: DataFrame, reach: Reach = SAME_SEQUENCE) -> DataFrame:
         {"main": F.col("event_id") == F.col("main.event_id"), "foreshock": F.col("at") < F.col("main.at")},
         otherwise="aftershock",
     )
-    return members.join(summaries, "cluster").select(
+    return members.join(skew_safe(summaries), "cluster").select(
         "event_id", F.col("main.event_id").alias("main_event_id"), "sequence_size", role.alias("role")
     )
 

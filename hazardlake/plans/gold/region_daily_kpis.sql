@@ -4,7 +4,8 @@ WITH counted AS (
     FROM all_observations
     WHERE kind IN ('detection', 'position') OR (kind = 'quake' AND measure >= 5) OR (kind = 'update' AND measure >= 2)
 ), placed AS (
-    SELECT c.*, region_id FROM counted c JOIN region_boxes ON lat >= south AND lat < north AND lon >= west AND lon < east
+    SELECT c.*, region_id
+    FROM counted c JOIN region_boxes ON lat >= south AND lat < north AND lon >= west AND lon < east
 ), levels AS (
     SELECT 'region_day' AS level, * FROM placed
     UNION ALL SELECT 'region', * REPLACE (NULL AS kpi_date) FROM placed

@@ -55,11 +55,15 @@ def publish_fire_star(lake: Lake, detections: DataFrame, regions: DataFrame, una
         members = union_all([regions, unassigned])
     else:
         key = F.when(F.isnotnull("region_id"), key).alias("region_key")
-    dimension = members.select(key, "*")
     fact = join_regions(detections, regions, "left").select(
         key, *DETECTION_KEY, "cell", "satellite", "confidence", "frp", utc_day("detected_at").alias(EVENT_DAY)
     )
-    return _publish_side_by_side(lake, "dim_region", dimension, "fact_fire_detection", fact, "region_key")
+    written = run_together(
+        lake.spark,
+        lambda: lake.publish("gold", "dim_region", members.select(key, "*")),
+        lambda: lake.publish("gold", "fact_fire_detection", fact, EVENT_DAY),
+    )
+    return _checked(Star(*written), "region_key")
 
 
 def publish_vessel_star(lake: Lake, positions: DataFrame) -> Star:
@@ -96,18 +100,23 @@ def station_dimension(readings: DataFrame) -> DataFrame:
 
 
 def publish_station_star(lake: Lake, readings: DataFrame, kind: str) -> Star:
-    """The gauges or the buoys: one fact per station and time, with a column per metric."""
+    """The gauges or the buoys: one fact per station and time, with a column per metric.
+
+    A fact also keeps what its newest message said about the station, and the dimension is read off that.
+    """
     metrics = STATION_METRICS[kind]
-    own = readings.where(F.col("metric").isin(*metrics))
-    values = [F.max(F.when(F.col("metric") == metric, F.col("value"))).alias(metric) for metric in metrics]
-    fact = (
-        own.groupBy("station_id", "observed_at")
-        .agg(*values)
-        .select(dimension_key("station", "station_id"), "observed_at", *metrics)
-        .withColumn(EVENT_DAY, utc_day("observed_at"))
+    rows = (
+        readings.where(F.col("metric").isin(*metrics))
+        .groupBy("station_id", "observed_at")
+        .agg(
+            *(F.max(F.when(F.col("metric") == metric, F.col("value"))).alias(metric) for metric in metrics),
+            F.max(F.struct(*ARRIVAL_ORDER, "station_kind", "station_name", "lat", "lon")).alias("reported"),
+        )
+        .select(dimension_key("station", "station_id"), "*", utc_day("observed_at").alias(EVENT_DAY))
     )
-    dimension = station_dimension(own)
-    return _publish_side_by_side(lake, f"dim_{kind}_station", dimension, f"fact_{kind}_observation", fact, "station_key")
+    fact = lake.publish("gold", f"fact_{kind}_observation", rows, EVENT_DAY)
+    stations = station_dimension(fact.select("station_id", "observed_at", "reported.*"))
+    return _checked(Star(lake.publish("gold", f"dim_{kind}_station", stations), fact), "station_key")
 
 
 def publish_disaster_star(lake: Lake, updates: DataFrame, regions: DataFrame) -> Star:
@@ -157,7 +166,7 @@ def station_star_schema(spark: SparkSession, data_dir: str, lake_dir: str | None
     """Build the gauge and buoy dimensions and facts; return all observations with their stations."""
     lake, readings = Lake(spark, lake_dir), read_clean(spark, data_dir, READINGS)
     stars = run_together(spark, *(partial(publish_station_star, lake, readings, kind) for kind in STATION_METRICS))
-    return union_all(star.fact.join(star.dimension, "station_key") for star in stars).select(
+    return union_all(star.fact.drop("station_id").join(star.dimension, "station_key") for star in stars).select(
         *("station_kind", "station_id", "observed_at"),
         *(metric for metrics in STATION_METRICS.values() for metric in metrics),
         *("station_name", "station_lat", "station_lon"),
@@ -170,17 +179,6 @@ def disaster_star_schema(spark: SparkSession, data_dir: str, lake_dir: str | Non
     return publish_disaster_star(Lake(spark, lake_dir), updates, regions).dimension.drop("disaster_key")
 
 
-def _publish_side_by_side(
-    lake: Lake, dimension_name: str, dimension: DataFrame, fact_name: str, fact: DataFrame, key: str
-) -> Star:
-    written = run_together(
-        lake.spark,
-        lambda: lake.publish("gold", dimension_name, dimension),
-        lambda: lake.publish("gold", fact_name, fact, EVENT_DAY),
-    )
-    return _checked(Star(*written), key)
-
-
 def _checked(star: Star, key: str) -> Star:
     require_dimension(star.fact, star.dimension, key)
     return star

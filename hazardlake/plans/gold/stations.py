@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hazardlake.defaults import AS_OF
 from hazardlake.functions.columns import first_match
-from hazardlake.functions.times import hours_between, instant, micros, micros_between, utc_day, utc_midnight
+from hazardlake.functions.times import hours_between, instant, utc_day, utc_midnight
 from hazardlake.operators.proximity import Reach, proximity_join
 from hazardlake.operators.rules import current_rules, with_lowest_ceilings
 from hazardlake.operators.timelines import find_runs
@@ -91,22 +91,16 @@ def flood_status(
     def latest(metric: str, column: str) -> Column:
         return F.max_by(column, F.when(F.col("metric") == metric, F.col("observed_at")))
 
-    gauges = checkpoint(
-        known.groupBy("station_id")
+    gauges = (
+        with_rate_of_change(known, SERIES, "observed_at", "value", rise_period)
+        .groupBy("station_id")
         .agg(
             *(latest("gauge_height", name).alias(name) for name in ("observed_at", "lat", "lon")),
             *(latest(metric, "value").alias(metric) for metric in STATION_METRICS["gauge"]),
+            latest("gauge_height", "change_per_hour").alias("rise_per_hour"),
         )
         .where(F.isnotnull("gauge_height"))
     )
-    heights = measured(readings, "gauge_height").select("station_id", F.col("observed_at").alias("since"), "value")
-    rise = (F.col("gauge_height") - F.col("value")) / hours_between("since", "observed_at")
-    rises = (
-        heights.join(gauges, "station_id")
-        .where(micros_between("since", "observed_at").between(1, micros(rise_period)))
-        .groupBy("station_id")
-        .agg(F.min_by(rise, "since").alias("rise_per_hour"))
-    )
     limited = with_lowest_ceilings(gauges, rules, regions, {"threshold": "gauge_height", "rise_limit": "gauge_rise"})
     height, threshold = F.col("gauge_height"), F.col("threshold")
     status = first_match(
@@ -118,7 +112,7 @@ def flood_status(
         },
         otherwise="normal",
     )
-    return limited.join(rises, "station_id", "left").select(
+    return limited.select(
         *("station_id", "observed_at", "gauge_height", "discharge", "rise_per_hour", "threshold", "rise_limit"),
         (height - threshold).alias("margin"),
         status.alias("flood_status"),

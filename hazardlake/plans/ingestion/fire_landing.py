@@ -7,12 +7,13 @@ from hazardlake.defaults import SAMPLE_API_KEY
 from hazardlake.functions.columns import first_match
 from hazardlake.functions.masking import Masker
 from hazardlake.functions.text import iso_date
-from hazardlake.functions.times import utc_day
+from hazardlake.functions.times import utc_day, utc_midnight
 from hazardlake.operators.dedup import least_per_key
 from hazardlake.plans.ingestion import landing
-from hazardlake.plans.ingestion.calls import area_calls, is_answered, last_calls
+from hazardlake.plans.ingestion.calls import HTTP_OK, area_calls, is_answered, last_calls
 from hazardlake.plans.ingestion.fire_payloads import area_fault_message, judge_areas
-from hazardlake.plans.ingestion.object_keys import FIRE_SOURCE, feed_token, raw_key
+from hazardlake.plans.ingestion.fire_planning import fire_files
+from hazardlake.plans.ingestion.object_keys import FIRE_SOURCE, RAW_PREFIX, feed_token, raw_key
 from hazardlake.sources.inputs import read_input
 from hazardlake.sources.lake import Lake
 from hazardlake.sources.objects import ObjectStore
@@ -49,6 +50,36 @@ def store_fire_files(lake: Lake, responses: DataFrame, min_rows: int = 1) -> Dat
     return landing.stored_files(lake, FIRE_SOURCE)
 
 
+def register_landed_files(lake: Lake) -> DataFrame:
+    """Enter fire CSV files that another tool put into the raw store in the manifest; return all fire files.
+
+    Feed, dates and batch are read from each path. Files that are misnamed or unsound are left alone.
+    """
+    folder = f"{RAW_PREFIX}/{FIRE_SOURCE}"
+    reader = lake.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv")
+    layout = rf"({folder}/ingest_date=([^/]+)/([^/]+)/[^/]+)\z"
+    found = fire_files(
+        reader.load(f"{lake.raw.path}/{folder}").select(
+            F.regexp_extract("path", layout, 1).alias("object_key"),
+            iso_date(F.regexp_extract("path", layout, 2)).alias("ingest_date"),
+            F.regexp_extract("path", layout, 3).alias("batch_id"),
+            F.col("length").alias("size_bytes"),
+        )
+    ).where(F.isnotnull("ingest_date") & (feed_token("feed_token") == F.col("feed_token")))
+    # Each file is treated as the reply that would have been stored there; storing it again changes nothing.
+    replies = landing.with_contents(lake, landing.unlisted(lake, FIRE_SOURCE, found)).select(
+        F.lit(None).cast("bigint").alias("response_id"),
+        "batch_id",
+        F.lit("area").alias("endpoint"),
+        F.upper("feed_token").alias("data_id"),
+        F.col("data_date").cast("string"),
+        utc_midnight("ingest_date").alias("requested_at"),
+        F.lit(HTTP_OK).alias("http_status"),
+        F.col("content").alias("body"),
+    )
+    return store_fire_files(lake, replies)
+
+
 def scan_expected_files(store: ObjectStore, expected: DataFrame) -> DataFrame:
     """Add `state`, `size_bytes` and `md5` of the file under each `object_key`."""
     size = F.octet_length("content").cast("bigint")

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from hazardlake.functions.columns import ColumnLike, first_match, with_computed
 from hazardlake.functions.text import ISO_DATE, iso_date
+from hazardlake.operators.dedup import greatest_per_key
+from hazardlake.operators.lookups import skew_safe
 from hazardlake.plans.ingestion.calls import last_calls
 from hazardlake.plans.ingestion.fire_payloads import judge_areas, judge_availability, lag_days
 from hazardlake.plans.ingestion.object_keys import feed_token, is_fire_file
-from hazardlake.operators.dedup import greatest_per_key
 from hazardlake.sources.inputs import read_input
 from hazardlake.sources.scratch import checkpoint
 
@@ -52,7 +53,7 @@ def fire_files(listing: DataFrame) -> DataFrame:
 def mark_stored(dates: DataFrame, listing: DataFrame) -> DataFrame:
     """Add `feed_token` and `is_stored` to rows of `data_id` and `data_date`."""
     stored = fire_files(listing).select(*_FEED_DATE).distinct().withColumn("is_stored", F.lit(True))
-    marked = dates.withColumn("feed_token", feed_token()).join(stored, _FEED_DATE, "left")
+    marked = dates.withColumn("feed_token", feed_token()).join(skew_safe(stored), _FEED_DATE, "left")
     return marked.fillna({"is_stored": False})
 
 
@@ -122,7 +123,7 @@ def route_targets(targets: DataFrame) -> DataFrame:
         },
         otherwise="written",
     )
-    routed = targets.join(writers, _FEED_DATE, "left")
+    routed = targets.join(skew_safe(writers), _FEED_DATE, "left")
     return routed.withColumn("outcome", F.when(F.isnotnull("data_date"), outcome)).drop("_first_writer")
 
 

@@ -13,6 +13,7 @@ from hazardlake.defaults import SAMPLE_API_KEY
 from hazardlake.functions.masking import Masker
 from hazardlake.functions.times import utc_day
 from hazardlake.plans.ingestion import landing
+from hazardlake.plans.ingestion.calls import availability_calls
 from hazardlake.plans.ingestion.fire_landing import csv_objects, rejection_objects
 from hazardlake.plans.ingestion.fire_loading import fire_loader
 from hazardlake.plans.ingestion.fire_payloads import LATE_AFTER_DAYS
@@ -33,8 +34,11 @@ def fetch_fires(lake: Lake, runs: DataFrame, responses: DataFrame, listing: Data
     """
     outcomes = lake.table("audit", "fire_feed_outcomes")
     runs = open_runs(runs)
-    pending = runs.join(outcomes.read(), "batch_id", "anti") if outcomes.exists() else runs
-    if not outcomes.exists() or not pending.join(responses, "batch_id", "semi").isEmpty():
+    pending = runs
+    if outcomes.exists():
+        with_feeds = availability_calls(responses).select("batch_id").distinct()
+        pending = runs.join(with_feeds.subtract(outcomes.read().select("batch_id").distinct()), "batch_id")
+    if not outcomes.exists() or not pending.isEmpty():
         masker = Masker(lake.spark, secret)
         targets = plan_targets(pending, responses, _stored_before(lake, pending, listing))
         routed = _land_targets(lake, targets, responses, masker)
@@ -152,7 +156,8 @@ def _calls_with_outcome(routed: DataFrame, responses: DataFrame, outcome: str) -
 def _error_message() -> Column:
     def failure(call: Column) -> Column:
         status = F.coalesce(F.concat(F.lit("HTTP "), call["http_status"].cast("string")), F.lit("no reply"))
-        fault = F.when(call["reason"] == "unanswered", status).otherwise(F.format_string("bad reply (%s)", call["reason"]))
+        bad_reply = F.format_string("bad reply (%s)", call["reason"])
+        fault = F.when(call["reason"] == "unanswered", status).otherwise(bad_reply)
         return F.concat(fault, F.lit(" from "), call["url"])
 
     of_target = F.coalesce(

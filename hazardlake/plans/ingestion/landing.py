@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from hazardlake.functions.columns import ColumnLike, as_column
 from hazardlake.functions.masking import Masker
 from hazardlake.operators.checks import CheckFailed, row_as_json
+from hazardlake.operators.lookups import skew_safe
 from hazardlake.plans.ingestion.object_keys import PAYLOAD_ERROR, QUARANTINE_PREFIX, paged_name, quarantine_key
 from hazardlake.sources.lake import Lake
 from hazardlake.sources.objects import KEY_TAKEN
@@ -46,8 +47,7 @@ def store_objects(lake: Lake, manifest_name: str, objects: DataFrame) -> DataFra
     A failed write stops nothing: its receipt has a `write_error`, and a later call tries it again.
     """
     manifest = lake.table("manifest", manifest_name)
-    if manifest.exists():
-        objects = objects.join(stored_objects(lake, manifest_name), "object_key", "anti")
+    objects = unlisted(lake, manifest_name, objects)
     # A record from an interrupted run differs only in its rejection time, and stands.
     was_recorded = _is_quarantine_record() & F.col("write_error").eqNullSafe(KEY_TAKEN)
     receipts = lake.raw.put(objects.select(*OBJECT_COLUMNS)).withColumns(
@@ -75,6 +75,12 @@ def stored_objects(lake: Lake, manifest_name: str) -> DataFrame:
     return lake.read("manifest", manifest_name).where(F.col("write_error").isNull()).drop("write_error")
 
 
+def unlisted(lake: Lake, manifest_name: str, objects: DataFrame) -> DataFrame:
+    if not lake.table("manifest", manifest_name).exists():
+        return objects
+    return objects.join(stored_objects(lake, manifest_name), "object_key", "anti")
+
+
 def stored_files(lake: Lake, manifest_name: str) -> DataFrame:
     """The stored objects that hold data, as opposed to quarantine records."""
     return stored_objects(lake, manifest_name).where(~_is_quarantine_record())
@@ -156,7 +162,7 @@ def quarantine_objects(rejected: DataFrame, masker: Masker) -> DataFrame:
     owners = records.groupBy("object_key").agg(F.min("response_id").alias("_owner"))
     suffix = F.when(F.col("response_id") != F.col("_owner"), F.col("response_id"))
     stored_key = F.concat_ws(".", "object_key", suffix)
-    return records.join(owners, "object_key").withColumn("object_key", stored_key).drop("_owner")
+    return records.join(skew_safe(owners), "object_key").withColumn("object_key", stored_key).drop("_owner")
 
 
 def read_quarantine_records(lake: Lake, manifest_name: str) -> DataFrame:

@@ -1,7 +1,6 @@
 -- uses: judged_areas
-SELECT DISTINCT ON (object_key) *,
+SELECT *,
     'api/active_fires/ingest_date=' || ingest_date || '/' || batch_id || '/' || feed_token || '_' || data_date || '.csv'
         AS object_key
 FROM judged_areas
 WHERE reason IS NULL AND iso_date IS NOT NULL
-ORDER BY response_id

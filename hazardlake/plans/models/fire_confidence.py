@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlake.defaults import TRAINING_ENDS
+from hazardlake.functions.columns import with_computed
 from hazardlake.functions.times import instant
 from hazardlake.plans.silver.fires import DETECTION_KEY, read_detections
 
@@ -50,7 +51,7 @@ class ConfidenceModel:
 
 def fit_confidence_model(detections: DataFrame) -> ConfidenceModel:
     """Learn from the detections that have all measurements. With none, every prediction is nominal."""
-    rows = detections.select("confidence", *(each.alias(name) for name, each in _features().items()))
+    rows = with_computed(detections, **_features()).select("confidence", *FEATURES)
     terms = [F.lit(1).cast("bigint"), *map(F.col, FEATURES)]
     pairs = list(combinations_with_replacement(range(len(terms)), 2))
     products = [F.sum((terms[i] * terms[j]).cast("decimal(28, 0)")) for i, j in pairs]

@@ -7,13 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlake.defaults import TRAINING_ENDS
+from hazardlake.functions.columns import finite
 from hazardlake.functions.times import HOUR, hours_between, instant, micros
+from hazardlake.operators.lookups import skew_safe
 from hazardlake.operators.timelines import with_previous
 from hazardlake.plans.gold.stations import measured
 from hazardlake.plans.silver.feeds import READINGS, STATION_METRICS, read_clean
 from hazardlake.sources.scratch import materialize
 
 MIN_RATING_PAIRS = 10
+DISCHARGE_TOLERANCE = 0.25
 FORECAST_HORIZON = timedelta(hours=6)
 
 # No river changes by more than this within the horizon; a faulty sensor must not outweigh all others.
@@ -42,6 +45,30 @@ def rating_curves(readings: DataFrame, min_pairs: int = MIN_RATING_PAIRS) -> Dat
     return fits.where(F.col("varies") & (F.col("pair_count") >= min_pairs)).drop("varies")
 
 
+def rated_discharges(readings: DataFrame, tolerance: float = DISCHARGE_TOLERANCE) -> DataFrame:
+    """Each positive height with the discharge its gauge's curve gives, beside the reported one.
+
+    A reported discharge is suspect if it is off by more than `tolerance`, as a share of the rated one.
+    """
+    metrics = STATION_METRICS["gauge"]
+    gauges = materialize(measured(readings, *metrics))
+    moments = gauges.groupBy("station_id", "observed_at").agg(
+        *(F.max(F.when(F.col("metric") == metric, F.col("value"))).alias(metric) for metric in metrics)
+    )
+    height, reported = map(F.col, metrics)
+    rated = finite(F.col("coefficient") * F.pow(height, "exponent"))
+    return (
+        moments.where(height > 0)
+        .join(skew_safe(rating_curves(gauges)), "station_id", "left")
+        .select(
+            *moments.columns,
+            rated.alias("rated_discharge"),
+            F.coalesce(reported, rated).alias("filled_discharge"),
+            (F.abs(reported - rated) > tolerance * rated).alias("is_suspect"),
+        )
+    )
+
+
 def height_forecasts(readings: DataFrame, training_ends: datetime, horizon: timedelta = FORECAST_HORIZON) -> DataFrame:
     """Forecast every gauge height from `training_ends` on, beside what then happened.
 
@@ -73,6 +100,11 @@ def gauge_rating_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_curves(read_clean(spark, data_dir, READINGS))
 
 
+def gauge_discharge_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the rating curves: fill in missing discharges and flag reported ones that do not fit."""
+    return rated_discharges(read_clean(spark, data_dir, READINGS))
+
+
 def gauge_height_forecast(spark: SparkSession, data_dir: str, *, training_ends: datetime = TRAINING_ENDS) -> DataFrame:
     """Forecast gauge heights six hours ahead, for early flood warning."""
     return height_forecasts(read_clean(spark, data_dir, READINGS), training_ends)

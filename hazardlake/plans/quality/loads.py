@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hazardlake.functions.columns import first_match, holds, zero_if_null
 from hazardlake.functions.text import number
 from hazardlake.operators.dedup import repeated_keys
+from hazardlake.operators.lookups import skew_safe
 from hazardlake.plans.ingestion.fire_verdicts import closed_runs, with_verdict
 from hazardlake.plans.ingestion.object_keys import is_fire_file
 from hazardlake.plans.silver.fires import DETECTION_KEY, valid_detections
@@ -43,7 +44,8 @@ def rows_per_feed_and_batch(bronze: DataFrame) -> DataFrame:
     )
     recency = F.struct("ingested_at", "_batch_id")
     latest = batches.groupBy("data_id").agg(F.max(recency).alias("latest"))
-    return batches.join(latest, "data_id").select(*batches.columns, (recency == F.col("latest")).alias("is_latest"))
+    is_latest = (recency == F.col("latest")).alias("is_latest")
+    return batches.join(skew_safe(latest), "data_id").select(*batches.columns, is_latest)
 
 
 def repeated_detections(bronze: DataFrame) -> DataFrame:

@@ -87,11 +87,12 @@ def api_health(calls: DataFrame) -> DataFrame:
         is_reached = F.col("at_most") * 100 >= F.col("all_timed") * percent
         return F.min(F.when(is_reached, F.col("latency_ms"))).alias(f"p{percent}_latency_ms")
 
+    total_latency = F.sum(F.col("latency_ms").cast("double") * F.col("timed"))
     daily = histogram.groupBy("api", "request_date").agg(
         F.sum("calls").alias("request_count"),
         F.sum("errors").alias("error_count"),
         (F.sum("errors") / F.sum("calls")).alias("error_rate"),
-        F.try_divide(F.sum(F.col("latency_ms").cast("double") * F.col("timed")), F.sum("timed")).alias("mean_latency_ms"),
+        F.try_divide(total_latency, F.sum("timed")).alias("mean_latency_ms"),
         *map(percentile, _LATENCY_PERCENTILES),
         F.max("success_at").alias("last_success_at"),
     )

@@ -6,6 +6,7 @@ with one natural key the newest stays, so a broken revision never hides a good o
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from hazardlake.functions.text import number, tidy
 from hazardlake.functions.times import utc_day
 from hazardlake.operators.checks import row_as_json
 from hazardlake.operators.dedup import greatest_per_key
-from hazardlake.operators.merge import upsert
+from hazardlake.operators.merge import IS_INCOMING, upsert
 from hazardlake.plans.silver.validity import EVENT_DAY, publish_split, rejected_rows, valid_rows
 from hazardlake.sources.inputs import read_input
 from hazardlake.sources.lake import Lake
@@ -138,7 +139,7 @@ def valid_messages(messages: DataFrame, feed: Feed) -> DataFrame:
 
 def clean_messages(messages: DataFrame, feed: Feed) -> DataFrame:
     """One row per natural key: its newest valid message."""
-    return _with_derived(_newest(_tidy_and_valid(messages, feed), feed), feed)
+    return _with_derived(greatest_per_key(_tidy_and_valid(messages, feed), feed.key, ARRIVAL_ORDER), feed)
 
 
 def read_clean(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -185,7 +186,8 @@ def merge_feed(lake: Lake, messages: DataFrame, feed: Feed, tag: str = "") -> No
     if feed is QUAKES:
         raise ValueError("The quake catalogue counts distinct reports, so it is rebuilt rather than merged")
     table = lake.table("silver", feed.silver_name, feed.partition_by)
-    upsert(table, valid_messages(messages, feed), feed.key, lambda rows: _newest(rows, feed), tag)
+    newest = partial(greatest_per_key, keys=feed.key, order=[*ARRIVAL_ORDER, IS_INCOMING])
+    upsert(table, valid_messages(messages, feed), feed.key, newest, tag)
 
 
 def silver_earthquakes(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -233,9 +235,5 @@ def _tidy_and_valid(messages: DataFrame, feed: Feed) -> DataFrame:
     return tidy_messages(valid_rows(messages, message_faults(feed)), feed)
 
 
-def _newest(rows: DataFrame, feed: Feed) -> DataFrame:
-    return greatest_per_key(rows, feed.key, ARRIVAL_ORDER)
-
-
 def _with_derived(rows: DataFrame, feed: Feed) -> DataFrame:
     return rows.withColumns({**feed.derived(), "cell": grid_cell(), EVENT_DAY: utc_day(feed.time_column)})

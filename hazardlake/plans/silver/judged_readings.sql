@@ -5,7 +5,7 @@ SELECT *,
         if(station_id IS NULL, 'missing_id', NULL),
         if(observed_at IS NULL, 'missing_time', NULL),
         if(observed_at > arrived_at, 'future_time', NULL),
-        if(lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180, NULL, 'bad_location'),
+        if(isfinite(lat + lon) AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180, NULL, 'bad_location'),
         if(metric IN ('gauge_height', 'discharge', 'wave_height', 'pressure'), NULL, 'bad_category')) AS faults
 FROM (
     SELECT * REPLACE (

@@ -3,7 +3,7 @@ SELECT *,
         if(event_id IS NULL, 'missing_id', NULL),
         if(updated_at IS NULL, 'missing_time', NULL),
         if(updated_at > arrived_at, 'future_time', NULL),
-        if(lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180, NULL, 'bad_location'),
+        if(isfinite(lat + lon) AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180, NULL, 'bad_location'),
         if(alert_level IN ('green', 'orange', 'red'), NULL, 'bad_category')) AS faults
 FROM (
     SELECT * REPLACE (

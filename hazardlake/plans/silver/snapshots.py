@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hazardlake.operators.dedup import greatest_per_key
 from hazardlake.operators.history import versions
+from hazardlake.operators.lookups import skew_safe
 from hazardlake.operators.merge import upsert
 from hazardlake.operators.portions import split_in_order
 from hazardlake.operators.timelines import with_row_number
@@ -38,7 +39,7 @@ def merge_disaster_history(lake: Lake, messages: DataFrame) -> None:
     if not snapshot.exists():
         snapshot.replace(disaster_versions(states.read()))
         return
-    changed = arrived.select("event_id").distinct()
+    changed = skew_safe(arrived.select("event_id").distinct())
     renewed = disaster_versions(states.read().join(changed, "event_id", "semi"))
     snapshot.replace(snapshot.read().join(changed, "event_id", "anti").unionByName(renewed))
 

@@ -34,6 +34,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 class ObjectStore:
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self.uri = Folder(spark, path).uri()
 
     def put(self, objects: DataFrame) -> DataFrame:

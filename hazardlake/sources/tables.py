@@ -19,6 +19,9 @@ from hazardlake.sources.folders import Folder
 
 Mode = Literal["append", "replace", "replace_partitions"]
 
+# Named like a partition, so that Spark reads the partitions of several writes as one table.
+_WRITE_PREFIX = "_write="
+
 
 class SchemaChanged(ValueError):
     """New rows do not have the columns of the table they were to join."""
@@ -69,7 +72,7 @@ class Table:
         `rebalance` gathers each partition's rows into files of even size, splitting large partitions.
         Switch it off when the rows already come grouped by partition.
         """
-        draft = Draft(f"_write={uuid4().hex}", rows.schema)
+        draft = Draft(_WRITE_PREFIX + uuid4().hex, rows.schema)
         writer = rows.write
         if self.partition_by:
             grouped = rows.hint("rebalance", self.partition_by) if rebalance else rows
@@ -95,6 +98,12 @@ class Table:
         note = {"schema": draft.schema.jsonValue(), "folders": kept + added}
         self._commits.add_note(f"{len(self._commits.names()):010d}-{quote(tag, safe='')}", json.dumps(note))
 
+    def unused_folders(self) -> list[str]:
+        """Abandoned and wholly replaced writes. They can be removed once no running job uses the table."""
+        used = {folder.partition("/")[0] for folder in self._state()[1]}
+        writes = (name for name in Folder(self.spark, self.path).names() if name.startswith(_WRITE_PREFIX))
+        return [f"{self.path}/{name}" for name in writes if name not in used]
+
     def _write(self, rows: DataFrame, mode: Mode, tag: str, rebalance: bool) -> "Table":
         if not tag or tag not in self.tags():
             self.commit(self.draft(rows, rebalance), mode, tag)

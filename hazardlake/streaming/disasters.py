@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hazardlake.functions.columns import first_match, holds
+from hazardlake.functions.times import SECOND
 from hazardlake.operators.dedup import greatest_per_key
 from hazardlake.operators.merge import upsert
 from hazardlake.operators.timelines import with_previous, with_running_max
 from hazardlake.plans.silver.feeds import ARRIVAL_ORDER, level_rank
 from hazardlake.sources.lake import Lake
-from hazardlake.sources.scratch import checkpoint
+from hazardlake.sources.scratch import cached
 from hazardlake.streaming.messages import valid_rows_of
 from hazardlake.streaming.runner import DEFAULT_DELIVERIES, each_batch, replay_input
 
@@ -27,16 +28,18 @@ def level_changes(items: DataFrame, known: DataFrame) -> DataFrame:
     before = known.select("event_id", F.struct(*_ITEM).alias("known"))
     was_seen = F.struct(*ARRIVAL_ORDER) <= F.struct(*(f"known.{name}" for name in ARRIVAL_ORDER))
     is_behind = was_seen | (F.col("updated_at") < F.col("known.updated_at"))
-    unseen = checkpoint(items.distinct().join(before, "event_id", "left").where(~holds(is_behind)))
+    unseen = items.distinct().join(before, "event_id", "left").where(~holds(is_behind))
 
-    dated = with_running_max(unseen, ["event_id"], ARRIVAL_ORDER, "updated_at", "newest")
+    # A micro-batch may cover a single minute, so its slices are short.
+    dated = with_running_max(unseen, ["event_id"], ARRIVAL_ORDER, "updated_at", "newest", span=SECOND)
     fresh = dated.where(F.col("updated_at") == F.col("newest"))
     level, previous = F.col("alert_level"), F.coalesce("previous.alert_level", "known.alert_level")
     kind = first_match({"new": previous.isNull(), "raised": level_rank(level) > level_rank(previous)}, "lowered")
     return (
-        with_previous(fresh, ["event_id"], ARRIVAL_ORDER, ["alert_level"])
+        with_previous(fresh, ["event_id"], ARRIVAL_ORDER, ["alert_level"], span=SECOND)
         .where(~previous.eqNullSafe(level))
-        .select("message_id", "event_id", "updated_at", previous.alias("previous_level"), level, kind.alias("change_kind"))
+        .withColumns({"previous_level": previous, "change_kind": kind})
+        .select("message_id", "event_id", "updated_at", "previous_level", "alert_level", "change_kind")
     )
 
 
@@ -50,9 +53,9 @@ def level_change_consumer(lake: Lake, messages: DataFrame) -> list[DataStreamWri
     newest = partial(greatest_per_key, keys=["event_id"], order=["updated_at", *ARRIVAL_ORDER])
 
     def write(items: DataFrame, batch_id: str) -> None:
-        items = checkpoint(items)
-        changes.append(level_changes(items, memory.read() if memory.exists() else items.limit(0)), batch_id)
-        upsert(memory, items, ["event_id"], newest, batch_id)
+        with cached(items):
+            changes.append(level_changes(items, memory.read() if memory.exists() else items.limit(0)), batch_id)
+            upsert(memory, items, ["event_id"], newest, batch_id)
 
     items = valid_rows_of(messages, "disaster_alerts").select("event_id", *_ITEM)
     return [each_batch(lake, "disaster_levels", items, write)]

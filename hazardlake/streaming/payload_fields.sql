@@ -26,5 +26,6 @@ WITH messages AS (
     FROM children
 )
 SELECT *, nullif(trim(text, ' '), '') AS tidy,
-    try_cast(regexp_extract(text, '^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d([.]\d+)?(Z|[+-]\d\d:\d\d)$') AS TIMESTAMPTZ) AS instant
+    try_cast(regexp_extract(text, '^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d([.]\d+)?(Z|[+-]\d\d:\d\d)$') AS TIMESTAMPTZ)
+        AS instant
 FROM fields

@@ -84,7 +84,8 @@ def replay(lake: Lake, archive: DataFrame, consumer: Consumer, deliveries: int =
         archive = archive if newest is None else archive.where(_arrival() > newest)
     writers = []
     for delivery in split_in_order(archive, _arrival(), deliveries):
-        delivery.write.mode("append").parquet(inbox)
+        # Decoding is costly even for a small delivery, so every core gets a file.
+        delivery.repartition(lake.spark.sparkContext.defaultParallelism).write.mode("append").parquet(inbox)
         writers = writers or consumer(lake, read_message_folder(lake.spark, inbox))
         drain(lake.spark, writers)
 

@@ -1,7 +1,5 @@
 """Live vessel positions: into Silver, as a table of last sightings, and beside live earthquakes."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter

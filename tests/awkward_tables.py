@@ -11,6 +11,7 @@ from xml.sax.saxutils import escape
 
 from hazardlake.defaults import AS_OF, SAMPLE_API_KEY
 from hazardlake.sources.inputs import FIRE_COLUMNS
+from tests.support import HEADER
 
 NAN, INFINITY = float("nan"), float("inf")
 PLACES = [
@@ -21,7 +22,7 @@ PLACES = [
 FEEDS = ["FEED_A", "feed a.", "FEED_B", "x_feed_b", " \t", "F" * 300]
 BATCHES = ["run-1", "run-2", "run-3", "run 4/é", "..", ""]
 DATES = ["2024-03-07", "2024-03-08", "2024-03-09", "2024-03-10"]
-HEADER = ",".join(FIRE_COLUMNS)
+USUAL_METRICS = ["gauge_height", "discharge", "pressure"]
 
 
 class Draw(Random):
@@ -86,7 +87,7 @@ def _reading(draw, moment):
     return {
         "station_id": draw.spelling(f"S{station}"),
         "station_name": draw.spelling("Old Bridge"),
-        "metric": draw.spelling(draw.mostly(draw.choice(["gauge_height", "discharge", "pressure"]), "wave_height", "x")),
+        "metric": draw.spelling(draw.mostly(draw.choice(USUAL_METRICS), "wave_height", "x")),
         "observed_at": moment,
         "value_text": draw.mostly(value, "-999999", "-999999.0", ".", "NaN", "1e3", " 40 ", "0", "-1", "2\n", None),
         "lat": lat,
@@ -199,12 +200,12 @@ def _runs(draw):
         names = ("data_id", "written_count", "quarantined_count", "error_count", "errors")
         return draw.mostly(dict(zip(names, (draw.choice([*FEEDS[:3], None]), *counts, errors), strict=True)), None)
 
-    closed = [
-        (f"old-{number}", draw.moment(1, 12), draw.mostly(draw.moment(), None), 0, [outcome() for _ in range(number % 4)])
-        for number in range(1, 25)
-    ]
+    def closed(number):
+        started, finished = draw.moment(1, 12), draw.mostly(draw.moment(), None)
+        return f"old-{number}", started, finished, 0, [outcome() for _ in range(number % 4)]
+
     backfills = [None, 7, 99, 3, 2, -1, 1]
-    return closed + [
+    return [closed(number) for number in range(1, 25)] + [
         (batch, AS_OF + timedelta(hours=draw.choice([0, 24])), None, days, None)
         for batch, days in zip([*BATCHES, "no-feeds"], backfills, strict=True)
     ]
@@ -220,7 +221,8 @@ def _csv_body(draw):
     lines = [header, *(",".join(map(quoted, _detection(draw))) for _ in range(draw.randrange(4)))]
     end = draw.choice(["\n", "\r\n", "\r"])
     text = draw.mostly("", "\ufeff") + end.join(lines) + draw.mostly(draw.choice(["", end]), end * 2, f'{end}1,"2')
-    return draw.mostly(text.encode(), None, b"", b"\xef\xbb\xbf", text.encode("utf-16"), f"Bad {SAMPLE_API_KEY}".encode())
+    unreadable = [None, b"", b"\xef\xbb\xbf", text.encode("utf-16"), f"Bad {SAMPLE_API_KEY}".encode()]
+    return draw.mostly(text.encode(), *unreadable)
 
 
 def _responses(draw):
@@ -229,7 +231,8 @@ def _responses(draw):
         for feed in FEEDS:
             for _ in range(draw.mostly(1, 0, 2)):
                 window = f"{feed},{draw.choice(['2024-01-01', '2024-01-01', *DATES])},{draw.choice(DATES[2:])}"
-                text = "data_id,min_date,max_date\n" + draw.mostly(window, window + "\n\n", "x" + window, window[:-1], "")
+                line = draw.mostly(window, window + "\n\n", "x" + window, window[:-1], "")
+                text = f"data_id,min_date,max_date\n{line}"
                 calls.append((batch, "availability", feed, None, None, draw.mostly(text, text.upper()).encode()))
             for day in [*DATES, draw.choice([*DATES, "20240309", "", None])]:
                 calls.append((batch, "area", feed, day, draw.mostly(1, 0, 5, 6, None), _csv_body(draw)))

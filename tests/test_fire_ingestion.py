@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hazardlake import jobs
 from hazardlake.operators.checks import CheckFailed
-from hazardlake.plans.ingestion.fire_landing import store_fire_files
+from hazardlake.plans.ingestion.fire_landing import register_landed_files, store_fire_files
 from hazardlake.plans.ingestion.fire_loading import fire_loader
 from hazardlake.plans.ingestion.fire_payloads import MAX_BODY_BYTES, judge_areas, judge_availability
 from hazardlake.plans.ingestion.fire_planning import target_dates
@@ -129,7 +129,8 @@ def test_verdicts(spark):
     }
     schema = "batch_id string, " + ", ".join(f"{name} bigint" for name in COUNTS)
     reports = frame(spark, schema, [(str(case), *case[:3]) for case in cases])
-    bronze = frame(spark, "_batch_id string, data_id string", [(str(case), "A") for case in cases for _ in range(case[3])])
+    loaded = [(str(case), "A") for case in cases for _ in range(case[3])]
+    bronze = frame(spark, "_batch_id string, data_id string", loaded)
     judged = tuples(with_verdict(reports, bronze).select(*COUNTS, "row_count", "verdict", "reason"))
     assert {row[:4]: row[4:] for row in judged} == cases
 
@@ -138,7 +139,8 @@ def test_names_of_batches_and_quarantine_records(spark):
     assert re.fullmatch(r"active_fires_20240301T060000Z_[0-9a-f]{12}", new_batch_id("active_fires", at(hours=6)))
     batch = frame(spark, "source_system string, ingest_date date, batch_id string", [("s", date(2024, 3, 1), "b")])
     key = quarantine_key(paged_name(F.lit("chunk"), F.lit(12)), F.lit("E" * 100))
-    assert batch.select(key).first()[0] == f"quarantine/stream/s/ingest_date=2024-03-01/b/chunk_page_0012_{'e' * 64}.json"
+    expected = f"quarantine/stream/s/ingest_date=2024-03-01/b/chunk_page_0012_{'e' * 64}.json"
+    assert batch.select(key).first()[0] == expected
 
 
 def test_each_feed_has_its_own_fate_and_a_rerun_adds_nothing(spark, lake, caplog):
@@ -215,6 +217,25 @@ def test_a_file_that_changed_after_landing_is_not_loaded(spark, lake, damage, fa
     assert not lake.table("bronze", "fires").exists()
 
 
+@pytest.mark.parametrize(("min_rows", "kept"), [(0, HEADER.encode()), (1, TWO_ROWS)])
+def test_of_several_bodies_for_one_key_the_first_storable_one_stays(spark, lake, min_rows, kept):
+    calls = [call("area", "A", body) for body in (b"junk", HEADER.encode(), TWO_ROWS, ONE_ROW)]
+    store_fire_files(lake, responses(spark, calls), min_rows)
+    assert stored_files(lake) == {key_of("a"): kept}
+
+
+def test_files_landed_by_another_tool_load_with_lineage_from_their_paths(lake):
+    landed = {key_of("feed_a", "old"): TWO_ROWS, key_of("bad"): b"junk", key_of("Odd Name"): ONE_ROW}
+    for key, body in landed.items():
+        Path(lake.path, "raw", key).parent.mkdir(parents=True, exist_ok=True)
+        Path(lake.path, "raw", key).write_bytes(body)
+    register_landed_files(lake)
+    bronze = fire_loader(lake).load(register_landed_files(lake))
+    lineage = ("FEED_A", "old", key_of("feed_a", "old"), date(2024, 3, 11))
+    assert tuples(bronze.select("data_id", "_batch_id", "_source_file", "_batch_date")) == [lineage] * 2
+    assert stored_files(lake) == landed
+
+
 def test_bronze_refuses_rows_without_lineage(spark, lake):
     row = (*DETECTION.split(","), "A", "run", at(), None, "active_fires", date(2024, 3, 1))
     with pytest.raises(PySparkException, match="_source_file must not be null"):

@@ -37,7 +37,8 @@ def test_disaster_history_depends_neither_on_the_cuts_nor_on_a_rerun(spark, awkw
 
 def test_pages_land_as_lines_and_load_once(spark, lake, tmp_path):
     # The API key is made up for the test.
-    secret, records = "not-a-real-key", [{"date": "2024-01-01", "value": ".", "note": "año\n✓"}, {"date": "x", "n": None}]
+    secret = "not-a-real-key"
+    records = [{"date": "2024-01-01", "value": ".", "note": "año\n✓"}, {"date": "x", "n": None}]
     page = {"source_system": "economic_series", "batch_id": "run", "series_id": "a/b", "page_no": 0}
     page |= {"url": f"https://source.example/?key={secret}", "requested_at": at(), "http_status": 200}
     bodies = [json.dumps({"records": records})] * 2 + ['{"records": []}', f'{{"error": "bad key {secret}"}}']

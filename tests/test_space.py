@@ -19,10 +19,8 @@ TRICKY_PLACES = [(0, 0), (55, 180), (-30, -180), (90, 0), (-89.5, 40)]
 
 
 def points_around(random, count, degrees, minutes):
-    return [
-        (number, *scatter(random, *random.choice(TRICKY_PLACES), degrees), at(minutes=10 * random.randrange(minutes // 10)))
-        for number in range(count)
-    ]
+    places = (scatter(random, *random.choice(TRICKY_PLACES), degrees) for _ in range(count))
+    return [(number, *place, at(minutes=10 * random.randrange(minutes // 10))) for number, place in enumerate(places)]
 
 
 def is_within(reach, one, other):

@@ -51,6 +51,15 @@ def test_an_empty_table_keeps_its_columns(spark, lake, partition_by):
     assert (written.columns, written.count()) == (["key", "day", "version"], 0)
 
 
+def test_replaced_and_abandoned_writes_are_reported_but_kept(spark, lake):
+    rows = frame(spark, ROWS, [(1, "mon", 1)])
+    table = lake.table("silver", "rows").replace(rows).replace(rows)
+    table.draft(rows)
+    unused = table.unused_folders()
+    assert len(unused) == 2 and all(Path(folder).is_dir() for folder in unused)
+    assert not any(folder in file for folder in unused for file in table.read().inputFiles())
+
+
 def test_a_changed_schema_is_refused(spark, lake):
     table = lake.table("bronze", "rows").append(frame(spark, ROWS, [(1, "mon", 1)]))
     with pytest.raises(SchemaChanged):

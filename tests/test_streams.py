@@ -1,22 +1,24 @@
 """What sets the streaming jobs apart: restarts, retries and state that outlives a micro-batch."""
 
 import json
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from hazardlake import jobs
+from hazardlake.plans.silver.feeds import POSITIONS, merge_feed
 from hazardlake.sources.tables import Table
 from hazardlake.streaming.disasters import level_change_consumer
 from hazardlake.streaming.runner import drain, read_message_folder, start
 from hazardlake.streaming.stations import reading_consumer
-from hazardlake.streaming.vessels import last_sighting_consumer, quake_proximity_consumer
+from hazardlake.streaming.vessels import last_sighting_consumer, quake_proximity_consumer, silver_position_consumer
 from tests.support import assert_same_rows, at, frame, second_opinion, tuples
 
 
 def message(number, hours, source, **fields):
-    return number, at(hours=hours), source, json.dumps({"lat": 1.0, "lon": 179.9} | fields, default=lambda t: t.isoformat())
+    payload = json.dumps({"lat": 1.0, "lon": 179.9} | fields, default=datetime.isoformat)
+    return number, at(hours=hours), source, payload
 
 
 def deliver(lake, messages):
@@ -93,9 +95,9 @@ def test_a_quake_and_a_position_meet_whichever_comes_first_and_however_late(lake
 
 def test_levels_are_remembered_across_a_restart(lake):
     def item(number, updated, level):
-        fields = {"event_id": "d", "alert_level": level, "updated_at": at(hours=updated).isoformat(), "lat": 0, "lon": 0}
+        fields = {"event_id": "d", "alert_level": level, "updated_at": at(hours=updated).isoformat()}
         children = "".join(f"<{name}>{text}</{name}>" for name, text in fields.items())
-        return number, at(hours=10 + number), "disaster_alerts", f"<item>{children}</item>"
+        return number, at(hours=10 + number), "disaster_alerts", f"<item>{children}<lat>0</lat><lon>0</lon></item>"
 
     copy, stale, repeat, correction = item(1, 2, "green"), item(3, 1, "green"), item(4, 2, "RED"), item(5, 2, "orange")
     consume(lake, level_change_consumer, [copy, item(2, 2, "red")], [copy, stale, repeat, correction])
@@ -103,6 +105,12 @@ def test_levels_are_remembered_across_a_restart(lake):
     assert tuples(changes) == [(1, None, "new"), (2, "green", "raised"), (5, "red", "lowered")]
 
 
+def test_a_live_position_wins_a_tie_with_a_landed_one_even_without_a_speed(spark, lake):
+    merge_feed(lake, frame(spark, "vessel_positions", [(1, at(hours=90), "V", None, at(), 0.0, 0.0, 9.0)]), POSITIONS)
+    consume(lake, silver_position_consumer, [message(1, 90, "vessel_positions", vessel_id="v", observed_at=at())])
+    assert tuples(lake.read("silver", "vessel_positions").select("lat", "speed_knots")) == [(1.0, None)]
+
+
 def test_a_running_consumer_keeps_its_table_current(lake):
     def report(number, observed, name):
         return message(number, 9, "vessel_positions", vessel_id="v", observed_at=at(hours=observed), vessel_name=name)

@@ -20,10 +20,12 @@ SERIES = "key string, at timestamp, value double"
 @pytest.fixture(scope="module")
 def timelines():
     random = Random(2)
-    return {
-        key: [(key, at(minutes=minute), float(random.randrange(4))) for minute in sorted(random.sample(range(900), size))]
-        for key, size in {"busy": 300, "quiet": 25, "pair": 2, "lone": 1}.items()
-    }
+
+    def timeline(key, size):
+        minutes = sorted(random.sample(range(900), size))
+        return [(key, at(minutes=minute), float(random.randrange(4))) for minute in minutes]
+
+    return {key: timeline(key, size) for key, size in {"busy": 300, "quiet": 25, "pair": 2, "lone": 1}.items()}
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +41,7 @@ def test_previous_rows(series, timelines, span):
         for key, rows in timelines.items()
         for place, row in enumerate(rows)
     ]
-    assert_same_rows(lagged.select("key", "at", F.col("previous.at").alias("a"), F.col("earlier.at").alias("b")), expected)
+    assert_same_rows(lagged.select("key", "at", "previous.at", "earlier.at").toDF(*"abcd"), expected)
 
 
 @pytest.mark.parametrize("span", SPANS)
@@ -109,4 +111,5 @@ def test_a_baseline_keeps_its_precision_far_from_zero_and_after_an_outlier(spark
     rows = frame(spark, SERIES, [("key", at(hours=hour), value) for hour, value in enumerate(values)])
     final = with_baseline(rows, ["key"], "at", "value", timedelta(hours=28)).orderBy(F.desc("at")).first()
     period = values[-29:-1]
-    assert final["z_score"] == pytest.approx((values[-1] - statistics.mean(period)) / statistics.stdev(period), rel=1e-8)
+    exact = (values[-1] - statistics.mean(period)) / statistics.stdev(period)
+    assert final["z_score"] == pytest.approx(exact, rel=1e-8)
