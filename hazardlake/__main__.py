@@ -1,11 +1,14 @@
 """Run a job from the shell: `python -m hazardlake JOB DATA_DIR`."""
 
 import argparse
+import difflib
 import inspect
 import os
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
+
 from hazardlake.jobs import JOBS, JOBS_BY_AREA
 from hazardlake.session import build_session
 
@@ -21,7 +24,7 @@ def argument_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="python -m hazardlake", epilog=job_list(), formatter_class=argparse.RawDescriptionHelpFormatter
     )
-    parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs listed below")
+    parser.add_argument("job", metavar="JOB", help="one of the jobs listed below")
     parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder of the input tables")
     parser.add_argument("--lake", help="the lakehouse folder, for jobs that write (default: a new one)")
     parser.add_argument("--as-of", type=datetime.fromisoformat, help="the moment to report on; UTC unless stated")
@@ -34,6 +37,9 @@ def argument_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argument_parser()
     given = parser.parse_args(argv)
+    if given.job not in JOBS:
+        similar = difflib.get_close_matches(given.job, JOBS, n=1)
+        parser.error(f"there is no job {given.job}; " + (f"did you mean {similar[0]}?" if similar else "see --help"))
     job = JOBS[given.job]
     if given.secret_variable and given.secret_variable not in os.environ:
         parser.error(f"the environment variable {given.secret_variable} is not set")
@@ -50,11 +56,14 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error(f"{given.job} does not take {flag}")
         options[parameter] = value
 
-    result = job(build_session(given.master), given.data_dir, **options)
-    if given.output:
-        result.write.parquet(given.output)
-    else:
-        result.show(truncate=40)
+    try:
+        result = job(build_session(given.master), given.data_dir, **options)
+        if given.output:
+            result.write.parquet(given.output)
+        else:
+            result.show(truncate=40)
+    except AnalysisException as error:
+        parser.exit(1, f"{given.job}: {error.getMessage()}\n")
 
 
 if __name__ == "__main__":

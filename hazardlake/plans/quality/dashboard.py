@@ -7,21 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlake.defaults import AS_OF
-from hazardlake.functions.columns import any_of, first_match, holds, union_all
+from hazardlake.functions.columns import any_of, holds, union_all
 from hazardlake.functions.text import number
 from hazardlake.functions.times import DAY, hours_between, instant, seconds_between, utc_day
 from hazardlake.plans.ingestion.object_keys import FIRE_SOURCE, quarantined_fire_batch
-from hazardlake.plans.silver.feeds import (
-    FEEDS,
-    POSITIONS,
-    QUAKES,
-    READINGS,
-    UPDATES,
-    Feed,
-    message_faults,
-    tidy_messages,
-    valid_messages,
-)
+from hazardlake.plans.silver.feeds import FEEDS, READINGS, Feed, message_faults, tidy_messages, valid_messages
 from hazardlake.plans.silver.fires import detection_faults, valid_detections, with_place_and_time
 from hazardlake.sources.inputs import read_input
 from hazardlake.sources.lake import Lake
@@ -77,17 +67,13 @@ def batch_quality(bronze: DataFrame, listing: DataFrame, feeds: LandedFeeds) ->
 
 def sightings(bronze: DataFrame, feeds: LandedFeeds) -> DataFrame:
     """Each valid row as `source`, `arrived_at`, `event_time` and, where it is watched singly, `entity_id`."""
-    station_source = first_match({"water_gauges": F.col("station_kind") == "gauge"}, otherwise="ocean_buoys")
-    nobody = F.lit(None).cast("string")
-    origins = {
-        POSITIONS: (F.lit("vessel_positions"), nobody),
-        QUAKES: (F.lit("earthquakes"), nobody),
-        READINGS: (station_source, F.col("station_id")),
-        UPDATES: (F.lit("disaster_alerts"), nobody),
-    }
     parts = [valid_detections(bronze).select(F.lit(FIRE_SOURCE), "data_id", "_ingested_at", "detected_at")]
     for feed, messages in feeds.items():
-        parts.append(valid_messages(messages, feed).select(*origins[feed], "arrived_at", feed.time_column))
+        source, entity = F.lit(feed.sources[0]), F.lit(None).cast("string")
+        if feed is READINGS:
+            gauges, buoys = feed.sources
+            source, entity = F.when(F.col("station_kind") == "gauge", gauges).otherwise(buoys), F.col("station_id")
+        parts.append(valid_messages(messages, feed).select(source, entity, "arrived_at", feed.time_column))
     return union_all(part.toDF("source", "entity_id", "arrived_at", "event_time") for part in parts)
 
 

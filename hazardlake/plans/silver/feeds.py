@@ -44,12 +44,14 @@ def _reading_columns() -> dict[str, Column]:
 class Feed:
     """How one feed is staged.
 
-    A row without its `measure` is incomplete but valid. `category` names a column and its allowed
-    values, `derived` gives the columns that Silver adds, and large feeds are stored by day.
+    `sources` are its producers on the message stream. A row without its `measure` is incomplete but
+    valid. `category` names a column and its allowed values, `derived` gives the columns that Silver
+    adds, and large feeds are stored by day.
     """
 
     table_name: str
     silver_name: str
+    sources: tuple[str, ...]
     id_column: str
     time_column: str
     key: tuple[str, ...]
@@ -62,6 +64,7 @@ class Feed:
 POSITIONS = Feed(
     table_name="vessel_positions",
     silver_name="vessel_positions",
+    sources=("vessel_positions",),
     id_column="vessel_id",
     time_column="observed_at",
     key=("observed_at", "vessel_id"),
@@ -71,6 +74,7 @@ POSITIONS = Feed(
 QUAKES = Feed(
     table_name="quake_reports",
     silver_name="earthquakes",
+    sources=("earthquakes",),
     id_column="event_id",
     time_column="event_ts",
     key=("event_id",),
@@ -79,6 +83,7 @@ QUAKES = Feed(
 READINGS = Feed(
     table_name="station_readings",
     silver_name="station_readings",
+    sources=("water_gauges", "ocean_buoys"),
     id_column="station_id",
     time_column="observed_at",
     key=("station_id", "metric", "observed_at"),
@@ -90,6 +95,7 @@ READINGS = Feed(
 UPDATES = Feed(
     table_name="disaster_updates",
     silver_name="disaster_updates",
+    sources=("disaster_alerts",),
     id_column="event_id",
     time_column="updated_at",
     key=("updated_at", "event_id"),
@@ -105,7 +111,7 @@ def level_rank(level: Column | str) -> Column:
 
 
 def tidy_messages(messages: DataFrame, feed: Feed) -> DataFrame:
-    """Normalise text and read NaN and infinite numbers as null. Lineage columns are left behind."""
+    """Normalise text and read NaN and infinite numbers as null."""
 
     def normalised(name: str, data_type: str) -> Column:
         if data_type != "string":
@@ -114,8 +120,7 @@ def tidy_messages(messages: DataFrame, feed: Feed) -> DataFrame:
             return F.upper(tidy(name))
         return F.lower(tidy(name)) if name in _LOWER_CASE else tidy(name)
 
-    fields = [(name, data_type) for name, data_type in messages.dtypes if not name.startswith("_")]
-    return messages.select(*(normalised(name, data_type).alias(name) for name, data_type in fields))
+    return messages.select(*(normalised(name, data_type).alias(name) for name, data_type in messages.dtypes))
 
 
 def message_faults(feed: Feed) -> dict[str, Column]:
@@ -175,8 +180,13 @@ def quake_catalogue(reports: DataFrame) -> DataFrame:
     return catalogue.select("event_id", "newest.*", "report_count", "first_arrived_at")
 
 
-def publish_feed(lake: Lake, messages: DataFrame, feed: Feed) -> DataFrame:
-    """Rebuild a feed's Silver and quarantine tables; return the Silver table."""
+def publish_feed(lake: Lake, landed: DataFrame, feed: Feed) -> DataFrame:
+    """Rebuild a feed's Silver and quarantine tables; return the Silver table.
+
+    They are built from the `landed` messages and from what the stream has put into the lake's Bronze.
+    """
+    streamed = (lake.table("bronze", source) for source in feed.sources)
+    messages = union_all([landed, *(table.read().select(landed.columns) for table in streamed if table.exists())])
     clean = quake_catalogue(messages) if feed is QUAKES else clean_messages(messages, feed)
     return publish_split(lake, feed.silver_name, clean, rejected_messages(messages, feed), feed.partition_by)[0]
 

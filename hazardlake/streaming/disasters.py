@@ -11,7 +11,7 @@ from hazardlake.functions.times import SECOND
 from hazardlake.operators.dedup import greatest_per_key
 from hazardlake.operators.merge import upsert
 from hazardlake.operators.timelines import with_previous, with_running_max
-from hazardlake.plans.silver.feeds import ARRIVAL_ORDER, level_rank
+from hazardlake.plans.silver.feeds import ARRIVAL_ORDER, UPDATES, level_rank
 from hazardlake.sources.lake import Lake
 from hazardlake.sources.scratch import cached
 from hazardlake.streaming.messages import valid_rows_of
@@ -57,7 +57,7 @@ def level_change_consumer(lake: Lake, messages: DataFrame) -> list[DataStreamWri
             changes.append(level_changes(items, memory.read() if memory.exists() else items.limit(0)), batch_id)
             upsert(memory, items, ["event_id"], newest, batch_id)
 
-    items = valid_rows_of(messages, "disaster_alerts").select("event_id", *_ITEM)
+    items = valid_rows_of(messages, UPDATES).select("event_id", *_ITEM)
     return [each_batch(lake, "disaster_levels", items, write)]
 
 

@@ -40,8 +40,8 @@ def bronze_consumer(lake: Lake, messages: DataFrame) -> list[DataStreamWriter]:
             "_source_system": F.lit(source),
             "_batch_date": utc_day("arrived_at"),
         }
-        table = lake.table("bronze", source, partition_by="_batch_date")
-        table.append(sound_rows(decoded, source).withColumns(lineage), batch_id, rebalance=False)
+        rows = sound_rows(decoded.where(F.col("source_system") == source), SOURCES[source]).withColumns(lineage)
+        lake.table("bronze", source, partition_by="_batch_date").append(rows, batch_id, rebalance=False)
 
     def write(decoded: DataFrame, batch_id: str) -> None:
         with cached(decoded):

@@ -12,19 +12,12 @@ from hazardlake.functions.json_text import with_json_object, with_members
 from hazardlake.functions.text import iso_instant, number, tidy
 from hazardlake.functions.times import micros, micros_between
 from hazardlake.functions.xml_text import with_xml_element
-from hazardlake.plans.silver.feeds import ARRIVAL_ORDER, POSITIONS, QUAKES, READINGS, UPDATES, Feed, valid_messages
+from hazardlake.plans.silver.feeds import ARRIVAL_ORDER, FEEDS, UPDATES, Feed, valid_messages
 from hazardlake.sources.inputs import SCHEMAS
 
 # The producers on the stream and the feed that each belongs to. One sends XML, the others JSON.
-SOURCES = {
-    "vessel_positions": POSITIONS,
-    "earthquakes": QUAKES,
-    "water_gauges": READINGS,
-    "ocean_buoys": READINGS,
-    "disaster_alerts": UPDATES,
-}
-XML_SOURCE = "disaster_alerts"
-STATION_SOURCES = ("water_gauges", "ocean_buoys")
+SOURCES = {source: feed for feed in FEEDS for source in feed.sources}
+(XML_SOURCE,) = UPDATES.sources
 
 # A message is timely up to this delay. Watermarks allow an hour more, for producers that overtake each other.
 MAX_DELAY = timedelta(hours=24)
@@ -84,10 +77,9 @@ def decode(messages: DataFrame, sources: Sequence[str] = tuple(SOURCES)) -> Data
     )
 
 
-def sound_rows(decoded: DataFrame, *sources: str) -> DataFrame:
-    """The sound messages of sources that share a feed, as rows of that feed's table."""
-    (feed,) = {SOURCES[name] for name in sources}
-    sound = decoded.where(F.col("source_system").isin(*sources) & F.isnull("rejection_reason"))
+def sound_rows(decoded: DataFrame, feed: Feed) -> DataFrame:
+    """The feed's sound messages as rows of its table."""
+    sound = decoded.where(F.col("source_system").isin(*feed.sources) & F.isnull("rejection_reason"))
     return sound.select("message_id", "arrived_at", *payload_fields(feed))
 
 
@@ -97,18 +89,18 @@ def reject_also(decoded: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
     return decoded.withColumn("rejection_reason", F.coalesce("rejection_reason", reason))
 
 
-def decode_only(messages: DataFrame, *sources: str) -> DataFrame:
-    """Decode the messages of some sources. The payloads of the others are never parsed."""
-    return decode(messages.where(F.col("source_system").isin(*sources)), sources)
+def decode_feed(messages: DataFrame, feed: Feed) -> DataFrame:
+    """Decode one feed's messages. The payloads of the others are never parsed."""
+    return decode(messages.where(F.col("source_system").isin(*feed.sources)), feed.sources)
 
 
-def valid_rows_of(messages: DataFrame, *sources: str) -> DataFrame:
-    """The tidy, valid rows of sources that share a feed, however late."""
-    return valid_messages(sound_rows(decode_only(messages, *sources), *sources), SOURCES[sources[0]])
+def valid_rows_of(messages: DataFrame, feed: Feed) -> DataFrame:
+    """The feed's tidy, valid rows, however late."""
+    return valid_messages(sound_rows(decode_feed(messages, feed), feed), feed)
 
 
-def timely_rows_of(messages: DataFrame, *sources: str) -> DataFrame:
-    return valid_rows_of(messages, *sources).where(~is_late(SOURCES[sources[0]]))
+def timely_rows_of(messages: DataFrame, feed: Feed) -> DataFrame:
+    return valid_rows_of(messages, feed).where(~is_late(feed))
 
 
 def is_late(feed: Feed) -> Column:

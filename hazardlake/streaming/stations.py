@@ -11,14 +11,7 @@ from hazardlake.plans.gold.stations import read_rules_and_regions
 from hazardlake.plans.silver.feeds import READINGS, message_faults
 from hazardlake.sources.lake import Lake
 from hazardlake.streaming.landing import quarantine_messages
-from hazardlake.streaming.messages import (
-    EVENT_TIME_WATERMARK,
-    STATION_SOURCES,
-    decode_only,
-    is_late,
-    reject_also,
-    timely_rows_of,
-)
+from hazardlake.streaming.messages import EVENT_TIME_WATERMARK, decode_feed, is_late, reject_also, timely_rows_of
 from hazardlake.streaming.runner import DEFAULT_DELIVERIES, each_batch, into_table, replay_input
 from hazardlake.streaming.state import first_arrivals
 
@@ -29,10 +22,10 @@ def reading_consumer(lake: Lake, messages: DataFrame) -> list[DataStreamWriter]:
     Lateness is judged per message before the watermark sees it, so the watermark only clears state
     and never drops a row. Station messages that are not timely go to `quarantine/live_readings`.
     """
-    timely = timely_rows_of(messages, *STATION_SOURCES).select(*READINGS.key, "message_id", "arrived_at", "value")
+    timely = timely_rows_of(messages, READINGS).select(*READINGS.key, "message_id", "arrived_at", "value")
     readings = first_arrivals(timely.withWatermark("observed_at", EVENT_TIME_WATERMARK), READINGS.key)
     faults = {**message_faults(READINGS), "late": is_late(READINGS)}
-    others = reject_also(decode_only(messages, *STATION_SOURCES), faults).where(F.isnotnull("rejection_reason"))
+    others = reject_also(decode_feed(messages, READINGS), faults).where(F.isnotnull("rejection_reason"))
     return [
         into_table(lake, "silver", "live_readings", readings).outputMode("update"),
         each_batch(lake, "untimely_readings", others, partial(quarantine_messages, lake, "live_readings")),
@@ -41,7 +34,7 @@ def reading_consumer(lake: Lake, messages: DataFrame) -> list[DataStreamWriter]:
 
 def alert_consumer(lake: Lake, messages: DataFrame, rules: DataFrame, regions: DataFrame) -> list[DataStreamWriter]:
     """Appends one row per timely message and breached rule to `gold/live_alerts`."""
-    breaches = evaluate_rules(timely_rows_of(messages, *STATION_SOURCES), rules, regions).where("is_breached")
+    breaches = evaluate_rules(timely_rows_of(messages, READINGS), rules, regions).where("is_breached")
     alerts = breaches.select(
         "message_id", "rule.alert_rule_id", *READINGS.key, "value", "rule.threshold", "rule.direction", "arrived_at"
     )

@@ -16,7 +16,7 @@ from hazardlake.sources.scratch import cached
 from hazardlake.streaming.landing import quarantine_messages
 from hazardlake.streaming.messages import (
     EVENT_TIME_WATERMARK,
-    decode_only,
+    decode_feed,
     reject_also,
     sound_rows,
     timely_rows_of,
@@ -24,29 +24,31 @@ from hazardlake.streaming.messages import (
 )
 from hazardlake.streaming.runner import DEFAULT_DELIVERIES, each_batch, into_table, replay_input
 
-_SOURCE = "vessel_positions"
 _SIGHTING = ("lat", "lon", "speed_knots", "cell")
 
 
 def silver_position_consumer(lake: Lake, messages: DataFrame) -> list[DataStreamWriter]:
-    """Merges valid positions into `silver/vessel_positions`, however late, and quarantines the others."""
+    """Merges valid positions into `silver/vessel_positions`, however late, and quarantines the others.
+
+    Run `bronze_consumer` beside it: a rebuild of Silver keeps the live positions only if Bronze has them.
+    """
 
     def write(decoded: DataFrame, batch_id: str) -> None:
         with cached(decoded):
             run_together(
                 lake.spark,
-                lambda: merge_feed(lake, sound_rows(decoded, _SOURCE), POSITIONS, batch_id),
+                lambda: merge_feed(lake, sound_rows(decoded, POSITIONS), POSITIONS, batch_id),
                 lambda: quarantine_messages(lake, "live_positions", decoded, batch_id),
             )
 
-    judged = reject_also(decode_only(messages, _SOURCE), message_faults(POSITIONS))
+    judged = reject_also(decode_feed(messages, POSITIONS), message_faults(POSITIONS))
     return [each_batch(lake, "silver_positions", judged, write)]
 
 
 def last_sighting_consumer(lake: Lake, messages: DataFrame) -> list[DataStreamWriter]:
     """Keeps `gold/live_vessels`: each vessel's latest `sighting`, and its latest `naming` if it sent a name."""
     recency = ("observed_at", *ARRIVAL_ORDER)
-    reports = valid_rows_of(messages, _SOURCE).select(
+    reports = valid_rows_of(messages, POSITIONS).select(
         "vessel_id",
         F.struct(*recency, *_SIGHTING).alias("sighting"),
         F.when(F.isnotnull("vessel_name"), F.struct(*recency, "vessel_name")).alias("naming"),
@@ -77,8 +79,8 @@ def quake_proximity_consumer(
         points = rows.select("message_id", feed.id_column, "lat", "lon", F.col(feed.time_column).alias("at"))
         return points.withWatermark("at", EVENT_TIME_WATERMARK).dropDuplicates(["message_id", "at"])
 
-    quakes = timely_rows_of(messages, "earthquakes").where(F.col("magnitude") >= min_magnitude)
-    positions = timely_rows_of(messages, _SOURCE)
+    quakes = timely_rows_of(messages, QUAKES).where(F.col("magnitude") >= min_magnitude)
+    positions = timely_rows_of(messages, POSITIONS)
     pairs = proximity_join(side(quakes, QUAKES), side(positions, POSITIONS), reach, salts).select(
         F.col("anchor.message_id").alias("quake_message_id"),
         F.col("point.message_id").alias("position_message_id"),

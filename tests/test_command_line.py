@@ -27,3 +27,10 @@ def test_a_result_is_written_for_the_given_moment(spark, awkward_dir, tmp_path):
 def test_an_option_that_cannot_apply_is_refused(awkward_dir, option):
     with pytest.raises(SystemExit):
         command_line.main(["raw_inventory", awkward_dir, *option])
+
+
+@pytest.mark.parametrize(("job", "hint"), [("raw_inventry", "did you mean raw_inventory"), ("raw_inventory", "absent")])
+def test_mistakes_are_explained_briefly(capsys, tmp_path, job, hint):
+    with pytest.raises(SystemExit):
+        command_line.main([job, str(tmp_path / "absent")])
+    assert hint in capsys.readouterr().err.splitlines()[-1]

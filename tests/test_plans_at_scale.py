@@ -88,7 +88,7 @@ def test_copies_are_dropped_before_the_only_shuffle_of_a_staging(spark, awkward_
 
 
 def test_a_payload_is_parsed_once_however_many_filters_follow(spark, awkward_dir):
-    timely = timely_rows_of(read_input(spark, awkward_dir, "stream_messages"), "vessel_positions")
+    timely = timely_rows_of(read_input(spark, awkward_dir, "stream_messages"), POSITIONS)
     assert final_plan(timely).count("parseJson") == 1
 
 

@@ -7,9 +7,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hazardlake import jobs
-from hazardlake.plans.silver.feeds import POSITIONS, merge_feed
+from hazardlake.plans.silver.feeds import POSITIONS, merge_feed, publish_feed
 from hazardlake.sources.tables import Table
 from hazardlake.streaming.disasters import level_change_consumer
+from hazardlake.streaming.landing import bronze_consumer
 from hazardlake.streaming.runner import drain, read_message_folder, start
 from hazardlake.streaming.stations import reading_consumer
 from hazardlake.streaming.vessels import last_sighting_consumer, quake_proximity_consumer, silver_position_consumer
@@ -111,6 +112,12 @@ def test_a_live_position_wins_a_tie_with_a_landed_one_even_without_a_speed(spark
     assert tuples(lake.read("silver", "vessel_positions").select("lat", "speed_knots")) == [(1.0, None)]
 
 
+def test_a_rebuild_of_silver_keeps_what_the_stream_landed(spark, lake):
+    consume(lake, bronze_consumer, [message(2, 1, "vessel_positions", vessel_id="live", observed_at=at())])
+    landed = frame(spark, "vessel_positions", [(1, at(), "LANDED", None, at(), 0.0, 0.0, 9.0)])
+    assert tuples(publish_feed(lake, landed, POSITIONS).select("vessel_id")) == [("LANDED",), ("LIVE",)]
+
+
 def test_a_running_consumer_keeps_its_table_current(lake):
     def report(number, observed, name):
         return message(number, 9, "vessel_positions", vessel_id="v", observed_at=at(hours=observed), vessel_name=name)
