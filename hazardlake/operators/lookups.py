@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_ROWS = 500_000
 
 
 def lookup_strategy(entries: DataFrame) -> str:

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from hazardlake.functions.geo import EARTH_RADIUS_KM, distance_km
 from hazardlake.functions.times import HOUR, SECOND, floor_divide, micros, micros_between, seconds_between
+from hazardlake.operators.lookups import as_lookup, lookup_strategy
+from hazardlake.sources.scratch import checkpoint
 
+ANCHORS_PER_SHARE = 256
+STREAM_SHARES = 8
+
+_BUCKET = ["_cell", "_period"]
 # Added to search limits so that rounding never hides a pair from the exact test.
 _SLACK_DEGREES = 1e-7
 _FINEST_GRID_DEGREES = 1e-4
@@ -90,44 +96,67 @@ class BandGrid:
         return band * self._most_columns + F.pmod(column, columns)
 
 
-def proximity_join(anchors: DataFrame, points: DataFrame, reach: Reach, salts: int = 1) -> DataFrame:
+def proximity_join(anchors: DataFrame, points: DataFrame, reach: Reach) -> DataFrame:
     """Every pair of an anchor and a point within reach, once, also across 180 degrees and the poles.
 
     Both sides have `lat`, `lon` and the timestamp `at`. In the result their columns are addressed as
     `anchor.<name>` and `point.<name>`, beside `distance_km` and `gap_s` (point minus anchor).
 
     A point goes to one bucket of space and time, an anchor to the eight or so that its reach
-    touches, so pass the smaller side as `anchors`. Adaptive execution splits the bucket of a busy
-    port. Streams have no adaptive execution: there, `salts` spreads each bucket over that many
-    tasks, and watermarks on `at` bound the join's state.
+    touches, so pass the smaller side as `anchors`. They are counted first: few are broadcast, and the
+    points stay where they are. Two streams can be joined too, with watermarks on `at`.
     """
     radius_degrees = math.degrees(reach.angle) + _SLACK_DEGREES
     grid = BandGrid(max(2 * radius_degrees, _FINEST_GRID_DEGREES))
     period, clock, window = micros(max(2 * reach.window, SECOND)), F.unix_micros("at"), micros(reach.window)
-
     periods = F.sequence(floor_divide(clock - window, period), floor_divide(clock + window, period))
     probes = grid.with_cells_around(anchors, radius_degrees, "_cell").withColumn("_period", F.explode(periods))
-    bucket = {"_cell": grid.cell(F.col("lat"), F.col("lon")), "_period": floor_divide(clock, period)}
-    if salts > 1:
-        probes = probes.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        bucket["_salt"] = F.pmod(F.hash(*points.columns), F.lit(salts))
-
-    conditions = [F.col(f"anchor.{name}") == F.col(f"point.{name}") for name in bucket]
-    conditions.append(reach.covers("anchor", "point"))
-    if anchors.isStreaming and points.isStreaming:
+    placed = points.withColumn("_cell", grid.cell(F.col("lat"), F.col("lon")))
+    placed = placed.withColumn("_period", floor_divide(clock, period))
+
+    conditions = [reach.covers("anchor", "point")]
+    if anchors.isStreaming:
         # Only a limit written as an interval tells the join when it may forget a row. Intervals follow
         # the session's clock, which may skip an hour.
         margin = F.expr(f"INTERVAL {math.ceil((reach.window + HOUR) / SECOND)} SECONDS")
         conditions.append(F.col("point.at").between(F.col("anchor.at") - margin, F.col("anchor.at") + margin))
-    distance = _distance("anchor", "point")
-    # Size estimates ignore the repetition of anchors, so an automatic broadcast would be unchecked.
-    return (
-        probes.hint("merge")
-        .alias("anchor")
-        .join(points.withColumns(bucket).alias("point"), conditions)
-        .select("*", distance.alias("distance_km"), seconds_between("anchor.at", "point.at").alias("gap_s"))
+        # A stream cannot be measured ahead and has no adaptive execution, so every bucket is split.
+        placed, probes = _dealt(placed, F.lit(STREAM_SHARES)), _repeated(probes, F.lit(STREAM_SHARES))
+    elif lookup_strategy(probes) == "broadcast":
+        probes = probes.hint("broadcast")
+    else:
+        probes, placed = _split_crowded_buckets(probes, placed)
+
+    keys = [name for name in (*_BUCKET, "_share") if name in probes.columns]
+    same_bucket = [F.col(f"anchor.{name}") == F.col(f"point.{name}") for name in keys]
+    pairs = probes.alias("anchor").join(placed.alias("point"), same_bucket + conditions)
+    return pairs.select(
+        "*", _distance("anchor", "point").alias("distance_km"), seconds_between("anchor.at", "point.at").alias("gap_s")
     )
 
 
+def _split_crowded_buckets(probes: DataFrame, placed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Prepare a shuffled join in which no point meets more than a few hundred anchors in one task.
+
+    Adaptive execution splits a bucket with many points, but it goes by bytes: many anchors as well
+    would multiply a task's work unnoticed.
+    """
+    loads = probes.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / ANCHORS_PER_SHARE).alias("_shares"))
+    crowded = checkpoint(loads.where(F.col("_shares") > 1))
+    if not crowded.isEmpty():
+        crowded, shares = as_lookup(crowded), F.coalesce("_shares", F.lit(1))
+        probes = _dealt(probes.join(crowded, _BUCKET, "left"), shares)
+        placed = _repeated(placed.join(crowded, _BUCKET, "left"), shares)
+    return probes.hint("merge"), placed
+
+
+def _dealt(rows: DataFrame, shares: Column) -> DataFrame:
+    return rows.withColumn("_share", F.pmod(F.xxhash64(*rows.columns), shares).cast("int"))
+
+
+def _repeated(rows: DataFrame, shares: Column) -> DataFrame:
+    return rows.withColumn("_share", F.explode(F.sequence(F.lit(0), (shares - 1).cast("int"))))
+
+
 def _distance(left: str, right: str) -> Column:
     return distance_km(f"{left}.lat", f"{left}.lon", f"{right}.lat", f"{right}.lon")

@@ -64,15 +64,11 @@ def last_sighting_consumer(lake: Lake, messages: DataFrame) -> list[DataStreamWr
 
 
 def quake_proximity_consumer(
-    lake: Lake,
-    messages: DataFrame,
-    min_magnitude: float = SIGNIFICANT_MAGNITUDE,
-    reach: Reach = VESSEL_NEARBY,
-    salts: int = 8,
+    lake: Lake, messages: DataFrame, min_magnitude: float = SIGNIFICANT_MAGNITUDE, reach: Reach = VESSEL_NEARBY
 ) -> list[DataStreamWriter]:
     """Appends pairs of a significant quake report and a nearby position to `gold/live_quake_vessels`.
 
-    A stream-stream join, so either may arrive first. `salts` spreads a busy port over that many tasks.
+    A stream-stream join, so either may arrive first. Watermarks bound its state to about a day.
     """
 
     def side(rows: DataFrame, feed: Feed) -> DataFrame:
@@ -81,7 +77,7 @@ def quake_proximity_consumer(
 
     quakes = timely_rows_of(messages, QUAKES).where(F.col("magnitude") >= min_magnitude)
     positions = timely_rows_of(messages, POSITIONS)
-    pairs = proximity_join(side(quakes, QUAKES), side(positions, POSITIONS), reach, salts).select(
+    pairs = proximity_join(side(quakes, QUAKES), side(positions, POSITIONS), reach).select(
         F.col("anchor.message_id").alias("quake_message_id"),
         F.col("point.message_id").alias("position_message_id"),
         *("event_id", "vessel_id", "distance_km", "gap_s"),

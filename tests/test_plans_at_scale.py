@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazardlake import jobs
+from hazardlake.operators import lookups
 from hazardlake.operators.lookups import skew_safe
 from hazardlake.operators.proximity import Reach, proximity_join
 from hazardlake.operators.timelines import with_previous, with_row_number
@@ -44,6 +45,12 @@ def one_hot_key(cluster):
     )
 
 
+def rows_per_task(result):
+    """How many rows each task of the final stage produced."""
+    tasks = result.select("*", F.spark_partition_id().alias("task")).toArrow()["task"]
+    return tasks.value_counts().field("counts").to_pylist()
+
+
 def final_plan(result):
     result.toArrow()
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
@@ -60,9 +67,8 @@ def final_plan(result):
     ids=["previous", "row number", "baseline", "rate of change"],
 )
 def test_a_hot_key_is_spread_over_the_tasks(one_hot_key, operator):
-    tasks = operator(one_hot_key).withColumn("task", F.spark_partition_id()).toArrow()["task"]
-    assert len(tasks) == ROWS
-    assert max(tasks.value_counts().field("counts").to_pylist()) < 0.15 * ROWS
+    loads = rows_per_task(operator(one_hot_key))
+    assert sum(loads) == ROWS and max(loads) < 0.15 * ROWS
 
 
 def test_joining_an_aggregate_back_splits_the_hot_key(one_hot_key):
@@ -71,13 +77,27 @@ def test_joining_an_aggregate_back_splits_the_hot_key(one_hot_key):
     assert "skew=true" in final_plan(one_hot_key.join(skew_safe(totals), "key"))
 
 
-def test_a_busy_port_is_split_in_a_proximity_join(cluster):
+def pairs_in_one_port(cluster, anchors, points):
     def near_the_port(count):
-        place = (F.sin("id") / 100).alias("lat"), (F.cos("id") / 100).alias("lon")
+        place = (0.5 + F.sin("id") / 100).alias("lat"), (0.5 + F.cos("id") / 100).alias("lon")
         return cluster.range(count, numPartitions=8).select(*place, F.timestamp_micros("id").alias("at"))
 
-    pairs = proximity_join(near_the_port(1), near_the_port(ROWS), Reach(100, timedelta(hours=1)))
-    assert "skew=true" in final_plan(pairs.select("distance_km"))
+    return proximity_join(near_the_port(anchors), near_the_port(points), Reach(100, timedelta(hours=1)))
+
+
+def test_few_anchors_are_joined_without_shuffling_the_points(cluster):
+    assert "hashpartitioning" not in final_plan(pairs_in_one_port(cluster, 3, 100).select("distance_km"))
+
+
+def test_a_port_with_many_points_is_split(cluster, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 0)
+    assert "skew=true" in final_plan(pairs_in_one_port(cluster, 1, ROWS).select("distance_km"))
+
+
+def test_a_port_with_many_anchors_is_split(cluster, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 100)
+    loads = rows_per_task(pairs_in_one_port(cluster, 12_000, 10))
+    assert sum(loads) == ROWS and max(loads) < 0.15 * ROWS
 
 
 def test_copies_are_dropped_before_the_only_shuffle_of_a_staging(spark, awkward_dir):

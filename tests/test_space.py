@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from hazardlake.operators import lookups
+from hazardlake.operators import lookups, proximity
 from hazardlake.operators.clustering import with_clusters
 from hazardlake.operators.components import connected_components
 from hazardlake.operators.proximity import Reach, proximity_join
@@ -51,17 +51,21 @@ def assert_clusters_are_exact(spark, points, reach, **options):
     return expected
 
 
+@pytest.mark.parametrize("strategy", ["broadcast", "shuffled", "split"])
 @pytest.mark.parametrize(
-    ("reach", "salts"),
+    "reach",
     [
-        (Reach(100, timedelta(hours=1)), 1),
-        (Reach(100, timedelta(hours=1)), 4),
-        (Reach(40, timedelta(0)), 1),
-        (Reach(9_000, timedelta(minutes=10)), 1),
-        (Reach(30_000, timedelta(minutes=10)), 1),
+        Reach(100, timedelta(hours=1)),
+        Reach(40, timedelta(0)),
+        Reach(9_000, timedelta(minutes=10)),
+        Reach(30_000, timedelta(minutes=10)),
     ],
 )
-def test_proximity_join_finds_each_pair_once(spark, reach, salts):
+def test_proximity_join_finds_each_pair_once(spark, monkeypatch, reach, strategy):
+    if strategy != "broadcast":
+        monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 0)
+    if strategy == "split":
+        monkeypatch.setattr(proximity, "ANCHORS_PER_SHARE", 2)
     random = Random(3)
     anchors, points = points_around(random, 150, 1.5, 300), points_around(random, 500, 1.5, 300)
     expected = [
@@ -70,7 +74,7 @@ def test_proximity_join_finds_each_pair_once(spark, reach, salts):
         for other in points
         if is_within(reach, one, other)
     ]
-    pairs = proximity_join(frame(spark, POINTS, anchors), frame(spark, POINTS, points), reach, salts)
+    pairs = proximity_join(frame(spark, POINTS, anchors), frame(spark, POINTS, points), reach)
     assert len(expected) > 50
     assert_same_rows(pairs.select("anchor.id", "point.id", "distance_km", "gap_s").toDF(*"abcd"), expected)
 
