@@ -35,6 +35,7 @@ def records(text: ColumnLike) -> Column:
 
 
 def first_record(text: ColumnLike) -> Column:
+    """The first record, still quoted, without splitting the rest of the text."""
     return F.regexp_extract(text, _RECORD, 1)
 
 

@@ -39,14 +39,14 @@ class TableChecks:
     """The tests of one table, each under a name without commas.
 
     `conditions` are true for a failing row. `unique` names keys that two rows may not share unless
-    the key holds a null. `references` names a column and a frame with its allowed values.
+    the key holds a null. `foreign_keys` names a column and a frame with its allowed values.
     """
 
     table_name: str
     rows: DataFrame
     conditions: Mapping[str, Column] = field(default_factory=dict)
     unique: Mapping[str, Sequence[str]] = field(default_factory=dict)
-    references: Mapping[str, tuple[str, DataFrame]] = field(default_factory=dict)
+    foreign_keys: Mapping[str, tuple[str, DataFrame]] = field(default_factory=dict)
 
     def failures(self) -> DataFrame:
         """One row per test and failing row, with the whole row as JSON."""
@@ -57,7 +57,7 @@ class TableChecks:
         for name, key in self.unique.items():
             shared = self.rows.join(skew_safe(repeated_keys(self.rows, key)), list(key), "semi")
             failing.append(shared.withColumn("_test", F.lit(name)))
-        for name, (column, parent_keys) in self.references.items():
+        for name, (column, parent_keys) in self.foreign_keys.items():
             failing.append(orphans(self.rows, column, parent_keys).withColumn("_test", F.lit(name)))
         return union_all(failing).select(
             F.lit(self.table_name).alias("table_name"),
@@ -67,7 +67,7 @@ class TableChecks:
 
     def tests(self) -> DataFrame:
         """One row per test with the number of rows it covers, also for an empty table."""
-        names = [*self.conditions, *self.unique, *self.references]
+        names = [*self.conditions, *self.unique, *self.foreign_keys]
         return self.rows.agg(F.count("*").alias("tested_rows")).select(
             F.lit(self.table_name).alias("table_name"), F.explode(F.lit(names)).alias("test_name"), "tested_rows"
         )

@@ -21,6 +21,7 @@ def top_per_key(
 
 
 def least_per_key(frame: DataFrame, keys: Sequence[ColumnLike], order: Sequence[ColumnLike]) -> DataFrame:
+    """The row of each key that comes first by `order`."""
     return top_per_key(frame, keys, order, 1, "_rank").drop("_rank")
 
 

@@ -38,12 +38,14 @@ def upsert(
         table.replace(incoming, tag)
         return
 
-    stored, partition = table.read(), table.partition_by
+    partition = table.partition_by
     # Once the increment is cached its size is known, and a small one is joined without shuffling the table.
     with cached(incoming):
         if partition:
-            stored = stored.where(F.col(partition).isin(incoming.agg(F.collect_set(partition)).first()[0]))
-        elif incoming.count() == 0:
+            stored = table.read_partitions(incoming.select(partition))
+        elif incoming.count() > 0:
+            stored = table.read()
+        else:
             return
         changed_keys = incoming.select(*keys)
         rivals = marked(stored.join(changed_keys, list(keys), "semi"), False)

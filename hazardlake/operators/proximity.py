@@ -7,14 +7,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazardlake.functions.columns import union_all
 from hazardlake.functions.geo import EARTH_RADIUS_KM, distance_km
 from hazardlake.functions.times import HOUR, SECOND, floor_divide, micros, micros_between, seconds_between
 from hazardlake.operators.lookups import as_lookup, lookup_strategy
-from hazardlake.sources.scratch import checkpoint
+from hazardlake.sources.scratch import checkpoint, materialize
 
 ANCHORS_PER_SHARE = 256
 STREAM_SHARES = 8
 
+_WIDENING = 16
 _BUCKET = ["_cell", "_period"]
 # Added to search limits so that rounding never hides a pair from the exact test.
 _SLACK_DEGREES = 1e-7
@@ -106,14 +108,7 @@ def proximity_join(anchors: DataFrame, points: DataFrame, reach: Reach) -> DataF
     touches, so pass the smaller side as `anchors`. They are counted first: few are broadcast, and the
     points stay where they are. Two streams can be joined too, with watermarks on `at`.
     """
-    radius_degrees = math.degrees(reach.angle) + _SLACK_DEGREES
-    grid = BandGrid(max(2 * radius_degrees, _FINEST_GRID_DEGREES))
-    period, clock, window = micros(max(2 * reach.window, SECOND)), F.unix_micros("at"), micros(reach.window)
-    periods = F.sequence(floor_divide(clock - window, period), floor_divide(clock + window, period))
-    probes = grid.with_cells_around(anchors, radius_degrees, "_cell").withColumn("_period", F.explode(periods))
-    placed = points.withColumn("_cell", grid.cell(F.col("lat"), F.col("lon")))
-    placed = placed.withColumn("_period", floor_divide(clock, period))
-
+    probes, placed = _probes(anchors, reach), _placed(points, reach)
     conditions = [reach.covers("anchor", "point")]
     if anchors.isStreaming:
         # Only a limit written as an interval tells the join when it may forget a row. Intervals follow
@@ -135,6 +130,52 @@ def proximity_join(anchors: DataFrame, points: DataFrame, reach: Reach) -> DataF
     )
 
 
+def nearest_in_time(anchors: DataFrame, points: DataFrame, reach: Reach, anchor_id: str, point_id: str) -> DataFrame:
+    """For each anchor with a point within reach, the one closest in time: its id, `at`, `gap_s` and `distance_km`.
+
+    Of equally close points the earlier wins, then the least id. Where anchors crowd, pairing each with
+    every point around would be quadratic. The search then starts with a short window, and widens it
+    only for the anchors that have found nothing yet.
+    """
+
+    def search(seekers: DataFrame, window: timedelta) -> DataFrame:
+        closest = F.min(F.struct(F.abs("gap_s"), "point.at", f"point.{point_id}", "gap_s", "distance_km"))
+        pairs = proximity_join(seekers, points, Reach(reach.radius_km, window))
+        return pairs.groupBy(f"anchor.{anchor_id}").agg(
+            *(closest[name].alias(name) for name in (point_id, "at", "gap_s", "distance_km"))
+        )
+
+    crowd = _placed(anchors, reach).groupBy(*_BUCKET).count().agg(F.max("count")).first()[0] or 1
+    narrowings = math.ceil(math.log(crowd / ANCHORS_PER_SHARE, _WIDENING))
+    if narrowings > 0:
+        points = materialize(points)
+    found = []
+    for narrowing in range(narrowings, 0, -1):
+        found.append(materialize(search(anchors, reach.window / _WIDENING**narrowing)))
+        anchors = materialize(anchors.join(found[-1], anchor_id, "anti"))
+    return union_all([*found, search(anchors, reach.window)])
+
+
+def _buckets(reach: Reach) -> tuple[BandGrid, int]:
+    """Buckets are twice the reach in size: the grid, and the period in microseconds."""
+    side = max(2 * (math.degrees(reach.angle) + _SLACK_DEGREES), _FINEST_GRID_DEGREES)
+    return BandGrid(side), micros(max(2 * reach.window, SECOND))
+
+
+def _placed(points: DataFrame, reach: Reach) -> DataFrame:
+    grid, period = _buckets(reach)
+    cell = grid.cell(F.col("lat"), F.col("lon"))
+    return points.withColumns({"_cell": cell, "_period": floor_divide(F.unix_micros("at"), period)})
+
+
+def _probes(anchors: DataFrame, reach: Reach) -> DataFrame:
+    grid, period = _buckets(reach)
+    clock, window = F.unix_micros("at"), micros(reach.window)
+    periods = F.sequence(floor_divide(clock - window, period), floor_divide(clock + window, period))
+    around = grid.with_cells_around(anchors, math.degrees(reach.angle) + _SLACK_DEGREES, "_cell")
+    return around.withColumn("_period", F.explode(periods))
+
+
 def _split_crowded_buckets(probes: DataFrame, placed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Prepare a shuffled join in which no point meets more than a few hundred anchors in one task.
 

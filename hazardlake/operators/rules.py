@@ -35,6 +35,7 @@ def rule_history(rule_log: DataFrame) -> DataFrame:
 
 
 def tidy_rules(rules: DataFrame) -> DataFrame:
+    """Spell the rules as clean readings are spelled, so that the two compare."""
     return rules.withColumns(
         {
             "station_id": F.upper(tidy("station_id")),

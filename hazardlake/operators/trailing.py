@@ -18,6 +18,9 @@ from hazardlake.functions.times import floor_divide, hours_between, micros
 # Builds one summary from aggregates of a value, passing each through the function it is given.
 Summarise = Callable[[Column, Callable[[Column], Column]], Column]
 
+# More slices spread a busy key over more tasks, at the price of more summaries to merge.
+BASELINE_SLICES = 14
+
 # A z-score smaller than this is floating-point noise around zero.
 _Z_NOISE = 1e-6
 
@@ -29,7 +32,7 @@ def with_baseline(
     value: str,
     lookback: timedelta,
     min_points: int = 5,
-    slices: int = 14,
+    slices: int = BASELINE_SLICES,
 ) -> DataFrame:
     """Compare each value with those from `lookback` before it (included) up to it (excluded).
 

@@ -63,6 +63,7 @@ def refresh_configuration(lake: Lake, data_dir: str, sync: bool) -> tuple[DataFr
 
 
 def build_gold(lake: Lake, rules: DataFrame, regions: DataFrame) -> None:
+    """Rebuild the dimensions and facts from the lake's Silver tables."""
     silver = CleanSources.from_lake(lake)
     run_together(
         lake.spark,
@@ -82,8 +83,8 @@ def check_gold(lake: Lake) -> None:
         for name, key in DIMENSION_KEYS.items()
     ]
     for name, parents in FOREIGN_KEYS.items():
-        references = {f"in_{parent}": (key, gold(parent).select(key)) for parent, key in parents.items()}
-        suite.append(TableChecks(name, gold(name), references=references))
+        foreign_keys = {f"in_{parent}": (key, gold(parent).select(key)) for parent, key in parents.items()}
+        suite.append(TableChecks(name, gold(name), foreign_keys=foreign_keys))
     failed = run_suite(lake, "mart_test", suite).where(F.col("status") == "fail").collect()
     if failed:
         raise CheckFailed("Failed tests: " + ", ".join(f"{row.table_name}.{row.test_name}" for row in failed))

@@ -27,6 +27,8 @@ def is_kind(kind: str) -> Column:
 
 @dataclass(frozen=True)
 class CleanSources:
+    """The clean rows of the five observation tables."""
+
     detections: DataFrame
     quakes: DataFrame
     positions: DataFrame

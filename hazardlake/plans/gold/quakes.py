@@ -10,7 +10,7 @@ from hazardlake.functions.columns import first_match, zero_if_null
 from hazardlake.functions.times import instant
 from hazardlake.operators.clustering import with_clusters
 from hazardlake.operators.lookups import skew_safe
-from hazardlake.operators.proximity import Reach, proximity_join
+from hazardlake.operators.proximity import Reach, nearest_in_time, proximity_join
 from hazardlake.plans.gold.vessels import VESSEL_NEARBY, vessel_points
 from hazardlake.plans.silver.feeds import POSITIONS, QUAKES, read_clean
 from hazardlake.sources.lake import Lake
@@ -62,16 +62,9 @@ def vessel_exposure(
 
 
 def nearest_observations(quakes: DataFrame, positions: DataFrame, reach: Reach = WITNESS_REACH) -> DataFrame:
-    """Per quake, the position within reach that is closest in time; of equals the earlier, then the least id."""
-    columns = ("observed_at", "vessel_id", "gap_s", "distance_km")
-    nearest = (
-        quake_vessel_pairs(quakes, positions, reach)
-        .groupBy("event_id")
-        .agg(F.min(F.struct(F.abs("gap_s"), *columns)).alias("nearest"))
-    )
-    return quakes.join(nearest, "event_id", "left").select(
-        "event_id", "nearest.vessel_id", "nearest.observed_at", "nearest.gap_s", "nearest.distance_km"
-    )
+    """Per quake, the position within reach that is closest in time, or nulls if there is none."""
+    nearest = nearest_in_time(quake_points(quakes), vessel_points(positions), reach, "event_id", "vessel_id")
+    return quakes.select("event_id").join(nearest, "event_id", "left").withColumnRenamed("at", "observed_at")
 
 
 def sequences(quakes: DataFrame, reach: Reach = SAME_SEQUENCE) -> DataFrame:

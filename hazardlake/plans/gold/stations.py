@@ -11,7 +11,7 @@ from hazardlake.functions.times import hours_between, instant, utc_day, utc_midn
 from hazardlake.operators.proximity import Reach, proximity_join
 from hazardlake.operators.rules import current_rules, with_lowest_ceilings
 from hazardlake.operators.timelines import find_runs
-from hazardlake.operators.trailing import with_baseline, with_rate_of_change
+from hazardlake.operators.trailing import BASELINE_SLICES, with_baseline, with_rate_of_change
 from hazardlake.plans.gold.vessels import VESSEL_NEARBY, vessel_points
 from hazardlake.plans.silver.feeds import POSITIONS, READINGS, STATION_METRICS, read_clean
 from hazardlake.sources.inputs import read_input
@@ -134,10 +134,12 @@ def episodes_of_flood(readings: DataFrame, rules: DataFrame, regions: DataFrame)
     )
 
 
-def rolling_baseline(spark: SparkSession, data_dir: str, *, lookback: timedelta = BASELINE_PERIOD) -> DataFrame:
+def rolling_baseline(
+    spark: SparkSession, data_dir: str, *, lookback: timedelta = BASELINE_PERIOD, slices: int = BASELINE_SLICES
+) -> DataFrame:
     """Compare every gauge and buoy value with its station's values of the week before."""
     readings = measured(read_clean(spark, data_dir, READINGS)).drop("lat", "lon")
-    scored = with_baseline(readings, SERIES, "observed_at", "value", lookback)
+    scored = with_baseline(readings, SERIES, "observed_at", "value", lookback, slices=slices)
     return scored.withColumn("is_anomaly", _strays_by(F.lit(DEFAULT_Z_LIMIT)))
 
 

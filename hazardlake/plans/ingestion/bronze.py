@@ -56,6 +56,7 @@ class BronzeLoader:
         return self.table.read()
 
     def pending(self, files: DataFrame) -> DataFrame:
+        """The files that no finished load has taken."""
         if not self._ledger.exists():
             return files
         loaded = self._ledger.read().where(F.col("load_id").isin(self.table.tags()))

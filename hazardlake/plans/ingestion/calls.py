@@ -9,6 +9,7 @@ HTTP_OK = 200
 
 
 def is_answered() -> Column:
+    """Whether the call succeeded; false if there was no reply at all."""
     return F.col("http_status").eqNullSafe(HTTP_OK)
 
 

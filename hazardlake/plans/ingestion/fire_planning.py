@@ -24,6 +24,7 @@ def open_runs(runs: DataFrame) -> DataFrame:
 
 
 def clamped_backfill(days: ColumnLike = "backfill_days") -> Column:
+    """A run's backfill within what the source allows; null means none."""
     return F.least(F.greatest(days, F.lit(0)), F.lit(MAX_BACKFILL_DAYS))
 
 

@@ -88,12 +88,12 @@ def batch_summaries(runs: DataFrame, outcomes: DataFrame) -> DataFrame:
 def ingest_fires(lake: Lake, runs: DataFrame, responses: DataFrame, listing: DataFrame, secret: str) -> DataFrame:
     """Fetch, load and verify all open runs, and log a summary of each. A failed run keeps its good files."""
     outcomes = fetch_fires(lake, runs, responses, listing, secret)
-    files = landing.stored_files(lake, FIRE_SOURCE)
-    bronze = fire_loader(lake).load(files)
+    files, loader = landing.stored_files(lake, FIRE_SOURCE), fire_loader(lake)
+    loader.load(files)
 
     runs = open_runs(runs)
-    days = files.join(runs, "batch_id", "semi").agg(F.collect_set("ingest_date")).first()[0]
-    verified = with_verdict(batch_summaries(runs, outcomes), bronze.where(F.col("_batch_date").isin(days)))
+    loaded = loader.table.read_partitions(files.join(runs, "batch_id", "semi").select("ingest_date"))
+    verified = with_verdict(batch_summaries(runs, outcomes), loaded)
     summaries = lake.table("audit", "fire_run_summaries")
     logged = summaries.draft(verified.withColumn("verified_at", F.current_timestamp()))
     summaries.commit(logged)

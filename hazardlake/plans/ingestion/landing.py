@@ -37,7 +37,8 @@ QUARANTINE_RECORD = """
     ingest_date date, rejected_at timestamp, error_type string, error_message string,
     raw_data struct<sample: string>, response_metadata struct<url: string>"""
 
-_BYTES_PER_TASK = 32 << 20
+_LEAST_BYTES_PER_TASK = 4 << 20
+_MOST_BYTES_PER_TASK = 512 << 20
 _BYTES_PER_OPENED_FILE = 32 << 10
 
 
@@ -64,6 +65,7 @@ def store_all(lake: Lake, manifest_name: str, objects: DataFrame) -> None:
 
 
 def require_written(receipts: DataFrame) -> None:
+    """Compute all receipts, and raise if any reports an error."""
     failed = receipts.where(F.isnotnull("write_error"))
     count, example = failed.agg(F.count("*"), F.min(F.concat_ws(": ", "object_key", "write_error"))).first()
     if count:
@@ -76,6 +78,7 @@ def stored_objects(lake: Lake, manifest_name: str) -> DataFrame:
 
 
 def unlisted(lake: Lake, manifest_name: str, objects: DataFrame) -> DataFrame:
+    """The objects whose key the manifest does not list as stored."""
     if not lake.table("manifest", manifest_name).exists():
         return objects
     return objects.join(stored_objects(lake, manifest_name), "object_key", "anti")
@@ -89,7 +92,9 @@ def stored_files(lake: Lake, manifest_name: str) -> DataFrame:
 def with_contents(lake: Lake, stored: DataFrame) -> DataFrame:
     """Add each stored object's `content`, in as many tasks as the objects' sizes call for."""
     work = stored.agg(F.sum(F.col("size_bytes") + _BYTES_PER_OPENED_FILE)).first()[0] or 1
-    return lake.raw.get(stored.repartition(math.ceil(work / _BYTES_PER_TASK), "object_key"))
+    per_core = work / lake.spark.sparkContext.defaultParallelism
+    per_task = min(max(per_core, _LEAST_BYTES_PER_TASK), _MOST_BYTES_PER_TASK)
+    return lake.raw.get(stored.repartition(math.ceil(work / per_task)))
 
 
 def metadata(defaults: Mapping[str, ColumnLike], notes: Column | None = None) -> Column:
@@ -118,6 +123,7 @@ def metadata(defaults: Mapping[str, ColumnLike], notes: Column | None = None) ->
 
 
 def payload_metadata() -> dict[str, ColumnLike]:
+    """The metadata entries that say where a payload came from, and the columns that hold them."""
     return {
         "source": "source_system",
         "name": "name",
@@ -128,10 +134,12 @@ def payload_metadata() -> dict[str, ColumnLike]:
 
 
 def rejection_metadata() -> Column:
+    """The metadata of a payload's quarantine record."""
     return metadata({**payload_metadata(), "error_type": F.lit(PAYLOAD_ERROR), "quarantined": F.lit("true")})
 
 
 def rejection_key() -> Column:
+    """The key of a payload's quarantine record."""
     return quarantine_key(paged_name("name", "page_no"), F.lit(PAYLOAD_ERROR))
 
 

@@ -35,20 +35,24 @@ def batch_folder(prefix: str, source: ColumnLike = "source_system") -> Column:
 
 
 def paged_name(name: ColumnLike, page: ColumnLike) -> Column:
+    """The name with its page number, if it has one, padded so that pages sort in order."""
     suffix = F.when(as_column(page).isNotNull(), F.format_string("_page_%04d", page))
     return F.concat_ws("", name, suffix)
 
 
 def raw_key(stem: ColumnLike, extension: str) -> Column:
+    """`api/<source>/ingest_date=<day>/<batch>/<stem>.<extension>`"""
     return F.concat(batch_folder(RAW_PREFIX), F.lit("/"), stem, F.lit(f".{extension}"))
 
 
 def quarantine_key(stem: ColumnLike, error_type: ColumnLike) -> Column:
+    """`quarantine/stream/<source>/ingest_date=<day>/<batch>/<stem>_<error type>.json`"""
     error = F.substring(F.lower(token(error_type)), 1, _MAX_ERROR_TOKEN_LENGTH)
     return F.concat(batch_folder(QUARANTINE_PREFIX), F.lit("/"), stem, F.lit("_"), error, F.lit(".json"))
 
 
 def is_fire_file(key: ColumnLike = "object_key") -> Column:
+    """Whether the key is that of a raw fire CSV, and not of a stray or unfinished object."""
     key = as_column(key)
     return key.startswith(f"{RAW_PREFIX}/{FIRE_SOURCE}/ingest_date=") & key.endswith(".csv")
 

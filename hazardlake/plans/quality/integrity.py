@@ -14,6 +14,7 @@ from hazardlake.sources.lake import Lake
 
 
 def feed_checks(messages: DataFrame, feed: Feed) -> TableChecks:
+    """The tests of a live feed. A null category passes: only a wrong one fails."""
     faults = message_faults(feed)
     conditions = {
         "id_not_null": faults["missing_id"],
@@ -28,12 +29,13 @@ def feed_checks(messages: DataFrame, feed: Feed) -> TableChecks:
 
 
 def fire_checks(bronze: DataFrame, listing: DataFrame) -> TableChecks:
+    """The tests of the fire rows, including that the file each came from is still listed."""
     conditions = {
         "accepted_values": ~F.lower(tidy("confidence")).isin(*CONFIDENCES),
         "power_not_negative": has_negative_power(),
     }
-    references = {"file_exists": ("_source_file", listing.select("object_key"))}
-    return TableChecks("fire_bronze", bronze, conditions, references=references)
+    foreign_keys = {"file_exists": ("_source_file", listing.select("object_key"))}
+    return TableChecks("fire_bronze", bronze, conditions, foreign_keys=foreign_keys)
 
 
 def run_suite(lake: Lake, name: str, suite: list[TableChecks]) -> DataFrame:

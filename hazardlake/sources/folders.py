@@ -22,6 +22,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith("."))
 
+    def count(self, pattern: str) -> int:
+        """How many entries match a glob. Unlike `names`, this takes no call to the JVM per entry."""
+        return len(self._files.globStatus(self._path_type(self._path, pattern)) or ())
+
     def read_note(self, name: str) -> str:
         stream = self._files.open(self._path_type(self._path, name))
         try:

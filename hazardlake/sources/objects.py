@@ -33,9 +33,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class ObjectStore:
+    """The files below one folder, addressed by key."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self.uri = Folder(spark, path).uri()
+        # Hadoop and Arrow name the S3 protocol differently.
+        self.uri = re.sub("^s3[an]:", "s3:", Folder(spark, path).uri())
 
     def put(self, objects: DataFrame) -> DataFrame:
         """Store each `content` under its `object_key` when the returned frame is computed.

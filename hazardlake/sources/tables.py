@@ -7,12 +7,12 @@ harmless. A table has one writer at a time.
 """
 
 import json
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 from typing import Literal
-from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazardlake.sources.folders import Folder
@@ -20,7 +20,7 @@ from hazardlake.sources.folders import Folder
 Mode = Literal["append", "replace", "replace_partitions"]
 
 # Named like a partition, so that Spark reads the partitions of several writes as one table.
-_WRITE_PREFIX = "_write="
+_WRITE_PREFIX = "_write=id-"
 
 
 class SchemaChanged(ValueError):
@@ -35,7 +35,18 @@ class Draft:
     schema: StructType
 
 
+@dataclass(frozen=True)
+class _State:
+    """What a commit's note says: the schema as JSON, the folders that count, and all tags so far."""
+
+    schema: dict | None = None
+    folders: list[str] = field(default_factory=list)
+    tags: list[str] = field(default_factory=list)
+
+
 class Table:
+    """A table in a folder. Only writers need to know `partition_by`."""
+
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.path = path
@@ -43,18 +54,24 @@ class Table:
         self._commits = Folder(spark, f"{path}/_commits")
 
     def exists(self) -> bool:
-        return bool(self._commits.names())
+        return self._version() > 0
 
     def tags(self) -> list[str]:
         """The tags of all commits that have one, oldest first."""
-        return [unquote(tag) for name in self._commits.names() if (tag := name.partition("-")[2])]
+        return self._state(self._version()).tags
 
     def read(self) -> DataFrame:
         """The committed rows. The frame keeps showing this state, whatever is committed later."""
-        schema, folders = self._state()
-        if schema is None:
+        state = self._state(self._version())
+        if state.schema is None:
             raise FileNotFoundError(f"No table at {self.path}")
-        return self._scan(schema, folders)
+        return self._scan(StructType.fromJson(state.schema), state.folders)
+
+    def read_partitions(self, values: DataFrame) -> DataFrame:
+        """The committed rows of the partitions named in the single column of `values`."""
+        # As text, because not every date survives the trip through Python and back.
+        names = values.agg(F.collect_set(values[0]).cast("array<string>")).first()[0]
+        return self.read().where(F.col(self.partition_by).cast("string").isin(names))
 
     def append(self, rows: DataFrame, tag: str = "", rebalance: bool = True) -> "Table":
         return self._write(rows, "append", tag, rebalance)
@@ -85,9 +102,13 @@ class Table:
 
     def commit(self, draft: Draft, mode: Mode = "append", tag: str = "") -> None:
         """Show a draft to readers. Only a replacement may change the table's columns."""
-        schema, kept = (None, []) if mode == "replace" else self._state()
-        if schema is not None and schema.simpleString() != draft.schema.simpleString():
-            raise SchemaChanged(f"{self.path} has {schema.simpleString()}, not {draft.schema.simpleString()}")
+        version = self._version()
+        state = self._state(version)
+        kept = [] if mode == "replace" else state.folders
+        if state.schema and mode != "replace":
+            columns, offered = StructType.fromJson(state.schema).simpleString(), draft.schema.simpleString()
+            if columns != offered:
+                raise SchemaChanged(f"{self.path} has {columns}, not {offered}")
         added = [draft.folder]
         if self.partition_by:
             names = Folder(self.spark, f"{self.path}/{draft.folder}").names()
@@ -95,12 +116,12 @@ class Table:
             added = [f"{draft.folder}/{partition}" for partition in sorted(partitions)]
             if mode == "replace_partitions":
                 kept = [folder for folder in kept if folder.partition("/")[2] not in partitions]
-        note = {"schema": draft.schema.jsonValue(), "folders": kept + added}
-        self._commits.add_note(f"{len(self._commits.names()):010d}-{quote(tag, safe='')}", json.dumps(note))
+        state = _State(draft.schema.jsonValue(), kept + added, [*state.tags, tag] if tag else state.tags)
+        self._commits.add_note(_note_name(version + 1), json.dumps(asdict(state)))
 
     def unused_folders(self) -> list[str]:
         """Abandoned and wholly replaced writes. They can be removed once no running job uses the table."""
-        used = {folder.partition("/")[0] for folder in self._state()[1]}
+        used = {folder.partition("/")[0] for folder in self._state(self._version()).folders}
         writes = (name for name in Folder(self.spark, self.path).names() if name.startswith(_WRITE_PREFIX))
         return [f"{self.path}/{name}" for name in writes if name not in used]
 
@@ -109,13 +130,16 @@ class Table:
             self.commit(self.draft(rows, rebalance), mode, tag)
         return self
 
-    def _state(self) -> tuple[StructType | None, list[str]]:
-        names = self._commits.names()
-        if not names:
-            return None, []
-        note = json.loads(self._commits.read_note(names[-1]))
-        return StructType.fromJson(note["schema"]), note["folders"]
+    def _version(self) -> int:
+        return self._commits.count("*.json")
+
+    def _state(self, version: int) -> _State:
+        return _State(**json.loads(self._commits.read_note(_note_name(version)))) if version else _State()
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*schema.names)
+
+
+def _note_name(version: int) -> str:
+    return f"{version:010d}.json"

@@ -33,6 +33,8 @@ def quarantine_messages(lake: Lake, table_name: str, decoded: DataFrame, batch_i
 
 
 def bronze_consumer(lake: Lake, messages: DataFrame) -> list[DataStreamWriter]:
+    """Appends sound messages to `bronze/<source>` with lineage, and the rest to `quarantine/bronze_messages`."""
+
     def append(decoded: DataFrame, source: str, batch_id: str) -> None:
         lineage = {
             "_batch_id": F.lit(batch_id),
@@ -55,6 +57,7 @@ def bronze_consumer(lake: Lake, messages: DataFrame) -> list[DataStreamWriter]:
 
 
 def quarantine_consumer(lake: Lake, messages: DataFrame) -> list[DataStreamWriter]:
+    """Appends the unsound messages to `quarantine/stream_messages`, without landing the others."""
     rejected = decode(messages).where(F.isnotnull("rejection_reason")).select(*_REJECTION)
     return [each_batch(lake, "quarantine", rejected, partial(quarantine_messages, lake, "stream_messages"))]
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hazardlake.functions.columns import all_matches, any_of, first_match, holds, with_computed
+from hazardlake.functions.columns import all_matches, any_of, as_column, first_match, holds, with_computed
 from hazardlake.functions.json_text import with_json_object, with_members
 from hazardlake.functions.text import iso_instant, number, tidy
 from hazardlake.functions.times import micros, micros_between
@@ -42,33 +42,22 @@ def decode(messages: DataFrame, sources: Sequence[str] = tuple(SOURCES)) -> Data
 
     The reason is null for a sound message. Only structure is judged: values out of range pass.
     """
-    source, payload = F.col("source_system"), F.col("payload")
-    json_feeds = [SOURCES[name] for name in sources if name != XML_SOURCE]
-    parsed, fields = messages, {}
-    if json_feeds:
-        is_json = source.isin(*sources) & (source != XML_SOURCE)
-        parsed = with_json_object(parsed, "_json", F.when(is_json, payload))
-        types = {name: data_type for feed in json_feeds for name, data_type in payload_fields(feed).items()}
-        times = {name for name, data_type in types.items() if data_type == "timestamp"}
-        parsed = with_members(parsed, "_json", {**types, **dict.fromkeys(times, "string")})
-        fields = {name: iso_instant(name) if name in times else F.col(name) for name in types}
+    source = F.col("source_system")
+    parsed, documents, fields = messages, [], {}
+    if json_sources := [name for name in sources if name != XML_SOURCE]:
+        parsed, fields = _parse_json(parsed, json_sources)
+        documents.append("_json")
     if XML_SOURCE in sources:
-        types = payload_fields(SOURCES[XML_SOURCE])
-        parsed = with_xml_element(parsed, "_xml", F.when(source == XML_SOURCE, payload), "item", list(types))
-        for name, data_type in types.items():
-            value = _xml_field(name, data_type)
-            fields[name] = F.coalesce(fields[name], value) if name in fields else value
-
-    def lacks_key(feed: Feed) -> Column:
-        texts = (tidy(name) for name in feed.key if name != feed.time_column)
-        return any_of(part.isNull() for part in (*texts, F.col(feed.time_column)))
+        parsed, from_xml = _parse_xml(parsed)
+        fields |= {name: F.coalesce(fields[name], each) if name in fields else each for name, each in from_xml.items()}
+        documents.append("_xml")
 
     reason = first_match(
         {
             "unknown_source": ~holds(source.isin(*sources)),
-            "empty": ~holds(payload != ""),
-            "malformed": ~any_of(F.isnotnull(name) for name in ("_json", "_xml") if name in parsed.columns),
-            "missing_field": any_of((source == name) & lacks_key(SOURCES[name]) for name in sources),
+            "empty": ~holds(F.col("payload") != ""),
+            "malformed": ~any_of(map(F.isnotnull, documents)),
+            "missing_field": any_of((source == name) & _lacks_key(SOURCES[name]) for name in sources),
         }
     )
     event_time = F.coalesce(*(F.when(source == name, F.col(SOURCES[name].time_column)) for name in sources))
@@ -100,6 +89,7 @@ def valid_rows_of(messages: DataFrame, feed: Feed) -> DataFrame:
 
 
 def timely_rows_of(messages: DataFrame, feed: Feed) -> DataFrame:
+    """The valid rows that arrived within `MAX_DELAY` of their event."""
     return valid_rows_of(messages, feed).where(~is_late(feed))
 
 
@@ -107,10 +97,24 @@ def is_late(feed: Feed) -> Column:
     return micros_between(feed.time_column, "arrived_at") > micros(MAX_DELAY)
 
 
-def _xml_field(name: str, data_type: str) -> Column:
-    text = F.col("_xml")[name]
-    if data_type == "boolean":
+def _parse_json(messages: DataFrame, sources: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
+    types = {name: data_type for each in sources for name, data_type in payload_fields(SOURCES[each]).items()}
+    times = [name for name, data_type in types.items() if data_type == "timestamp"]
+    parsed = with_json_object(messages, "_json", F.when(F.col("source_system").isin(*sources), F.col("payload")))
+    parsed = with_members(parsed, "_json", types | dict.fromkeys(times, "string"))
+    return parsed, {name: iso_instant(name) if name in times else F.col(name) for name in types}
+
+
+def _parse_xml(messages: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    def boolean(text: Column) -> Column:
         return F.when(F.trim(text).isin("true", "false"), F.trim(text) == "true")
-    if data_type == "timestamp":
-        return iso_instant(text)
-    return number(text) if data_type == "double" else text
+
+    readers = {"string": as_column, "double": number, "timestamp": iso_instant, "boolean": boolean}
+    types, payload = payload_fields(SOURCES[XML_SOURCE]), F.when(F.col("source_system") == XML_SOURCE, F.col("payload"))
+    parsed = with_xml_element(messages, "_xml", payload, "item", list(types))
+    return parsed, {name: readers[data_type](F.col(f"_xml.{name}")) for name, data_type in types.items()}
+
+
+def _lacks_key(feed: Feed) -> Column:
+    texts = (tidy(name) for name in feed.key if name != feed.time_column)
+    return any_of(part.isNull() for part in (*texts, F.col(feed.time_column)))

@@ -91,6 +91,7 @@ def replay(lake: Lake, archive: DataFrame, consumer: Consumer, deliveries: int =
 
 
 def replay_input(spark: SparkSession, data_dir: str, lake_dir: str | None, consumer: Consumer, deliveries: int) -> Lake:
+    """Replay the input table of messages through a consumer, and return the lake it wrote to."""
     lake = Lake(spark, lake_dir)
     replay(lake, read_input(spark, data_dir, "stream_messages"), consumer, deliveries)
     return lake

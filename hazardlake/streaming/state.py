@@ -1,7 +1,8 @@
 """Deduplication of a stream."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,3 +26,16 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
         .where(F.col("_first._seen_at") == F.current_timestamp())
         .select(*(F.col(name if name in keys else f"_first.{name}") for name in stream.columns))
     )
+
+
+def without_copies(stream: DataFrame, at: str, watermark: str) -> DataFrame:
+    """Drop exact copies in append mode, as a stream-stream join needs, and set a watermark on `at`.
+
+    `dropDuplicates` has no map-side step, so each Arrow batch is rid of its own copies first.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thinned, stream.schema).withWatermark(at, watermark).dropDuplicates()

@@ -23,6 +23,7 @@ from hazardlake.streaming.messages import (
     valid_rows_of,
 )
 from hazardlake.streaming.runner import DEFAULT_DELIVERIES, each_batch, into_table, replay_input
+from hazardlake.streaming.state import without_copies
 
 _SIGHTING = ("lat", "lon", "speed_knots", "cell")
 
@@ -73,7 +74,7 @@ def quake_proximity_consumer(
 
     def side(rows: DataFrame, feed: Feed) -> DataFrame:
         points = rows.select("message_id", feed.id_column, "lat", "lon", F.col(feed.time_column).alias("at"))
-        return points.withWatermark("at", EVENT_TIME_WATERMARK).dropDuplicates(["message_id", "at"])
+        return without_copies(points, "at", EVENT_TIME_WATERMARK)
 
     quakes = timely_rows_of(messages, QUAKES).where(F.col("magnitude") >= min_magnitude)
     positions = timely_rows_of(messages, POSITIONS)

@@ -22,6 +22,7 @@ PLACES = [
 FEEDS = ["FEED_A", "feed a.", "FEED_B", "x_feed_b", " \t", "F" * 300]
 BATCHES = ["run-1", "run-2", "run-3", "run 4/é", "..", ""]
 DATES = ["2024-03-07", "2024-03-08", "2024-03-09", "2024-03-10"]
+ODD_DATES = ["2024-02-30", "2024-3-9", " 2024-03-09", "", "0001-02-01", "1582-10-10", "9999-12-01"]
 USUAL_METRICS = ["gauge_height", "discharge", "pressure"]
 
 
@@ -160,7 +161,7 @@ def _detection(draw):
         str(lon),
         draw.mostly(str(draw.randrange(300, 360)), "1d", "9" * 400),
         *("0.4", "0.5"),
-        draw.mostly(draw.choice([*DATES, "2024-03-03", "2024-03-11"]), "2024-02-30", "2024-3-9", " 2024-03-09", ""),
+        draw.mostly(draw.choice([*DATES, "2024-03-03", "2024-03-11"]), *ODD_DATES),
         draw.mostly(draw.choice(["0", "7", "0007", "2359"]), "2400", "60", "12345", "-1", " 7"),
         draw.spelling(draw.mostly(draw.choice(["N", "N20", "N21"]), "T")),
         draw.mostly("VIIRS", " ", 'a, "b"\r\nc'),

@@ -3,7 +3,7 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from datetime import UTC, timedelta
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -143,5 +143,5 @@ def test_the_confidence_model_depends_neither_on_partitioning_nor_on_labels_to_p
 
 
 def test_without_training_rows_every_detection_is_nominal(spark, awkward_dir):
-    predicted = jobs.fire_confidence_model(spark, awkward_dir, training_ends=at(days=-400))
+    predicted = jobs.fire_confidence_model(spark, awkward_dir, training_ends=datetime.min)
     assert {row["predicted_confidence"] for row in dicts(predicted)} == {"n"}

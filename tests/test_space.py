@@ -10,7 +10,7 @@ import pytest
 from hazardlake.operators import lookups, proximity
 from hazardlake.operators.clustering import with_clusters
 from hazardlake.operators.components import connected_components
-from hazardlake.operators.proximity import Reach, proximity_join
+from hazardlake.operators.proximity import Reach, nearest_in_time, proximity_join
 from hazardlake.operators.regions import join_regions, with_region_ids
 from tests.support import assert_same_rows, at, frame, great_circle_km, scatter, tuples
 
@@ -79,6 +79,21 @@ def test_proximity_join_finds_each_pair_once(spark, monkeypatch, reach, strategy
     assert_same_rows(pairs.select("anchor.id", "point.id", "distance_km", "gap_s").toDF(*"abcd"), expected)
 
 
+@pytest.mark.parametrize("anchors_per_share", [proximity.ANCHORS_PER_SHARE, 1])
+def test_the_nearest_point_is_found_however_narrow_the_search_starts(spark, monkeypatch, anchors_per_share):
+    monkeypatch.setattr(proximity, "ANCHORS_PER_SHARE", anchors_per_share)
+    random, reach = Random(10), Reach(25, timedelta(hours=3))
+    anchors, points = points_around(random, 600, 0.4, 600), points_around(random, 120, 0.4, 600)
+    expected = []
+    for anchor in anchors:
+        near = [(abs(point[3] - anchor[3]), point[3], point[0]) for point in points if is_within(reach, anchor, point)]
+        expected += [(anchor[0], *min(near)[1:])] if near else []
+    others = frame(spark, POINTS, points).withColumnRenamed("id", "other")
+    nearest = nearest_in_time(frame(spark, POINTS, anchors), others, reach, "id", "other")
+    assert 100 < len(expected) < len(anchors)
+    assert_same_rows(nearest.select("id", "at", "other"), expected)
+
+
 def test_a_negative_reach_is_refused():
     with pytest.raises(ValueError):
         Reach(-1, timedelta(0))
