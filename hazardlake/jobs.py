@@ -67,12 +67,9 @@ from hazardlake.plans.silver.snapshots import disaster_scd2_snapshot, station_sc
 from hazardlake.streaming.disasters import stream_disaster_level_changes
 from hazardlake.streaming.health import stream_freshness, stream_outages
 from hazardlake.streaming.landing import stream_quarantine, stream_to_bronze
+from hazardlake.streaming.silver import stream_reading_upsert, stream_vessel_upsert
 from hazardlake.streaming.stations import stream_alert_evaluation, stream_dedup_readings
-from hazardlake.streaming.vessels import (
-    stream_latest_vessel_position,
-    stream_quake_vessel_proximity,
-    stream_vessel_upsert,
-)
+from hazardlake.streaming.vessels import stream_latest_vessel_position, stream_quake_vessel_proximity
 
 JOBS_BY_AREA = {
     "ingestion": (
@@ -174,9 +171,10 @@ JOBS_BY_AREA = {
         stream_outages,
         stream_to_bronze,
         stream_quarantine,
+        stream_vessel_upsert,
+        stream_reading_upsert,
         stream_dedup_readings,
         stream_alert_evaluation,
-        stream_vessel_upsert,
         stream_latest_vessel_position,
         stream_quake_vessel_proximity,
     ),

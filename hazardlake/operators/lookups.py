@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame
 MAX_BROADCAST_ROWS = 500_000
 
 
-def lookup_strategy(entries: DataFrame) -> str:
-    """The join hint for a lookup table made of `entries`: broadcast up to the limit, shuffle beyond it."""
-    return "broadcast" if entries.count() <= MAX_BROADCAST_ROWS else "merge"
+def lookup_strategy(row_count: int) -> str:
+    """The join hint for a side with so many rows: broadcast up to the limit, shuffle beyond it."""
+    return "broadcast" if row_count <= MAX_BROADCAST_ROWS else "merge"
 
 
 def as_lookup(entries: DataFrame) -> DataFrame:
     """A configuration-sized table, broadcast only after it has been counted."""
-    return entries.hint(lookup_strategy(entries))
+    return entries.hint(lookup_strategy(entries.count()))
 
 
 def skew_safe(per_key: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 from dataclasses import dataclass
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,26 +109,8 @@ def proximity_join(anchors: DataFrame, points: DataFrame, reach: Reach) -> DataF
     touches, so pass the smaller side as `anchors`. They are counted first: few are broadcast, and the
     points stay where they are. Two streams can be joined too, with watermarks on `at`.
     """
-    probes, placed = _probes(anchors, reach), _placed(points, reach)
-    conditions = [reach.covers("anchor", "point")]
-    if anchors.isStreaming:
-        # Only a limit written as an interval tells the join when it may forget a row. Intervals follow
-        # the session's clock, which may skip an hour.
-        margin = F.expr(f"INTERVAL {math.ceil((reach.window + HOUR) / SECOND)} SECONDS")
-        conditions.append(F.col("point.at").between(F.col("anchor.at") - margin, F.col("anchor.at") + margin))
-        # A stream cannot be measured ahead and has no adaptive execution, so every bucket is split.
-        placed, probes = _dealt(placed, F.lit(STREAM_SHARES)), _repeated(probes, F.lit(STREAM_SHARES))
-    elif lookup_strategy(probes) == "broadcast":
-        probes = probes.hint("broadcast")
-    else:
-        probes, placed = _split_crowded_buckets(probes, placed)
-
-    keys = [name for name in (*_BUCKET, "_share") if name in probes.columns]
-    same_bucket = [F.col(f"anchor.{name}") == F.col(f"point.{name}") for name in keys]
-    pairs = probes.alias("anchor").join(placed.alias("point"), same_bucket + conditions)
-    return pairs.select(
-        "*", _distance("anchor", "point").alias("distance_km"), seconds_between("anchor.at", "point.at").alias("gap_s")
-    )
+    probes = _probes(anchors, reach)
+    return _join(probes, _placed(points, reach), reach, None if anchors.isStreaming else _measure(probes))
 
 
 def nearest_in_time(anchors: DataFrame, points: DataFrame, reach: Reach, anchor_id: str, point_id: str) -> DataFrame:
@@ -138,22 +121,20 @@ def nearest_in_time(anchors: DataFrame, points: DataFrame, reach: Reach, anchor_
     only for the anchors that have found nothing yet.
     """
 
-    def search(seekers: DataFrame, window: timedelta) -> DataFrame:
-        closest = F.min(F.struct(F.abs("gap_s"), "point.at", f"point.{point_id}", "gap_s", "distance_km"))
-        pairs = proximity_join(seekers, points, Reach(reach.radius_km, window))
+    def closest(pairs: DataFrame) -> DataFrame:
+        best = F.min(F.struct(F.abs("gap_s"), "point.at", f"point.{point_id}", "gap_s", "distance_km"))
         return pairs.groupBy(f"anchor.{anchor_id}").agg(
-            *(closest[name].alias(name) for name in (point_id, "at", "gap_s", "distance_km"))
+            *(best[name].alias(name) for name in (point_id, "at", "gap_s", "distance_km"))
         )
 
-    crowd = _placed(anchors, reach).groupBy(*_BUCKET).count().agg(F.max("count")).first()[0] or 1
-    narrowings = math.ceil(math.log(crowd / ANCHORS_PER_SHARE, _WIDENING))
-    if narrowings > 0:
+    found, load = [], _measure(_probes(anchors, reach))
+    if load.fullest_bucket > ANCHORS_PER_SHARE:
         points = materialize(points)
-    found = []
-    for narrowing in range(narrowings, 0, -1):
-        found.append(materialize(search(anchors, reach.window / _WIDENING**narrowing)))
-        anchors = materialize(anchors.join(found[-1], anchor_id, "anti"))
-    return union_all([*found, search(anchors, reach.window)])
+        for narrowing in range(math.ceil(math.log(load.fullest_bucket / ANCHORS_PER_SHARE, _WIDENING)), 0, -1):
+            narrower = Reach(reach.radius_km, reach.window / _WIDENING**narrowing)
+            found.append(materialize(closest(proximity_join(anchors, points, narrower))))
+            anchors = materialize(anchors.join(found[-1], anchor_id, "anti"))
+    return union_all([*found, closest(_join(_probes(anchors, reach), _placed(points, reach), reach, load))])
 
 
 def _buckets(reach: Reach) -> tuple[BandGrid, int]:
@@ -169,6 +150,7 @@ def _placed(points: DataFrame, reach: Reach) -> DataFrame:
 
 
 def _probes(anchors: DataFrame, reach: Reach) -> DataFrame:
+    """Each anchor once for every bucket that its reach touches."""
     grid, period = _buckets(reach)
     clock, window = F.unix_micros("at"), micros(reach.window)
     periods = F.sequence(floor_divide(clock - window, period), floor_divide(clock + window, period))
@@ -176,19 +158,53 @@ def _probes(anchors: DataFrame, reach: Reach) -> DataFrame:
     return around.withColumn("_period", F.explode(periods))
 
 
+class _Load(NamedTuple):
+    """Upper bounds of the number of probes, in all and in any one bucket."""
+
+    probes: int
+    fullest_bucket: int
+
+
+def _measure(probes: DataFrame) -> _Load:
+    totals = probes.groupBy(*_BUCKET).count().agg(F.sum("count"), F.max("count")).first()
+    return _Load(*(total or 0 for total in totals))
+
+
+def _join(probes: DataFrame, placed: DataFrame, reach: Reach, load: _Load | None) -> DataFrame:
+    conditions = [reach.covers("anchor", "point")]
+    if load is None:
+        # Only a limit written as an interval tells a stream join when it may forget a row. Intervals
+        # follow the session's clock, which may skip an hour.
+        margin = F.expr(f"INTERVAL {math.ceil((reach.window + HOUR) / SECOND)} SECONDS")
+        conditions.append(F.col("point.at").between(F.col("anchor.at") - margin, F.col("anchor.at") + margin))
+        # A stream cannot be measured ahead and has no adaptive execution, so every bucket is split.
+        placed, probes = _dealt(placed, F.lit(STREAM_SHARES)), _repeated(probes, F.lit(STREAM_SHARES))
+    else:
+        strategy = lookup_strategy(load.probes)
+        if strategy != "broadcast" and load.fullest_bucket > ANCHORS_PER_SHARE:
+            probes, placed = _split_crowded_buckets(probes, placed)
+        probes = probes.hint(strategy)
+
+    keys = [name for name in (*_BUCKET, "_share") if name in probes.columns]
+    same_bucket = [F.col(f"anchor.{name}") == F.col(f"point.{name}") for name in keys]
+    pairs = probes.alias("anchor").join(placed.alias("point"), same_bucket + conditions)
+    return pairs.select(
+        "*", _distance("anchor", "point").alias("distance_km"), seconds_between("anchor.at", "point.at").alias("gap_s")
+    )
+
+
 def _split_crowded_buckets(probes: DataFrame, placed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Prepare a shuffled join in which no point meets more than a few hundred anchors in one task.
+    """Salt a shuffled join so that no point meets more than a few hundred anchors in one task.
 
     Adaptive execution splits a bucket with many points, but it goes by bytes: many anchors as well
     would multiply a task's work unnoticed.
     """
     loads = probes.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / ANCHORS_PER_SHARE).alias("_shares"))
-    crowded = checkpoint(loads.where(F.col("_shares") > 1))
-    if not crowded.isEmpty():
-        crowded, shares = as_lookup(crowded), F.coalesce("_shares", F.lit(1))
-        probes = _dealt(probes.join(crowded, _BUCKET, "left"), shares)
-        placed = _repeated(placed.join(crowded, _BUCKET, "left"), shares)
-    return probes.hint("merge"), placed
+    crowded, shares = as_lookup(checkpoint(loads.where(F.col("_shares") > 1))), F.coalesce("_shares", F.lit(1))
+    return (
+        _dealt(probes.join(crowded, _BUCKET, "left"), shares),
+        _repeated(placed.join(crowded, _BUCKET, "left"), shares),
+    )
 
 
 def _dealt(rows: DataFrame, shares: Column) -> DataFrame:

@@ -30,7 +30,7 @@ def with_region_ids(points: DataFrame, regions: DataFrame) -> DataFrame:
     tiles = _boxes_by_tile(regions)
     index = tiles.groupBy("_tile").agg(F.sort_array(F.collect_list("_box")).alias("_boxes"))
     region_ids = F.coalesce(F.filter("_boxes", box_contains_point)["region_id"], F.array().cast("array<bigint>"))
-    placed = points.join(index.hint(lookup_strategy(tiles)), F.col("_tile") == point_tile(), "left")
+    placed = points.join(index.hint(lookup_strategy(tiles.count())), F.col("_tile") == point_tile(), "left")
     return placed.select(*points.columns, region_ids.alias("region_ids"))
 
 

@@ -13,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazardlake.functions.times import floor_divide, hours_between, micros
+from hazardlake.functions.times import floor_divide, hours_between, micros, time_bucket
 
 # Builds one summary from aggregates of a value, passing each through the function it is given.
 Summarise = Callable[[Column, Callable[[Column], Column]], Column]
@@ -66,6 +66,15 @@ def with_rate_of_change(
     return rows.select(*frame.columns, start[at].alias("reference_at"), change.alias("change_per_hour"))
 
 
+def final_period(frame: DataFrame, keys: Sequence[str], at: str, lookback: timedelta) -> DataFrame:
+    """Each key's latest row and at least all rows within `lookback` before it.
+
+    Spark drops older history on the map side, before the shuffle.
+    """
+    newest_first = Window.partitionBy(*keys).orderBy(time_bucket(at, lookback).desc())
+    return frame.withColumn("_age", F.dense_rank().over(newest_first)).where(F.col("_age") <= 2).drop("_age")
+
+
 def _with_trailing(
     frame: DataFrame,
     keys: Sequence[str],

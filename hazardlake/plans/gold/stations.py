@@ -11,7 +11,7 @@ from hazardlake.functions.times import hours_between, instant, utc_day, utc_midn
 from hazardlake.operators.proximity import Reach, proximity_join
 from hazardlake.operators.rules import current_rules, with_lowest_ceilings
 from hazardlake.operators.timelines import find_runs
-from hazardlake.operators.trailing import BASELINE_SLICES, with_baseline, with_rate_of_change
+from hazardlake.operators.trailing import BASELINE_SLICES, final_period, with_baseline, with_rate_of_change
 from hazardlake.plans.gold.vessels import VESSEL_NEARBY, vessel_points
 from hazardlake.plans.silver.feeds import POSITIONS, READINGS, STATION_METRICS, read_clean
 from hazardlake.sources.inputs import read_input
@@ -87,12 +87,13 @@ def flood_status(
 ) -> DataFrame:
     """Each gauge's latest height and discharge, its recent rise, and how they stand against its rules."""
     known = measured(readings, *STATION_METRICS["gauge"]).where(F.col("observed_at") <= instant(as_of))
+    recent = final_period(known, SERIES, "observed_at", rise_period)
 
     def latest(metric: str, column: str) -> Column:
         return F.max_by(column, F.when(F.col("metric") == metric, F.col("observed_at")))
 
     gauges = (
-        with_rate_of_change(known, SERIES, "observed_at", "value", rise_period)
+        with_rate_of_change(recent, SERIES, "observed_at", "value", rise_period)
         .groupBy("station_id")
         .agg(
             *(latest("gauge_height", name).alias(name) for name in ("observed_at", "lat", "lon")),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hazardlake.defaults import SAMPLE_API_KEY
 from hazardlake.functions.masking import Masker
 from hazardlake.functions.times import utc_day
+from hazardlake.operators.lookups import as_lookup
 from hazardlake.plans.ingestion import landing
 from hazardlake.plans.ingestion.calls import availability_calls
 from hazardlake.plans.ingestion.fire_landing import csv_objects, rejection_objects
@@ -149,8 +150,9 @@ def _land_targets(lake: Lake, targets: DataFrame, responses: DataFrame, masker:
 
 
 def _calls_with_outcome(routed: DataFrame, responses: DataFrame, outcome: str) -> DataFrame:
+    """Bring the verdicts to the bodies, so that the bodies need not move unless the files are very many."""
     verdicts = routed.where(F.col("outcome") == outcome).select("area.*").drop("url", "http_status")
-    return responses.join(verdicts, "response_id")
+    return responses.join(as_lookup(verdicts), "response_id")
 
 
 def _error_message() -> Column:

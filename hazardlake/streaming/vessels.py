@@ -1,51 +1,22 @@
-"""Live vessel positions: into Silver, as a table of last sightings, and beside live earthquakes."""
+"""Live vessel positions: as a table of last sightings, and beside live earthquakes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hazardlake.operators.concurrency import run_together
 from hazardlake.operators.merge import upsert
 from hazardlake.operators.proximity import Reach, proximity_join
 from hazardlake.plans.gold.quakes import SIGNIFICANT_MAGNITUDE
 from hazardlake.plans.gold.vessels import VESSEL_NEARBY
-from hazardlake.plans.silver.feeds import ARRIVAL_ORDER, POSITIONS, QUAKES, Feed, merge_feed, message_faults
-from hazardlake.sources.inputs import read_input
+from hazardlake.plans.silver.feeds import ARRIVAL_ORDER, POSITIONS, QUAKES, Feed
 from hazardlake.sources.lake import Lake
-from hazardlake.sources.scratch import cached
-from hazardlake.streaming.landing import quarantine_messages
-from hazardlake.streaming.messages import (
-    EVENT_TIME_WATERMARK,
-    decode_feed,
-    reject_also,
-    sound_rows,
-    timely_rows_of,
-    valid_rows_of,
-)
+from hazardlake.streaming.messages import EVENT_TIME_WATERMARK, timely_rows_of, valid_rows_of
 from hazardlake.streaming.runner import DEFAULT_DELIVERIES, each_batch, into_table, replay_input
 from hazardlake.streaming.state import without_copies
 
 _SIGHTING = ("lat", "lon", "speed_knots", "cell")
 
 
-def silver_position_consumer(lake: Lake, messages: DataFrame) -> list[DataStreamWriter]:
-    """Merges valid positions into `silver/vessel_positions`, however late, and quarantines the others.
-
-    Run `bronze_consumer` beside it: a rebuild of Silver keeps the live positions only if Bronze has them.
-    """
-
-    def write(decoded: DataFrame, batch_id: str) -> None:
-        with cached(decoded):
-            run_together(
-                lake.spark,
-                lambda: merge_feed(lake, sound_rows(decoded, POSITIONS), POSITIONS, batch_id),
-                lambda: quarantine_messages(lake, "live_positions", decoded, batch_id),
-            )
-
-    judged = reject_also(decode_feed(messages, POSITIONS), message_faults(POSITIONS))
-    return [each_batch(lake, "silver_positions", judged, write)]
-
-
 def last_sighting_consumer(lake: Lake, messages: DataFrame) -> list[DataStreamWriter]:
     """Keeps `gold/live_vessels`: each vessel's latest `sighting`, and its latest `naming` if it sent a name."""
     recency = ("observed_at", *ARRIVAL_ORDER)
@@ -86,17 +57,6 @@ def quake_proximity_consumer(
     return [into_table(lake, "gold", "live_quake_vessels", pairs)]
 
 
-def stream_vessel_upsert(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, deliveries: int = DEFAULT_DELIVERIES
-) -> DataFrame:
-    """Start Silver from the landed positions and merge the live ones into it, late corrections included."""
-    lake = Lake(spark, lake_dir)
-    merge_feed(lake, read_input(spark, data_dir, POSITIONS.table_name), POSITIONS, tag="landed-positions")
-    replay_input(spark, data_dir, lake.path, silver_position_consumer, deliveries)
-    silver = lake.read("silver", POSITIONS.silver_name)
-    return silver.select("vessel_id", "observed_at", "lat", "lon", "speed_knots", "arrived_at")
-
-
 def stream_latest_vessel_position(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, deliveries: int = DEFAULT_DELIVERIES
 ) -> DataFrame:

@@ -3,6 +3,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -103,6 +104,19 @@ def test_objects_round_trip_byte_for_byte_and_stay_inside_the_store(spark, lake,
     assert all(Path(lake.path, "raw") in path.parents for path in tmp_path.rglob("*") if path.is_file())
 
 
+def test_a_task_that_dies_after_writing_its_files_is_simply_retried(spark, lake):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("lost")
+
+    objects = {f"batch/{number}": bytes([number]) for number in range(20)}
+    receipts = lake.raw.put(frame(spark, OBJECTS, objects.items()))
+    manifest = lake.publish("manifest", "files", receipts.mapInArrow(dying_once, receipts.schema))
+    assert tuples(manifest.select("object_key", "write_error")) == [(key, None) for key in sorted(objects)]
+    assert stored_files(lake) == objects
+
+
 def test_an_object_is_never_overwritten(spark, lake):
     attempts = [dicts(lake.raw.put(frame(spark, OBJECTS, [("key", body)])))[0] for body in (b"one", b"one", b"two")]
     assert [receipt["write_error"] for receipt in attempts] == [None, None, KEY_TAKEN]

@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,8 +13,9 @@ from hazardlake.sources.tables import Table
 from hazardlake.streaming.disasters import level_change_consumer
 from hazardlake.streaming.landing import bronze_consumer
 from hazardlake.streaming.runner import drain, read_message_folder, start
+from hazardlake.streaming.silver import silver_consumer
 from hazardlake.streaming.stations import reading_consumer
-from hazardlake.streaming.vessels import last_sighting_consumer, quake_proximity_consumer, silver_position_consumer
+from hazardlake.streaming.vessels import last_sighting_consumer, quake_proximity_consumer
 from tests.support import assert_same_rows, at, frame, second_opinion, tuples
 
 
@@ -39,7 +41,7 @@ def consume(lake, consumer, *deliveries):
         ("stream_dedup_readings", "silver/live_readings", False),
         ("stream_dedup_readings", "silver/live_readings", True),
         ("stream_freshness", "audit/stream_freshness", True),
-        ("stream_vessel_upsert", "quarantine/live_positions", False),
+        ("stream_vessel_upsert", "quarantine/live_vessel_positions", False),
         ("stream_disaster_level_changes", "silver/live_disasters", False),
     ],
 )
@@ -108,7 +110,8 @@ def test_levels_are_remembered_across_a_restart(lake):
 
 def test_a_live_position_wins_a_tie_with_a_landed_one_even_without_a_speed(spark, lake):
     merge_feed(lake, frame(spark, "vessel_positions", [(1, at(hours=90), "V", None, at(), 0.0, 0.0, 9.0)]), POSITIONS)
-    consume(lake, silver_position_consumer, [message(1, 90, "vessel_positions", vessel_id="v", observed_at=at())])
+    correction = message(1, 90, "vessel_positions", vessel_id="v", observed_at=at())
+    consume(lake, partial(silver_consumer, feed=POSITIONS), [correction])
     assert tuples(lake.read("silver", "vessel_positions").select("lat", "speed_knots")) == [(1.0, None)]
 
 
