@@ -22,10 +22,11 @@ def upsert(
     """Insert new keys and update present ones, in one commit.
 
     `resolve` reduces rows to one per key. If it does not depend on their order or repetition, then
-    neither does the table on the order or repetition of increments. It may break ties by `IS_INCOMING`.
+    neither does the table on the order or repetition of increments. It may break ties by `IS_INCOMING`,
+    and may add columns to those of the increment.
 
-    Keys are not null, and they determine the partition (a day, say) if the table has partitions.
-    Only partitions that the increment touches are read and rewritten.
+    Keys are not null. If the table has partitions (days, say), the increment has that column and the
+    keys determine it. Only partitions that the increment touches are read and rewritten.
     """
     if tag and tag in table.tags():
         return
@@ -33,9 +34,9 @@ def upsert(
     def marked(rows: DataFrame, is_incoming: bool) -> DataFrame:
         return rows.withColumn(IS_INCOMING, F.lit(is_incoming))
 
-    incoming = resolve(marked(increment, True)).drop(IS_INCOMING)
+    incoming = marked(increment, True)
     if not table.exists():
-        table.replace(incoming, tag)
+        table.replace(resolve(incoming).drop(IS_INCOMING), tag)
         return
 
     partition = table.partition_by
@@ -47,9 +48,9 @@ def upsert(
             stored = table.read()
         else:
             return
-        changed_keys = incoming.select(*keys)
+        changed_keys = incoming.select(*keys).distinct()
         rivals = marked(stored.join(changed_keys, list(keys), "semi"), False)
-        changed = resolve(rivals.unionByName(marked(incoming, True))).drop(IS_INCOMING)
+        changed = resolve(incoming.union(rivals.select(incoming.columns))).drop(IS_INCOMING)
         changed = changed.hint("rebalance", partition) if partition else changed
         merged = changed.unionByName(stored.join(changed_keys, list(keys), "anti"))
         table.replace_partitions(merged.select(*stored.columns), tag, rebalance=False)

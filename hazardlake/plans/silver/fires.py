@@ -145,13 +145,15 @@ def _typed(rows: DataFrame, *extras: str) -> DataFrame:
 def _as_stored(bronze: DataFrame) -> DataFrame:
     """A stored detection keeps its winning raw row, so that a merge breaks ties as a rebuild would."""
     return valid_detections(bronze).select(
-        *DETECTION_KEY, F.struct(*_PRECEDENCE).alias("_raw"), F.col("_batch_date").alias("first_batch_date")
+        *DETECTION_KEY,
+        utc_day("detected_at").alias(EVENT_DAY),
+        F.struct(*_PRECEDENCE).alias("_raw"),
+        F.col("_batch_date").alias("first_batch_date"),
     )
 
 
 def _resolve_stored(rows: DataFrame) -> DataFrame:
-    winners = rows.groupBy(*DETECTION_KEY).agg(
+    winners = rows.groupBy(*DETECTION_KEY, EVENT_DAY).agg(
         F.max("_raw").alias("_raw"), F.min("first_batch_date").alias("first_batch_date")
     )
-    unpacked = winners.select("*", "_raw.*", utc_day("detected_at").alias(EVENT_DAY))
-    return _typed(unpacked, "first_batch_date", "_raw", EVENT_DAY)
+    return _typed(winners.select("*", "_raw.*"), "first_batch_date", "_raw", EVENT_DAY)

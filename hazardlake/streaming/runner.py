@@ -1,6 +1,7 @@
 """Feeding consumers: from a live stream, or by replaying archived messages."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from hazardlake.operators.portions import split_in_order
 from hazardlake.sources.folders import Folder
 from hazardlake.sources.inputs import SCHEMAS, read_input
 from hazardlake.sources.lake import Lake
+from hazardlake.sources.scratch import is_single_machine
 from hazardlake.sources.tables import Table
 
 Consumer = Callable[[Lake, DataFrame], list[DataStreamWriter]]
@@ -18,6 +20,7 @@ Consumer = Callable[[Lake, DataFrame], list[DataStreamWriter]]
 DEFAULT_DELIVERIES = 2
 
 _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def read_message_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,16 +61,14 @@ def start(writers: list[DataStreamWriter], every: timedelta = timedelta(minutes=
 
 def drain(spark: SparkSession, writers: list[DataStreamWriter]) -> None:
     """Start a consumer from its checkpoints, let it work off all waiting messages, and stop it."""
-    queries, usual = [], spark.conf.get(_EMPTY_BATCHES)
-    # No consumer holds rows back for the watermark, and the next start clears expired state anyway.
-    spark.conf.set(_EMPTY_BATCHES, "false")
+    queries = []
     try:
-        for writer in writers:
-            queries.append(writer.trigger(availableNow=True).start())
+        with _settings_for_draining(spark):
+            for writer in writers:
+                queries.append(writer.trigger(availableNow=True).start())
         for query in queries:
             query.awaitTermination()
     finally:
-        spark.conf.set(_EMPTY_BATCHES, usual)
         for query in queries:
             query.stop()
 
@@ -97,5 +98,23 @@ def replay_input(spark: SparkSession, data_dir: str, lake_dir: str | None, consu
     return lake
 
 
+@contextmanager
+def _settings_for_draining(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so they are changed only that long."""
+    # No consumer holds rows back for the watermark, and the next start clears expired state anyway.
+    settings = {_EMPTY_BATCHES: "false"}
+    if is_single_machine(spark):
+        # State partitions are never coalesced, and each writes its own files in every micro-batch.
+        settings[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism))
+    usual = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
+
+
 def _arrival() -> Column:
     return F.unix_micros("arrived_at")
