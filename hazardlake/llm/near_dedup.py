@@ -8,8 +8,9 @@ No pair of documents is ever a row, and no task holds more than two blocks of do
 3. A circle is dealt into blocks, and a task links each block's members with each other and with the hub. This
    settles a circle of one block, and also a huge circle whose members all resemble the hub.
 4. What a crowded circle leaves open is keyed anew by the shingles that set a member apart from the hub, which
-   separates documents that only share a passage. These circles are checked block against block, but for blocks
-   already known to be connected. Nothing is capped, so no candidate link is lost.
+   separates documents that only share a passage. This repeats while it halves the work.
+5. The last circles are checked block against block, but for blocks already known to be connected. Nothing is
+   capped, so no candidate link is lost.
 """
 
 from collections.abc import Iterator
@@ -100,12 +101,11 @@ def _components(nodes: DataFrame, documents: DataFrame, likeness: Likeness) -> D
     texts = materialize(documents.toDF("node", "text").join(candidates, "node", "left_semi").distinct())
     outcomes = _check(circles, texts, likeness, exhaustive=False)
     components = connected_components(_links(outcomes))
-
-    crowded = outcomes.where(F.isnotnull("keys"))
-    if crowded.isEmpty():
-        return components
-    remaining = _check(_circles(_with_labels(crowded, components)), texts, likeness, exhaustive=True)
-    return connected_components(_links(remaining).union(components))
+    while not (crowded := outcomes.where(F.isnotnull("keys"))).isEmpty():
+        before, circles = circles, _circles(_with_labels(crowded, components))
+        outcomes = _check(circles, texts, likeness, exhaustive=2 * circles.count() > before.count())
+        components = connected_components(_links(outcomes).union(components))
+    return components
 
 
 def _with_labels(nodes: DataFrame, components: DataFrame) -> DataFrame:
