@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     while True:
         remaining = checkpoint(remaining.distinct())
         tasks = max(1, math.ceil(remaining.count() / edges_per_task))
-        shares = remaining.repartitionByRange(tasks, "a", "b")
+        shares = remaining.repartitionByRange(tasks, "a", "b") if tasks > 1 else remaining.coalesce(1)
         roots = checkpoint(shares.mapInArrow(_contract, "node bigint, component bigint"))
         if tasks == 1:
             break
