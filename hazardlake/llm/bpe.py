@@ -3,11 +3,13 @@
 import json
 import re
 import sys
-from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
@@ -18,8 +20,8 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 # Whether the split pattern parts two characters depends on at most four characters, so 16 bytes, to either side.
 _SPLIT_REACH_BYTES = 16
-_REMEMBERED_PIECES = 300_000
-_LONGEST_REMEMBERED = 40
+
+_NO_MERGE = np.iinfo(np.uint32).max
 
 
 class BytePairEncoding:
@@ -31,30 +33,35 @@ class BytePairEncoding:
         vocabulary = spec["model"]["vocab"]
         hidden = sorted(set(range(256)) - set(_PRINTABLE))
         byte_of = {chr(byte): byte for byte in _PRINTABLE} | {chr(256 + at): byte for at, byte in enumerate(hidden)}
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"]]
+        lefts, rights, merged = np.array([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs]).T
+        if (np.diff(merged) <= 0).any() or (np.maximum(lefts, rights) > merged).any():
+            raise ValueError(f"Each merge of {path} must make a new token of earlier ones")
 
         self._specials = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        self._byte_ids = [vocabulary[symbol] for symbol in sorted(byte_of, key=byte_of.get)]
-        self._merges = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(pairs)}
+        self._byte_ids = np.array([vocabulary[symbol] for symbol in sorted(byte_of, key=byte_of.get)], ID_TYPE)
+        self._pairs_by_rank, self._merged_ids = pd.Index(lefts << 32 | rights), merged
         self._pieces = _split_pattern()
         longest_first = sorted(self._specials, key=len, reverse=True)
         self._around_specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._margin = _SPLIT_REACH_BYTES + max((len(each.encode()) for each in self._specials), default=0) + 2
-        self._remembered: dict[str, bytes] = {}
 
         spellings = {token_id: bytes(map(byte_of.__getitem__, token)) for token, token_id in vocabulary.items()}
         spellings |= {token_id: token.encode() for token, token_id in self._specials.items()}
         self.token_bytes = [spellings.get(token_id, b"") for token_id in range(max(spellings) + 1)]
 
     def encode(self, text: str) -> np.ndarray:
-        """The ids of a text. The spelling of a special token becomes its id."""
-        parts, recall = [], self._remembered.get
-        for stretch in self._around_specials.split(text):
-            if stretch in self._specials:
-                parts.append(np.array(self._specials[stretch], ID_TYPE).tobytes())
-            else:
-                parts += [recall(piece) or self._encode_piece(piece) for piece in self._pieces.findall(stretch)]
-        return np.frombuffer(b"".join(parts), ID_TYPE)
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The ids of each text. The spelling of a special token becomes its id; other distinct pieces merge once."""
+        per_text = [pa.array(pieces, pa.string()) for pieces in (list(self._specials), *map(self._split, texts))]
+        coded = pa.concat_arrays(per_text).dictionary_encode()
+        special_ids = pa.array([[each] for each in self._specials.values()], pa.list_(pa.int32()))
+        per_piece = pa.concat_arrays([special_ids, self._merge(coded.dictionary[len(special_ids) :])])
+        encoded = per_piece.take(coded.indices)
+        edges = encoded.offsets.to_numpy()[np.cumsum([len(pieces) for pieces in per_text])]
+        return np.split(encoded.values.to_numpy(), edges)[1:-1]
 
     def concatenate(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The ids of two texts in a row, from the ids of each.
@@ -81,33 +88,45 @@ class BytePairEncoding:
             at += step
         return at
 
-    def _encode_piece(self, piece: str) -> bytes:
-        encoded = np.array(self._merge([self._byte_ids[byte] for byte in piece.encode()]), ID_TYPE).tobytes()
-        if len(piece) <= _LONGEST_REMEMBERED:
-            if len(self._remembered) >= _REMEMBERED_PIECES:
-                self._remembered.clear()
-            self._remembered[piece] = encoded
-        return encoded
-
-    def _merge(self, ids: list) -> list[int]:
-        """Merge neighbours, the lowest rank first and leftmost on a tie, in a linked list closed by None."""
-        merge_of = self._merges.get
-        queue = [(merge, at) for at, pair in enumerate(pairwise(ids)) if (merge := merge_of(pair))]
-        heapify(queue)
-        ids.append(None)
-        following, preceding = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        while queue:
-            merge, at = heappop(queue)
-            partner = following[at]
-            if merge_of((ids[at], ids[partner])) is not merge:
-                continue
-            before, after = preceding[at], following[partner]
-            ids[at], ids[partner], following[at], preceding[after] = merge[1], None, after, at
-            if merge := merge_of((ids[before], ids[at])):
-                heappush(queue, (merge, before))
-            if merge := merge_of((ids[at], ids[after])):
-                heappush(queue, (merge, at))
-        return [each for each in ids if each is not None]
+    def _split(self, text: str) -> list[str]:
+        pieces = []
+        for stretch in self._around_specials.split(text):
+            pieces += [stretch] if stretch in self._specials else self._pieces.findall(stretch)
+        return pieces
+
+    def _merge(self, pieces: pa.Array) -> pa.Array:
+        """The ids of all pieces at once. In each step every piece applies its own lowest-ranking merge throughout."""
+        lengths = pc.binary_length(pieces).to_numpy()
+        ids = self._byte_ids[np.frombuffer("".join(pieces.to_numpy(zero_copy_only=False)).encode(), np.uint8)]
+        owners, places = np.repeat(np.arange(len(pieces), dtype=np.int32), lengths), np.arange(len(ids), dtype=np.int32)
+        ranks, unranked = np.empty(len(ids), np.uint32), places
+        token_at_byte = np.full(len(ids), -1, ID_TYPE)
+        while len(ids):
+            after = np.minimum(unranked + 1, len(ids) - 1)
+            found = self._pairs_by_rank.get_indexer(ids[unranked].astype(np.int64) << 32 | ids[after])
+            can_merge = (found >= 0) & (after > unranked) & (owners[after] == owners[unranked])
+            ranks[unranked] = np.where(can_merge, found, _NO_MERGE)
+
+            starts = np.flatnonzero(np.append(True, owners[1:] != owners[:-1]))
+            lowest = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(ids)))
+            goes_on = lowest != _NO_MERGE
+            finished = np.flatnonzero(~goes_on)
+            token_at_byte[places[finished]] = ids[finished]
+
+            merging = np.flatnonzero(goes_on & (ranks == lowest))
+            # In a run of one token the pairs overlap, and every other one merges.
+            run_starts = np.maximum.accumulate(np.where(np.diff(merging, prepend=-2) > 1, merging, 0))
+            merging = merging[(merging - run_starts) % 2 == 0]
+            ids[merging], goes_on[merging + 1] = self._merged_ids[ranks[merging]], False
+            changed = np.zeros(len(ids), bool)
+            changed[merging] = changed[merging - 1] = True
+
+            left = np.flatnonzero(goes_on)
+            ids, owners, places, ranks = ids[left], owners[left], places[left], ranks[left]
+            unranked = np.flatnonzero(changed[left])
+        begins = np.flatnonzero(token_at_byte >= 0)
+        offsets = np.searchsorted(begins, np.append(0, np.cumsum(lengths)))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), token_at_byte[begins])
 
 
 def _require_plain_byte_level(spec: dict, path: str) -> None:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazardlake.llm.batches import map_texts, portions, share
+from hazardlake.llm.batches import map_portions, portions, share
 from hazardlake.llm.bpe import ID_TYPE, BytePairEncoding
 from hazardlake.sources.scratch import materialize
 
@@ -62,7 +62,7 @@ class Tokenizer:
 
     def _encode_leaf(self, text: Column) -> Column:
         encoding = self._encoding
-        return map_texts(lambda leaf: encoding.value.encode(leaf), text, _IDS)
+        return map_portions(lambda leaves: encoding.value.encode_all(leaves), text, _IDS)
 
     def _join_halves(self, nodes: DataFrame) -> DataFrame:
         encoding = self._encoding
