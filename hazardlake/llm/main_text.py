@@ -12,7 +12,7 @@ leave blank lines, as does all that lies outside a declared article.
 import re
 from collections import Counter
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -86,44 +86,67 @@ class _Element(NamedTuple):
     """An open element, with what it inherits from those around it."""
 
     tag: str = ""
+    look: str = ""
     scope: int = _PAGE
     furniture: bool = False
     may_wrap_article: bool = True
 
 
 def _strip(html: str) -> list[_Line]:
-    lines, runs, linked_chars = [], [], 0
-    stack, open_tags = [_Element()], Counter()
-    for kind, tag, attributes, content in (*markup.walk(html), (markup.OPEN, "br", "", "")):
-        current = stack[-1]
-        if kind == markup.TEXT:
-            runs += [] if current.furniture else [content]
-            linked_chars += len(content) if open_tags["a"] and not current.furniture else 0
+    lines, runs, linked_chars, elements = [], [], 0, _OpenElements()
+    for kind, tag, attributes, content in chain(markup.walk(html), [(markup.OPEN, "br", "", "")]):
+        around = elements.innermost
+        if kind == markup.TEXT and not around.furniture:
+            runs.append(content)
+            linked_chars += len(content) if elements.counts["a"] else 0
+        if kind in (markup.TEXT, markup.RAW):
             continue
-        if kind == markup.RAW:
+        elements.pass_tag(kind, tag, attributes)
+        if tag in markup.INLINE:
             continue
-        if tag not in markup.INLINE:
-            if text := markup.line_of(runs):
-                is_menu = current.scope != _ARTICLE and 2 * linked_chars > len(text)
-                lines.append(_Line(text, 0 if is_menu else len(text), current.scope))
-            runs, linked_chars = [], 0
-            if tag in _LAYOUT_TAGS or tag in FURNITURE_TAGS:
-                lines.append(_Line(scope=current.scope))
-
-        if open_tags[tag] and (kind == markup.CLOSE or tag == current.tag and tag in _ENDED_BY_SIBLING):
-            while (closed := stack.pop().tag) != tag:
-                open_tags[closed] -= 1
-            open_tags[tag] -= 1
-        if kind == markup.OPEN and tag not in markup.VOID and not (tag == "svg" and attributes.endswith("/")):
-            stack.append(_enter(stack[-1], tag, markup.parse_attributes(attributes)))
-            open_tags[tag] += 1
+        if text := markup.line_of(runs):
+            is_menu = around.scope != _ARTICLE and 2 * linked_chars > len(text)
+            lines.append(_Line(text, 0 if is_menu else len(text), around.scope))
+        runs, linked_chars = [], 0
+        if tag in _LAYOUT_TAGS or tag in FURNITURE_TAGS:
+            # A container that looks like the one before it continues a series; another begins something new.
+            is_new = kind == markup.OPEN and elements.innermost.look != elements.last_closed.look
+            lines += [_Line(scope=around.scope)] * (2 if is_new else 1)
     return _within_narrowest_scope(lines)
 
 
+class _OpenElements:
+    """An end tag closes all that was opened since its start tag, and is ignored if there was none."""
+
+    def __init__(self):
+        self._stack, self.counts, self.last_closed = [_Element()], Counter(), _Element()
+
+    @property
+    def innermost(self) -> _Element:
+        return self._stack[-1]
+
+    def pass_tag(self, kind: str, tag: str, attributes: str) -> None:
+        if self.counts[tag] and (kind == markup.CLOSE or tag == self.innermost.tag and tag in _ENDED_BY_SIBLING):
+            while self._close().tag != tag:
+                continue
+        if kind == markup.OPEN and tag not in markup.VOID and not (tag == "svg" and attributes.endswith("/")):
+            self._stack.append(_enter(self.innermost, tag, markup.parse_attributes(attributes)))
+            self.counts[tag] += 1
+
+    def _close(self) -> _Element:
+        self.last_closed = self._stack.pop()
+        self.counts[self.last_closed.tag] -= 1
+        return self.last_closed
+
+
 def _enter(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
-    role, names = attributes.get("role", "").lower(), f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
+    role, look = attributes.get("role", "").lower(), f"{tag} {attributes.get('class', '')}"
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
+    is_named_article = any(map(_ARTICLE_NAME.fullmatch, names))
     words = {word.lower() for name in names if not _STATE_NAME.match(name) for word in _NAME_WORD.findall(name)}
-    signs = (words & FURNITURE_WORDS if tag not in ("html", "body") else set()) | {tag} & FURNITURE_TAGS
+    if tag in ("html", "body", "main") or tag == "article" and is_named_article:
+        words = set()
+    signs = words & FURNITURE_WORDS | {tag} & FURNITURE_TAGS
     if parent.scope == _ARTICLE:
         # An article's own header holds its headline.
         signs -= {"header"}
@@ -131,14 +154,17 @@ def _enter(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
     if signs or hidden or role in FURNITURE_ROLES:
         # Whole pages get wrapped in a form or a "sidebar layout", and the end tags of menus get lost.
         may_wrap = bool(signs) and signs <= {"form", "header", "nav", "sidebar"} and not hidden
-        return _Element(tag, parent.scope, True, parent.may_wrap_article and may_wrap)
+        return _Element(tag, look, parent.scope, True, parent.may_wrap_article and may_wrap)
 
-    if tag == "article" or role == "article" or attributes.get("itemprop") == "articleBody":
-        return _Element(tag, _ARTICLE, parent.furniture and parent.tag not in ("form", "header", "nav"), False)
+    if tag == "article" or role == "article":
+        # An article inside another is as a rule a comment on it.
+        scope = _MAIN if parent.scope == _ARTICLE else _ARTICLE
+        is_wrapped = parent.may_wrap_article and parent.tag in FURNITURE_TAGS
+        return _Element(tag, look, scope, parent.furniture and not is_wrapped, False)
     if tag == "main" or role == "main":
-        return _Element(tag, max(parent.scope, _MAIN), parent.furniture and not parent.may_wrap_article, False)
-    scope = max(parent.scope, _MAIN) if any(map(_ARTICLE_NAME.fullmatch, names)) else parent.scope
-    return parent._replace(tag=tag, scope=scope)
+        return _Element(tag, look, max(parent.scope, _MAIN), parent.furniture and not parent.may_wrap_article, False)
+    scope = max(parent.scope, _MAIN) if is_named_article else parent.scope
+    return _Element(tag, look, scope, parent.furniture, parent.may_wrap_article)
 
 
 def _within_narrowest_scope(lines: list[_Line]) -> list[_Line]:
