@@ -1,7 +1,8 @@
 """Document quality from a conditional random field that labels every line good or bad.
 
 A line is described by its make-up and by that of the lines before and after it; no feature names a word, so one
-model serves many languages. A document's score is the mean of its lines' marginals, weighted by their lengths.
+model serves many languages. The mean of the lines' marginals, weighted by their lengths, is the document's good
+share. Its score is that share on the scale of the labels: the probability that such a document is called good.
 """
 
 import math
@@ -21,7 +22,8 @@ from hazardlake.llm.training import collect_within, training_examples
 DOCUMENTS_PER_LABEL = 3_000
 CHARS_PER_LABEL = 6_000_000
 
-ASSESSMENT = "struct<score: double, n_lines: bigint, bad_lines: array<struct<start: bigint, end: bigint>>>"
+ASSESSMENT = """struct<score: double, good_share: double, n_lines: bigint,
+    bad_lines: array<struct<start: bigint, end: bigint>>>"""
 
 _SENTENCE_MARKS = ".,;:'\""
 _KINDS = (string.ascii_uppercase, string.digits, _SENTENCE_MARKS, "!?", string.punctuation)
@@ -33,10 +35,13 @@ _MEASURES = len(_KINDS) + 9
 
 @dataclass(frozen=True)
 class QualityModel:
+    """`chain` labels the lines, and `scale` turns a good share into a score."""
+
     chain: ChainModel
+    scale: ChainModel
 
     def assess(self, text: Column) -> Column:
-        """A struct of `score` (0 to 1), `n_lines` and the offsets of the `bad_lines`, over the whole text.
+        """A struct of `score` and `good_share` (0 to 1), `n_lines` and the `bad_lines`, over the whole text.
 
         Blank lines are not counted. A text that is null or has no other line scores 0.
         """
@@ -45,12 +50,12 @@ class QualityModel:
     def assess_texts(self, texts: Sequence[str]) -> list[tuple]:
         lines = _Lines(texts)
         good = self.chain.marginals(lines.features, lines.counts)
-        chars = lines.spans[:, 1] - lines.spans[:, 0]
-        scores = sums_per_sequence(good * chars, lines.counts) / np.maximum(sums_per_sequence(chars, lines.counts), 1)
+        shares = lines.mean_by_length(good)
+        scores = self.scale.marginals(_on_scale(shares), np.ones_like(lines.counts)) * (lines.counts > 0)
         bad_lines = [[] for _ in texts]
         for owner, span in zip(lines.owners[good < 0.5], lines.spans[good < 0.5].tolist(), strict=True):
             bad_lines[owner].append(tuple(span))
-        return list(zip(scores.tolist(), lines.counts.tolist(), bad_lines, strict=True))
+        return list(zip(scores.tolist(), shares.tolist(), lines.counts.tolist(), bad_lines, strict=True))
 
 
 def fit_quality(
@@ -60,14 +65,23 @@ def fit_quality(
     chars_per_label: int = CHARS_PER_LABEL,
     penalty: float = 0.1,
 ) -> QualityModel:
-    """Learn from `labels.quality`, on a sample within both bounds; each line takes its document's label.
+    """Learn from `labels.quality`, on a sample within both bounds; held-out documents are never read.
 
-    Held-out documents are never read. Without any usable label, every line is good with probability one half.
+    All lines of a good document are good. A bad one may have sound lines too, such as its boilerplate: those that
+    a first model, which sees each line alone, takes for lines of good documents. Without any usable label, every
+    score is one half.
     """
     sample = collect_within(training_examples(documents, labels, "quality", documents_per_label), chars_per_label)
-    lines = _Lines([row["text"] for row in sample])
-    inherited = np.array([row["label"] for row in sample], np.int64)[lines.owners]
-    return QualityModel(fit_chain(lines.features, lines.counts, inherited, penalty))
+    lines, is_good = _Lines([row["text"] for row in sample]), np.array([row["label"] for row in sample], bool)
+    own, singly = lines.own_features, np.ones_like(lines.owners)
+    looks_good = fit_chain(own, singly, is_good[lines.owners], penalty).marginals(own, singly) > 0.5
+    chain = fit_chain(lines.features, lines.counts, is_good[lines.owners] | looks_good, penalty)
+    shares = lines.mean_by_length(chain.marginals(lines.features, lines.counts))
+    return QualityModel(chain, fit_chain(_on_scale(shares), np.ones_like(lines.counts), is_good, penalty))
+
+
+def _on_scale(shares: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(shares)), np.sqrt(1 - shares)])
 
 
 class _Lines:
@@ -89,11 +103,17 @@ class _Lines:
         self.spans = np.array(spans, np.int64).reshape(-1, 2)
 
         # Roots spread out the small shares, where a little already tells much.
-        own = np.sqrt(np.array(measures, float).reshape(-1, _MEASURES))
-        follows = (np.diff(self.owners, prepend=-1) == 0)[:, None]
-        before = np.where(follows, np.roll(own, 1, axis=0), own)
-        after = np.where(np.roll(follows, -1), np.roll(own, -1, axis=0), own)
-        self.features = np.hstack([own, before, after])
+        plain = np.array(measures, float).reshape(-1, _MEASURES)
+        roots, follows = np.sqrt(plain), (np.diff(self.owners, prepend=-1) == 0)[:, None]
+        before = np.where(follows, np.roll(roots, 1, axis=0), roots)
+        after = np.where(np.roll(follows, -1), np.roll(roots, -1, axis=0), roots)
+        # A share is the surer the longer its line.
+        self.own_features = np.hstack([roots, plain * np.log10(np.diff(self.spans))])
+        self.features = np.hstack([self.own_features, before, after])
+
+    def mean_by_length(self, marginals: np.ndarray) -> np.ndarray:
+        chars = self.spans[:, 1] - self.spans[:, 0]
+        return sums_per_sequence(marginals * chars, self.counts) / np.maximum(sums_per_sequence(chars, self.counts), 1)
 
 
 def _measure(line: str, occurrences: int) -> tuple[float, ...]:
