@@ -17,12 +17,11 @@ from hazardlake.functions.columns import with_computed
 from hazardlake.functions.times import instant
 from hazardlake.plans.silver.fires import DETECTION_KEY, read_detections
 
-FEATURES = ("bright_ti4", "bright_ti5", "log_power", "scan", "track", "is_night")
+FEATURES = ("bright_ti4", "bright_ti5", "frp", "scan", "track", "is_night")
 NOMINAL = "n"
 
-# Features are counted in thousandths, and cut off far beyond anything the instrument reports.
-_UNITS = 1000
-_LIMIT = 1000.0
+# Features are on a logarithmic scale, on which no double exceeds 711, and are counted in millionths.
+_UNITS = 1_000_000
 _RIDGE = 1e-6
 
 
@@ -50,12 +49,14 @@ class ConfidenceModel:
 
 
 def fit_confidence_model(detections: DataFrame) -> ConfidenceModel:
-    """Learn from the detections that have all measurements. With none, every prediction is nominal."""
+    """Learn from all detections, a missing measurement counting as the mean. With none, every prediction is nominal."""
     rows = with_computed(detections, **_features()).select("confidence", *FEATURES)
+    typical = rows.agg(*(F.avg(F.col(name).cast("decimal(28, 0)")).cast("bigint") for name in FEATURES)).first()
+    rows = rows.fillna({name: mean or 0 for name, mean in zip(FEATURES, typical, strict=True)})
     terms = [F.lit(1).cast("bigint"), *map(F.col, FEATURES)]
     pairs = list(combinations_with_replacement(range(len(terms)), 2))
     products = [F.sum((terms[i] * terms[j]).cast("decimal(28, 0)")) for i, j in pairs]
-    sums = sorted(rows.dropna().groupBy("confidence").agg(*products).collect())
+    sums = sorted(rows.groupBy("confidence").agg(*products).collect())
     if not sums:
         nothing = (0.0,) * len(FEATURES)
         return ConfidenceModel(nothing, {NOMINAL: nothing}, {NOMINAL: 0.0})
@@ -89,9 +90,8 @@ def fire_confidence_model(spark: SparkSession, data_dir: str, *, training_ends:
 
 
 def _features() -> dict[str, Column]:
-    derived = {"log_power": F.log1p("frp"), "is_night": (F.col("daynight") == "N").cast("double")}
-
     def in_units(value: Column) -> Column:
-        return F.when(F.abs(value) <= _LIMIT, F.rint(value * _UNITS).cast("bigint"))
+        return F.rint(F.signum(value) * F.log1p(F.abs(value)) * _UNITS).cast("bigint")
 
-    return {name: in_units(derived.get(name, F.col(name))) for name in FEATURES}
+    is_night = (F.col("daynight") == "N").cast("double")
+    return {name: in_units(is_night if name == "is_night" else F.col(name)) for name in FEATURES}

@@ -1,6 +1,7 @@
 """Models of river gauges: discharge from height, and height some hours ahead."""
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,8 +20,11 @@ MIN_RATING_PAIRS = 10
 DISCHARGE_TOLERANCE = 0.25
 FORECAST_HORIZON = timedelta(hours=6)
 
-# No river changes by more than this within the horizon; a faulty sensor must not outweigh all others.
-_MAX_CHANGE_METRES = 10.0
+# Readings this close in time tell as much of the sensor's noise as of the river's course.
+NOISE_GAP = timedelta(minutes=15)
+# A training example so many times larger than the typical one has a quarter of the weight.
+OUTLIER_FACTOR = 30.0
+
 _FEATURES = ("trend", "earlier_trend", "bend", "rising_trend", "rising_bend")
 
 
@@ -46,7 +50,7 @@ def rating_curves(readings: DataFrame, min_pairs: int = MIN_RATING_PAIRS) -> Dat
 
 
 def rated_discharges(readings: DataFrame, tolerance: float = DISCHARGE_TOLERANCE) -> DataFrame:
-    """Each positive height with the discharge its gauge's curve gives, beside the reported one.
+    """Each moment of a gauge with the discharge that its curve gives for a positive height, and the reported one.
 
     A reported discharge is suspect if it is off by more than `tolerance`, as a share of the rated one.
     """
@@ -56,20 +60,22 @@ def rated_discharges(readings: DataFrame, tolerance: float = DISCHARGE_TOLERANCE
         *(F.max(F.when(F.col("metric") == metric, F.col("value"))).alias(metric) for metric in metrics)
     )
     height, reported = map(F.col, metrics)
-    rated = finite(F.col("coefficient") * F.pow(height, "exponent"))
-    return (
-        moments.where(height > 0)
-        .join(skew_safe(rating_curves(gauges)), "station_id", "left")
-        .select(
-            *moments.columns,
-            rated.alias("rated_discharge"),
-            F.coalesce(reported, rated).alias("filled_discharge"),
-            (F.abs(reported - rated) > tolerance * rated).alias("is_suspect"),
-        )
+    rated = finite(F.when(height > 0, F.col("coefficient") * F.pow(height, "exponent")))
+    return moments.join(skew_safe(rating_curves(gauges)), "station_id", "left").select(
+        *moments.columns,
+        rated.alias("rated_discharge"),
+        F.coalesce(reported, rated).alias("filled_discharge"),
+        (F.abs(reported - rated) > tolerance * rated).alias("is_suspect"),
     )
 
 
-def height_forecasts(readings: DataFrame, training_ends: datetime, horizon: timedelta = FORECAST_HORIZON) -> DataFrame:
+def height_forecasts(
+    readings: DataFrame,
+    training_ends: datetime,
+    horizon: timedelta = FORECAST_HORIZON,
+    noise_gap: timedelta = NOISE_GAP,
+    outlier_factor: float = OUTLIER_FACTOR,
+) -> DataFrame:
     """Forecast every gauge height from `training_ends` on, beside what then happened.
 
     One linear model serves all gauges. It predicts the change of height from the slope and curvature
@@ -77,20 +83,20 @@ def height_forecasts(readings: DataFrame, training_ends: datetime, horizon: time
     Without any to learn from, it predicts no change.
     """
     heights = measured(readings, "gauge_height").select("station_id", "observed_at", "value")
-    examples = materialize(_with_features(heights, horizon))
+    examples = materialize(_with_features(heights, horizon, noise_gap))
     asked_at = F.timestamp_micros(F.unix_micros("observed_at") - micros(horizon))
     outcomes = examples.select("station_id", asked_at.alias("observed_at"), F.col("value").alias("actual_height"))
     examples = examples.join(outcomes, ["station_id", "observed_at"], "left")
 
     is_settled = F.col("observed_at") < instant(training_ends - horizon)
     training = examples.where(is_settled & F.isnotnull("actual_height"))
-    weights = _least_squares(training, _FEATURES, _plausible(F.col("actual_height") - F.col("value")))
+    weights = _robust_least_squares(training, _FEATURES, F.col("actual_height") - F.col("value"), outlier_factor)
     change = sum(weight * F.col(name) for name, weight in zip(_FEATURES, weights, strict=True))
     return examples.where(F.col("observed_at") >= instant(training_ends)).select(
         "station_id",
         "observed_at",
         F.col("value").alias("gauge_height"),
-        (F.col("value") + _plausible(change)).alias("forecast_height"),
+        F.coalesce(finite(F.col("value") + change), "value").alias("forecast_height"),
         "actual_height",
     )
 
@@ -110,36 +116,40 @@ def gauge_height_forecast(spark: SparkSession, data_dir: str, *, training_ends:
     return height_forecasts(read_clean(spark, data_dir, READINGS), training_ends)
 
 
-def _plausible(change: Column) -> Column:
-    """The change within physical limits; 0 if it is unknown."""
-    known = F.coalesce(change, F.lit(0.0))
-    return F.greatest(F.least(known, F.lit(_MAX_CHANGE_METRES)), F.lit(-_MAX_CHANGE_METRES))
-
-
-def _with_features(heights: DataFrame, horizon: timedelta) -> DataFrame:
+def _with_features(heights: DataFrame, horizon: timedelta, noise_gap: timedelta) -> DataFrame:
     """Features are changes in metres over the horizon, so gauges that report at different rates compare."""
     rows = with_previous(heights, ["station_id"], ["observed_at"], ["observed_at", "value"], ("previous", "earlier"))
     current = F.struct("observed_at", "value")
 
     def horizons(start: Column, end: Column) -> Column:
-        # Between readings moments apart, sensor noise would look like a torrent.
-        return F.greatest(hours_between(start["observed_at"], end["observed_at"]), F.lit(1.0)) / (horizon / HOUR)
+        return hours_between(start["observed_at"], end["observed_at"]) / (horizon / HOUR)
+
+    def rate(change: Column, gap: Column) -> Column:
+        # A ridge estimate, or noise between readings moments apart would look like a torrent.
+        return change * gap / (gap**2 + (noise_gap / horizon) ** 2)
 
     def slope(start: Column, end: Column) -> Column:
-        return (end["value"] - start["value"]) / horizons(start, end)
+        return rate(end["value"] - start["value"], horizons(start, end))
 
     trend, earlier_trend = slope(F.col("previous"), current), slope(F.col("earlier"), F.col("previous"))
-    bend = (trend - earlier_trend) / horizons(F.col("earlier"), current)
+    bend = rate(trend - earlier_trend, horizons(F.col("earlier"), current))
     # Rivers rise faster than they fall.
     features = (trend, earlier_trend, bend, F.when(trend > 0, trend), F.when(trend > 0, bend))
-    return rows.select(
-        *heights.columns, *(_plausible(each).alias(name) for name, each in zip(_FEATURES, features, strict=True))
-    )
+    known = (F.coalesce(finite(each), F.lit(0.0)).alias(name) for name, each in zip(_FEATURES, features, strict=True))
+    return rows.select(*heights.columns, *known)
+
 
+def _robust_least_squares(
+    examples: DataFrame, features: tuple[str, ...], target: Column, outlier_factor: float
+) -> list[float]:
+    """Solve the weighted normal equations; their few sums are all that leaves the executors.
 
-def _least_squares(examples: DataFrame, features: tuple[str, ...], target: Column) -> list[float]:
-    """Solve the normal equations; their few sums are all that leaves the executors."""
+    An outsize example's weight falls with the fourth power of its size, so a faulty sensor hardly counts.
+    """
     terms = [*map(F.col, features), target]
-    sums = examples.agg(*(F.sum(F.col(name) * term) for name in features for term in terms)).first()
+    sized = examples.withColumn("_size", finite(reduce(F.hypot, terms)))
+    typical = sized.agg(F.exp(F.avg(F.log("_size")))).first()[0] or 1.0
+    damped = [term / typical / (1 + (F.col("_size") / (outlier_factor * typical)) ** 2) for term in terms]
+    sums = sized.agg(*(F.sum(finite(feature * term)) for feature in damped[:-1] for term in damped)).first()
     system = np.array([each or 0.0 for each in sums]).reshape(len(features), len(terms))
     return np.linalg.lstsq(system[:, :-1], system[:, -1], rcond=1e-9)[0].tolist()

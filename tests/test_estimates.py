@@ -13,7 +13,7 @@ from hazardlake.defaults import TRAINING_ENDS
 from hazardlake.plans.gold.vessels import estimated_traffic
 from hazardlake.plans.models.fire_confidence import fit_confidence_model
 from hazardlake.plans.models.gauges import height_forecasts
-from hazardlake.plans.silver.fires import read_detections
+from hazardlake.plans.silver.fires import MEASURES, read_detections
 from tests.support import assert_same_rows, at, dicts, frame, second_opinion
 
 both_tables = pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
@@ -145,3 +145,25 @@ def test_the_confidence_model_depends_neither_on_partitioning_nor_on_labels_to_p
 def test_without_training_rows_every_detection_is_nominal(spark, awkward_dir):
     predicted = jobs.fire_confidence_model(spark, awkward_dir, training_ends=datetime.min)
     assert {row["predicted_confidence"] for row in dicts(predicted)} == {"n"}
+
+
+def test_the_forecast_has_no_scale_of_its_own_and_shrugs_off_a_faulty_sensor(spark):
+    def forecasts(metres, *others):
+        rows = [("s", "gauge_height", at(hours=hour), metres * math.sin(hour / 9), 0.0, 0.0) for hour in range(0, 900, 2)]
+        schema = "station_id string, metric string, observed_at timestamp, value double, lat double, lon double"
+        later = height_forecasts(frame(spark, schema, [*rows, *others]), training_ends=at(hours=800))
+        return later.dropna().orderBy("observed_at").toPandas().select_dtypes(float) / metres
+
+    assert forecasts(500)["forecast_height"].tolist() == pytest.approx(forecasts(1)["forecast_height"].tolist(), abs=1e-4)
+    spikes = [("t", "gauge_height", at(hours=hour), 1e300 if hour == 6 else 1.0, 0.0, 0.0) for hour in range(0, 20, 2)]
+    disturbed = forecasts(1, *spikes)
+    errors = [math.dist(disturbed[name], disturbed["actual_height"]) for name in ("forecast_height", "gauge_height")]
+    assert errors[0] < 0.5 * errors[1]
+
+
+def test_the_confidence_model_learns_from_rows_with_huge_or_missing_measurements(spark):
+    schema = "confidence string, daynight string, " + ", ".join(f"{name} double" for name in MEASURES)
+    rows = [{"confidence": "h", "frp": 1e9 * size} for size in (1, 2)] + [{"confidence": "l", "frp": 2000.0}] * 3
+    detections = frame(spark, schema, [*rows, {"confidence": "l", "frp": 2000.0, "scan": 1e308}])
+    predicted = dicts(fit_confidence_model(detections).predict(detections))
+    assert all(row["predicted_confidence"] == row["confidence"] for row in predicted)
