@@ -4,6 +4,9 @@ Each edge of an icosahedron is cut into 2**resolution steps, which lays a triang
 faces. A cell is what lies nearest to one lattice point: a hexagon, or a pentagon at the twelve
 corners. Positions on a face are measured by spherical areas, which keeps the cells even.
 
+Every cell's centre is a centre at all finer resolutions too, but hexagons do not nest: most finer cells
+straddle a coarser border. So a point's coarser cell is found from the point, not from its finer cell.
+
 A cell's number holds its resolution and its steps towards up to three corners. Corners with no
 steps are left out, so a cell on an edge has the same number from both faces.
 
@@ -53,23 +56,6 @@ def hexagon(resolution: int, lat: ColumnLike = "lat", lon: ColumnLike = "lon") -
     return locate(lat, lon)
 
 
-def hexagon_ancestor(cell: ColumnLike, generations: int = 1) -> Column:
-    """The cell so many resolutions coarser, or null beyond resolution 0.
-
-    A parent's children are the cell at its centre and, typically, three of the six on its border.
-    """
-
-    @F.arrow_udf("bigint")
-    def ancestor(cells: pa.Array) -> pa.Array:
-        numbers = cells.to_numpy()
-        has_none = _unpack(numbers)[0] < generations
-        for _ in range(generations):
-            numbers = _parents(numbers)
-        return pa.array(numbers, mask=has_none)
-
-    return ancestor(cell)
-
-
 def hexagon_centre(cell: ColumnLike) -> Column:
     """A struct of `centre_lat` and `centre_lon`."""
 
@@ -100,12 +86,6 @@ def _cells_at(north: np.ndarray, east: np.ndarray, resolution: int) -> np.ndarra
     return _pack(np.int64(resolution), corners, steps)
 
 
-def _parents(cells: np.ndarray) -> np.ndarray:
-    resolutions, corners, steps = _unpack(cells)
-    # None or two of the step counts are odd. Halving the running total moves one down and the other up.
-    return _pack(resolutions - 1, corners, np.diff(steps.cumsum(axis=1) // 2, axis=1, prepend=0))
-
-
 def _pack(resolutions: np.ndarray, corners: np.ndarray, steps: np.ndarray) -> np.ndarray:
     codes = np.sort(np.where(steps > 0, (corners << _STEP_BITS) + steps, 0), axis=1)
     return (resolutions << 3 * _CODE_BITS) + (codes << _CODE_SHIFTS).sum(axis=1)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlake.functions.geo import cell_corner
-from hazardlake.functions.hexgrid import hexagon, hexagon_ancestor, hexagon_centre
+from hazardlake.functions.hexgrid import hexagon, hexagon_centre
 from hazardlake.functions.times import utc_day
 from hazardlake.operators.regions import with_region_ids
 from hazardlake.plans.gold.disasters import SERIOUS_LEVELS
@@ -74,17 +74,13 @@ def cell_coverage(observations: DataFrame) -> DataFrame:
 
 
 def hexagon_pyramid(observations: DataFrame, resolution: int, coarsest: int) -> DataFrame:
-    """Observations of each kind per hexagon, at every resolution. A parent adds up its children."""
+    """Observations of each kind per hexagon, at every resolution, each counted in the cell that contains it."""
     if not 0 <= coarsest <= resolution:
         raise ValueError("The coarsest resolution must lie between 0 and the finest")
-    cells = _count_kinds(observations.withColumn("finest", hexagon(resolution)), "finest")
-    ancestors = [hexagon_ancestor("finest", up) for up in range(1, resolution - coarsest + 1)]
-    totals = (
-        cells.select(F.posexplode(F.array("finest", *ancestors)).alias("up", "hexagon"), *_KIND_COUNTS)
-        .groupBy((resolution - F.col("up")).alias("resolution"), "hexagon")
-        .agg(*(F.sum(name).alias(name) for name in _KIND_COUNTS))
-    )
-    return _describe_hexagons(totals.select("*", _source_count()))
+    cells = F.array(*map(hexagon, range(coarsest, resolution + 1)))
+    keyed = observations.select("kind", F.posexplode(cells).alias("steps_down", "hexagon"))
+    totals = _count_kinds(keyed.withColumn("resolution", coarsest + F.col("steps_down")), "resolution", "hexagon")
+    return _with_centres(totals.select("*", _source_count()))
 
 
 def region_daily_kpis(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -100,10 +96,12 @@ def spatial_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hexagon_spatial_key(spark: SparkSession, data_dir: str, *, resolution: int = DEFAULT_RESOLUTION) -> DataFrame:
-    """Key every observation of every source by its hexagon, with that cell's parent and centre."""
+    """Key every observation by its hexagon, with that cell's centre and the next coarser cell."""
     observations = CleanSources.from_inputs(spark, data_dir).observations()
     places = observations.select("kind", "entity_id", F.col("at").alias("event_time"), "lat", "lon")
-    return _describe_hexagons(places.withColumns({"resolution": F.lit(resolution), "hexagon": hexagon(resolution)}))
+    parent = hexagon(resolution - 1) if resolution else F.lit(None).cast("bigint")
+    keys = {"resolution": F.lit(resolution), "hexagon": hexagon(resolution), "parent_hexagon": parent}
+    return _with_centres(places.withColumns(keys))
 
 
 def hexagon_coverage(
@@ -113,14 +111,13 @@ def hexagon_coverage(
     return hexagon_pyramid(CleanSources.from_inputs(spark, data_dir).observations(), resolution, coarsest)
 
 
-def _describe_hexagons(keyed: DataFrame) -> DataFrame:
-    described = keyed.withColumns({"parent_hexagon": hexagon_ancestor("hexagon"), "centre": hexagon_centre("hexagon")})
-    return described.select(*keyed.columns, "parent_hexagon", "centre.*")
+def _with_centres(keyed: DataFrame) -> DataFrame:
+    return keyed.withColumn("centre", hexagon_centre("hexagon")).select(*keyed.columns, "centre.*")
 
 
-def _count_kinds(observations: DataFrame, key: str) -> DataFrame:
+def _count_kinds(observations: DataFrame, *keys: str) -> DataFrame:
     counts = [F.count_if(is_kind(kind)).alias(name) for kind, name in zip(KINDS, _KIND_COUNTS, strict=True)]
-    return observations.groupBy(key).agg(*counts)
+    return observations.groupBy(*keys).agg(*counts)
 
 
 def _source_count() -> Column:

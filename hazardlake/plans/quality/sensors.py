@@ -11,14 +11,19 @@ from hazardlake.plans.gold.stations import SERIES, measured
 from hazardlake.plans.silver.feeds import READINGS, read_clean
 
 
-def stuck_spells(readings: DataFrame, min_duration: timedelta = DAY, min_readings: int = 5) -> DataFrame:
-    """Runs of one unchanging value. `moved_at` is when it next changed; null if it has not."""
+def stuck_spells(
+    readings: DataFrame, min_duration: timedelta = DAY, min_readings: int = 5, max_silence: timedelta = 12 * HOUR
+) -> DataFrame:
+    """Runs of one unchanging value. Another value ends a run, and so does a silence longer than `max_silence`.
+
+    `next_reading_at` is the time of the first reading after the run; null if there is none yet.
+    """
     return (
-        find_runs(measured(readings), SERIES, "observed_at", F.array("value"))
+        find_runs(measured(readings), SERIES, "observed_at", F.array("value"), max_silence)
         .select(
             *SERIES,
             F.col("first_at").alias("stuck_from"),
-            F.col("next_at").alias("moved_at"),
+            F.col("next_at").alias("next_reading_at"),
             F.col("label").alias("value"),
             F.col("row_count").alias("reading_count"),
             hours_between("first_at", "last_at").alias("stuck_hours"),

@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazardlake import jobs
-from hazardlake.functions.hexgrid import MAX_RESOLUTION, hexagon, hexagon_ancestor, hexagon_centre
-from tests.support import dicts, frame, great_circle_km, second_opinion
+from hazardlake.functions.hexgrid import MAX_RESOLUTION, hexagon, hexagon_centre
+from hazardlake.plans.gold.observations import KINDS
+from tests.support import dicts, frame, great_circle_km, second_opinion, tuples
 
 RESOLUTION = 3
 
@@ -20,9 +21,9 @@ def cells(spark):
         (F.col("id") * 137.50776405003785 % 360 - 180).alias("lon"),
     )
     counted = spiral.select(hexagon(RESOLUTION).alias("cell")).groupBy("cell").count()
-    described = counted.select("*", hexagon_ancestor("cell").alias("parent"), hexagon_centre("cell").alias("centre"))
+    described = counted.select("*", hexagon_centre("cell").alias("centre"))
     own_cell = hexagon(RESOLUTION, "centre.centre_lat", "centre.centre_lon")
-    return dicts(described.select("cell", "count", "parent", "centre.*", own_cell.alias("cell_of_centre")))
+    return dicts(described.select("cell", "count", "centre.*", own_cell.alias("cell_of_centre")))
 
 
 def test_the_globe_has_the_expected_number_of_cells(cells):
@@ -45,10 +46,10 @@ def test_a_centre_lies_in_its_own_cell(cells):
     assert all(cell["cell_of_centre"] == cell["cell"] for cell in cells)
 
 
-def test_every_coarser_cell_has_children(cells):
-    children = Counter(cell["parent"] for cell in cells)
-    assert len(children) == 10 * 4 ** (RESOLUTION - 1) + 2
-    assert Counter(children.values()).most_common(1)[0][0] == 4
+def test_every_coarser_cell_has_a_finer_one_at_its_centre(spark, cells):
+    centres = frame(spark, "lat double, lon double", [(cell["centre_lat"], cell["centre_lon"]) for cell in cells])
+    coarser = tuples(centres.withColumn("coarser", hexagon_centre(hexagon(RESOLUTION - 1))).select("lat", "lon", "coarser.*"))
+    assert sum(great_circle_km(*places) < 1e-6 for places in coarser) == 10 * 4 ** (RESOLUTION - 1) + 2
 
 
 @pytest.mark.parametrize("resolution", [1, MAX_RESOLUTION])
@@ -69,10 +70,10 @@ def test_every_observation_is_keyed_by_a_hexagon_around_it(spark, awkward_dir):
     assert max(great_circle_km(row["lat"], row["lon"], row["centre_lat"], row["centre_lon"]) for row in keyed) < 20
 
 
-def test_a_parent_adds_up_its_children(spark, awkward_dir):
-    pyramid = dicts(jobs.hexagon_coverage(spark, awkward_dir, resolution=3, coarsest=0))
-    from_children = Counter()
-    for cell in pyramid:
-        from_children[cell["parent_hexagon"]] += cell["positions"]
-    assert from_children[None] == second_opinion(awkward_dir, "clean_positions").num_rows
-    assert all(from_children[cell["hexagon"]] == cell["positions"] for cell in pyramid if cell["resolution"] < 3)
+def test_at_every_resolution_an_observation_counts_in_the_hexagon_that_contains_it(spark, awkward_dir):
+    pyramid = dicts(jobs.hexagon_coverage(spark, awkward_dir))
+    counted = Counter({(cell["hexagon"], kind): cell[f"{kind}s"] for cell in pyramid for kind in KINDS})
+    keyed = [row for each in range(4, 9) for row in dicts(jobs.hexagon_spatial_key(spark, awkward_dir, resolution=each))]
+    assert counted == Counter((row["hexagon"], row["kind"]) for row in keyed)
+    parents = Counter((row["parent_hexagon"], row["kind"]) for row in keyed if row["resolution"] > 4)
+    assert parents == Counter((row["hexagon"], row["kind"]) for row in keyed if row["resolution"] < 8)
