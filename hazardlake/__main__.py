@@ -28,7 +28,7 @@ def argument_parser() -> argparse.ArgumentParser:
     parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder of the input tables")
     parser.add_argument("--lake", help="the lakehouse folder, for jobs that write (default: a new one)")
     parser.add_argument("--as-of", type=datetime.fromisoformat, help="the moment to report on; UTC unless stated")
-    parser.add_argument("--secret-variable", help="the environment variable that holds the API key to mask")
+    parser.add_argument("--secret-variable", help="the environment variable with the API key, for jobs that mask it")
     parser.add_argument("--output", help="a new folder for the result as Parquet (default: show its first rows)")
     parser.add_argument("--master", help="the Spark master (default: as configured)")
     return parser
@@ -41,10 +41,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         similar = difflib.get_close_matches(given.job, JOBS, n=1)
         parser.error(f"there is no job {given.job}; " + (f"did you mean {similar[0]}?" if similar else "see --help"))
     job = JOBS[given.job]
+    parameters = inspect.signature(job).parameters
+    if "secret" in parameters and not given.secret_variable:
+        parser.error(f"{given.job} writes diagnostics, so it needs --secret-variable to mask the API key in them")
     if given.secret_variable and given.secret_variable not in os.environ:
         parser.error(f"the environment variable {given.secret_variable} is not set")
 
-    options = {}
+    alarms = []
+    options = {"alarm": alarms.append} if "alarm" in parameters else {}
     for flag, parameter, value in (
         ("--lake", "lake_dir", given.lake),
         ("--as-of", "as_of", given.as_of),
@@ -52,7 +56,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     ):
         if value is None:
             continue
-        if parameter not in inspect.signature(job).parameters:
+        if parameter not in parameters:
             parser.error(f"{given.job} does not take {flag}")
         options[parameter] = value
 
@@ -64,6 +68,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             result.show(truncate=40)
     except AnalysisException as error:
         parser.exit(1, f"{given.job}: {error.getMessage()}\n")
+    if alarms:
+        parser.exit(1, "".join(f"{given.job}: {alarm}\n" for alarm in alarms))
 
 
 if __name__ == "__main__":

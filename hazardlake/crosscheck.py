@@ -1,13 +1,14 @@
 """Second opinions in DuckDB SQL, for testing the jobs.
 
 Beside a job's code lies `<job>.sql`, which states its result in the plainest way, with no regard for
-scale. It expects the input tables as views under their names. A first line `-- uses: a, b` names
-other such files, which become common table expressions.
+scale. It expects the input tables as views under their names. A line `-- uses: a, b` names other
+such files, which become common table expressions. With `-- reads: table = c`, the job and the files
+that it uses see the rows of file c in the place of that table.
 """
 
+import re
 from pathlib import Path
 
-_USES = "-- uses:"
 _FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
@@ -20,13 +21,26 @@ def statement(name: str) -> str:
     parts: dict[str, str] = {}
 
     def include(part: str) -> None:
-        text = _FILES[part].read_text(encoding="utf-8")
-        if text.startswith(_USES):
-            uses, _, text = text.partition("\n")
-            for used in uses.removeprefix(_USES).split(","):
-                include(used.strip())
-        parts.setdefault(part, text)
+        for used in _listed(part, "uses"):
+            include(used)
+        parts.setdefault(part, _text(part))
 
     include(name)
-    tables = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in parts.items())
-    return f"WITH RECURSIVE\n{tables}\nSELECT * FROM {name}"
+    query = f"WITH RECURSIVE\n{_as_tables(parts)}\nSELECT * FROM {name}"
+    if stand_ins := dict(each.split(" = ") for each in _listed(name, "reads")):
+        made = _as_tables({part: statement(part) for part in stand_ins.values()})
+        renamed = _as_tables({table: f"FROM {part}" for table, part in stand_ins.items()})
+        return f"WITH {made}\nFROM (WITH {renamed}\nFROM ({query}))"
+    return query
+
+
+def _text(name: str) -> str:
+    return _FILES[name].read_text(encoding="utf-8")
+
+
+def _listed(name: str, directive: str) -> list[str]:
+    return [each for line in re.findall(f"(?m)^-- {directive}: (.*)", _text(name)) for each in line.split(", ")]
+
+
+def _as_tables(queries: dict[str, str]) -> str:
+    return ",\n".join(f"{name} AS MATERIALIZED (\n{query})" for name, query in queries.items())

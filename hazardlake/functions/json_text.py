@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from hazardlake.functions.columns import ColumnLike, finite, holds, with_computed
 
-_END_MARK = "end of the document"
-
 
 def with_json_object(frame: DataFrame, name: str, text: ColumnLike) -> DataFrame:
     """Add the text as a variant column; null unless it is exactly one well-formed JSON object.
@@ -21,12 +19,14 @@ def with_json_object(frame: DataFrame, name: str, text: ColumnLike) -> DataFrame
     which is switched on here.
     """
     frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser stops after the first value. Inside an array it has to read on to the mark.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    parsed = with_computed(frame, _wrapped=F.when(F.rlike(text, F.lit(r"\A\s*\{")), wrapped))
-    is_whole = F.try_variant_get("_wrapped", "$[1]", "string") == _END_MARK
+    # The parser stops after the first value. Inside an array it has to read on to a mark, and a text cannot
+    # forge its own digest.
+    marked = with_computed(frame, _mark=F.when(F.rlike(text, F.lit(r"\A\s*\{")), F.md5(text)))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), "_mark", F.lit('"]')))
+    parsed = with_computed(marked, _wrapped=wrapped)
+    is_whole = F.try_variant_get("_wrapped", "$[1]", "string") == F.col("_mark")
     document = F.when(is_whole, F.try_variant_get("_wrapped", "$[0]", "variant"))
-    return with_computed(parsed, **{name: document}).drop("_wrapped")
+    return with_computed(parsed, **{name: document}).drop("_wrapped", "_mark")
 
 
 def member(document: ColumnLike, name: str, data_type: str = "variant") -> Column:

@@ -31,6 +31,7 @@ from hazardlake.plans.gold.vessels import (
     vessel_region_visits,
     vessel_track_checks,
 )
+from hazardlake.plans.incremental import incremental_lakehouse_run
 from hazardlake.plans.ingestion.configuration import config_sync
 from hazardlake.plans.ingestion.fire_landing import payload_scan, quarantine_sink, raw_payload_sink
 from hazardlake.plans.ingestion.fire_loading import fire_bronze_load, fire_load_recovery
@@ -43,6 +44,7 @@ from hazardlake.plans.ingestion.fire_payloads import (
 from hazardlake.plans.ingestion.fire_planning import fire_backfill_plan, payload_routing, raw_inventory
 from hazardlake.plans.ingestion.fire_runs import fire_fetch_and_validate, fire_ingest_batch
 from hazardlake.plans.ingestion.fire_verdicts import fire_load_verdict
+from hazardlake.plans.ingestion.landed_files import landed_file_load
 from hazardlake.plans.ingestion.page_landing import ndjson_page_sink, raw_manifest
 from hazardlake.plans.ingestion.page_loading import indicator_bronze_load, series_bronze_load
 from hazardlake.plans.marts import business_dashboard
@@ -51,10 +53,11 @@ from hazardlake.plans.models.gauges import gauge_discharge_check, gauge_height_f
 from hazardlake.plans.quality.dashboard import approx_delivery_delay, freshness_sla, quality_summary
 from hazardlake.plans.quality.integrity import quality_tests, relationship_check
 from hazardlake.plans.quality.loads import duplicate_keys, feed_row_counts, load_reconciliation, run_status
+from hazardlake.plans.quality.overview import quality_dashboard
 from hazardlake.plans.quality.profiles import series_profile
 from hazardlake.plans.quality.request_logs import request_validation, secret_redaction, source_health
 from hazardlake.plans.quality.sensors import stuck_sensors
-from hazardlake.plans.silver.feeds import (
+from hazardlake.plans.silver.feed_tables import (
     feed_semantic_quarantine,
     silver_disaster_updates,
     silver_earthquakes,
@@ -65,6 +68,7 @@ from hazardlake.plans.silver.fires import fire_incremental_upsert, fire_semantic
 from hazardlake.plans.silver.series import silver_series
 from hazardlake.plans.silver.snapshots import disaster_scd2_snapshot, station_scd2_snapshot
 from hazardlake.streaming.disasters import stream_disaster_level_changes
+from hazardlake.streaming.hazards import stream_to_gold
 from hazardlake.streaming.health import stream_freshness, stream_outages
 from hazardlake.streaming.landing import stream_quarantine, stream_to_bronze
 from hazardlake.streaming.silver import stream_reading_upsert, stream_vessel_upsert
@@ -79,6 +83,7 @@ JOBS_BY_AREA = {
         quarantine_sink,
         fire_bronze_load,
         fire_load_recovery,
+        landed_file_load,
         availability_scan,
         structural_validation,
         header_drift_report,
@@ -154,6 +159,7 @@ JOBS_BY_AREA = {
         secret_redaction,
         source_health,
         stuck_sensors,
+        quality_dashboard,
     ),
     "models": (
         fire_confidence_model,
@@ -163,6 +169,7 @@ JOBS_BY_AREA = {
     ),
     "end to end": (
         daily_lakehouse_run,
+        incremental_lakehouse_run,
         business_dashboard,
     ),
     "streaming": (
@@ -177,6 +184,7 @@ JOBS_BY_AREA = {
         stream_alert_evaluation,
         stream_latest_vessel_position,
         stream_quake_vessel_proximity,
+        stream_to_gold,
     ),
 }
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from hazardlake.sources.scratch import checkpoint
+
 MAX_BROADCAST_ROWS = 500_000
 
 
@@ -15,6 +17,11 @@ def as_lookup(entries: DataFrame) -> DataFrame:
     return entries.hint(lookup_strategy(entries.count()))
 
 
+def stored_lookup(entries: DataFrame) -> DataFrame:
+    """Like `as_lookup`, for entries that are costly to find: they are computed only once."""
+    return as_lookup(checkpoint(entries))
+
+
 def skew_safe(per_key: DataFrame) -> DataFrame:
     """An aggregate that is about to be joined back to rows of which one key may have very many.
 

@@ -2,14 +2,18 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardlake.sources.scratch import cached
-from hazardlake.sources.tables import Table
+from hazardlake.sources.tables import FILE, Mark, Table, folders_of
 
-# True on the rows of the increment while they are being resolved against stored ones.
-IS_INCOMING = "_is_incoming"
+# The column by which tables are partitioned whose keys hold no time.
+KEY_BUCKET = "key_bucket"
+
+
+def key_bucket(key: str, buckets: int = 16) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).alias(KEY_BUCKET)
 
 
 def upsert(
@@ -17,40 +21,41 @@ def upsert(
     increment: DataFrame,
     keys: Sequence[str],
     resolve: Callable[[DataFrame], DataFrame],
-    tag: str = "",
+    mark: Mark | None = None,
 ) -> None:
     """Insert new keys and update present ones, in one commit.
 
-    `resolve` reduces rows to one per key. If it does not depend on their order or repetition, then
-    neither does the table on the order or repetition of increments. It may break ties by `IS_INCOMING`,
-    and may add columns to those of the increment.
+    `resolve` reduces rows to one per key, and may add columns to those of the increment. If it does not
+    depend on their order or repetition, then neither does the table on the order or repetition of
+    increments; otherwise pass a `mark`.
 
     Keys are not null. If the table has partitions (days, say), the increment has that column and the
-    keys determine it. Only partitions that the increment touches are read and rewritten.
+    keys determine it. Only partitions that the increment touches are read.
     """
-    if tag and tag in table.tags():
+    if table.has(mark):
         return
-
-    def marked(rows: DataFrame, is_incoming: bool) -> DataFrame:
-        return rows.withColumn(IS_INCOMING, F.lit(is_incoming))
-
-    incoming = marked(increment, True)
     if not table.exists():
-        table.replace(resolve(incoming).drop(IS_INCOMING), tag)
+        table.replace(resolve(increment), mark)
         return
-
-    partition = table.partition_by
     # Once the increment is cached its size is known, and a small one is joined without shuffling the table.
-    with cached(incoming):
-        if partition:
-            stored = table.read_partitions(incoming.select(partition))
-        elif incoming.count() > 0:
-            stored = table.read()
-        else:
+    with cached(increment):
+        rivals = table.locate(near=increment).join(increment.select(*keys).distinct(), list(keys), "semi")
+        with cached(rivals):
+            revise(table, rivals, resolve(increment.union(rivals.select(increment.columns))), keys, mark)
+
+
+def revise(table: Table, stored: DataFrame, wanted: DataFrame, keys: Sequence[str], mark: Mark | None = None) -> None:
+    """Put the `wanted` rows in the place of the `stored` ones, which come from `table.locate`, in one commit.
+
+    New keys are appended. A folder is rewritten only if it holds a row that really changes or goes.
+    """
+    row, keys = F.struct(*stored.drop(FILE).columns), list(keys)
+    sides = stored.select(*keys, FILE, row.alias("old")).join(wanted.select(*keys, row.alias("new")), keys, "full")
+    with cached(sides.where(~F.col("old").eqNullSafe(F.col("new"))).drop("old")) as changes:
+        outdated = folders_of(changes)
+        if not outdated and not mark and changes.isEmpty():
             return
-        changed_keys = incoming.select(*keys).distinct()
-        rivals = marked(stored.join(changed_keys, list(keys), "semi"), False)
-        changed = resolve(incoming.union(rivals.select(incoming.columns))).drop(IS_INCOMING)
-        changed = changed.hint("rebalance", partition) if partition else changed
-        merged = changed.unionByName(stored.join(changed_keys, list(keys), "anti"))
-        table.replace_partitions(merged.select(*stored.columns), tag, rebalance=False)
+        kept = table.read_folders(outdated)
+        added = changes.where(F.isnotnull("new")).select("new.*").hint("rebalance", *filter(None, [table.partition_by]))
+        rows = added.unionByName(kept.join(changes.where(F.isnotnull(FILE)), keys, "anti")) if outdated else added
+        table.append(rows.select(kept.columns), mark, rebalance=False, retired=outdated)

@@ -3,22 +3,24 @@
 import math
 from dataclasses import dataclass
 from datetime import timedelta
-from typing import NamedTuple
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardlake.functions.columns import union_all
 from hazardlake.functions.geo import EARTH_RADIUS_KM, distance_km
-from hazardlake.functions.times import HOUR, SECOND, floor_divide, micros, micros_between, seconds_between
+from hazardlake.functions.times import DAY, SECOND, floor_divide, micros, micros_between, seconds_between
 from hazardlake.operators.lookups import as_lookup, lookup_strategy
 from hazardlake.sources.scratch import checkpoint, materialize
 
 ANCHORS_PER_SHARE = 256
-STREAM_SHARES = 8
+BUCKET = ["_cell", "_period"]
 
 _WIDENING = 16
-_BUCKET = ["_cell", "_period"]
+_MOST_TIME_RANGES = 8
 # Added to search limits so that rounding never hides a pair from the exact test.
 _SLACK_DEGREES = 1e-7
 _FINEST_GRID_DEGREES = 1e-4
@@ -99,18 +101,63 @@ class BandGrid:
         return band * self._most_columns + F.pmod(column, columns)
 
 
+class Search:
+    """Anchors, computed once and measured, and the ways to bring points to them.
+
+    A point goes to one bucket of space and time, an anchor to the eight or so that its reach touches. Few
+    anchors are broadcast, and the points stay where they are. The anchors' periods become a filter on the
+    points, which Spark pushes into the scan, even below a deduplication whose key holds the time.
+    """
+
+    def __init__(self, anchors: DataFrame, reach: Reach):
+        self._reach, self._probes = reach, _probes(checkpoint(anchors), reach)
+        clock = F.unix_micros("at")
+        buckets = self._probes.groupBy(BUCKET).agg(
+            F.count("*").alias("probes"), F.min(clock).alias("first"), F.max(clock).alias("last")
+        )
+        # One row per calendar day, however many anchors there are.
+        per_day = buckets.groupBy(floor_divide(F.col("first"), micros(DAY)))
+        days = sorted(per_day.agg(F.min("first"), F.max("last"), F.sum("probes"), F.max("probes")).collect())
+        self._ranges = _few_ranges([(first, last) for _, first, last, _, _ in days])
+        self._strategy = lookup_strategy(sum(probes for *_, probes, _ in days))
+        self.fullest_bucket = max((fullest for *_, fullest in days), default=0)
+
+    def pairs(self, points: DataFrame) -> DataFrame:
+        """See `proximity_join`."""
+        pairs = self.meet(self._placed(points)).where(self._reach.covers("anchor", "point"))
+        gap = seconds_between("anchor.at", "point.at")
+        return pairs.select("*", _distance("anchor", "point").alias("distance_km"), gap.alias("gap_s"))
+
+    def in_buckets(self, points: DataFrame) -> DataFrame:
+        """The points that share a bucket with any anchor, with the `BUCKET` columns."""
+        return self._placed(points).join(self._probes.select(BUCKET).distinct().hint(self._strategy), BUCKET, "semi")
+
+    def meet(self, placed: DataFrame) -> DataFrame:
+        """Each `anchor` with each `point` of its buckets; the points are any rows with the `BUCKET` columns."""
+        probes, keys = self._probes, BUCKET
+        if self._strategy != "broadcast" and self.fullest_bucket > ANCHORS_PER_SHARE:
+            (probes, placed), keys = _split_crowded_buckets(probes, placed), [*BUCKET, "_share"]
+        same_bucket = [F.col(f"anchor.{name}") == F.col(f"point.{name}") for name in keys]
+        return probes.hint(self._strategy).alias("anchor").join(placed.alias("point"), same_bucket)
+
+    def _placed(self, points: DataFrame) -> DataFrame:
+        (grid, period), window = _buckets(self._reach), micros(self._reach.window)
+        in_range = (
+            F.col("at").between(F.timestamp_micros(F.lit(first - window)), F.timestamp_micros(F.lit(last + window)))
+            for first, last in self._ranges
+        )
+        bucket = {"_cell": grid.cell(F.col("lat"), F.col("lon")), "_period": floor_divide(F.unix_micros("at"), period)}
+        return points.where(reduce(or_, in_range, F.lit(False))).withColumns(bucket)
+
+
 def proximity_join(anchors: DataFrame, points: DataFrame, reach: Reach) -> DataFrame:
     """Every pair of an anchor and a point within reach, once, also across 180 degrees and the poles.
 
-    Both sides have `lat`, `lon` and the timestamp `at`. In the result their columns are addressed as
-    `anchor.<name>` and `point.<name>`, beside `distance_km` and `gap_s` (point minus anchor).
-
-    A point goes to one bucket of space and time, an anchor to the eight or so that its reach
-    touches, so pass the smaller side as `anchors`. They are counted first: few are broadcast, and the
-    points stay where they are. Two streams can be joined too, with watermarks on `at`.
+    Both sides have `lat`, `lon` and the timestamp `at`; pass the smaller as `anchors`. In the result their
+    columns are addressed as `anchor.<name>` and `point.<name>`, beside `distance_km` and `gap_s` (point
+    minus anchor).
     """
-    probes = _probes(anchors, reach)
-    return _join(probes, _placed(points, reach), reach, None if anchors.isStreaming else _measure(probes))
+    return Search(anchors, reach).pairs(points)
 
 
 def nearest_in_time(anchors: DataFrame, points: DataFrame, reach: Reach, anchor_id: str, point_id: str) -> DataFrame:
@@ -127,14 +174,15 @@ def nearest_in_time(anchors: DataFrame, points: DataFrame, reach: Reach, anchor_
             *(best[name].alias(name) for name in (point_id, "at", "gap_s", "distance_km"))
         )
 
-    found, load = [], _measure(_probes(anchors, reach))
-    if load.fullest_bucket > ANCHORS_PER_SHARE:
-        points = materialize(points)
-        for narrowing in range(math.ceil(math.log(load.fullest_bucket / ANCHORS_PER_SHARE, _WIDENING)), 0, -1):
+    found, search = [], Search(anchors, reach)
+    if search.fullest_bucket > ANCHORS_PER_SHARE:
+        points = materialize(search.in_buckets(points).select(points.columns))
+        for narrowing in range(math.ceil(math.log(search.fullest_bucket / ANCHORS_PER_SHARE, _WIDENING)), 0, -1):
             narrower = Reach(reach.radius_km, reach.window / _WIDENING**narrowing)
             found.append(materialize(closest(proximity_join(anchors, points, narrower))))
             anchors = materialize(anchors.join(found[-1], anchor_id, "anti"))
-    return union_all([*found, closest(_join(_probes(anchors, reach), _placed(points, reach), reach, load))])
+        search = Search(anchors, reach)
+    return union_all([*found, closest(search.pairs(points))])
 
 
 def _buckets(reach: Reach) -> tuple[BandGrid, int]:
@@ -143,10 +191,11 @@ def _buckets(reach: Reach) -> tuple[BandGrid, int]:
     return BandGrid(side), micros(max(2 * reach.window, SECOND))
 
 
-def _placed(points: DataFrame, reach: Reach) -> DataFrame:
-    grid, period = _buckets(reach)
-    cell = grid.cell(F.col("lat"), F.col("lon"))
-    return points.withColumns({"_cell": cell, "_period": floor_divide(F.unix_micros("at"), period)})
+def _few_ranges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """A few ranges that cover the given ones, which are sorted by their starts, and leave out the widest gaps."""
+    by_gap = sorted(range(1, len(ranges)), key=lambda at: ranges[at - 1][1] - ranges[at][0])
+    cuts = [0, *sorted(by_gap[: _MOST_TIME_RANGES - 1]), len(ranges)] if ranges else []
+    return [(ranges[start][0], max(last for _, last in ranges[start:end])) for start, end in pairwise(cuts)]
 
 
 def _probes(anchors: DataFrame, reach: Reach) -> DataFrame:
@@ -158,52 +207,17 @@ def _probes(anchors: DataFrame, reach: Reach) -> DataFrame:
     return around.withColumn("_period", F.explode(periods))
 
 
-class _Load(NamedTuple):
-    """Upper bounds of the number of probes, in all and in any one bucket."""
-
-    probes: int
-    fullest_bucket: int
-
-
-def _measure(probes: DataFrame) -> _Load:
-    totals = probes.groupBy(*_BUCKET).count().agg(F.sum("count"), F.max("count")).first()
-    return _Load(*(total or 0 for total in totals))
-
-
-def _join(probes: DataFrame, placed: DataFrame, reach: Reach, load: _Load | None) -> DataFrame:
-    conditions = [reach.covers("anchor", "point")]
-    if load is None:
-        # Only a limit written as an interval tells a stream join when it may forget a row. Intervals
-        # follow the session's clock, which may skip an hour.
-        margin = F.expr(f"INTERVAL {math.ceil((reach.window + HOUR) / SECOND)} SECONDS")
-        conditions.append(F.col("point.at").between(F.col("anchor.at") - margin, F.col("anchor.at") + margin))
-        # A stream cannot be measured ahead and has no adaptive execution, so every bucket is split.
-        placed, probes = _dealt(placed, F.lit(STREAM_SHARES)), _repeated(probes, F.lit(STREAM_SHARES))
-    else:
-        strategy = lookup_strategy(load.probes)
-        if strategy != "broadcast" and load.fullest_bucket > ANCHORS_PER_SHARE:
-            probes, placed = _split_crowded_buckets(probes, placed)
-        probes = probes.hint(strategy)
-
-    keys = [name for name in (*_BUCKET, "_share") if name in probes.columns]
-    same_bucket = [F.col(f"anchor.{name}") == F.col(f"point.{name}") for name in keys]
-    pairs = probes.alias("anchor").join(placed.alias("point"), same_bucket + conditions)
-    return pairs.select(
-        "*", _distance("anchor", "point").alias("distance_km"), seconds_between("anchor.at", "point.at").alias("gap_s")
-    )
-
-
 def _split_crowded_buckets(probes: DataFrame, placed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Salt a shuffled join so that no point meets more than a few hundred anchors in one task.
 
     Adaptive execution splits a bucket with many points, but it goes by bytes: many anchors as well
     would multiply a task's work unnoticed.
     """
-    loads = probes.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / ANCHORS_PER_SHARE).alias("_shares"))
+    loads = probes.groupBy(BUCKET).agg(F.ceil(F.count("*") / ANCHORS_PER_SHARE).alias("_shares"))
     crowded, shares = as_lookup(checkpoint(loads.where(F.col("_shares") > 1))), F.coalesce("_shares", F.lit(1))
     return (
-        _dealt(probes.join(crowded, _BUCKET, "left"), shares),
-        _repeated(placed.join(crowded, _BUCKET, "left"), shares),
+        _dealt(probes.join(crowded, BUCKET, "left"), shares),
+        _repeated(placed.join(crowded, BUCKET, "left"), shares),
     )
 
 

@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardlake.functions.columns import finite
 from hazardlake.functions.text import tidy
 from hazardlake.operators.dedup import greatest_per_key
-from hazardlake.operators.lookups import as_lookup
+from hazardlake.operators.lookups import lookup_strategy, stored_lookup
 from hazardlake.operators.regions import box_contains_point, box_tiles, point_tile, region_boxes
 from hazardlake.sources.scratch import checkpoint
 
@@ -54,7 +54,9 @@ def evaluate_rules(readings: DataFrame, rules: DataFrame, regions: DataFrame) ->
     """
     value, threshold = F.col("value"), F.col("rule.threshold")
     is_ceiling = F.col("rule.direction") == "above"
-    pairs = _join_rules(readings.where(value.isNotNull()), tidy_rules(rules), regions, "inner")
+    looked_up = readings.where(value.isNotNull()).withColumn("_scope", F.explode(F.array(*_scopes_of_reading())))
+    pairs = looked_up.join(stored_lookup(_filed(rules, regions)), "_scope")
+    pairs = pairs.where(_applies(F.col("rule"), F.col("_box"))).select(*readings.columns, "rule")
     return pairs.where(F.col("rule.metric") == F.col("metric")).withColumns(
         {
             "margin": F.when(is_ceiling, value - threshold).otherwise(threshold - value),
@@ -66,41 +68,57 @@ def evaluate_rules(readings: DataFrame, rules: DataFrame, regions: DataFrame) ->
 def with_lowest_ceilings(
     readings: DataFrame, rules: DataFrame, regions: DataFrame, metrics: Mapping[str, str]
 ) -> DataFrame:
-    """Add one column per entry of `metrics` (column name to rule metric) to distinct readings.
+    """Add one column per entry of `metrics` (column name to rule metric).
 
-    It holds the least threshold among that metric's applying "above" rules, or null.
+    It holds the least threshold among that metric's applying "above" rules, or null. A reading looks up the
+    rules of its scopes as lists, so it is neither repeated nor, while the rules can be broadcast, shuffled.
     """
-    ceilings = tidy_rules(rules).where((F.col("direction") == "above") & F.col("metric").isin(*metrics.values()))
-    lowest = [
-        F.min(F.when(F.col("rule.metric") == metric, F.col("rule.threshold"))).alias(name)
-        for name, metric in metrics.items()
-    ]
-    return _join_rules(readings, ceilings, regions, "left").groupBy(*readings.columns).agg(*lowest)
+    is_ceiling = (F.col("rule.direction") == "above") & F.col("rule.metric").isin(*metrics.values())
+    filed = checkpoint(_filed(rules, regions).where(is_ceiling))
+    ceiling = F.struct("rule.metric", "rule.threshold", "rule.station_id", "_box")
+    by_scope = filed.groupBy("_scope").agg(F.collect_list(ceiling)).hint(lookup_strategy(filed.count()))
 
+    rows, lists = readings, []
+    for place, scope in enumerate(_scopes_of_reading()):
+        lists.append(f"_ceilings{place}")
+        rows = rows.join(by_scope.toDF(f"_scope{place}", lists[-1]), F.col(f"_scope{place}") == scope, "left")
 
-def _join_rules(readings: DataFrame, rules: DataFrame, regions: DataFrame, how: str) -> DataFrame:
-    """A tidy rule is filed under its narrowest scope, and a reading looks up the three scopes it is in."""
-    station_scope = _EVERYWHERE - 1 - F.shiftrightunsigned(F.xxhash64("station_id"), 2)
+    def lowest(metric: str) -> Column:
+        def counts(each: Column) -> Column:
+            return (each["metric"] == metric) & _applies(each, each["_box"])
+
+        return F.least(*(F.array_min(F.filter(name, counts)["threshold"]) for name in lists))
+
+    return rows.select(*readings.columns, *(lowest(metric).alias(name) for name, metric in metrics.items()))
+
+
+def _filed(rules: DataFrame, regions: DataFrame) -> DataFrame:
+    """Each usable `rule`, tidy and with its region's `_box`, under its narrowest `_scope`."""
     scopes = (
-        F.when(F.isnotnull("station_id"), F.array(station_scope))
+        F.when(F.isnotnull("station_id"), F.array(_station_scope()))
         .when(F.isnotnull("box"), box_tiles(F.col("box")))
         .otherwise(F.array(F.lit(_EVERYWHERE)))
     )
-    filed = checkpoint(
-        rules.where("active AND NOT is_deleted AND threshold IS NOT NULL")
+    return (
+        tidy_rules(rules)
+        .where("active AND NOT is_deleted AND threshold IS NOT NULL")
         .where(F.col("direction").isin(*DIRECTIONS))
         .join(region_boxes(regions), "region_id", "left")
         .where("region_id IS NULL OR box IS NOT NULL")
         .select(F.explode(scopes), F.struct(*rules.columns), "box")
-        .toDF("_rule_scope", "rule", "_box")
-    )
-    applies = (
-        (F.col("_scope") == F.col("_rule_scope"))
-        & (F.isnull("rule.station_id") | (F.col("rule.station_id") == F.col("station_id")))
-        & (F.isnull("_box") | box_contains_point(F.col("_box")))
-    )
-    return (
-        readings.withColumn("_scope", F.explode(F.array(station_scope, point_tile(), F.lit(_EVERYWHERE))))
-        .join(as_lookup(filed), applies, how)
-        .select(*readings.columns, "rule")
+        .toDF("_scope", "rule", "_box")
     )
+
+
+def _station_scope() -> Column:
+    return _EVERYWHERE - 1 - F.shiftrightunsigned(F.xxhash64("station_id"), 2)
+
+
+def _scopes_of_reading() -> list[Column]:
+    # Spark would not take a bare constant for the key of a hash join.
+    return [_station_scope(), point_tile(), F.greatest(_station_scope(), F.lit(_EVERYWHERE))]
+
+
+def _applies(rule: Column, box: Column) -> Column:
+    is_for_station = rule["station_id"].isNull() | (rule["station_id"] == F.col("station_id"))
+    return is_for_station & (box.isNull() | box_contains_point(box))

@@ -1,7 +1,7 @@
 """The daily run: ingest, sync, build Silver and Gold, test, and check that the marts are there.
 
-Ingestion skips what it has done before and every other table is replaced in one commit, so the way
-to resume after a failed stage is to run again on the same lake.
+Ingestion and Silver take only what is new to them, and every Gold table is replaced in one commit, so
+the way to resume after a failed stage is to run again on the same lake.
 """
 
 from functools import partial
@@ -19,10 +19,11 @@ from hazardlake.plans.gold.alerts import publish_alert_star
 from hazardlake.plans.gold.observations import CleanSources
 from hazardlake.plans.ingestion.configuration import sync_regions, sync_rules
 from hazardlake.plans.ingestion.fire_loading import fire_loader
-from hazardlake.plans.ingestion.fire_runs import ingest_fires, read_fire_inputs
+from hazardlake.plans.ingestion.fire_runs import Alarm, ingest_fires, log_alarm, read_fire_inputs
 from hazardlake.plans.quality.integrity import run_suite
-from hazardlake.plans.silver.feeds import FEEDS, publish_feed
-from hazardlake.plans.silver.fires import publish_detections
+from hazardlake.plans.silver.feed_tables import merge_landed, merge_streamed
+from hazardlake.plans.silver.feeds import FEEDS
+from hazardlake.plans.silver.fires import merge_loaded_fires
 from hazardlake.sources.inputs import read_input
 from hazardlake.sources.lake import Lake
 
@@ -46,12 +47,19 @@ REPORTED_TABLES = (
 )
 
 
-def refresh_fires(lake: Lake, data_dir: str, secret: str) -> None:
-    """Add the open runs' detections to those loaded earlier, then stage them all."""
-    loader = fire_loader(lake)
-    loader.adopt(read_input(lake.spark, data_dir, "fire_bronze"), tag="loaded-before-this-lake")
-    ingest_fires(lake, *read_fire_inputs(lake.spark, data_dir), secret)
-    publish_detections(lake, loader.table.read())
+def adopt_inputs(lake: Lake, data_dir: str) -> None:
+    """Take over what is new in the landed tables: fire rows into Bronze, and the feeds' messages into Silver."""
+    run_together(
+        lake.spark,
+        lambda: fire_loader(lake).adopt(read_input(lake.spark, data_dir, "fire_bronze")),
+        *(partial(merge_landed, lake, data_dir, feed) for feed in FEEDS),
+    )
+
+
+def merge_bronze(lake: Lake) -> None:
+    """Merge the Bronze batches of all sources that Silver has not seen, and quarantine their invalid rows."""
+    feeds = (partial(merge_streamed, lake, feed) for feed in FEEDS)
+    run_together(lake.spark, partial(merge_loaded_fires, lake), *feeds)
 
 
 def refresh_configuration(lake: Lake, data_dir: str, sync: bool) -> tuple[DataFrame, DataFrame]:
@@ -90,6 +98,13 @@ def check_gold(lake: Lake) -> None:
         raise CheckFailed("Failed tests: " + ", ".join(f"{row.table_name}.{row.test_name}" for row in failed))
 
 
+def refresh_gold(lake: Lake, rules: DataFrame, regions: DataFrame) -> None:
+    """Build and test the marts, and offer them to SQL."""
+    build_gold(lake, rules, regions)
+    check_gold(lake)
+    lake.register_views("gold")
+
+
 def table_sizes(lake: Lake) -> DataFrame:
     """Count the rows of the run's main tables. A table that is absent raises."""
     return union_all(
@@ -101,17 +116,20 @@ def table_sizes(lake: Lake) -> DataFrame:
 
 
 def daily_lakehouse_run(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, secret: str = SAMPLE_API_KEY, sync: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    *,
+    secret: str = SAMPLE_API_KEY,
+    alarm: Alarm = log_alarm,
+    sync: bool = True,
 ) -> DataFrame:
     """Run everything from ingestion to tested marts, offer those to SQL, and count each table's rows."""
     lake = Lake(spark, lake_dir)
-    configuration, *_ = run_together(
-        spark,
-        lambda: refresh_configuration(lake, data_dir, sync),
-        lambda: refresh_fires(lake, data_dir, secret),
-        *(partial(publish_feed, lake, read_input(spark, data_dir, feed.table_name), feed) for feed in FEEDS),
+    configuration, _ = run_together(
+        spark, partial(refresh_configuration, lake, data_dir, sync), partial(adopt_inputs, lake, data_dir)
     )
-    build_gold(lake, *configuration)
-    check_gold(lake)
-    lake.register_views("gold")
+    ingest_fires(lake, *read_fire_inputs(spark, data_dir), secret, alarm)
+    merge_bronze(lake)
+    refresh_gold(lake, *configuration)
     return table_sizes(lake)

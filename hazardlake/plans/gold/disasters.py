@@ -9,6 +9,7 @@ from hazardlake.defaults import AS_OF
 from hazardlake.functions.columns import first_match, holds, zero_if_null
 from hazardlake.functions.times import hours_between, instant
 from hazardlake.operators.dedup import greatest_per_key, least_per_key
+from hazardlake.operators.nearby import summarise_nearby
 from hazardlake.operators.proximity import Reach, proximity_join
 from hazardlake.plans.gold.observations import CleanSources, is_kind
 from hazardlake.plans.gold.quakes import quake_points
@@ -34,31 +35,40 @@ def corroboration(sources: CleanSources, as_of: datetime, reach: Reach = SURROUN
 
     An earthquake's own entry in the seismic catalogue is counted apart, as it confirms nothing new.
     """
-    serious = current_updates(sources.updates, as_of).where(
-        F.col("is_active") & F.col("alert_level").isin(*SERIOUS_LEVELS)
+    described = ("event_id", "event_type", "alert_level", "country")
+    is_serious = F.col("is_active") & F.col("alert_level").isin(*SERIOUS_LEVELS)
+    onset = F.coalesce("event_ts", "updated_at").alias("at")
+    current = current_updates(sources.updates, as_of).where(is_serious)
+    serious = checkpoint(current.select(*described, "updated_at", "magnitude", "lat", "lon", onset))
+    # Only what a count depends on tells observations apart, so that the others can be summed up. A quake stays alone.
+    others = sources.observations().where(~is_kind("update")).select(
+        *("kind", "lat", "lon", "at"),
+        F.when(is_kind("position") | is_kind("quake"), F.col("entity_id")).alias("entity_id"),
+        F.when(is_kind("quake"), F.col("measure")).alias("quake_magnitude"),
+        ((is_kind("gauge_reading") | is_kind("buoy_reading")) & F.isnotnull("measure")).alias("has_value"),
     )
-    onsets = serious.select(
-        "event_id", "event_type", "magnitude", "lat", "lon", F.coalesce("event_ts", "updated_at").alias("at")
-    )
-    others = sources.observations().where(~is_kind("update"))
     is_same = holds(
         (F.col("event_type") == "earthquake")
-        & SAME_QUAKE.covers("anchor", "point")
-        & _magnitudes_agree(F.col("magnitude"), F.col("measure"))
+        & (F.col("nearest_gap_s") <= SAME_QUAKE.window.total_seconds())
+        & (F.col("distance_km") <= SAME_QUAKE.radius_km)
+        & _magnitudes_agree(F.col("magnitude"), F.col("quake_magnitude"))
     )
-    has_value = F.isnotnull("measure")
+
+    def total(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("point_count")))
+
     counts = {
-        "same_quake_count": F.count_if(is_kind("quake") & is_same),
-        "quake_count": F.count_if(is_kind("quake") & ~is_same),
-        "fire_count": F.count_if(is_kind("detection")),
-        "gauge_count": F.count_if(is_kind("gauge_reading") & has_value),
-        "buoy_count": F.count_if(is_kind("buoy_reading") & has_value),
+        "same_quake_count": total(is_kind("quake") & is_same),
+        "quake_count": total(is_kind("quake") & ~is_same),
+        "fire_count": total(is_kind("detection")),
+        "gauge_count": total(is_kind("gauge_reading") & F.col("has_value")),
+        "buoy_count": total(is_kind("buoy_reading") & F.col("has_value")),
         "vessel_count": F.count_distinct(F.when(is_kind("position"), F.col("entity_id"))),
     }
-    nearby = proximity_join(onsets, others, reach).groupBy("event_id")
-    nearby = nearby.agg(*(count.alias(name) for name, count in counts.items()))
+    nearby = summarise_nearby(serious.select("event_id", "event_type", "magnitude", "lat", "lon", "at"), others, reach)
+    nearby = nearby.groupBy("event_id").agg(*(count.alias(name) for name, count in counts.items()))
     return serious.join(nearby, "event_id", "left").select(
-        *("event_id", "event_type", "alert_level", "country"),
+        *described,
         hours_between("updated_at", instant(as_of)).alias("hours_since_update"),
         *map(zero_if_null, counts),
     )

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from hazardlake.functions.columns import union_all
 from hazardlake.operators.concurrency import run_together
-from hazardlake.plans.silver.feeds import POSITIONS, QUAKES, READINGS, UPDATES, level_rank, publish_feed, read_clean
+from hazardlake.plans.silver.feed_tables import publish_feed
+from hazardlake.plans.silver.feeds import POSITIONS, QUAKES, READINGS, UPDATES, level_rank, read_clean
 from hazardlake.plans.silver.fires import publish_detections, read_detections
 from hazardlake.sources.inputs import read_input
 from hazardlake.sources.lake import Lake

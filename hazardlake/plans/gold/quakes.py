@@ -10,10 +10,12 @@ from hazardlake.functions.columns import first_match, zero_if_null
 from hazardlake.functions.times import instant
 from hazardlake.operators.clustering import with_clusters
 from hazardlake.operators.lookups import skew_safe
+from hazardlake.operators.nearby import summarise_nearby
 from hazardlake.operators.proximity import Reach, nearest_in_time, proximity_join
 from hazardlake.plans.gold.vessels import VESSEL_NEARBY, vessel_points
 from hazardlake.plans.silver.feeds import POSITIONS, QUAKES, read_clean
 from hazardlake.sources.lake import Lake
+from hazardlake.sources.scratch import checkpoint
 
 SIGNIFICANT_MAGNITUDE = 5.0
 RECENT_PERIOD = timedelta(hours=72)
@@ -41,19 +43,20 @@ def vessel_exposure(
     reach: Reach = VESSEL_NEARBY,
 ) -> DataFrame:
     """Each significant quake with the number of positions and vessels within reach, even if that is none."""
-    significant = quakes.where(F.col("magnitude") >= min_magnitude)
+    figures = ("event_id", "event_ts", "lat", "lon", "magnitude", "depth_km")
+    significant = checkpoint(quakes.where(F.col("magnitude") >= min_magnitude).select(*figures))
     nearby = (
-        quake_vessel_pairs(significant, positions, reach)
+        summarise_nearby(quake_points(significant), vessel_points(positions), reach)
         .groupBy("event_id")
         .agg(
-            F.count("*").alias("position_count"),
+            F.sum("point_count").alias("position_count"),
             F.count_distinct("vessel_id").alias("vessel_count"),
-            F.min(F.abs("gap_s")).alias("nearest_gap_s"),
+            F.min("nearest_gap_s").alias("nearest_gap_s"),
         )
     )
     at = F.col("event_ts")
     return significant.join(nearby, "event_id", "left").select(
-        *("event_id", "event_ts", "lat", "lon", "magnitude", "depth_km"),
+        *figures,
         ((at > instant(as_of - RECENT_PERIOD)) & (at <= instant(as_of))).alias("is_recent"),
         zero_if_null("position_count"),
         zero_if_null("vessel_count"),

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from hazardlake.defaults import AS_OF
 from hazardlake.functions.columns import first_match
 from hazardlake.functions.times import hours_between, instant, utc_day, utc_midnight
-from hazardlake.operators.proximity import Reach, proximity_join
-from hazardlake.operators.rules import current_rules, with_lowest_ceilings
+from hazardlake.operators.nearby import summarise_nearby
+from hazardlake.operators.proximity import Reach
+from hazardlake.operators.rules import current_rules, tidy_rules, with_lowest_ceilings
 from hazardlake.operators.timelines import find_runs
 from hazardlake.operators.trailing import BASELINE_SLICES, final_period, with_baseline, with_rate_of_change
 from hazardlake.plans.gold.vessels import VESSEL_NEARBY, vessel_points
@@ -61,16 +62,20 @@ def anomalous_buoy_readings(
     regions: DataFrame,
     lookback: timedelta = BASELINE_PERIOD,
     reach: Reach = VESSEL_NEARBY,
+    slices: int = BASELINE_SLICES,
 ) -> DataFrame:
     """Buoy readings that stray from their baseline by the configured limit, with the vessels around them."""
-    scored = with_baseline(measured(readings, *STATION_METRICS["buoy"]), SERIES, "observed_at", "value", lookback)
-    limited = with_lowest_ceilings(scored.where(F.isnotnull("z_score")), rules, regions, {"z_limit": "buoy_z"})
+    values = measured(readings, *STATION_METRICS["buoy"])
+    scored = with_baseline(values, SERIES, "observed_at", "value", lookback, slices=slices)
+    lowest_limit = tidy_rules(rules).where(F.col("metric") == "buoy_z").agg(F.min("threshold")).scalar()
+    suspects = scored.where(_strays_by(F.least(lowest_limit, F.lit(DEFAULT_Z_LIMIT))))
+    limited = with_lowest_ceilings(suspects, rules, regions, {"z_limit": "buoy_z"})
     anomalies = checkpoint(limited.fillna({"z_limit": DEFAULT_Z_LIMIT}).where(_strays_by(F.col("z_limit"))))
 
     buoys = anomalies.select(*SERIES, "lat", "lon", F.col("observed_at").alias("at"))
     nearby = (
-        proximity_join(buoys, vessel_points(positions), reach)
-        .groupBy(*SERIES, F.col("anchor.at").alias("observed_at"))
+        summarise_nearby(buoys, vessel_points(positions), reach)
+        .groupBy(*SERIES, F.col("at").alias("observed_at"))
         .agg(F.sort_array(F.collect_set("vessel_id")).alias("vessel_ids"))
     )
     vessel_ids = F.coalesce("vessel_ids", F.array().cast("array<string>"))
@@ -144,10 +149,12 @@ def rolling_baseline(
     return scored.withColumn("is_anomaly", _strays_by(F.lit(DEFAULT_Z_LIMIT)))
 
 
-def gauge_rate_of_change(spark: SparkSession, data_dir: str, *, lookback: timedelta = RISE_PERIOD) -> DataFrame:
+def gauge_rate_of_change(
+    spark: SparkSession, data_dir: str, *, lookback: timedelta = RISE_PERIOD, slices: int = 1
+) -> DataFrame:
     """Give every gauge reading its change per hour over the hours before it."""
     readings = measured(read_clean(spark, data_dir, READINGS), *STATION_METRICS["gauge"]).drop("lat", "lon")
-    return with_rate_of_change(readings, SERIES, "observed_at", "value", lookback)
+    return with_rate_of_change(readings, SERIES, "observed_at", "value", lookback, slices)
 
 
 def latest_observation(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, days: int = 21) -> DataFrame:
@@ -155,10 +162,13 @@ def latest_observation(spark: SparkSession, data_dir: str, *, as_of: datetime =
     return values_at_midnights(read_clean(spark, data_dir, READINGS), as_of, days)
 
 
-def buoy_anomalies(spark: SparkSession, data_dir: str, *, reach: Reach = VESSEL_NEARBY) -> DataFrame:
+def buoy_anomalies(
+    spark: SparkSession, data_dir: str, *, reach: Reach = VESSEL_NEARBY, slices: int = BASELINE_SLICES
+) -> DataFrame:
     """Find anomalous wave heights and pressures, and the vessels in the area at the time."""
     readings, positions = read_clean(spark, data_dir, READINGS), read_clean(spark, data_dir, POSITIONS)
-    return anomalous_buoy_readings(readings, positions, *read_rules_and_regions(spark, data_dir), reach=reach)
+    rules, regions = read_rules_and_regions(spark, data_dir)
+    return anomalous_buoy_readings(readings, positions, rules, regions, reach=reach, slices=slices)
 
 
 def gauge_flood_status(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:

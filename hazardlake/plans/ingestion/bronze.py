@@ -2,24 +2,27 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazardlake.operators.checks import CheckFailed
+from hazardlake.operators.lookups import as_lookup
 from hazardlake.plans.ingestion.landing import with_contents
 from hazardlake.sources.lake import Lake
-from hazardlake.sources.tables import Draft, Table
+from hazardlake.sources.scratch import checkpoint
+from hazardlake.sources.tables import Draft, Mark, Table
 
 LINEAGE = ("_batch_id", "_ingested_at", "_source_file", "_source_system", "_batch_date")
 
+_LOADER = "loader"
+
 
 @dataclass(frozen=True)
 class Attempt:
     """A load whose rows are written but do not count yet."""
 
-    load_id: str
+    mark: Mark
     files: DataFrame
     rows: Draft
 
@@ -31,9 +34,9 @@ class BronzeLoader:
     `parse` gets one row per file, with `content`, `subject`, `response_id` and the lineage columns,
     and returns the table's rows.
 
-    Before it reads anything, a load notes its files in a ledger under a new id. The files count as
-    loaded once Bronze has a commit with that id. So rows and ledger cannot disagree, wherever a load
-    stops, and finding the pending files never scans Bronze.
+    Before it reads anything, a load notes its files in a ledger under the next number. The files count
+    as loaded once Bronze has a commit with that number. So rows and ledger cannot disagree, wherever a
+    load stops, and finding the pending files never scans Bronze.
     """
 
     lake: Lake
@@ -57,17 +60,14 @@ class BronzeLoader:
 
     def pending(self, files: DataFrame) -> DataFrame:
         """The files that no finished load has taken."""
-        if not self._ledger.exists():
-            return files
-        loaded = self._ledger.read().where(F.col("load_id").isin(self.table.tags()))
-        return files.join(loaded, "object_key", "anti")
+        return files.join(self._loaded(), "object_key", "anti") if self._ledger.exists() else files
 
     def begin(self, files: DataFrame) -> Attempt:
-        """Write the rows of the pending files, unseen by readers."""
-        load_id = f"load-{uuid4().hex}"
-        noted = self._ledger.draft(self.pending(files).drop("metadata").withColumn("load_id", F.lit(load_id)))
-        self._ledger.commit(noted)
-        files = self._ledger.read_draft(noted)
+        """Write the rows of the pending files, unseen by readers. The notes of an abandoned load are dropped."""
+        mark = Mark(_LOADER, self._finished_loads() + 1)
+        noted = self.pending(files).drop("metadata").withColumn("load_no", F.lit(mark.number))
+        self._ledger.replace(noted.unionByName(self._loaded()) if self._ledger.exists() else noted)
+        files = self._ledger.read().where(F.col("load_no") == mark.number)
         lineage = {
             "_batch_id": F.col("batch_id"),
             "_ingested_at": F.current_timestamp(),
@@ -77,7 +77,7 @@ class BronzeLoader:
         }
         contents = with_contents(self.lake, files).withColumns(lineage)
         rows = require_values(self.parse(contents), self.not_null)
-        return Attempt(load_id, files, self.table.draft(rows, rebalance=False))
+        return Attempt(mark, files, self.table.draft(rows, rebalance=False))
 
     def finish(self, attempt: Attempt) -> None:
         """Commit the rows, provided that every file gave as many as its manifest entry promises."""
@@ -86,11 +86,28 @@ class BronzeLoader:
         wrong = counts.where(F.col("count") != F.col("record_count")).first()
         if wrong:
             raise CheckFailed(f"{wrong['object_key']} gave {wrong['count']} rows, not {wrong['record_count']}")
-        self.table.commit(attempt.rows, "append", attempt.load_id)
-
-    def adopt(self, rows: DataFrame, tag: str) -> None:
-        """Take over rows that were loaded elsewhere, once per tag."""
-        self.table.append(require_values(rows, self.not_null), tag)
+        self.table.commit(attempt.rows, attempt.mark)
+
+    def adopt(self, rows: DataFrame) -> None:
+        """Take over rows that were loaded elsewhere, but for those that the table has.
+
+        Rows are counted per file and load. Only where the counts differ are the rows themselves compared.
+        """
+        rows = require_values(rows, self.not_null)
+        if self.table.exists():
+            stored, load = self.table.read(), list(LINEAGE)
+            grown = checkpoint(rows.groupBy(load).count().subtract(stored.groupBy(load).count()))
+            if grown.isEmpty():
+                return
+            offered, known = (each.join(as_lookup(grown), load, "semi") for each in (rows, stored))
+            rows = offered.exceptAll(known).select(stored.columns)
+        self.table.append(rows)
+
+    def _finished_loads(self) -> int:
+        return self.table.progress(_LOADER) or 0
+
+    def _loaded(self) -> DataFrame:
+        return self._ledger.read().where(F.col("load_no") <= self._finished_loads())
 
 
 def require_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -8,8 +8,9 @@ from hazardlake.operators.portions import split_in_order
 from hazardlake.operators.rules import current_rules
 from hazardlake.sources.inputs import read_input
 from hazardlake.sources.lake import Lake
+from hazardlake.sources.tables import Mark
 
-_CURSOR_TAG = "cursor="
+_CURSOR = "cursor"
 
 
 def sync_regions(lake: Lake, regions: DataFrame) -> DataFrame:
@@ -19,15 +20,14 @@ def sync_regions(lake: Lake, regions: DataFrame) -> DataFrame:
 
 def rule_cursor(lake: Lake) -> int | None:
     """The highest `row_version` copied so far."""
-    tags = lake.table("config", "alert_rule").tags()
-    return int(tags[-1].removeprefix(_CURSOR_TAG)) if tags else None
+    return lake.table("config", "alert_rule").progress(_CURSOR)
 
 
 def sync_rules(lake: Lake, rule_log: DataFrame) -> DataFrame:
     """Apply the inserts, updates and deletes above the saved cursor; return the rules that now exist.
 
     `rule_log` may come from any reader, JDBC included: the cursor is pushed down as a filter. The new
-    cursor is the tag of the commit that holds the new rows, so the two always move together.
+    cursor is the mark of the commit that holds the new rows, so the two always move together.
     """
     table, cursor = lake.table("config", "alert_rule"), rule_cursor(lake)
     unseen = rule_log if cursor is None else rule_log.where(F.col("row_version") > cursor)
@@ -36,7 +36,7 @@ def sync_rules(lake: Lake, rule_log: DataFrame) -> DataFrame:
         # The source may move on while it is being read.
         increment = unseen.where(F.col("row_version") <= newest)
         versions = table.read().unionByName(increment) if table.exists() else increment
-        table.replace(current_rules(versions), f"{_CURSOR_TAG}{newest}")
+        table.replace(current_rules(versions), Mark(_CURSOR, newest))
     elif not table.exists():
         table.replace(unseen.limit(0))
     return table.read()

@@ -1,83 +1,68 @@
 """Fire replies as files: sound ones byte for byte in the raw store, the others as quarantine records."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlake.defaults import SAMPLE_API_KEY
 from hazardlake.functions.columns import first_match
 from hazardlake.functions.masking import Masker
 from hazardlake.functions.text import iso_date
-from hazardlake.functions.times import utc_day, utc_midnight
-from hazardlake.operators.dedup import least_per_key
+from hazardlake.functions.times import utc_day
+from hazardlake.operators.lookups import stored_lookup
 from hazardlake.plans.ingestion import landing
-from hazardlake.plans.ingestion.calls import HTTP_OK, area_calls, is_answered, last_calls
+from hazardlake.plans.ingestion.calls import area_calls, is_answered, last_calls
 from hazardlake.plans.ingestion.fire_payloads import area_fault_message, judge_areas
-from hazardlake.plans.ingestion.fire_planning import fire_files
-from hazardlake.plans.ingestion.object_keys import FIRE_SOURCE, RAW_PREFIX, feed_token, raw_key
+from hazardlake.plans.ingestion.object_keys import FIRE_SOURCE, feed_token, raw_key
 from hazardlake.sources.inputs import read_input
 from hazardlake.sources.lake import Lake
 from hazardlake.sources.objects import ObjectStore
 
 
+def as_payloads(calls: DataFrame) -> DataFrame:
+    """Describe area calls as `landing` expects them."""
+    return calls.withColumns(
+        {
+            "source_system": F.lit(FIRE_SOURCE),
+            "ingest_date": utc_day("requested_at"),
+            "subject": F.upper(feed_token()),
+            "name": F.concat_ws("_", feed_token(), "data_date"),
+            "page_no": F.lit(None).cast("int"),
+        }
+    )
+
+
+def file_metadata(notes: Column | None = None) -> Column:
+    """The metadata of a sound fire file, which the caller's `notes` may extend and override."""
+    own = {name: name for name in ("data_id", "data_date", "batch_id", "ingest_date", "row_count")}
+    return landing.metadata({"source": "source_system", **own}, notes)
+
+
 def csv_objects(sound: DataFrame) -> DataFrame:
-    """Raw objects for area calls that `judge_areas` accepted."""
-    notes = {name: name for name in ("data_id", "data_date", "batch_id", "ingest_date", "row_count")}
-    described = _as_payloads(sound).withColumns(
+    """Raw objects for area calls that `judge_areas` accepted, with their `extra_metadata` if they have that column."""
+    described = as_payloads(sound).withColumns(
         {
             "object_key": raw_key("name", "csv"),
             "record_count": F.col("row_count"),
-            "metadata": landing.metadata({"source": "source_system", **notes}),
+            "metadata": file_metadata(F.col("extra_metadata") if "extra_metadata" in sound.columns else None),
             "content": F.col("body"),
         }
     )
     return described.select(*landing.OBJECT_COLUMNS)
 
 
-def rejection_objects(unsound: DataFrame, masker: Masker) -> DataFrame:
-    """Quarantine records for area calls that `judge_areas` rejected."""
-    payloads = _as_payloads(unsound).withColumn("error_message", area_fault_message())
-    return landing.quarantine_objects(payloads, masker)
-
-
 def store_fire_files(lake: Lake, responses: DataFrame, min_rows: int = 1) -> DataFrame:
     """Store every sound body with at least `min_rows` rows; return the manifest of all fire files.
 
     Of calls with one file key the first stays, as it would if they were written one by one.
     """
-    dated = responses.where(is_answered() & iso_date("data_date").isNotNull())
-    objects = csv_objects(judge_areas(dated).where(F.col("row_count") >= min_rows))
-    landing.store_all(lake, FIRE_SOURCE, least_per_key(objects, ["object_key"], ["response_id"]))
-    return landing.stored_files(lake, FIRE_SOURCE)
 
+    def as_objects(calls: DataFrame) -> DataFrame:
+        return csv_objects(judge_areas(calls).where(F.col("row_count") >= min_rows))
 
-def register_landed_files(lake: Lake) -> DataFrame:
-    """Enter fire CSV files that another tool put into the raw store in the manifest; return all fire files.
-
-    Feed, dates and batch are read from each path. Files that are misnamed or unsound are left alone.
-    """
-    folder = f"{RAW_PREFIX}/{FIRE_SOURCE}"
-    reader = lake.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-    layout = rf"({folder}/ingest_date=([^/]+)/([^/]+)/[^/]+)\z"
-    found = fire_files(
-        reader.load(f"{lake.raw.path}/{folder}").select(
-            F.regexp_extract("path", layout, 1).alias("object_key"),
-            iso_date(F.regexp_extract("path", layout, 2)).alias("ingest_date"),
-            F.regexp_extract("path", layout, 3).alias("batch_id"),
-            F.col("length").alias("size_bytes"),
-        )
-    ).where(F.isnotnull("ingest_date") & (feed_token("feed_token") == F.col("feed_token")))
-    # Each file is treated as the reply that would have been stored there; storing it again changes nothing.
-    replies = landing.with_contents(lake, landing.unlisted(lake, FIRE_SOURCE, found)).select(
-        F.lit(None).cast("bigint").alias("response_id"),
-        "batch_id",
-        F.lit("area").alias("endpoint"),
-        F.upper("feed_token").alias("data_id"),
-        F.col("data_date").cast("string"),
-        utc_midnight("ingest_date").alias("requested_at"),
-        F.lit(HTTP_OK).alias("http_status"),
-        F.col("content").alias("body"),
-    )
-    return store_fire_files(lake, replies)
+    dated = as_payloads(area_calls(responses).where(is_answered() & iso_date("data_date").isNotNull()))
+    winners = landing.first_per_key(lake, FIRE_SOURCE, dated, raw_key("name", "csv"), as_objects)
+    landing.store_all(lake, FIRE_SOURCE, winners)
+    return landing.stored_files(lake, FIRE_SOURCE)
 
 
 def scan_expected_files(store: ObjectStore, expected: DataFrame) -> DataFrame:
@@ -93,7 +78,7 @@ def payload_scan(spark: SparkSession, data_dir: str, lake_dir: str | None = None
     """Land each final reply as a file, then check the files against the calls: missing, empty or present."""
     store = Lake(spark, lake_dir).raw
     key = F.format_string(f"replies/{FIRE_SOURCE}/%s/%d.body", utc_day("requested_at").cast("string"), "response_id")
-    expected = last_calls(area_calls(read_input(spark, data_dir, "fire_responses"))).withColumn("object_key", key)
+    expected = _final_area_calls(read_input(spark, data_dir, "fire_responses")).withColumn("object_key", key)
     bodies = expected.where(is_answered()).select("object_key", F.coalesce("body", F.lit(b"")).alias("content"))
     landing.require_written(store.put(bodies))
     calls = expected.select("response_id", "batch_id", "data_id", "data_date", "object_key")
@@ -119,11 +104,11 @@ def quarantine_sink(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, secret: str = SAMPLE_API_KEY
 ) -> DataFrame:
     """Write a diagnostic record for each rejected fire CSV, free of the API key, and read the records back."""
-    lake = Lake(spark, lake_dir)
-    calls = area_calls(read_input(spark, data_dir, "fire_responses")).where(iso_date("data_date").isNotNull())
-    unsound = judge_areas(calls.where(is_answered())).where(F.isnotnull("reason"))
-    final = unsound.join(last_calls(calls).select("response_id"), "response_id", "semi")
-    landing.store_all(lake, FIRE_SOURCE, rejection_objects(final, Masker(spark, secret)))
+    lake, masker = Lake(spark, lake_dir), Masker(spark, secret)
+    calls = _final_area_calls(read_input(spark, data_dir, "fire_responses"))
+    unsound = judge_areas(calls.where(is_answered() & iso_date("data_date").isNotNull())).where(F.isnotnull("reason"))
+    rejected = landing.with_samples(as_payloads(unsound).withColumn("error_message", area_fault_message()), masker)
+    landing.store_all(lake, FIRE_SOURCE, landing.quarantine_objects(rejected, masker))
     return landing.read_quarantine_records(lake, FIRE_SOURCE).select(
         "response_id",
         "object_key",
@@ -138,13 +123,8 @@ def quarantine_sink(
     )
 
 
-def _as_payloads(calls: DataFrame) -> DataFrame:
-    return calls.withColumns(
-        {
-            "source_system": F.lit(FIRE_SOURCE),
-            "ingest_date": utc_day("requested_at"),
-            "subject": F.col("data_id"),
-            "name": F.concat_ws("_", feed_token(), "data_date"),
-            "page_no": F.lit(None).cast("int"),
-        }
-    )
+def _final_area_calls(responses: DataFrame) -> DataFrame:
+    """The few calls that were repeated are found by their ids, so that the bodies need not move."""
+    calls = area_calls(responses)
+    repeated = calls.select("response_id").subtract(last_calls(calls).select("response_id"))
+    return calls.join(stored_lookup(repeated), "response_id", "anti")

@@ -7,7 +7,6 @@ from hazardlake.functions import csv_text
 from hazardlake.functions.columns import with_computed
 from hazardlake.plans.ingestion.bronze import LINEAGE, BronzeLoader
 from hazardlake.plans.ingestion.fire_landing import store_fire_files
-from hazardlake.plans.ingestion.object_keys import feed_token
 from hazardlake.sources.inputs import FIRE_COLUMNS, read_input
 from hazardlake.sources.lake import Lake
 
@@ -25,7 +24,7 @@ def parse_fire_files(files: DataFrame) -> DataFrame:
     refusal = F.raise_error(F.concat("_source_file", F.lit(" is absent or lacks the Bronze header")))
     records = F.when(has_schema, csv_text.records(text)).otherwise(refusal)
     lines = (
-        files.withColumn("data_id", F.upper(feed_token("subject")))
+        files.withColumnRenamed("subject", "data_id")
         .select(*FIRE_LINEAGE, F.posexplode(records).alias("_place", "_record"))
         .where(F.col("_place") > 0)
     )

@@ -46,27 +46,32 @@ def judge_availability(responses: DataFrame) -> DataFrame:
 
 
 def judge_areas(responses: DataFrame, max_bytes: int = MAX_BODY_BYTES) -> DataFrame:
-    """The area calls with their `row_count`, or else the `reason` for rejection.
+    """The area calls with the verdicts of `judge_bodies`. Without an answer, the `reason` is "unanswered"."""
+    return judge_bodies(area_calls(responses), max_bytes, unanswered=~is_answered())
+
+
+def judge_bodies(files: DataFrame, max_bytes: int = MAX_BODY_BYTES, **earlier_faults: Column) -> DataFrame:
+    """Add each `body`'s `row_count`, or else the `reason` for rejection.
 
     For "row_width", `bad_row` and `bad_field_count` describe the first bad record; the header is row 1.
     """
     text, width = csv_text.body_text("body"), len(FIRE_COLUMNS)
     unreadable = first_match(
         {
-            "unanswered": ~is_answered(),
+            **earlier_faults,
             "too_large": F.octet_length("body") > max_bytes,
             "empty": text == "",
             "encoding": ~F.is_valid_utf8(text),
             "header": csv_text.fields(csv_text.first_record(text)) != _names(FIRE_COLUMNS),
         }
     )
-    calls = with_computed(area_calls(responses), _unreadable=unreadable)
+    calls = with_computed(files, _unreadable=unreadable)
     widths = F.when(F.isnull("_unreadable"), F.transform(csv_text.records(text), csv_text.field_count))
     calls = with_computed(calls, _widths=widths)
     calls = with_computed(calls, bad_field_count=F.get(F.array_remove("_widths", width), 0))
     is_ragged = F.isnotnull("bad_field_count")
     return calls.select(
-        *responses.columns,
+        *files.columns,
         F.coalesce("_unreadable", F.when(is_ragged, "row_width")).alias("reason"),
         F.when(~is_ragged, F.array_size("_widths") - 1).cast("bigint").alias("row_count"),
         F.array_position("_widths", F.col("bad_field_count")).alias("bad_row"),

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from hazardlake.functions.columns import ColumnLike, first_match, with_computed
 from hazardlake.functions.text import ISO_DATE, iso_date
 from hazardlake.operators.dedup import greatest_per_key
-from hazardlake.operators.lookups import skew_safe
-from hazardlake.plans.ingestion.calls import last_calls
-from hazardlake.plans.ingestion.fire_payloads import judge_areas, judge_availability, lag_days
+from hazardlake.operators.lookups import as_lookup, skew_safe
+from hazardlake.plans.ingestion.calls import area_calls, last_calls
+from hazardlake.plans.ingestion.fire_payloads import area_fault_message, judge_areas, judge_availability, lag_days
 from hazardlake.plans.ingestion.object_keys import feed_token, is_fire_file
 from hazardlake.sources.inputs import read_input
 from hazardlake.sources.scratch import checkpoint
@@ -75,32 +75,33 @@ def plan_backfill(responses: DataFrame, listing: DataFrame, days: int = MAX_BACK
     return mark_stored(dates, listing).select("data_id", "data_date", "days_back", action.alias("action"))
 
 
-def plan_targets(runs: DataFrame, responses: DataFrame, listing: DataFrame) -> DataFrame:
+def plan_targets(runs: DataFrame, responses: DataFrame, listing: DataFrame, sample: Column | None = None) -> DataFrame:
     """One row per run, feed and target date, with the verdicts on its `availability` and `area` calls.
 
-    A feed without targets keeps one row with a null `data_date`. Bodies are left behind.
+    A feed without targets keeps one row with a null `data_date`. Only the body of a target's last call is judged,
+    and not even that if the date is stored. Bodies are left behind, but for the `sample` of an unsound one.
     """
-    call = ["response_id", "url", "http_status", "reason"]
-    windows = last_calls(judge_availability(responses)).select(
-        "batch_id",
-        "data_id",
-        "min_date",
-        "max_date",
+    call, request = ["response_id", "url", "http_status", "reason"], ["batch_id", "data_id", "data_date"]
+    calls = responses.join(as_lookup(runs.select("batch_id", "started_at", "backfill_days")), "batch_id")
+    windows = last_calls(judge_availability(calls)).select(
+        *("batch_id", "started_at", "data_id", "min_date", "max_date"),
         lag_days().alias("lag_days"),
         F.struct(*call).alias("availability"),
+        F.explode_outer(target_dates("min_date", "max_date", "backfill_days")).alias("data_date"),
     )
-    areas = last_calls(judge_areas(responses)).select(
-        "batch_id",
-        "data_id",
-        iso_date("data_date").alias("data_date"),
-        F.struct(*call, "row_count", "bad_row", "bad_field_count").alias("area"),
+    last_areas = (
+        area_calls(calls)
+        .withColumn("data_date", iso_date("data_date"))
+        .groupBy(request)
+        .agg(F.max("response_id").alias("response_id"))
     )
-    targets = (
-        runs.select("batch_id", "started_at", "backfill_days")
-        .join(windows, "batch_id")
-        .withColumn("data_date", F.explode_outer(target_dates("min_date", "max_date", "backfill_days")))
-    )
-    planned = mark_stored(targets, listing).join(areas, ["batch_id", "data_id", "data_date"], "left")
+    targets = checkpoint(mark_stored(windows, listing).join(last_areas, request, "left"))
+
+    needed = as_lookup(targets.where(~F.col("is_stored")).select("response_id"))
+    rejection = F.struct(area_fault_message().alias("error_message"), F.lit(sample).cast("string").alias("sample"))
+    verdict = F.struct(*call, "requested_at", "row_count", F.when(F.isnotnull("reason"), rejection).alias("rejection"))
+    areas = judge_areas(responses.join(needed, "response_id", "semi")).select("response_id", verdict.alias("area"))
+    planned = targets.join(areas, "response_id", "left").drop("response_id")
     return checkpoint(planned.withColumn("write_error", F.lit(None).cast("string")))
 
 

@@ -5,8 +5,11 @@ repeated after a crash: what is already stored, loaded or logged is left as it i
 """
 
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlake.defaults import SAMPLE_API_KEY
@@ -15,37 +18,57 @@ from hazardlake.functions.times import utc_day
 from hazardlake.operators.lookups import as_lookup
 from hazardlake.plans.ingestion import landing
 from hazardlake.plans.ingestion.calls import availability_calls
-from hazardlake.plans.ingestion.fire_landing import csv_objects, rejection_objects
+from hazardlake.plans.ingestion.fire_landing import as_payloads, csv_objects
 from hazardlake.plans.ingestion.fire_loading import fire_loader
 from hazardlake.plans.ingestion.fire_payloads import LATE_AFTER_DAYS
 from hazardlake.plans.ingestion.fire_planning import clamped_backfill, open_runs, plan_targets, route_targets
 from hazardlake.plans.ingestion.fire_verdicts import COUNTERS, with_verdict
-from hazardlake.plans.ingestion.object_keys import FIRE_SOURCE, RAW_PREFIX, batch_folder
+from hazardlake.plans.ingestion.object_keys import FIRE_SOURCE, RAW_PREFIX, batch_folder, new_batch_id
 from hazardlake.sources.inputs import read_input
 from hazardlake.sources.lake import Lake
-from hazardlake.sources.scratch import checkpoint, materialize
+from hazardlake.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
+# Is told which runs failed, once their good files are loaded.
+Alarm = Callable[[str], object]
 
-def fetch_fires(lake: Lake, runs: DataFrame, responses: DataFrame, listing: DataFrame, secret: str) -> DataFrame:
+_FEEDS_NAMED_IN_ALARM = 20
+
+
+def log_alarm(message: str) -> None:
+    log.error(message)
+
+
+def fetch_fires(lake: Lake, runs: DataFrame, responses: DataFrame, listing: DataFrame | None, secret: str) -> DataFrame:
     """Store or quarantine the replies of the open runs; return the outcome of each run's feeds.
 
-    `listing` holds the `object_key` of files that were stored before this lake kept a manifest.
+    `listing` holds the `object_key` of files that were stored before this lake kept a manifest. If it is None or
+    cannot be read, nothing is fetched: every feed gets an error, logged in `audit/fire_listing_errors`, and the
+    runs stay pending.
     """
-    outcomes = lake.table("audit", "fire_feed_outcomes")
-    runs = open_runs(runs)
+    outcomes, runs, masker = lake.table("audit", "fire_feed_outcomes"), open_runs(runs), Masker(lake.spark, secret)
+
+    def logged() -> DataFrame:
+        return outcomes.read().join(runs, "batch_id", "semi")
+
     pending = runs
     if outcomes.exists():
         with_feeds = availability_calls(responses).select("batch_id").distinct()
         pending = runs.join(with_feeds.subtract(outcomes.read().select("batch_id").distinct()), "batch_id")
-    if not outcomes.exists() or not pending.isEmpty():
-        masker = Masker(lake.spark, secret)
-        targets = plan_targets(pending, responses, _stored_before(lake, pending, listing))
-        routed = _land_targets(lake, targets, responses, masker)
-        outcomes.append(feed_outcomes(routed, masker))
-        _warn_of_late_feeds(routed)
-    return outcomes.read().join(runs, "batch_id", "semi")
+        if pending.isEmpty():
+            return logged()
+
+    targets = None if listing is None else _plan(lake, pending, responses, listing, masker)
+    if targets is None:
+        refused = lake.table("audit", "fire_listing_errors").log(_refusals(pending, responses, masker))
+        return refused.unionByName(logged()) if outcomes.exists() else refused
+    lateness = Observation()
+    summed = feed_outcomes(_land_targets(lake, targets, responses, masker), masker)
+    outcomes.append(summed.observe(lateness, F.max("lag_days").alias("days")))
+    if (days := lateness.get["days"] or 0) > LATE_AFTER_DAYS:
+        log.warning("Fire feeds are up to %d days behind; see is_late in audit/fire_feed_outcomes", days)
+    return logged()
 
 
 def feed_outcomes(routed: DataFrame, masker: Masker) -> DataFrame:
@@ -86,24 +109,33 @@ def batch_summaries(runs: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
-def ingest_fires(lake: Lake, runs: DataFrame, responses: DataFrame, listing: DataFrame, secret: str) -> DataFrame:
+def ingest_fires(
+    lake: Lake, runs: DataFrame, responses: DataFrame, listing: DataFrame | None, secret: str, alarm: Alarm = log_alarm
+) -> DataFrame:
     """Fetch, load and verify all open runs, and log a summary of each. A failed run keeps its good files."""
     outcomes = fetch_fires(lake, runs, responses, listing, secret)
     files, loader = landing.stored_files(lake, FIRE_SOURCE), fire_loader(lake)
     loader.load(files)
 
     runs = open_runs(runs)
-    loaded = loader.table.read_partitions(files.join(runs, "batch_id", "semi").select("ingest_date"))
-    verified = with_verdict(batch_summaries(runs, outcomes), loaded)
-    summaries = lake.table("audit", "fire_run_summaries")
-    logged = summaries.draft(verified.withColumn("verified_at", F.current_timestamp()))
-    summaries.commit(logged)
-    return summaries.read_draft(logged)
-
-
-def read_fire_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The runs, their replies and the raw listing, in the order that `ingest_fires` takes them."""
-    return [read_input(spark, data_dir, name) for name in ("ingest_runs", "fire_responses", "raw_objects")]
+    days = files.join(runs, "batch_id", "semi").select(F.col("ingest_date").alias("_batch_date"))
+    verified = with_verdict(batch_summaries(runs, outcomes), loader.table.locate(near=days))
+    attempt = {"attempt_id": F.lit(new_batch_id(FIRE_SOURCE)), "verified_at": F.current_timestamp()}
+    failures = Observation()
+    verified = verified.withColumns(attempt).observe(failures, F.count_if(F.col("verdict") == "failed").alias("runs"))
+    summaries = lake.table("audit", "fire_run_summaries").log(verified)
+    if failures.get["runs"]:
+        alarm(f"Failed fire runs: {failures.get['runs']}, see audit/fire_run_summaries. {_bad_feeds(outcomes)}")
+    return summaries
+
+
+def read_fire_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """The runs, their replies and the raw listing (None if absent), in the order that `ingest_fires` takes them."""
+    runs, responses = read_input(spark, data_dir, "ingest_runs"), read_input(spark, data_dir, "fire_responses")
+    try:
+        return runs, responses, read_input(spark, data_dir, "raw_objects")
+    except AnalysisException:
+        return runs, responses, None
 
 
 def fire_fetch_and_validate(
@@ -117,29 +149,63 @@ def fire_fetch_and_validate(
 
 
 def fire_ingest_batch(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, secret: str = SAMPLE_API_KEY
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    *,
+    secret: str = SAMPLE_API_KEY,
+    alarm: Alarm = log_alarm,
 ) -> DataFrame:
     """Run the whole fire ingestion for every open run and give each its verdict."""
-    summaries = ingest_fires(Lake(spark, lake_dir), *read_fire_inputs(spark, data_dir), secret)
+    summaries = ingest_fires(Lake(spark, lake_dir), *read_fire_inputs(spark, data_dir), secret, alarm)
     return summaries.select(
         "batch_id", "ingest_date", "feed_count", *COUNTERS, "row_count", "satellite_count", "verdict"
     )
 
 
-def _stored_before(lake: Lake, runs: DataFrame, listing: DataFrame) -> DataFrame:
-    """Files that an interrupted attempt at these very runs wrote do not make the runs skip their dates."""
+def _plan(lake: Lake, runs: DataFrame, responses: DataFrame, listing: DataFrame, masker: Masker) -> DataFrame | None:
+    """The runs' targets, or None if the listing is what keeps them from being planned."""
     keys = listing.select("object_key")
-    if not lake.table("manifest", FIRE_SOURCE).exists():
-        return keys
-    return keys.union(landing.stored_files(lake, FIRE_SOURCE).join(runs, "batch_id", "anti").select("object_key"))
+    # Files that an interrupted attempt at these very runs wrote do not make the runs skip their dates.
+    own = landing.stored_files(lake, FIRE_SOURCE).join(runs, "batch_id", "anti").select("object_key")
+    try:
+        return plan_targets(runs, responses, keys.union(own), masker.sample("body"))
+    except (PySparkException, Py4JJavaError):
+        if _is_readable(keys):
+            raise
+        return None
+
+
+def _is_readable(rows: DataFrame) -> bool:
+    try:
+        rows.write.format("noop").mode("append").save()
+    except (PySparkException, Py4JJavaError):
+        return False
+    return True
+
+
+def _refusals(runs: DataFrame, responses: DataFrame, masker: Masker) -> DataFrame:
+    """The outcomes of feeds whose stored dates are unknown: one error each, unless their availability is one."""
+    targets = plan_targets(runs, availability_calls(responses), runs.limit(0).select(F.lit("").alias("object_key")))
+    outcomes = feed_outcomes(targets.withColumn("outcome", F.lit(None).cast("string")), masker)
+    errors = F.when(F.col("error_count") > 0, F.col("errors")).otherwise(F.lit(["the raw listing cannot be read"]))
+    return outcomes.withColumns({"errors": errors, "error_count": F.lit(1).cast("bigint"), "status": F.lit("error")})
 
 
 def _land_targets(lake: Lake, targets: DataFrame, responses: DataFrame, masker: Masker) -> DataFrame:
-    """Write what the routing calls for. A failed write frees its date for a later run, so route again."""
+    """Write what the routing calls for. A failed write frees its date for a later run, so route again.
+
+    The verdicts are brought to the bodies, which need not move unless the files are very many. Quarantine records
+    are made from the verdicts alone.
+    """
     while True:
-        routed = materialize(route_targets(targets))
-        written = csv_objects(_calls_with_outcome(routed, responses, "written"))
-        rejected = rejection_objects(_calls_with_outcome(routed, responses, "quarantined"), masker)
+        routed = checkpoint(route_targets(targets))
+        sound = routed.where(F.col("outcome") == "written").select("area.response_id", "area.row_count")
+        unsound = routed.where(F.col("outcome") == "quarantined").select(
+            "batch_id", "data_id", F.col("data_date").cast("string"), "area.*", "area.rejection.*"
+        )
+        written = csv_objects(responses.join(as_lookup(sound), "response_id"))
+        rejected = landing.quarantine_objects(as_payloads(unsound), masker)
         receipts = landing.store_objects(lake, FIRE_SOURCE, written.unionByName(rejected))
         failed = receipts.where(F.isnotnull("write_error")).select("response_id", F.col("write_error").alias("_new"))
         if failed.isEmpty():
@@ -149,12 +215,6 @@ def _land_targets(lake: Lake, targets: DataFrame, responses: DataFrame, masker:
         targets = checkpoint(marked.select(*targets.columns))
 
 
-def _calls_with_outcome(routed: DataFrame, responses: DataFrame, outcome: str) -> DataFrame:
-    """Bring the verdicts to the bodies, so that the bodies need not move unless the files are very many."""
-    verdicts = routed.where(F.col("outcome") == outcome).select("area.*").drop("url", "http_status")
-    return responses.join(as_lookup(verdicts), "response_id")
-
-
 def _error_message() -> Column:
     def failure(call: Column) -> Column:
         status = F.coalesce(F.concat(F.lit("HTTP "), call["http_status"].cast("string")), F.lit("no reply"))
@@ -170,7 +230,8 @@ def _error_message() -> Column:
     ).otherwise(F.concat_ws(": ", F.col("data_date").cast("string"), of_target))
 
 
-def _warn_of_late_feeds(routed: DataFrame) -> None:
-    worst = routed.where(F.col("lag_days") > LATE_AFTER_DAYS).agg(F.max("lag_days")).first()[0]
-    if worst:
-        log.warning("Fire feeds are up to %d days behind; see is_late in audit/fire_feed_outcomes", worst)
+def _bad_feeds(outcomes: DataFrame) -> str:
+    troubled = outcomes.where(F.col("error_count") + F.col("quarantined_count") > 0).select("data_id").distinct()
+    names = [row["data_id"] for row in troubled.orderBy("data_id").take(_FEEDS_NAMED_IN_ALARM + 1)]
+    more = " and more in audit/fire_feed_outcomes" if names[_FEEDS_NAMED_IN_ALARM:] else ""
+    return f"Bad feeds: {', '.join(names[:_FEEDS_NAMED_IN_ALARM]) or 'none'}{more}"

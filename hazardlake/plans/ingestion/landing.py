@@ -1,11 +1,11 @@
 """Landing payloads of any source in the raw store, with a manifest of what was written.
 
 A payload row has `response_id`, `source_system`, `batch_id`, `ingest_date`, `subject` (the feed or
-series as the call spelled it), `name` (its stem in keys) and `page_no`.
+series as Bronze is to name it), `name` (its stem in keys) and `page_no`.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 from hazardlake.functions.columns import ColumnLike, as_column
 from hazardlake.functions.masking import Masker
 from hazardlake.operators.checks import CheckFailed, row_as_json
-from hazardlake.operators.lookups import skew_safe
+from hazardlake.operators.dedup import repeated_keys
+from hazardlake.operators.lookups import as_lookup, skew_safe, stored_lookup
 from hazardlake.plans.ingestion.object_keys import PAYLOAD_ERROR, QUARANTINE_PREFIX, paged_name, quarantine_key
 from hazardlake.sources.lake import Lake
 from hazardlake.sources.objects import KEY_TAKEN
@@ -32,6 +33,11 @@ OBJECT_COLUMNS = (
     "content",
 )
 
+MANIFEST = """
+    object_key string, response_id bigint, source_system string, batch_id string, ingest_date date, subject string,
+    record_count bigint, metadata map<string, string>, stored_path string, size_bytes bigint, etag string,
+    write_error string, written_at timestamp"""
+
 QUARANTINE_RECORD = """
     response_id bigint, object_key string, source string, name string, page int, batch_id string,
     ingest_date date, rejected_at timestamp, error_type string, error_message string,
@@ -47,16 +53,32 @@ def store_objects(lake: Lake, manifest_name: str, objects: DataFrame) -> DataFra
 
     A failed write stops nothing: its receipt has a `write_error`, and a later call tries it again.
     """
-    manifest = lake.table("manifest", manifest_name)
     objects = unlisted(lake, manifest_name, objects)
     # A record from an interrupted run differs only in its rejection time, and stands.
     was_recorded = _is_quarantine_record() & F.col("write_error").eqNullSafe(KEY_TAKEN)
-    receipts = lake.raw.put(objects.select(*OBJECT_COLUMNS)).withColumns(
+    receipts = lake.raw.put(objects).withColumns(
         {"write_error": F.when(~was_recorded, F.col("write_error")), "written_at": F.current_timestamp()}
     )
-    draft = manifest.draft(receipts)
-    manifest.commit(draft)
-    return manifest.read_draft(draft)
+    return lake.table("manifest", manifest_name).log(receipts)
+
+
+def first_per_key(
+    lake: Lake, manifest_name: str, calls: DataFrame, key: Column, as_objects: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The objects to store: for each key that is still free, that of the least `response_id` which gives one.
+
+    `as_objects` judges calls and makes objects of those that may be stored. Winners are chosen on ids and keys, so
+    no body is shuffled for it, and only the bodies of contested keys are judged twice.
+    """
+    claims = calls.select("response_id", key.alias("object_key"))
+    free = unlisted(lake, manifest_name, claims)
+    contested = free.join(skew_safe(repeated_keys(free, ["object_key"])), "object_key", "semi")
+    rivals = stored_lookup(contested.select("response_id"))
+    storable = as_objects(calls.join(rivals, "response_id", "semi"))
+    passed_over = rivals.exceptAll(storable.groupBy("object_key").agg(F.min("response_id")).drop("object_key"))
+    if free is not claims:
+        passed_over = passed_over.union(claims.subtract(free).select("response_id"))
+    return as_objects(calls.join(stored_lookup(passed_over), "response_id", "anti"))
 
 
 def store_all(lake: Lake, manifest_name: str, objects: DataFrame) -> None:
@@ -74,14 +96,17 @@ def require_written(receipts: DataFrame) -> None:
 
 def stored_objects(lake: Lake, manifest_name: str) -> DataFrame:
     """One row per object that was stored, with its size, digest and metadata."""
-    return lake.read("manifest", manifest_name).where(F.col("write_error").isNull()).drop("write_error")
+    manifest = lake.table("manifest", manifest_name)
+    receipts = manifest.read() if manifest.exists() else lake.spark.createDataFrame([], MANIFEST).limit(0)
+    return receipts.where(F.col("write_error").isNull()).drop("write_error")
 
 
 def unlisted(lake: Lake, manifest_name: str, objects: DataFrame) -> DataFrame:
     """The objects whose key the manifest does not list as stored."""
     if not lake.table("manifest", manifest_name).exists():
         return objects
-    return objects.join(stored_objects(lake, manifest_name), "object_key", "anti")
+    listed = as_lookup(stored_objects(lake, manifest_name).select("object_key"))
+    return objects.join(listed, "object_key", "anti").select(objects.columns)
 
 
 def stored_files(lake: Lake, manifest_name: str) -> DataFrame:
@@ -143,34 +168,37 @@ def rejection_key() -> Column:
     return quarantine_key(paged_name("name", "page_no"), F.lit(PAYLOAD_ERROR))
 
 
+def with_samples(rejected: DataFrame, masker: Masker) -> DataFrame:
+    """Compute rejected payloads now, with a masked `sample` in the place of each `body`."""
+    payload = ["response_id", "source_system", "batch_id", "ingest_date", "subject", "name", "page_no"]
+    return checkpoint(rejected.select(*payload, "error_message", "url", masker.sample("body").alias("sample")))
+
+
 def quarantine_objects(rejected: DataFrame, masker: Masker) -> DataFrame:
-    """One JSON record per rejected payload: its `error_message`, masked `url` and a sample of its `body`.
+    """One JSON record per rejected payload: its `error_message`, masked `url` and the `sample` of its body.
 
-    Payloads that claim one key are all kept: the later ones lie beside it, with their `response_id`
-    appended to the key.
+    Payloads that claim one key are all kept: the least `response_id` gets the key, and the others lie beside it
+    with their id before the extension.
     """
-    records = checkpoint(
-        rejected.withColumns(
-            {
-                "object_key": rejection_key(),
-                "source": F.col("source_system"),
-                "page": F.col("page_no"),
-                "rejected_at": F.current_timestamp(),
-                "error_type": F.lit(PAYLOAD_ERROR),
-                "error_message": masker.mask("error_message"),
-                "raw_data": F.struct(masker.sample("body").alias("sample")),
-                "response_metadata": F.struct(masker.mask("url").alias("url")),
-                "record_count": F.lit(None).cast("bigint"),
-                "metadata": rejection_metadata(),
-            }
-        )
-        .withColumn("content", row_as_json(StructType.fromDDL(QUARANTINE_RECORD).names).cast("binary"))
-        .select(*OBJECT_COLUMNS)
+    claims = rejected.withColumn("object_key", rejection_key())
+    owners = claims.groupBy("object_key").agg(F.min("response_id").alias("_owner"))
+    beside = F.regexp_replace("object_key", r"\.json\z", F.format_string("_%d.json", "response_id"))
+    records = claims.join(skew_safe(owners), "object_key").withColumns(
+        {
+            "object_key": F.when(F.col("response_id") == F.col("_owner"), F.col("object_key")).otherwise(beside),
+            "source": F.col("source_system"),
+            "page": F.col("page_no"),
+            "rejected_at": F.current_timestamp(),
+            "error_type": F.lit(PAYLOAD_ERROR),
+            "error_message": masker.mask("error_message"),
+            "raw_data": F.struct("sample"),
+            "response_metadata": F.struct(masker.mask("url").alias("url")),
+            "record_count": F.lit(None).cast("bigint"),
+            "metadata": rejection_metadata(),
+        }
     )
-    owners = records.groupBy("object_key").agg(F.min("response_id").alias("_owner"))
-    suffix = F.when(F.col("response_id") != F.col("_owner"), F.col("response_id"))
-    stored_key = F.concat_ws(".", "object_key", suffix)
-    return records.join(skew_safe(owners), "object_key").withColumn("object_key", stored_key).drop("_owner")
+    content = row_as_json(StructType.fromDDL(QUARANTINE_RECORD).names).cast("binary")
+    return records.withColumn("content", content).select(*OBJECT_COLUMNS)
 
 
 def read_quarantine_records(lake: Lake, manifest_name: str) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlake.functions.columns import ColumnLike, as_column, with_computed
+from hazardlake.functions.json_lines import array_as_lines
 from hazardlake.functions.text import is_blank, token
 from hazardlake.functions.times import utc_day
-from hazardlake.operators.dedup import least_per_key
 from hazardlake.plans.ingestion import landing
 from hazardlake.plans.ingestion.calls import is_answered
 from hazardlake.plans.ingestion.object_keys import paged_name, raw_key
@@ -19,20 +19,18 @@ _ARCHIVE = "page_archive"
 
 def page_payloads(pages: DataFrame) -> DataFrame:
     """The answered pages, judged and described as payloads for landing."""
-    return judge_pages(pages.where(is_answered())).withColumns(
-        {"ingest_date": utc_day("requested_at"), "subject": F.col("series_id"), "name": token("series_id")}
-    )
+    return judge_pages(_described(pages))
 
 
 def with_ndjson_object(payloads: DataFrame, stem: Column) -> DataFrame:
-    """Add the raw object of each sound page. An empty page gives an empty file."""
+    """Add the raw object of each sound page. Each record keeps its own text; an empty page gives an empty file."""
     counted = payloads.withColumn("record_count", F.array_size("records").cast("bigint"))
     notes = {**landing.payload_metadata(), "record_count": "record_count"}
     return counted.withColumns(
         {
             "object_key": raw_key(stem, "ndjson"),
             "metadata": landing.metadata(notes, F.col("extra_metadata")),
-            "content": F.array_join(F.transform("records", lambda each: F.to_json(each)), "\n").cast("binary"),
+            "content": array_as_lines(F.when(F.isnull("error_message"), F.col("body")), "records").cast("binary"),
         }
     )
 
@@ -55,9 +53,14 @@ def page_manifest(pages: DataFrame) -> DataFrame:
 
 def archive_pages(lake: Lake, pages: DataFrame) -> DataFrame:
     """Store one object per series, batch and page number, the first sound reply winning; return the manifest."""
-    sound = page_payloads(pages.where(_can_be_named())).where(F.isnull("error_message"))
-    objects = with_ndjson_object(sound, paged_name("name", "page_no")).select(*landing.OBJECT_COLUMNS)
-    landing.store_all(lake, _ARCHIVE, least_per_key(objects, ["object_key"], ["response_id"]))
+    stem = paged_name("name", "page_no")
+
+    def as_objects(calls: DataFrame) -> DataFrame:
+        sound = judge_pages(calls).where(F.isnull("error_message"))
+        return with_ndjson_object(sound, stem).select(*landing.OBJECT_COLUMNS)
+
+    calls = _described(pages.where(_can_be_named()))
+    landing.store_all(lake, _ARCHIVE, landing.first_per_key(lake, _ARCHIVE, calls, raw_key(stem, "ndjson"), as_objects))
     return landing.stored_files(lake, _ARCHIVE)
 
 
@@ -88,5 +91,11 @@ def ndjson_page_sink(spark: SparkSession, data_dir: str, lake_dir: str | None =
     )
 
 
+def _described(pages: DataFrame) -> DataFrame:
+    return pages.where(is_answered()).withColumns(
+        {"ingest_date": utc_day("requested_at"), "subject": F.col("series_id"), "name": token("series_id")}
+    )
+
+
 def _can_be_named() -> Column:
     return ~is_blank("series_id") & (F.isnull("page_no") | (F.col("page_no") >= 0))

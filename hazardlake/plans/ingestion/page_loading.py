@@ -27,7 +27,9 @@ def ingest_pages(lake: Lake, pages: DataFrame, source: PagedSource, secret: str)
     payloads = page_payloads(pages.where(F.col("source_system") == source.name))
     stem = F.format_string("%s_call_%d", paged_name("name", "page_no"), "response_id")
     sound = with_ndjson_object(payloads.where(F.isnull("error_message")), stem)
-    unsound = landing.quarantine_objects(payloads.where(F.isnotnull("error_message")), Masker(lake.spark, secret))
+    masker = Masker(lake.spark, secret)
+    rejected = landing.with_samples(payloads.where(F.isnotnull("error_message")), masker)
+    unsound = landing.quarantine_objects(rejected, masker)
     landing.store_all(lake, source.name, sound.select(*landing.OBJECT_COLUMNS).unionByName(unsound))
     loader = BronzeLoader(lake, source.name, partial(parse_ndjson_files, source=source))
     return loader.load(landing.stored_files(lake, source.name))

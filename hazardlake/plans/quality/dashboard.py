@@ -82,7 +82,7 @@ def freshness(seen: DataFrame, as_of: datetime, sla_hours: Mapping[str, int] = S
     now = instant(as_of)
     expected = seen.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(sla_hours))).alias("source"))
     newest = (
-        union_all([seen.where((F.col("arrived_at") <= now) & (F.col("event_time") <= now)), expected])
+        union_all([seen.where(F.col("event_time") <= now), expected])
         .groupingSets([["source"], ["source", "entity_id"]], "source", "entity_id")
         .agg(F.max("event_time").alias("newest_event_time"), (F.grouping("entity_id") == 1).alias("is_source"))
         .where(F.col("is_source") | F.isnotnull("entity_id"))
@@ -127,7 +127,8 @@ def quality_summary(spark: SparkSession, data_dir: str, lake_dir: str | None = N
 
 def freshness_sla(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Tell whether each source, fire feed and station is as fresh as promised."""
-    return freshness(sightings(read_input(spark, data_dir, "fire_bronze"), read_landed_feeds(spark, data_dir)), as_of)
+    seen = sightings(read_input(spark, data_dir, "fire_bronze"), read_landed_feeds(spark, data_dir))
+    return freshness(seen.where(F.col("arrived_at") <= instant(as_of)), as_of)
 
 
 def approx_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:

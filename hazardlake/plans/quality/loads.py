@@ -61,15 +61,18 @@ def repeated_detections(bronze: DataFrame) -> DataFrame:
     )
 
 
-def status_per_feed(runs: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Each feed's number of runs and failures, the state of its latest run, and its last success."""
+def run_statuses(runs: DataFrame, bronze: DataFrame) -> DataFrame:
+    """The closed runs with their verdict and a `status`: running, failed or success."""
     status = first_match(
         {"running": F.isnull("finished_at"), "failed": F.col("verdict") == "failed"}, otherwise="success"
     )
+    return with_verdict(closed_runs(runs), bronze).withColumn("status", status)
+
+
+def status_per_feed(runs: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Each feed's number of runs and failures, the state of its latest run, and its last success."""
     feeds = F.array_distinct(F.array_compact("outcomes.data_id"))
-    runs_of_feeds = with_verdict(closed_runs(runs), bronze).select(
-        F.explode(feeds).alias("data_id"), "batch_id", "started_at", "finished_at", status.alias("status")
-    )
+    runs_of_feeds = run_statuses(runs, bronze).withColumn("data_id", F.explode(feeds))
     latest = F.max(F.struct("started_at", "batch_id", "status"))
     return runs_of_feeds.groupBy("data_id").agg(
         F.count("*").alias("run_count"),

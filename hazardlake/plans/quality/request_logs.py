@@ -66,6 +66,11 @@ def redact_texts(texts: DataFrame, secret: str) -> DataFrame:
     return scrubbed.where(F.col("occurrences") > 0).drop("text")
 
 
+def fire_api() -> Column:
+    """The name under which `api_health` reports a call to the fire source."""
+    return F.concat(F.lit(f"{FIRE_SOURCE}/"), "endpoint")
+
+
 def api_health(calls: DataFrame) -> DataFrame:
     """Errors, latency and last success per `api` and day.
 
@@ -115,7 +120,7 @@ def source_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report response time, error rate and last success of each source endpoint, day by day."""
     responses, pages = _read_calls(spark, data_dir)
     call = ("requested_at", "http_status", "latency_ms")
-    fire_calls = responses.select(F.concat(F.lit(f"{FIRE_SOURCE}/"), "endpoint").alias("api"), *call)
+    fire_calls = responses.select(fire_api().alias("api"), *call)
     return api_health(fire_calls.union(pages.select("source_system", *call)))
 
 

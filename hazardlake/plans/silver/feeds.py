@@ -6,21 +6,19 @@ with one natural key the newest stays, so a broken revision never hides a good o
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hazardlake.functions.columns import finite, holds, union_all
+from hazardlake.functions.columns import finite, holds
 from hazardlake.functions.geo import grid_cell, is_located
 from hazardlake.functions.text import number, tidy
 from hazardlake.functions.times import utc_day
 from hazardlake.operators.checks import row_as_json
 from hazardlake.operators.dedup import greatest_per_key
-from hazardlake.operators.merge import IS_INCOMING, upsert
-from hazardlake.plans.silver.validity import EVENT_DAY, publish_split, rejected_rows, valid_rows
-from hazardlake.sources.inputs import read_input
-from hazardlake.sources.lake import Lake
+from hazardlake.plans.silver.validity import EVENT_DAY, rejected_rows, valid_rows
+from hazardlake.sources.inputs import SCHEMAS, read_input
 
 # What each kind of station measures, the alert levels in rising order, and the stations' "no value".
 STATION_METRICS = {"gauge": ("gauge_height", "discharge"), "buoy": ("wave_height", "pressure")}
@@ -28,6 +26,7 @@ ALERT_LEVELS = ("green", "orange", "red")
 MISSING_READING = -999999
 
 ARRIVAL_ORDER = ("arrived_at", "message_id")
+STREAM_LINEAGE = ("_batch_id", "_source_system", "_source_file")
 
 _LOWER_CASE = ("metric", "event_type", "alert_level")
 
@@ -45,8 +44,8 @@ class Feed:
     """How one feed is staged.
 
     `sources` are its producers on the message stream. A row without its `measure` is incomplete but
-    valid. `category` names a column and its allowed values, `derived` gives the columns that Silver
-    adds, and large feeds are stored by day.
+    valid. `category` names a column and its allowed values, and `derived` gives the columns that
+    Silver adds.
     """
 
     table_name: str
@@ -58,7 +57,10 @@ class Feed:
     measure: str
     category: tuple[str, tuple[str, ...]] | None = None
     derived: Callable[[], dict[str, Column]] = dict
-    partition_by: str | None = None
+
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromDDL(SCHEMAS[self.table_name])
 
 
 POSITIONS = Feed(
@@ -69,7 +71,6 @@ POSITIONS = Feed(
     time_column="observed_at",
     key=("observed_at", "vessel_id"),
     measure="speed_knots",
-    partition_by=EVENT_DAY,
 )
 QUAKES = Feed(
     table_name="quake_reports",
@@ -90,7 +91,6 @@ READINGS = Feed(
     measure="value",
     category=("metric", STATION_METRICS["gauge"] + STATION_METRICS["buoy"]),
     derived=_reading_columns,
-    partition_by=EVENT_DAY,
 )
 UPDATES = Feed(
     table_name="disaster_updates",
@@ -151,96 +151,37 @@ def read_clean(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return clean_messages(read_input(spark, data_dir, feed.table_name), feed)
 
 
-def rejected_messages(messages: DataFrame, feed: Feed) -> DataFrame:
-    """Each invalid message once, whole as JSON, in columns that are the same for all feeds."""
-    return (
-        rejected_rows(messages, message_faults(feed))
-        .select(
-            F.lit(feed.table_name).alias("table_name"),
-            "message_id",
-            "arrived_at",
-            F.upper(tidy(feed.id_column)).alias("entity_id"),
-            "rejection_reason",
-            "rejection_timestamp",
-            row_as_json(messages.columns).alias("rejected_row"),
-        )
-        .distinct()
-    )
-
-
-def quake_catalogue(reports: DataFrame) -> DataFrame:
-    """The clean quakes, each with its `report_count` and `first_arrived_at`."""
-    valid = valid_messages(reports, QUAKES)
-    described = [name for name in valid.columns if name not in ("event_id", *ARRIVAL_ORDER)]
-    catalogue = valid.groupBy("event_id").agg(
-        F.max(F.struct(*ARRIVAL_ORDER, *described)).alias("newest"),
-        F.count_distinct("message_id").alias("report_count"),
-        F.min("arrived_at").alias("first_arrived_at"),
-    )
-    return catalogue.select("event_id", "newest.*", "report_count", "first_arrived_at")
-
-
-def publish_feed(lake: Lake, landed: DataFrame, feed: Feed) -> DataFrame:
-    """Rebuild a feed's Silver and quarantine tables; return the Silver table.
-
-    They are built from the `landed` messages and from what the stream has put into the lake's Bronze.
-    """
-    streamed = (lake.table("bronze", source) for source in feed.sources)
-    messages = union_all([landed, *(table.read().select(landed.columns) for table in streamed if table.exists())])
-    clean = quake_catalogue(messages) if feed is QUAKES else clean_messages(messages, feed)
-    return publish_split(lake, feed.silver_name, clean, rejected_messages(messages, feed), feed.partition_by)[0]
-
-
-def merge_feed(lake: Lake, messages: DataFrame, feed: Feed, tag: str = "") -> None:
-    """Fold messages into a feed's Silver table, however late or often they come."""
-    if feed is QUAKES:
-        raise ValueError("The quake catalogue counts distinct reports, so it is rebuilt rather than merged")
-    table = lake.table("silver", feed.silver_name, feed.partition_by)
-    newest = partial(greatest_per_key, keys=feed.key, order=[*ARRIVAL_ORDER, IS_INCOMING])
-    upsert(table, valid_messages(messages, feed), feed.key, newest, tag)
-
-
-def silver_earthquakes(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Stage the earthquakes: one row per event, from its newest valid revision."""
-    return _stage(spark, data_dir, lake_dir, QUAKES).select(
-        *("event_id", "event_ts", "lat", "lon", "magnitude", "depth_km", "cell"),
-        *("message_id", "report_count", "first_arrived_at"),
-    )
-
+def with_lineage(messages: DataFrame, feed: Feed) -> DataFrame:
+    """The feed's own columns and `STREAM_LINEAGE`, which is null for messages that did not come by the stream."""
+    absent = {name: F.lit(None).cast("string") for name in STREAM_LINEAGE if name not in messages.columns}
+    return messages.withColumns(absent).select(*feed.schema.names, *STREAM_LINEAGE)
 
-def silver_vessel_positions(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Stage the vessel positions: one row per vessel and moment, impossible reports set aside."""
-    return _stage(spark, data_dir, lake_dir, POSITIONS).select(
-        "vessel_id", "observed_at", "vessel_name", "lat", "lon", "speed_knots", "cell", "message_id"
-    )
 
-
-def silver_station_readings(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Stage the gauge and buoy readings: repeats of overlapping polls removed, markers turned into nulls."""
-    return _stage(spark, data_dir, lake_dir, READINGS).select(
-        *READINGS.key, "station_kind", "value", "lat", "lon", "cell", "message_id"
-    )
+def common_columns(feed: Feed) -> list[Column]:
+    """What tidy rows of all feeds say, under the same names. The measure of an alert is its magnitude."""
+    return [
+        F.col(feed.id_column).alias("entity_id"),
+        (F.col("metric") if "metric" in feed.key else F.lit(None).cast("string")).alias("metric"),
+        F.col(feed.time_column).alias("event_time"),
+        F.col("lat"),
+        F.col("lon"),
+        F.col("magnitude" if feed is UPDATES else feed.measure).alias("measure"),
+    ]
 
 
-def silver_disaster_updates(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Stage the disaster alerts: each update once, however often the polls listed it."""
-    return _stage(spark, data_dir, lake_dir, UPDATES).select(
-        *("event_id", "updated_at", "event_type", "alert_level", "event_ts", "lat", "lon", "cell"),
-        *("country", "magnitude", "is_active", "summary", "message_id"),
+def rejected_messages(messages: DataFrame, feed: Feed) -> DataFrame:
+    """The invalid messages, whole as JSON and with their lineage, in columns that are the same for all feeds."""
+    rows = with_lineage(messages, feed).withColumn("rejected_row", row_as_json(feed.schema.names))
+    rejected = tidy_messages(rejected_rows(rows, message_faults(feed)), feed).withColumns(feed.derived())
+    return rejected.select(
+        F.lit(feed.table_name).alias("table_name"),
+        *("message_id", "arrived_at", *common_columns(feed)),
+        F.isnotnull("_batch_id").alias("is_streamed"),
+        *(F.col(name).alias(name.removeprefix("_")) for name in STREAM_LINEAGE),
+        *("rejection_reason", "rejection_timestamp", "rejected_row"),
     )
 
 
-def feed_semantic_quarantine(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Collect the invalid messages of all live feeds in one table, each with every rule it breaks."""
-    rejected = union_all(rejected_messages(read_input(spark, data_dir, feed.table_name), feed) for feed in FEEDS)
-    written = Lake(spark, lake_dir).publish("quarantine", "live_feeds", rejected)
-    return written.drop("rejection_timestamp", "rejected_row")
-
-
-def _stage(spark: SparkSession, data_dir: str, lake_dir: str | None, feed: Feed) -> DataFrame:
-    return publish_feed(Lake(spark, lake_dir), read_input(spark, data_dir, feed.table_name), feed)
-
-
 def _tidy_and_valid(messages: DataFrame, feed: Feed) -> DataFrame:
     return tidy_messages(valid_rows(messages, message_faults(feed)), feed)
 

@@ -9,11 +9,13 @@ from hazardlake.functions.columns import holds, with_computed
 from hazardlake.functions.geo import grid_cell, is_located
 from hazardlake.functions.text import iso_date, number, tidy
 from hazardlake.functions.times import MINUTE, micros, utc_day, utc_midnight
+from hazardlake.operators.concurrency import run_together
 from hazardlake.operators.dedup import greatest_per_key
 from hazardlake.operators.merge import upsert
 from hazardlake.plans.silver.validity import EVENT_DAY, publish_split, rejected_rows, valid_rows
 from hazardlake.sources.inputs import FIRE_COLUMNS, read_input
 from hazardlake.sources.lake import Lake
+from hazardlake.sources.tables import Mark
 
 # The source's satellite codes and its confidence classes: low, nominal, high.
 SATELLITES = ("N", "N20", "N21")
@@ -25,7 +27,8 @@ CATEGORIES = ("satellite", "instrument", "confidence", "version", "daynight")
 MEASURES = ("bright_ti4", "bright_ti5", "scan", "track", "frp")
 
 # Of several rows for one detection, the greatest in this order wins.
-_PRECEDENCE = ("_ingested_at", *FIRE_COLUMNS, "_batch_id", "_source_file")
+_PRECEDENCE = ("_ingested_at", *FIRE_COLUMNS, "_batch_id", "_source_file", "_source_system")
+_ORIGIN = ("source_system", "source_file", "batch_id")
 
 
 def with_place_and_time(bronze: DataFrame) -> DataFrame:
@@ -65,8 +68,9 @@ def valid_detections(bronze: DataFrame) -> DataFrame:
 
 
 def rejected_detections(bronze: DataFrame) -> DataFrame:
-    """The invalid Bronze rows, whole, with every rule they break."""
-    return rejected_rows(with_place_and_time(bronze), detection_faults()).drop("lat", "lon", "detected_at")
+    """The invalid Bronze rows, whole, with every rule they break and their origin named as in all quarantines."""
+    rejected = rejected_rows(with_place_and_time(bronze), detection_faults()).drop("lat", "lon", "detected_at")
+    return rejected.withColumns({name: F.col(f"_{name}") for name in _ORIGIN})
 
 
 def clean_detections(bronze: DataFrame) -> DataFrame:
@@ -84,9 +88,23 @@ def publish_detections(lake: Lake, bronze: DataFrame) -> DataFrame:
     return publish_split(lake, "fires", stored, rejected_detections(bronze), EVENT_DAY)[0]
 
 
-def merge_detections(lake: Lake, bronze_increment: DataFrame) -> None:
+def merge_detections(lake: Lake, bronze_increment: DataFrame, mark: Mark | None = None) -> None:
     """Fold Bronze rows into `silver/fires`. Increments may come in any order and any number of times."""
-    upsert(lake.table("silver", "fires", EVENT_DAY), _as_stored(bronze_increment), DETECTION_KEY, _resolve_stored)
+    table = lake.table("silver", "fires", EVENT_DAY)
+    upsert(table, _as_stored(bronze_increment), DETECTION_KEY, _resolve_stored, mark)
+
+
+def merge_loaded_fires(lake: Lake) -> None:
+    """Bring `silver/fires` and `quarantine/fires` up to date with the lake's Bronze. Earlier loads are not read."""
+    bronze, silver, quarantine = (lake.table(layer, "fires") for layer in ("bronze", "silver", "quarantine"))
+    rows, mark = bronze.news_for(quarantine)
+    # A quarantine that has not followed Bronze so far gets all its rows, so it starts afresh.
+    set_aside = quarantine.replace if quarantine.progress(mark.writer) is None else quarantine.append
+    run_together(
+        lake.spark,
+        lambda: merge_detections(lake, *bronze.news_for(silver)),
+        lambda: set_aside(rejected_detections(rows), mark),
+    )
 
 
 def silver_fires(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -104,7 +122,7 @@ def fire_semantic_quarantine(spark: SparkSession, data_dir: str, lake_dir: str |
         Lake(spark, lake_dir), "fire_rows", valid_detections(bronze), rejected_detections(bronze)
     )
     return rejected.select(
-        *(F.col(f"_{name}").alias(name) for name in ("source_system", "source_file", "batch_id")),
+        *_ORIGIN,
         *("latitude", "longitude", "acq_date", "acq_time", "satellite", "confidence", "frp"),
         "rejection_reason",
     )
@@ -149,11 +167,13 @@ def _as_stored(bronze: DataFrame) -> DataFrame:
         utc_day("detected_at").alias(EVENT_DAY),
         F.struct(*_PRECEDENCE).alias("_raw"),
         F.col("_batch_date").alias("first_batch_date"),
+        F.struct("_ingested_at", "_source_file").alias("_first_load"),
     )
 
 
 def _resolve_stored(rows: DataFrame) -> DataFrame:
+    firsts = ("first_batch_date", "_first_load")
     winners = rows.groupBy(*DETECTION_KEY, EVENT_DAY).agg(
-        F.max("_raw").alias("_raw"), F.min("first_batch_date").alias("first_batch_date")
+        F.max("_raw").alias("_raw"), *(F.min(name).alias(name) for name in firsts)
     )
-    return _typed(winners.select("*", "_raw.*"), "first_batch_date", "_raw", EVENT_DAY)
+    return _typed(winners.select("*", "_raw.*"), "_source_system", *firsts, "_raw", EVENT_DAY)

@@ -44,3 +44,7 @@ class Folder:
             stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(final.toString())
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder when the application ends. Only for one that this run has made."""
+        self._files.deleteOnExit(self._path)

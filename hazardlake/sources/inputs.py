@@ -37,6 +37,9 @@ SCHEMAS = {
         {", ".join(f"{name} string" for name in FIRE_COLUMNS)},
         data_id string, _batch_id string, _ingested_at timestamp, _source_file string,
         _source_system string, _batch_date date""",
+    "landed_files": """
+        file_id bigint, object_key string, written_at timestamp, body binary,
+        extra_metadata array<struct<meta_name: string, meta_text: string>>""",
     "json_pages": """
         response_id bigint, source_system string, batch_id string, series_id string, page_no int,
         url string, requested_at timestamp, http_status int, latency_ms bigint, body string,
@@ -63,7 +66,25 @@ SCHEMAS = {
         metric string, threshold double, direction string, active boolean, is_deleted boolean""",
 }
 
+# A row of these tables holds a whole file, so they are read a few rows at a time instead of thousands.
+_ROWS_AT_ONCE = {"fire_responses": 4, "landed_files": 4, "json_pages": 16}
+
+
+def input_path(data_dir: str, name: str) -> str:
+    """One Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, which may be one file or a folder of them."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    def scan(session: SparkSession) -> DataFrame:
+        return session.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
+
+    if name not in _ROWS_AT_ONCE:
+        return scan(spark)
+    # The batch size is a setting of the session that made a scan, and would slow down all the caller's other scans.
+    # So a sibling session makes this one, and the union hands it over.
+    sibling = spark.newSession()
+    for setting, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
+        sibling.conf.set(setting, value)
+    sibling.conf.set("spark.sql.parquet.columnarReaderBatchSize", _ROWS_AT_ONCE[name])
+    return scan(spark).limit(0).union(scan(sibling))

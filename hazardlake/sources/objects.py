@@ -1,8 +1,8 @@
 """The raw store: immutable files under keys of our choosing, written and read by the executors.
 
 Spark's own writers choose file names themselves, and its binary reader lists every path on one
-machine and overlooks empty files. Here a DataFrame of keys decides what is touched, so no folder
-is ever listed.
+machine and overlooks empty files. Here a DataFrame of keys decides what is touched, and where a
+listing is needed the tasks make it.
 """
 
 import hashlib
@@ -24,7 +24,10 @@ from hazardlake.sources.folders import Folder
 
 KEY_TAKEN = "the key already holds other bytes"
 
-_RECEIPT = pa.schema({"size_bytes": pa.int64(), "etag": pa.string(), "write_error": pa.string()})
+_RECEIPT = pa.schema(
+    {"stored_path": pa.string(), "size_bytes": pa.int64(), "etag": pa.string(), "write_error": pa.string()}
+)
+_ENTRY = pa.schema({"stored_path": pa.string(), "size_bytes": pa.int64()})
 _MAX_NAME_BYTES = 240
 _BYTES_PER_BATCH = 32 << 20
 
@@ -36,25 +39,36 @@ class ObjectStore:
     """The files below one folder, addressed by key."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
+        self.path, self._spark = path, spark
         # Hadoop and Arrow name the S3 protocol differently.
         self.uri = re.sub("^s3[an]:", "s3:", Folder(spark, path).uri())
 
     def put(self, objects: DataFrame) -> DataFrame:
         """Store each `content` under its `object_key` when the returned frame is computed.
 
-        In place of `content`, the result has `size_bytes` and `etag` (the MD5) of what the key now
-        holds, and `write_error` unless that is the content. An existing object is never touched, so a
-        retried task does no harm. Keys must be distinct.
+        In place of `content`, the result has the key's `stored_path`, the `size_bytes` and `etag` (the MD5)
+        of what it now holds, and `write_error` unless that is the content. An existing object is never
+        touched, so a retried task does no harm. Keys must be distinct.
         """
         schema = StructType([*objects.drop("content").schema, *from_arrow_schema(_RECEIPT)])
         return objects.mapInArrow(partial(_put_all, self.uri), schema)
 
     def get(self, keys: DataFrame) -> DataFrame:
-        """Add the `content` stored under each `object_key`; null where there is no such object."""
+        """Add the `content` stored under each `object_key`; null where there is no such object.
+
+        A `stored_path` column, if there is one, says where to look.
+        """
         schema = StructType([*keys.schema.fields, StructField("content", BinaryType())])
         return keys.mapInArrow(partial(_get_all, self.uri), schema)
 
+    def list(self, folder: str) -> DataFrame:
+        """`stored_path` and `size_bytes` of all files below a folder. Its subfolders are dealt out to the tasks."""
+        schema = from_arrow_schema(_ENTRY)
+        top = self._spark.createDataFrame(pa.Table.from_pylist([{"stored_path": folder}], _ENTRY))
+        children = top.mapInArrow(partial(_list_all, self.uri, False), schema)
+        dealt = children.repartition(self._spark.sparkContext.defaultParallelism, "stored_path")
+        return dealt.mapInArrow(partial(_list_all, self.uri, True), schema).dropna()
+
 
 def relative_path(key: str) -> str:
     """Where a key lies below the store.
@@ -91,7 +105,9 @@ def _write(files: fs.FileSystem, path: str, content: bytes) -> None:
         raise
 
 
-def _write_once(files: fs.FileSystem, path: str, content: bytes) -> dict:
+def _write_once(files: fs.FileSystem, root: str, key: str, content: bytes) -> dict:
+    stored_path = relative_path(key)
+    path = f"{root}/{stored_path}"
     try:
         stored = _read(files, path)
         if stored is None:
@@ -100,6 +116,7 @@ def _write_once(files: fs.FileSystem, path: str, content: bytes) -> dict:
     except OSError as error:
         return {"write_error": str(error)}
     return {
+        "stored_path": stored_path,
         "size_bytes": len(stored),
         "etag": hashlib.md5(stored, usedforsecurity=False).hexdigest(),
         "write_error": None if stored == content else KEY_TAKEN,
@@ -110,7 +127,7 @@ def _put_all(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     files, root = fs.FileSystem.from_uri(uri)
     for batch in batches:
         receipts = [
-            _write_once(files, f"{root}/{relative_path(key.as_py())}", content.as_py())
+            _write_once(files, root, key.as_py(), content.as_py())
             for key, content in zip(batch["object_key"], batch["content"], strict=True)
         ]
         result = batch.drop_columns("content")
@@ -123,10 +140,26 @@ def _get_all(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     files, root = fs.FileSystem.from_uri(uri)
     for batch in batches:
         contents, held_bytes = [], 0
-        for done, key in enumerate(batch["object_key"].to_pylist(), start=1):
-            contents.append(_read(files, f"{root}/{relative_path(key)}"))
+        is_placed = "stored_path" in batch.schema.names
+        paths = batch["stored_path"].to_pylist() if is_placed else map(relative_path, batch["object_key"].to_pylist())
+        for done, path in enumerate(paths, start=1):
+            contents.append(_read(files, f"{root}/{path}"))
             held_bytes += len(contents[-1] or b"")
             if held_bytes >= _BYTES_PER_BATCH or done == len(batch):
                 rows = batch.slice(done - len(contents), len(contents))
                 yield rows.append_column("content", pa.array(contents, pa.binary()))
                 contents, held_bytes = [], 0
+
+
+def _list_all(uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder, which is an entry without a size, by its entries."""
+    files, root = fs.FileSystem.from_uri(uri)
+    root = root.rstrip("/") + "/"
+    for batch in batches:
+        for entry in batch.to_pylist():
+            entries = [entry]
+            if entry["size_bytes"] is None:
+                inside = fs.FileSelector(root + entry["stored_path"], allow_not_found=True, recursive=recursive)
+                found = files.get_file_info(inside)
+                entries = [{"stored_path": each.path.removeprefix(root), "size_bytes": each.size} for each in found]
+            yield pa.RecordBatch.from_pylist(entries, _ENTRY)

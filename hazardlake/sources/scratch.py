@@ -8,6 +8,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazardlake.sources.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -40,10 +42,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but through Parquet: readers prune columns and joins see the true size."""
+    """Like `checkpoint`, but through Parquet: readers prune columns and joins see the true size.
+
+    The files last as long as the application.
+    """
     spark = frame.sparkSession
     folder = new_folder(spark, "scratch")
     frame.write.parquet(folder)
+    Folder(spark, folder).remove_at_exit()
     return spark.read.schema(frame.schema).parquet(folder)
 
 

@@ -2,13 +2,16 @@
 
 Every write goes to a new folder and counts only once a note in `_commits` names it. A write that
 stops halfway is therefore never read, the earlier state stays readable, and nothing is deleted or
-overwritten. A commit may carry a tag; a second write with that tag is skipped, which makes retries
-harmless. A table has one writer at a time.
+overwritten. A commit may carry a mark of its writer's progress; a second write with that mark is
+skipped, which makes retries harmless. A table has one writer at a time.
 """
 
 import json
+from collections import defaultdict
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
-from typing import Literal
+from typing import NamedTuple
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,16 +20,32 @@ from pyspark.sql.types import StructType
 
 from hazardlake.sources.folders import Folder
 
-Mode = Literal["append", "replace", "replace_partitions"]
+# The column in which `Table.locate` says where a row is stored.
+FILE = "_file"
 
-# Named like a partition, so that Spark reads the partitions of several writes as one table.
-_WRITE_PREFIX = "_write=id-"
+# So many writes to a partition are folded into one, and so many of those again, which keeps the notes short.
+FOLD_AT = 32
 
 
 class SchemaChanged(ValueError):
     """New rows do not have the columns of the table they were to join."""
 
 
+class WriterChanged(RuntimeError):
+    """A writer has started to count anew, so its marks no longer tell what the table holds."""
+
+
+class Mark(NamedTuple):
+    """How far a writer has come. Its numbers rise as long as its `origin`, such as a stream's query id, stays."""
+
+    writer: str
+    number: int
+    origin: str = ""
+
+    def __str__(self) -> str:
+        return f"{self.writer}_{self.number:010d}"
+
+
 @dataclass(frozen=True)
 class Draft:
     """Rows that are written but not committed."""
@@ -37,11 +56,12 @@ class Draft:
 
 @dataclass(frozen=True)
 class _State:
-    """What a commit's note says: the schema as JSON, the folders that count, and all tags so far."""
+    """What a commit's note says: the schema as JSON, the folders that count, and each writer's last mark."""
 
     schema: dict | None = None
+    partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
-    tags: list[str] = field(default_factory=list)
+    marks: dict[str, tuple[int, str]] = field(default_factory=dict)
 
 
 class Table:
@@ -53,43 +73,87 @@ class Table:
         self.partition_by = partition_by
         self._commits = Folder(spark, f"{path}/_commits")
 
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._commits.count("*.json")
+
     def exists(self) -> bool:
-        return self._version() > 0
+        return self.version() > 0
+
+    def as_stored(self) -> "Table":
+        """The same table for a writer that keeps the partitions it has."""
+        return Table(self.spark, self.path, self._state().partition_by)
+
+    def progress(self, writer: str) -> int | None:
+        """The number of a writer's last mark since the table was last replaced."""
+        return self._state().marks.get(writer, (None,))[0]
 
-    def tags(self) -> list[str]:
-        """The tags of all commits that have one, oldest first."""
-        return self._state(self._version()).tags
+    def has(self, mark: Mark | None) -> bool:
+        """Whether the write with this mark is in the table already."""
+        if mark is None or (last := self._state().marks.get(mark.writer)) is None:
+            return False
+        number, origin = last
+        if origin != mark.origin:
+            raise WriterChanged(f"{mark.writer} wrote {self.path} from another checkpoint; restore that one")
+        return mark.number <= number
 
     def read(self) -> DataFrame:
         """The committed rows. The frame keeps showing this state, whatever is committed later."""
-        state = self._state(self._version())
+        state = self._state()
         if state.schema is None:
             raise FileNotFoundError(f"No table at {self.path}")
         return self._scan(StructType.fromJson(state.schema), state.folders)
 
-    def read_partitions(self, values: DataFrame) -> DataFrame:
-        """The committed rows of the partitions named in the single column of `values`."""
+    def locate(self, near: DataFrame | None = None) -> DataFrame:
+        """The committed rows with their `FILE`; given `near`, only those of the partitions that occur in it."""
+        rows, partition_by = self.read().withColumn(FILE, F.col("_metadata.file_path")), self._state().partition_by
+        if near is None or not partition_by:
+            return rows
         # As text, because not every date survives the trip through Python and back.
-        names = values.agg(F.collect_set(values[0]).cast("array<string>")).first()[0]
-        return self.read().where(F.col(self.partition_by).cast("string").isin(names))
-
-    def append(self, rows: DataFrame, tag: str = "", rebalance: bool = True) -> "Table":
-        return self._write(rows, "append", tag, rebalance)
+        names = near.agg(F.collect_set(partition_by).cast("array<string>")).first()[0]
+        return rows.where(F.col(partition_by).cast("string").isin(names))
+
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        return self._scan(StructType.fromJson(self._state().schema), folders)
+
+    def changes(self, since: int, until: int) -> tuple[DataFrame, DataFrame]:
+        """The rows that were added and removed between two versions. Folders that stayed are not read."""
+        before, after = (set(self._state(version).folders) for version in (since, until))
+        written, retired = self.read_folders(after - before), self.read_folders(before - after)
+        return (written.exceptAll(retired), retired.exceptAll(written)) if before - after else (written, retired)
+
+    def news_for(self, reader: "Table") -> tuple[DataFrame, Mark]:
+        """The rows added since another table last took some, and the mark with which it is to take them."""
+        mark = Mark("/".join(self.path.split("/")[-2:]), self.version())
+        return self.changes(reader.progress(mark.writer) or 0, mark.number)[0], mark
+
+    def append(
+        self, rows: DataFrame, mark: Mark | None = None, rebalance: bool = True, retired: Collection[str] = ()
+    ) -> "Table":
+        """Add rows, in the place of any `retired` folders."""
+        if not self.has(mark):
+            self.commit(self.draft(rows, rebalance), mark, retired)
+        return self
 
-    def replace(self, rows: DataFrame, tag: str = "", rebalance: bool = True) -> "Table":
-        return self._write(rows, "replace", tag, rebalance)
+    def log(self, rows: DataFrame) -> DataFrame:
+        """Add rows, and return just those as they were written."""
+        draft = self.draft(rows)
+        self.commit(draft)
+        return self.read_draft(draft)
 
-    def replace_partitions(self, rows: DataFrame, tag: str = "", rebalance: bool = True) -> "Table":
-        """Replace the partitions that occur in `rows` and keep the files of all others."""
-        return self._write(rows, "replace_partitions" if self.partition_by else "replace", tag, rebalance)
+    def replace(self, rows: DataFrame, mark: Mark | None = None) -> "Table":
+        """Make the rows the whole content. Earlier marks are forgotten."""
+        self.commit(self.draft(rows), mark, None)
+        return self
 
-    def draft(self, rows: DataFrame, rebalance: bool = True) -> Draft:
+    def draft(self, rows: DataFrame, rebalance: bool = True, foldings: int = 0) -> Draft:
         """Write rows without showing them to readers.
 
         `rebalance` gathers each partition's rows into files of even size, splitting large partitions.
         Switch it off when the rows already come grouped by partition.
         """
-        draft = Draft(_WRITE_PREFIX + uuid4().hex, rows.schema)
+        # Named like a partition, so that Spark reads the partitions of several writes as one table.
+        draft = Draft(f"_write=id{foldings}-{uuid4().hex}", rows.schema)
         writer = rows.write
         if self.partition_by:
             grouped = rows.hint("rebalance", self.partition_by) if rebalance else rows
@@ -100,45 +164,54 @@ class Table:
     def read_draft(self, draft: Draft) -> DataFrame:
         return self._scan(draft.schema, [draft.folder])
 
-    def commit(self, draft: Draft, mode: Mode = "append", tag: str = "") -> None:
-        """Show a draft to readers. Only a replacement may change the table's columns."""
-        version = self._version()
-        state = self._state(version)
-        kept = [] if mode == "replace" else state.folders
-        if state.schema and mode != "replace":
+    def commit(self, draft: Draft, mark: Mark | None = None, retired: Collection[str] | None = ()) -> None:
+        """Show a draft to readers instead of the `retired` folders. None retires all, and frees the columns."""
+        version = self.version()
+        state = _State() if retired is None else self._state(version)
+        if state.schema:
             columns, offered = StructType.fromJson(state.schema).simpleString(), draft.schema.simpleString()
-            if columns != offered:
-                raise SchemaChanged(f"{self.path} has {columns}, not {offered}")
+            if (columns, state.partition_by) != (offered, self.partition_by):
+                raise SchemaChanged(f"{self.path} has {columns} by {state.partition_by}, not {offered}")
         added = [draft.folder]
         if self.partition_by:
             names = Folder(self.spark, f"{self.path}/{draft.folder}").names()
-            partitions = {name for name in names if name.startswith(f"{self.partition_by}=")}
-            added = [f"{draft.folder}/{partition}" for partition in sorted(partitions)]
-            if mode == "replace_partitions":
-                kept = [folder for folder in kept if folder.partition("/")[2] not in partitions]
-        state = _State(draft.schema.jsonValue(), kept + added, [*state.tags, tag] if tag else state.tags)
+            added = [f"{draft.folder}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
+        folders = [folder for folder in state.folders if folder not in retired] + added
+        marks = state.marks | ({mark.writer: (mark.number, mark.origin)} if mark else {})
+        state = _State(draft.schema.jsonValue(), self.partition_by, folders, marks)
         self._commits.add_note(_note_name(version + 1), json.dumps(asdict(state)))
+        self._fold(folders)
 
     def unused_folders(self) -> list[str]:
-        """Abandoned and wholly replaced writes. They can be removed once no running job uses the table."""
-        used = {folder.partition("/")[0] for folder in self._state(self._version()).folders}
-        writes = (name for name in Folder(self.spark, self.path).names() if name.startswith(_WRITE_PREFIX))
+        """Abandoned and wholly replaced writes. They can be removed once all jobs that follow the table have run."""
+        used = {folder.partition("/")[0] for folder in self._state().folders}
+        writes = (name for name in Folder(self.spark, self.path).names() if name.startswith("_write="))
         return [f"{self.path}/{name}" for name in writes if name not in used]
 
-    def _write(self, rows: DataFrame, mode: Mode, tag: str, rebalance: bool) -> "Table":
-        if not tag or tag not in self.tags():
-            self.commit(self.draft(rows, rebalance), mode, tag)
-        return self
-
-    def _version(self) -> int:
-        return self._commits.count("*.json")
-
-    def _state(self, version: int) -> _State:
+    def _fold(self, folders: list[str]) -> None:
+        """Fold the first crowded group of folders, if any; its commit goes on with the next."""
+        alike = defaultdict(set)
+        for folder in folders:
+            foldings = int(folder.removeprefix("_write=id").partition("-")[0])
+            alike[foldings, folder.partition("/")[2]].add(folder)
+        for (foldings, _), group in alike.items():
+            if len(group) >= FOLD_AT:
+                self.commit(self.draft(self.read_folders(group), False, foldings + 1), None, group)
+                return
+
+    def _state(self, version: int | None = None) -> _State:
+        version = self.version() if version is None else version
         return _State(**json.loads(self._commits.read_note(_note_name(version)))) if version else _State()
 
-    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
+    def _scan(self, schema: StructType, folders: Collection[str]) -> DataFrame:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*schema.names)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in sorted(folders))).select(*schema.names)
+
+
+def folders_of(located: DataFrame) -> set[str]:
+    """The folders that hold rows from `Table.locate`. There are no more than the table's note lists."""
+    folders = located.agg(F.collect_set(F.regexp_extract(FILE, ".*/(_write=.*)/", 1))).first()[0]
+    return set(map(unquote, folders))
 
 
 def _note_name(version: int) -> str:

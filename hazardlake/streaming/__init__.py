@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the shared message stream.
 
-A *consumer* takes a lake and a streaming DataFrame of messages (`message_id`, `arrived_at`,
-`source_system`, `payload`) and returns its writers, not yet started. `runner` either starts them for
-good or drains what is there. Every sink is keyed by micro-batch, so a restart neither loses nor
-doubles rows.
+A *consumer* works off micro-batches of messages (`message_id`, `arrived_at`, `source_system`, `payload`).
+`runner` either starts it for good or drains what is there. Its memory lies in the lake's tables and not
+behind a watermark, so messages may come in any order and however late. Every write is marked with its
+micro-batch or can be repeated without effect, so a restart neither loses nor doubles rows.
 """

@@ -1,34 +1,32 @@
 """Announcing new disasters and changes of alert level from the polled alert feed."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from hazardlake.functions.columns import first_match, holds
 from hazardlake.functions.times import SECOND
 from hazardlake.operators.dedup import greatest_per_key
-from hazardlake.operators.merge import upsert
+from hazardlake.operators.lookups import skew_safe
+from hazardlake.operators.merge import revise
 from hazardlake.operators.timelines import with_previous, with_running_max
 from hazardlake.plans.silver.feeds import ARRIVAL_ORDER, UPDATES, level_rank
 from hazardlake.sources.lake import Lake
 from hazardlake.sources.scratch import cached
+from hazardlake.sources.tables import Mark
 from hazardlake.streaming.messages import valid_rows_of
-from hazardlake.streaming.runner import DEFAULT_DELIVERIES, each_batch, replay_input
+from hazardlake.streaming.runner import BATCH_BYTES, Consumer, consume_input
 
 _ITEM = (*ARRIVAL_ORDER, "updated_at", "alert_level")
 
 
 def level_changes(items: DataFrame, known: DataFrame) -> DataFrame:
-    """The items that announce an event or change its level, given each event's last `known` item.
+    """The items that announce an event or change its level, given each event's last `known` item before them.
 
     An item is stale if one that arrived before it has a later `updated_at`. An equal one is a correction.
     """
     before = known.select("event_id", F.struct(*_ITEM).alias("known"))
-    was_seen = F.struct(*ARRIVAL_ORDER) <= F.struct(*(f"known.{name}" for name in ARRIVAL_ORDER))
-    is_behind = was_seen | (F.col("updated_at") < F.col("known.updated_at"))
-    unseen = items.distinct().join(before, "event_id", "left").where(~holds(is_behind))
+    is_behind = F.col("updated_at") < F.col("known.updated_at")
+    unseen = items.distinct().join(skew_safe(before), "event_id", "left").where(~holds(is_behind))
 
     # A micro-batch may cover a single minute, so its slices are short.
     dated = with_running_max(unseen, ["event_id"], ARRIVAL_ORDER, "updated_at", "newest", span=SECOND)
@@ -39,31 +37,39 @@ def level_changes(items: DataFrame, known: DataFrame) -> DataFrame:
         with_previous(fresh, ["event_id"], ARRIVAL_ORDER, ["alert_level"], span=SECOND)
         .where(~previous.eqNullSafe(level))
         .withColumns({"previous_level": previous, "change_kind": kind})
-        .select("message_id", "event_id", "updated_at", "previous_level", "alert_level", "change_kind")
+        .select("message_id", "event_id", "updated_at", "previous_level", "alert_level", "change_kind", "arrived_at")
     )
 
 
-def level_change_consumer(lake: Lake, messages: DataFrame) -> list[DataStreamWriter]:
-    """Appends to `gold/disaster_level_changes`, and remembers each event's level in `silver/live_disasters`.
+def announce_level_changes(lake: Lake, messages: DataFrame, batch: Mark) -> None:
+    """Append to `gold/disaster_level_changes`, and remember the items in `silver/live_disasters`.
 
-    The memory is a table rather than group state, which would hand all of a much-polled event's items
-    to one task. It is written second: a retry between the two commits sees it as the first try did.
+    An event's changes are worked out from its earliest item in the batch on. Usually nothing stored is that
+    recent, and they are simply appended; an item that was held up corrects the changes after it. The memory is a
+    table rather than group state, which would hand all of a much-polled event's items to one task.
     """
-    changes, memory = lake.table("gold", "disaster_level_changes"), lake.table("silver", "live_disasters")
-    newest = partial(greatest_per_key, keys=["event_id"], order=["updated_at", *ARRIVAL_ORDER])
+    changes = lake.table("gold", "disaster_level_changes")
+    if changes.has(batch):
+        return
+    with cached(valid_rows_of(messages, UPDATES).select("event_id", *_ITEM).distinct()) as items:
+        memory = lake.table("silver", "live_disasters").append(items, batch).read()
+        starts = skew_safe(items.groupBy("event_id").agg(F.min("arrived_at").alias("_start")))
+        history, is_open = memory.join(starts, "event_id"), F.col("arrived_at") >= F.col("_start")
+        known = greatest_per_key(history.where(~is_open), ["event_id"], ["updated_at", *ARRIVAL_ORDER])
+        wanted = level_changes(history.where(is_open), known)
+        if changes.exists():
+            stored = changes.locate().join(starts, "event_id").where(is_open).drop("_start")
+            revise(changes, stored, wanted, ["message_id"], batch)
+        else:
+            changes.replace(wanted, batch)
 
-    def write(items: DataFrame, batch_id: str) -> None:
-        with cached(items):
-            changes.append(level_changes(items, memory.read() if memory.exists() else items.limit(0)), batch_id)
-            upsert(memory, items, ["event_id"], newest, batch_id)
 
-    items = valid_rows_of(messages, UPDATES).select("event_id", *_ITEM)
-    return [each_batch(lake, "disaster_levels", items, write)]
+LEVEL_CHANGES = Consumer("disaster_levels", announce_level_changes)
 
 
 def stream_disaster_level_changes(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, deliveries: int = DEFAULT_DELIVERIES
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Announce new disasters and changes of alert level, ignoring repeated and stale items."""
-    lake = replay_input(spark, data_dir, lake_dir, level_change_consumer, deliveries)
-    return lake.read("gold", "disaster_level_changes")
+    lake = consume_input(Lake(spark, lake_dir), data_dir, LEVEL_CHANGES, batch_bytes)
+    return lake.read("gold", "disaster_level_changes").drop("arrived_at")

@@ -1,44 +1,56 @@
-"""The health of the live sources: volume, delay and silences."""
+"""The health of the live sources: volume, delay and silences.
 
-from collections.abc import Sequence
+Each micro-batch is summed up per source and window of arrival, and those partial figures are added to the
+stored ones. So a message counts however late it is delivered.
+"""
+
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from hazardlake.functions.times import seconds_between
-from hazardlake.operators.dedup import greatest_per_key
+from hazardlake.functions.times import HOUR, micros, seconds_between, time_bucket, utc_day
+from hazardlake.operators.merge import upsert
 from hazardlake.sources.lake import Lake
-from hazardlake.sources.tables import Table
-from hazardlake.streaming.messages import ARRIVAL_WATERMARK, SOURCES, decode, known_source
-from hazardlake.streaming.runner import DEFAULT_DELIVERIES, into_table, replay_input
+from hazardlake.sources.tables import Mark
+from hazardlake.streaming.messages import SOURCES, decode, known_source
+from hazardlake.streaming.runner import BATCH_BYTES, Consumer, consume_input
 
 OUTAGE_AFTER = timedelta(minutes=15)
 
+# A message's own value of a figure, and the aggregate that combines values as well as its own results.
+Figure = tuple[Column, Callable[[str], Column]]
+
+_WINDOW = ["source_system", "window_start"]
+
 
-def freshness_consumer(lake: Lake, messages: DataFrame) -> list[DataStreamWriter]:
-    """Keeps `audit/stream_freshness` current, the hour that is still running included."""
+def track_freshness(lake: Lake, messages: DataFrame, batch: Mark) -> None:
+    """Keep `audit/stream_freshness` current, the hour that is still running included."""
     is_sound = F.isnull("rejection_reason")
     delay = F.when(is_sound, F.greatest(seconds_between("event_time", "arrived_at"), F.lit(0.0)))
-    figures = [
-        F.count("rejection_reason").alias("rejected_count"),
-        F.max(F.when(is_sound, F.col("event_time"))).alias("newest_event_time"),
-        F.avg(delay).alias("mean_delay_s"),
-        F.max(delay).alias("max_delay_s"),
-    ]
-    return [_keep_windows(lake, "stream_freshness", decode(messages), timedelta(hours=1), figures)]
+    figures = {
+        "rejected_count": ((~is_sound).cast("int"), F.sum),
+        "newest_event_time": (F.when(is_sound, F.col("event_time")), F.max),
+        "total_delay_s": (delay, F.sum),
+        "max_delay_s": (delay, F.max),
+    }
+    _add_to_windows(lake, "stream_freshness", decode(messages), HOUR, figures, batch)
 
 
-def heartbeat_consumer(lake: Lake, messages: DataFrame) -> list[DataStreamWriter]:
-    """Keeps `audit/stream_heartbeats`: each source's first and last sign of life per quarter of an hour.
+def track_heartbeats(lake: Lake, messages: DataFrame, batch: Mark) -> None:
+    """Keep `audit/stream_heartbeats`: each source's first and last sign of life per quarter of an hour.
 
     No outage fits inside such a window, so these few rows tell all of them. A session window would
     instead pull all messages of the busiest source through one task.
     """
+    figures = {"first_at": (F.col("arrived_at"), F.min), "last_at": (F.col("arrived_at"), F.max)}
     known = messages.where(F.col("source_system").isin(*SOURCES))
-    figures = [F.min("arrived_at").alias("first_at"), F.max("arrived_at").alias("last_at")]
-    return [_keep_windows(lake, "stream_heartbeats", known, OUTAGE_AFTER, figures)]
+    _add_to_windows(lake, "stream_heartbeats", known, OUTAGE_AFTER, figures, batch)
+
+
+FRESHNESS = Consumer("freshness", track_freshness)
+HEARTBEATS = Consumer("heartbeats", track_heartbeats)
 
 
 def outages(heartbeats: DataFrame) -> DataFrame:
@@ -52,35 +64,34 @@ def outages(heartbeats: DataFrame) -> DataFrame:
 
 
 def stream_freshness(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, deliveries: int = DEFAULT_DELIVERIES
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Track the volume, rejects and delivery delay of each live source, hour by hour."""
-    return replay_input(spark, data_dir, lake_dir, freshness_consumer, deliveries).read("audit", "stream_freshness")
+    hours = consume_input(Lake(spark, lake_dir), data_dir, FRESHNESS, batch_bytes).read("audit", "stream_freshness")
+    mean_delay = F.try_divide("total_delay_s", F.col("message_count") - F.col("rejected_count")).alias("mean_delay_s")
+    return hours.select(*_WINDOW, "message_count", "rejected_count", "newest_event_time", mean_delay, "max_delay_s")
 
 
 def stream_outages(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, deliveries: int = DEFAULT_DELIVERIES
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Find the spells in which a live source delivered nothing."""
-    lake = replay_input(spark, data_dir, lake_dir, heartbeat_consumer, deliveries)
+    lake = consume_input(Lake(spark, lake_dir), data_dir, HEARTBEATS, batch_bytes)
     return outages(lake.read("audit", "stream_heartbeats"))
 
 
-def _keep_windows(
-    lake: Lake, name: str, messages: DataFrame, length: timedelta, figures: Sequence[Column]
-) -> DataStreamWriter:
-    """Aggregate per source and tumbling window of arrival, and keep each window's newest figures in a table."""
-    keys = ["source_system", "window_start"]
-    windows = (
-        messages.withWatermark("arrived_at", ARRIVAL_WATERMARK)
-        .groupBy(known_source().alias("source"), F.window("arrived_at", f"{length.total_seconds():.0f} seconds"))
-        .agg(F.count("*").alias("message_count"), *figures)
+def _add_to_windows(
+    lake: Lake, name: str, messages: DataFrame, length: timedelta, figures: Mapping[str, Figure], batch: Mark
+) -> None:
+    figures = {"message_count": (F.lit(1), F.sum), **figures}
+    values = messages.select(
+        known_source().alias("source_system"),
+        F.timestamp_micros(time_bucket("arrived_at", length) * micros(length)).alias("window_start"),
+        utc_day("arrived_at").alias("day"),
+        *(value.alias(figure) for figure, (value, _) in figures.items()),
     )
-    rows = windows.select("source", "window.start", *windows.columns[2:]).toDF(*keys, *windows.columns[2:])
 
-    def write(table: Table, changed: DataFrame, tag: str) -> None:
-        # A window only ever gains messages, so its fullest version is its newest.
-        known = table.read().unionByName(changed) if table.exists() else changed
-        table.replace(greatest_per_key(known, keys, ["message_count"]), tag)
+    def combined(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_WINDOW, "day").agg(*(combine(each).alias(each) for each, (_, combine) in figures.items()))
 
-    return into_table(lake, "audit", name, rows, write).outputMode("update")
+    upsert(lake.table("audit", name, "day"), combined(values), _WINDOW, combined, batch)

@@ -7,6 +7,8 @@ WITH layouts(source_system, id_field, time_field) AS (
     SELECT message_id, true AS is_well_formed,
         upper(max(tidy) FILTER (name = id_field)) AS entity_id,
         max(instant) FILTER (name = time_field) AS event_time,
+        max(instant) FILTER (name = 'event_ts') AS event_ts,
+        bool_or(tidy = 'true') FILTER (name = 'is_active' AND tidy IN ('true', 'false')) AS is_active,
         max(number) FILTER (name = 'lat') AS lat,
         max(number) FILTER (name = 'lon') AS lon,
         max(number) FILTER (name = 'speed_knots') AS speed_knots,

@@ -1,13 +1,9 @@
-"""The stream into Bronze: one table per source, and a quarantine for what cannot be read.
-
-There is no watermark here. However late a message is, it lands.
-"""
+"""The stream into Bronze: one table per source, and a quarantine for what cannot be read."""
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from hazardlake.functions.columns import union_all
 from hazardlake.functions.text import tidy
@@ -15,58 +11,65 @@ from hazardlake.functions.times import utc_day
 from hazardlake.operators.concurrency import run_together
 from hazardlake.sources.lake import Lake
 from hazardlake.sources.scratch import cached
+from hazardlake.sources.tables import Mark
 from hazardlake.streaming.messages import SOURCES, decode, known_source, sound_rows
-from hazardlake.streaming.runner import DEFAULT_DELIVERIES, each_batch, replay_input
+from hazardlake.streaming.runner import BATCH_BYTES, SOURCE_FILE, Consumer, consume_input
 
 _REJECTION = ("message_id", "source_system", "arrived_at", "payload", "rejection_reason")
 
 
-def quarantine_messages(lake: Lake, table_name: str, decoded: DataFrame, batch_id: str) -> None:
+def lineage(batch: Mark) -> list[Column]:
+    """Where a decoded message came from."""
+    return [F.lit(str(batch)).alias("_batch_id"), F.col("source_system").alias("_source_system"), F.col(SOURCE_FILE)]
+
+
+def quarantine_messages(lake: Lake, table_name: str, decoded: DataFrame, batch: Mark) -> None:
     """Append the messages that have a `rejection_reason` to a quarantine table with a folder per source."""
     rejected = decoded.where(F.isnotnull("rejection_reason")).select(
         *_REJECTION,
-        F.lit(batch_id).alias("batch_id"),
+        F.lit(str(batch)).alias("batch_id"),
+        F.col(SOURCE_FILE).alias("source_file"),
         F.current_timestamp().alias("rejection_timestamp"),
         known_source().alias("source"),
     )
-    lake.table("quarantine", table_name, partition_by="source").append(rejected, batch_id)
+    lake.table("quarantine", table_name, partition_by="source").append(rejected, batch)
 
 
-def bronze_consumer(lake: Lake, messages: DataFrame) -> list[DataStreamWriter]:
-    """Appends sound messages to `bronze/<source>` with lineage, and the rest to `quarantine/bronze_messages`."""
+def land_messages(lake: Lake, messages: DataFrame, batch: Mark) -> None:
+    """Append sound messages to `bronze/<source>` with lineage, and the rest to `quarantine/bronze_messages`."""
+    times = F.current_timestamp().alias("_ingested_at"), utc_day("arrived_at").alias("_batch_date")
 
-    def append(decoded: DataFrame, source: str, batch_id: str) -> None:
-        lineage = {
-            "_batch_id": F.lit(batch_id),
-            "_ingested_at": F.current_timestamp(),
-            "_source_system": F.lit(source),
-            "_batch_date": utc_day("arrived_at"),
-        }
-        rows = sound_rows(decoded.where(F.col("source_system") == source), SOURCES[source]).withColumns(lineage)
-        lake.table("bronze", source, partition_by="_batch_date").append(rows, batch_id, rebalance=False)
+    def append(decoded: DataFrame, source: str) -> None:
+        rows = sound_rows(decoded.where(F.col("source_system") == source), SOURCES[source], *lineage(batch), *times)
+        lake.table("bronze", source, partition_by="_batch_date").append(rows, batch, rebalance=False)
+
+    with cached(decode(messages)) as decoded:
+        run_together(
+            lake.spark,
+            *(partial(append, decoded, source) for source in SOURCES),
+            partial(quarantine_messages, lake, "bronze_messages", decoded, batch),
+        )
 
-    def write(decoded: DataFrame, batch_id: str) -> None:
-        with cached(decoded):
-            run_together(
-                lake.spark,
-                *(partial(append, decoded, source, batch_id) for source in SOURCES),
-                partial(quarantine_messages, lake, "bronze_messages", decoded, batch_id),
-            )
 
-    return [each_batch(lake, "bronze", decode(messages), write)]
+def divert_messages(lake: Lake, messages: DataFrame, batch: Mark) -> None:
+    """Append the unsound messages to `quarantine/stream_messages`, without landing the others."""
+    quarantine_messages(lake, "stream_messages", decode(messages), batch)
 
 
-def quarantine_consumer(lake: Lake, messages: DataFrame) -> list[DataStreamWriter]:
-    """Appends the unsound messages to `quarantine/stream_messages`, without landing the others."""
-    rejected = decode(messages).where(F.isnotnull("rejection_reason")).select(*_REJECTION)
-    return [each_batch(lake, "quarantine", rejected, partial(quarantine_messages, lake, "stream_messages"))]
+BRONZE = Consumer("bronze", land_messages)
+QUARANTINE = Consumer("quarantine", divert_messages)
 
 
 def stream_to_bronze(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, deliveries: int = DEFAULT_DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    *,
+    batch_bytes: int = BATCH_BYTES,
+    restart_once: bool = True,
 ) -> DataFrame:
     """Split the message stream into one Bronze table per source; return what the tables have in common."""
-    lake = replay_input(spark, data_dir, lake_dir, bronze_consumer, deliveries)
+    lake = consume_input(Lake(spark, lake_dir), data_dir, BRONZE, batch_bytes, restart_once)
     return union_all(
         lake.read("bronze", source).select(
             "message_id",
@@ -81,8 +84,8 @@ def stream_to_bronze(
 
 
 def stream_quarantine(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, deliveries: int = DEFAULT_DELIVERIES
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Divert the structurally broken messages of the stream to quarantine, each with the reason."""
-    lake = replay_input(spark, data_dir, lake_dir, quarantine_consumer, deliveries)
+    lake = consume_input(Lake(spark, lake_dir), data_dir, QUARANTINE, batch_bytes)
     return lake.read("quarantine", "stream_messages").select(*_REJECTION)

@@ -5,7 +5,6 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hazardlake.functions.columns import all_matches, any_of, as_column, first_match, holds, with_computed
 from hazardlake.functions.json_text import with_json_object, with_members
@@ -13,22 +12,18 @@ from hazardlake.functions.text import iso_instant, number, tidy
 from hazardlake.functions.times import micros, micros_between
 from hazardlake.functions.xml_text import with_xml_element
 from hazardlake.plans.silver.feeds import ARRIVAL_ORDER, FEEDS, UPDATES, Feed, valid_messages
-from hazardlake.sources.inputs import SCHEMAS
 
 # The producers on the stream and the feed that each belongs to. One sends XML, the others JSON.
 SOURCES = {source: feed for feed in FEEDS for source in feed.sources}
 (XML_SOURCE,) = UPDATES.sources
 
-# A message is timely up to this delay. Watermarks allow an hour more, for producers that overtake each other.
+# A message is timely up to this delay.
 MAX_DELAY = timedelta(hours=24)
-EVENT_TIME_WATERMARK = "25 hours"
-ARRIVAL_WATERMARK = "1 hour"
 
 
 def payload_fields(feed: Feed) -> dict[str, str]:
     """The names and types of what a payload of the feed carries."""
-    columns = StructType.fromDDL(SCHEMAS[feed.table_name])
-    return {field.name: field.dataType.simpleString() for field in columns if field.name not in ARRIVAL_ORDER}
+    return {field.name: field.dataType.simpleString() for field in feed.schema if field.name not in ARRIVAL_ORDER}
 
 
 def known_source() -> Column:
@@ -66,10 +61,10 @@ def decode(messages: DataFrame, sources: Sequence[str] = tuple(SOURCES)) -> Data
     )
 
 
-def sound_rows(decoded: DataFrame, feed: Feed) -> DataFrame:
+def sound_rows(decoded: DataFrame, feed: Feed, *extras: Column) -> DataFrame:
     """The feed's sound messages as rows of its table."""
     sound = decoded.where(F.col("source_system").isin(*feed.sources) & F.isnull("rejection_reason"))
-    return sound.select("message_id", "arrived_at", *payload_fields(feed))
+    return sound.select("message_id", "arrived_at", *payload_fields(feed), *extras)
 
 
 def reject_also(decoded: DataFrame, faults: Mapping[str, Column]) -> DataFrame:

@@ -1,120 +1,139 @@
-"""Feeding consumers: from a live stream, or by replaying archived messages."""
+"""Running a consumer on a stream of messages, such as the files of the input table."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import suppress
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hazardlake.operators.portions import split_in_order
+from hazardlake.functions.times import MINUTE
+from hazardlake.sources.arrivals import InputFiles
 from hazardlake.sources.folders import Folder
-from hazardlake.sources.inputs import SCHEMAS, read_input
+from hazardlake.sources.inputs import SCHEMAS, input_path, read_input
 from hazardlake.sources.lake import Lake
-from hazardlake.sources.scratch import is_single_machine
-from hazardlake.sources.tables import Table
+from hazardlake.sources.scratch import cached
+from hazardlake.sources.tables import Mark, Table
 
-Consumer = Callable[[Lake, DataFrame], list[DataStreamWriter]]
+# The most input of one micro-batch, unless a single file is larger.
+BATCH_BYTES = 1 << 30
 
-DEFAULT_DELIVERIES = 2
+SOURCE_FILE = "_source_file"
 
-_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-_PARTITIONS = "spark.sql.shuffle.partitions"
 
+@dataclass(frozen=True)
+class Consumer:
+    """`handle` gets each micro-batch with a mark that a retry of the batch repeats. The name is its checkpoint's."""
 
-def read_message_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The stream of Parquet files that producers drop into a folder in order of arrival."""
-    return spark.readStream.schema(SCHEMAS["stream_messages"]).parquet(folder)
+    name: str
+    handle: Callable[[Lake, DataFrame, Mark], object]
 
 
-def each_batch(lake: Lake, name: str, stream: DataFrame, write: Callable[[DataFrame, str], object]) -> DataStreamWriter:
-    """A writer that passes each micro-batch to `write`, with a tag that a retry of the batch repeats."""
-    writer = stream.writeStream.option("checkpointLocation", lake.checkpoint_path(name))
-    return writer.foreachBatch(lambda rows, batch_no: write(rows, f"{name}_{batch_no:010d}"))
+def read_message_files(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The stream of the Parquet files that producers add to a folder, or of a single file."""
+    # A file stream takes a single file only by a pattern.
+    pattern = f"{path[:-1]}[{path[-1]}]"
+    reader = spark.readStream.schema(SCHEMAS["stream_messages"]).option("maxBytesPerTrigger", batch_bytes)
+    # By default a file that turns up with a time more than a week behind the newest would be ignored.
+    return reader.option("maxFileAge", "36500d").parquet(pattern).withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
 
 
-def into_table(
-    lake: Lake,
-    layer: str,
-    name: str,
-    stream: DataFrame,
-    write: Callable[[Table, DataFrame, str], object] = Table.append,
-) -> DataStreamWriter:
-    """A writer of a stateful stream to one table."""
-    table = lake.table(layer, name)
-
-    def write_once(rows: DataFrame, tag: str) -> None:
-        if tag in table.tags():
-            # The rows are there already, but Spark saves a batch's state only when it is computed.
-            rows.write.format("noop").mode("append").save()
-        else:
-            write(table, rows, tag)
-
-    return each_batch(lake, name, stream, write_once)
-
-
-def start(writers: list[DataStreamWriter], every: timedelta = timedelta(minutes=1)) -> list[StreamingQuery]:
+def start(lake: Lake, messages: DataFrame, consumer: Consumer, every: timedelta = MINUTE) -> StreamingQuery:
     """Keep a consumer running."""
-    return [writer.trigger(processingTime=f"{every.total_seconds()} seconds").start() for writer in writers]
+    writer = _writer(lake, messages, consumer, consumer.name)
+    return writer.trigger(processingTime=f"{every.total_seconds()} seconds").start()
 
 
-def drain(spark: SparkSession, writers: list[DataStreamWriter]) -> None:
-    """Start a consumer from its checkpoints, let it work off all waiting messages, and stop it."""
-    queries = []
+def drain(lake: Lake, messages: DataFrame, consumer: Consumer, checkpoint: str | None = None) -> None:
+    """Start a consumer from its checkpoint, or another of that name, work off all waiting messages, and stop."""
+    query = _writer(lake, messages, consumer, checkpoint or consumer.name).trigger(availableNow=True).start()
     try:
-        with _settings_for_draining(spark):
-            for writer in writers:
-                queries.append(writer.trigger(availableNow=True).start())
-        for query in queries:
-            query.awaitTermination()
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
+
 
+def taken_messages(lake: Lake, consumer: Consumer) -> Table:
+    """The `message_id`, `source_system` and `arrived_at` of every message that a consumer has finished with."""
+    return lake.table("audit", f"{consumer.name}_messages")
 
-def replay(lake: Lake, archive: DataFrame, consumer: Consumer, deliveries: int = DEFAULT_DELIVERIES) -> None:
-    """Deliver archived messages to the lake's inbox in order of arrival, draining after each delivery.
 
-    Messages up to the newest one in the inbox are not delivered again, so a replay can be repeated,
-    continued with a longer archive, or followed by another consumer's.
+def consume_input(
+    lake: Lake, data_dir: str, consumer: Consumer, batch_bytes: int = BATCH_BYTES, restart_once: bool = False
+) -> Lake:
+    """Drain the input table of messages where it lies; the consumer's checkpoint tells which files are new.
+
+    A file stream overlooks a file that is rewritten. Should that ever happen, or the table move, the consumer
+    from then on gets those of the table's messages that it has not taken yet.
+
+    `restart_once` proves the recovery: the consumer is stopped at the worst moment, when its first micro-batch
+    is written but not yet checkpointed, and started again.
     """
-    inbox = f"{lake.path}/inbox"
-    if Folder(lake.spark, inbox).names():
-        newest = lake.spark.read.schema(archive.schema).parquet(inbox).agg(F.max(_arrival())).first()[0]
-        archive = archive if newest is None else archive.where(_arrival() > newest)
-    writers = []
-    for delivery in split_in_order(archive, _arrival(), deliveries):
-        # Decoding is costly even for a small delivery, so every core gets a file.
-        delivery.repartition(lake.spark.sparkContext.defaultParallelism).write.mode("append").parquet(inbox)
-        writers = writers or consumer(lake, read_message_folder(lake.spark, inbox))
-        drain(lake.spark, writers)
-
-
-def replay_input(spark: SparkSession, data_dir: str, lake_dir: str | None, consumer: Consumer, deliveries: int) -> Lake:
-    """Replay the input table of messages through a consumer, and return the lake it wrote to."""
-    lake = Lake(spark, lake_dir)
-    replay(lake, read_input(spark, data_dir, "stream_messages"), consumer, deliveries)
+    spark, inbox = lake.spark, f"{lake.path}/inbox/{consumer.name}"
+    files = InputFiles(lake, consumer.name, data_dir, "stream_messages")
+    if Folder(spark, inbox).names() or files.were_replaced():
+        _catch_up(lake, read_input(spark, data_dir, "stream_messages"), inbox, consumer, batch_bytes)
+        return lake
+
+    files.note()
+    messages = read_message_files(spark, input_path(data_dir, "stream_messages"), batch_bytes)
+    if files.count() < spark.sparkContext.defaultParallelism:
+        # Decoding is costly, so every core gets its share even of a single file.
+        messages = messages.repartition(spark.sparkContext.defaultParallelism)
+    if restart_once:
+        _stop_after_one_batch(lake, messages, consumer)
+    drain(lake, messages, consumer)
+    if not taken_messages(lake, consumer).exists():
+        # There was no file, but readers expect the consumer's tables.
+        _take(lake, read_input(spark, data_dir, "stream_messages").limit(0), consumer, Mark("nothing", 0))
     return lake
 
 
-@contextmanager
-def _settings_for_draining(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they are changed only that long."""
-    # No consumer holds rows back for the watermark, and the next start clears expired state anyway.
-    settings = {_EMPTY_BATCHES: "false"}
-    if is_single_machine(spark):
-        # State partitions are never coalesced, and each writes its own files in every micro-batch.
-        settings[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism))
-    usual = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in usual.items():
-            spark.conf.set(name, value)
+def _writer(lake: Lake, messages: DataFrame, consumer: Consumer, checkpoint: str) -> DataStreamWriter:
+    def write(rows: DataFrame, number: int) -> None:
+        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        _take(lake, rows, consumer, Mark(checkpoint, number, query_id))
+
+    return messages.writeStream.option("checkpointLocation", lake.checkpoint_path(checkpoint)).foreachBatch(write)
+
+
+def _take(lake: Lake, messages: DataFrame, consumer: Consumer, batch: Mark) -> None:
+    taken = taken_messages(lake, consumer)
+    if taken.has(batch):
+        return
+    if SOURCE_FILE not in messages.columns:
+        messages = messages.withColumn(SOURCE_FILE, F.lit("stream"))
+    with cached(messages):
+        consumer.handle(lake, messages, batch)
+        taken.append(messages.select("message_id", "source_system", "arrived_at"), batch)
+
+
+def _stop_after_one_batch(lake: Lake, messages: DataFrame, consumer: Consumer) -> None:
+    def handle_and_stop(*batch) -> None:
+        consumer.handle(*batch)
+        raise InterruptedError("Stopped on purpose, to be restarted from the checkpoint")
+
+    # Any other failure comes back with the restart.
+    with suppress(StreamingQueryException):
+        drain(lake, messages, replace(consumer, handle=handle_and_stop))
+
+
+def _catch_up(lake: Lake, archive: DataFrame, inbox: str, consumer: Consumer, batch_bytes: int) -> None:
+    """Stage and drain what the archive has beyond the messages taken. Rows with one id are copies, so ids tell."""
+    spark, checkpoint = lake.spark, lake.checkpoint_path(consumer.name)
+    if Folder(spark, f"{checkpoint}/offsets").names() != Folder(spark, f"{checkpoint}/commits").names():
+        raise RuntimeError(f"The input was replaced while {consumer.name} had a micro-batch to finish; put it back")
 
+    def drain_inbox() -> None:
+        drain(lake, read_message_files(spark, inbox, batch_bytes), consumer, f"{consumer.name}_catch_up")
 
-def _arrival() -> Column:
-    return F.unix_micros("arrived_at")
+    if Folder(spark, inbox).names():
+        drain_inbox()
+    taken, ids = taken_messages(lake, consumer), archive.select("message_id")
+    missing = ids.exceptAll(taken.read().select("message_id")) if taken.exists() else ids
+    rows = archive.join(missing, "message_id", "semi").distinct().join(missing, "message_id")
+    rows.write.mode("append").parquet(inbox)
+    drain_inbox()

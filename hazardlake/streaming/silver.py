@@ -1,56 +1,51 @@
 """Merging live messages into the Silver tables as they arrive, late corrections included."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from hazardlake.operators.concurrency import run_together
-from hazardlake.plans.silver.feeds import POSITIONS, READINGS, Feed, merge_feed, message_faults
-from hazardlake.sources.inputs import read_input
+from hazardlake.plans.silver.feed_tables import merge_feed, merge_landed
+from hazardlake.plans.silver.feeds import POSITIONS, READINGS, Feed, message_faults
 from hazardlake.sources.lake import Lake
 from hazardlake.sources.scratch import cached
-from hazardlake.streaming.landing import quarantine_messages
+from hazardlake.sources.tables import Mark
+from hazardlake.streaming.landing import lineage, quarantine_messages
 from hazardlake.streaming.messages import decode_feed, reject_also, sound_rows
-from hazardlake.streaming.runner import DEFAULT_DELIVERIES, each_batch, replay_input
+from hazardlake.streaming.runner import BATCH_BYTES, Consumer, consume_input
 
 
-def silver_consumer(lake: Lake, messages: DataFrame, feed: Feed) -> list[DataStreamWriter]:
+def silver_consumer(feed: Feed) -> Consumer:
     """Merges the feed's valid messages into its Silver table, however late, and quarantines the others.
 
-    Run `bronze_consumer` beside it: a rebuild of Silver keeps the live messages only if Bronze has them.
+    Run the Bronze consumer beside it: a rebuild of Silver keeps the live messages only if Bronze has them.
     """
 
-    def write(decoded: DataFrame, batch_id: str) -> None:
-        with cached(decoded):
+    def merge(lake: Lake, messages: DataFrame, batch: Mark) -> None:
+        with cached(reject_also(decode_feed(messages, feed), message_faults(feed))) as judged:
             run_together(
                 lake.spark,
-                lambda: merge_feed(lake, sound_rows(decoded, feed), feed, batch_id),
-                lambda: quarantine_messages(lake, f"live_{feed.silver_name}", decoded, batch_id),
+                lambda: merge_feed(lake, sound_rows(judged, feed, *lineage(batch)), feed, batch),
+                lambda: quarantine_messages(lake, f"live_{feed.silver_name}", judged, batch),
             )
 
-    judged = reject_also(decode_feed(messages, feed), message_faults(feed))
-    return [each_batch(lake, f"silver_{feed.silver_name}", judged, write)]
+    return Consumer(f"silver_{feed.silver_name}", merge)
 
 
 def stream_vessel_upsert(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, deliveries: int = DEFAULT_DELIVERIES
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Start Silver from the landed positions and merge the live ones into it, late corrections included."""
-    silver = _catch_up(spark, data_dir, lake_dir, POSITIONS, deliveries)
+    silver = _merge_all(Lake(spark, lake_dir), data_dir, POSITIONS, batch_bytes)
     return silver.select("vessel_id", "observed_at", "lat", "lon", "speed_knots", "arrived_at")
 
 
 def stream_reading_upsert(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, deliveries: int = DEFAULT_DELIVERIES
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Merge live gauge and buoy messages into Silver, so that late and revised readings count too."""
-    silver = _catch_up(spark, data_dir, lake_dir, READINGS, deliveries)
+    silver = _merge_all(Lake(spark, lake_dir), data_dir, READINGS, batch_bytes)
     return silver.select(*READINGS.key, "value", "lat", "lon", "arrived_at")
 
 
-def _catch_up(spark: SparkSession, data_dir: str, lake_dir: str | None, feed: Feed, deliveries: int) -> DataFrame:
-    lake = Lake(spark, lake_dir)
-    merge_feed(lake, read_input(spark, data_dir, feed.table_name), feed, tag="landed-messages")
-    replay_input(spark, data_dir, lake.path, partial(silver_consumer, feed=feed), deliveries)
-    return lake.read("silver", feed.silver_name)
+def _merge_all(lake: Lake, data_dir: str, feed: Feed, batch_bytes: int) -> DataFrame:
+    merge_landed(lake, data_dir, feed)
+    return consume_input(lake, data_dir, silver_consumer(feed), batch_bytes).read("silver", feed.silver_name)

@@ -3,58 +3,69 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from hazardlake.operators.concurrency import run_together
+from hazardlake.operators.dedup import least_per_key
+from hazardlake.operators.merge import upsert
 from hazardlake.operators.rules import evaluate_rules
 from hazardlake.plans.gold.stations import read_rules_and_regions
-from hazardlake.plans.silver.feeds import READINGS, message_faults
+from hazardlake.plans.silver.feeds import ARRIVAL_ORDER, READINGS, message_faults, valid_messages
+from hazardlake.plans.silver.validity import EVENT_DAY
 from hazardlake.sources.lake import Lake
+from hazardlake.sources.scratch import cached
+from hazardlake.sources.tables import Mark
 from hazardlake.streaming.landing import quarantine_messages
-from hazardlake.streaming.messages import EVENT_TIME_WATERMARK, decode_feed, is_late, reject_also, timely_rows_of
-from hazardlake.streaming.runner import DEFAULT_DELIVERIES, each_batch, into_table, replay_input
-from hazardlake.streaming.state import first_arrivals
+from hazardlake.streaming.messages import decode_feed, is_late, reject_also, sound_rows, timely_rows_of
+from hazardlake.streaming.runner import BATCH_BYTES, Consumer, consume_input
 
 
-def reading_consumer(lake: Lake, messages: DataFrame) -> list[DataStreamWriter]:
-    """Appends each timely reading once to `silver/live_readings`.
+def pass_readings_once(lake: Lake, messages: DataFrame, batch: Mark) -> None:
+    """Append each timely reading once to `silver/live_readings`; the other messages go to `quarantine/live_readings`.
 
-    Lateness is judged per message before the watermark sees it, so the watermark only clears state
-    and never drops a row. Station messages that are not timely go to `quarantine/live_readings`.
+    A repeat writes nothing. A stored reading gives way only to a message that arrived before it and was held up.
     """
-    timely = timely_rows_of(messages, READINGS).select(*READINGS.key, "message_id", "arrived_at", "value")
-    readings = first_arrivals(timely.withWatermark("observed_at", EVENT_TIME_WATERMARK), READINGS.key)
     faults = {**message_faults(READINGS), "late": is_late(READINGS)}
-    others = reject_also(decode_feed(messages, READINGS), faults).where(F.isnotnull("rejection_reason"))
-    return [
-        into_table(lake, "silver", "live_readings", readings).outputMode("update"),
-        each_batch(lake, "untimely_readings", others, partial(quarantine_messages, lake, "live_readings")),
-    ]
+    first = partial(least_per_key, keys=READINGS.key, order=ARRIVAL_ORDER)
+    with cached(reject_also(decode_feed(messages, READINGS), faults)) as judged:
+        timely = valid_messages(sound_rows(judged, READINGS), READINGS)
+        readings = timely.select(*READINGS.key, "message_id", "arrived_at", "value", EVENT_DAY)
+        run_together(
+            lake.spark,
+            lambda: upsert(lake.table("silver", "live_readings", EVENT_DAY), readings, READINGS.key, first, batch),
+            lambda: quarantine_messages(lake, "live_readings", judged, batch),
+        )
 
 
-def alert_consumer(lake: Lake, messages: DataFrame, rules: DataFrame, regions: DataFrame) -> list[DataStreamWriter]:
+READINGS_ONCE = Consumer("live_readings", pass_readings_once)
+
+
+def alert_consumer(rules: DataFrame, regions: DataFrame) -> Consumer:
     """Appends one row per timely message and breached rule to `gold/live_alerts`."""
-    breaches = evaluate_rules(timely_rows_of(messages, READINGS), rules, regions).where("is_breached")
-    alerts = breaches.select(
-        "message_id", "rule.alert_rule_id", *READINGS.key, "value", "rule.threshold", "rule.direction", "arrived_at"
-    )
-    once = first_arrivals(
-        alerts.withWatermark("observed_at", EVENT_TIME_WATERMARK), ["message_id", "alert_rule_id", "observed_at"]
-    )
-    return [into_table(lake, "gold", "live_alerts", once).outputMode("update")]
+    key = ["message_id", "alert_rule_id"]
+
+    def raise_alerts(lake: Lake, messages: DataFrame, batch: Mark) -> None:
+        breaches = evaluate_rules(timely_rows_of(messages, READINGS), rules, regions).where("is_breached")
+        alerts = breaches.select(
+            "message_id", "rule.alert_rule_id", *READINGS.key, "value", "rule.threshold", "rule.direction", EVENT_DAY
+        )
+        once = partial(least_per_key, keys=key, order=["threshold", "direction"])
+        upsert(lake.table("gold", "live_alerts", EVENT_DAY), alerts, key, once, batch)
+
+    return Consumer("live_alerts", raise_alerts)
 
 
 def stream_dedup_readings(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, deliveries: int = DEFAULT_DELIVERIES
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Pass each gauge and buoy reading on once, although overlapping polls deliver it again and again."""
-    return replay_input(spark, data_dir, lake_dir, reading_consumer, deliveries).read("silver", "live_readings")
+    lake = consume_input(Lake(spark, lake_dir), data_dir, READINGS_ONCE, batch_bytes)
+    return lake.read("silver", "live_readings").drop(EVENT_DAY)
 
 
 def stream_alert_evaluation(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, deliveries: int = DEFAULT_DELIVERIES
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Raise alerts from live gauge and buoy messages. A message that is delivered twice alerts once."""
-    rules, regions = read_rules_and_regions(spark, data_dir)
-    consumer = partial(alert_consumer, rules=rules, regions=regions)
-    return replay_input(spark, data_dir, lake_dir, consumer, deliveries).read("gold", "live_alerts").drop("arrived_at")
+    consumer = alert_consumer(*read_rules_and_regions(spark, data_dir))
+    lake = consume_input(Lake(spark, lake_dir), data_dir, consumer, batch_bytes)
+    return lake.read("gold", "live_alerts").drop(EVENT_DAY)

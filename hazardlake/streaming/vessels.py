@@ -2,73 +2,96 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from hazardlake.operators.merge import upsert
+from hazardlake.operators.concurrency import run_together
+from hazardlake.operators.merge import KEY_BUCKET, key_bucket, upsert
 from hazardlake.operators.proximity import Reach, proximity_join
 from hazardlake.plans.gold.quakes import SIGNIFICANT_MAGNITUDE
 from hazardlake.plans.gold.vessels import VESSEL_NEARBY
 from hazardlake.plans.silver.feeds import ARRIVAL_ORDER, POSITIONS, QUAKES, Feed
+from hazardlake.plans.silver.validity import EVENT_DAY
 from hazardlake.sources.lake import Lake
-from hazardlake.streaming.messages import EVENT_TIME_WATERMARK, timely_rows_of, valid_rows_of
-from hazardlake.streaming.runner import DEFAULT_DELIVERIES, each_batch, into_table, replay_input
-from hazardlake.streaming.state import without_copies
+from hazardlake.sources.scratch import cached
+from hazardlake.sources.tables import Mark
+from hazardlake.streaming.messages import timely_rows_of, valid_rows_of
+from hazardlake.streaming.runner import BATCH_BYTES, Consumer, consume_input
 
 _SIGHTING = ("lat", "lon", "speed_knots", "cell")
 
 
-def last_sighting_consumer(lake: Lake, messages: DataFrame) -> list[DataStreamWriter]:
-    """Keeps `gold/live_vessels`: each vessel's latest `sighting`, and its latest `naming` if it sent a name."""
+def keep_last_sightings(lake: Lake, messages: DataFrame, batch: Mark) -> None:
+    """Keep `gold/live_vessels`: each vessel's latest `sighting`, and its latest `naming` if it sent a name."""
     recency = ("observed_at", *ARRIVAL_ORDER)
     reports = valid_rows_of(messages, POSITIONS).select(
         "vessel_id",
+        key_bucket("vessel_id"),
         F.struct(*recency, *_SIGHTING).alias("sighting"),
         F.when(F.isnotnull("vessel_name"), F.struct(*recency, "vessel_name")).alias("naming"),
     )
 
     def latest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("vessel_id").agg(F.max("sighting").alias("sighting"), F.max("naming").alias("naming"))
+        return rows.groupBy("vessel_id", KEY_BUCKET).agg(*(F.max(name).alias(name) for name in ("sighting", "naming")))
 
-    def write(rows: DataFrame, batch_id: str) -> None:
-        upsert(lake.table("gold", "live_vessels"), rows, ["vessel_id"], latest, batch_id)
+    upsert(lake.table("gold", "live_vessels", KEY_BUCKET), latest(reports), ["vessel_id"], latest, batch)
 
-    return [each_batch(lake, "live_vessels", reports, write)]
 
+LAST_SIGHTINGS = Consumer("live_vessels", keep_last_sightings)
 
-def quake_proximity_consumer(
-    lake: Lake, messages: DataFrame, min_magnitude: float = SIGNIFICANT_MAGNITUDE, reach: Reach = VESSEL_NEARBY
-) -> list[DataStreamWriter]:
+
+def quake_proximity_consumer(min_magnitude: float = SIGNIFICANT_MAGNITUDE, reach: Reach = VESSEL_NEARBY) -> Consumer:
     """Appends pairs of a significant quake report and a nearby position to `gold/live_quake_vessels`.
 
-    A stream-stream join, so either may arrive first. Watermarks bound its state to about a day.
+    Both sides are kept, and the new rows of each meet all rows of the other, so either may come first. Each
+    join is measured, so a crowded port is split as far as it needs.
     """
 
-    def side(rows: DataFrame, feed: Feed) -> DataFrame:
-        points = rows.select("message_id", feed.id_column, "lat", "lon", F.col(feed.time_column).alias("at"))
-        return without_copies(points, "at", EVENT_TIME_WATERMARK)
-
-    quakes = timely_rows_of(messages, QUAKES).where(F.col("magnitude") >= min_magnitude)
-    positions = timely_rows_of(messages, POSITIONS)
-    pairs = proximity_join(side(quakes, QUAKES), side(positions, POSITIONS), reach).select(
-        F.col("anchor.message_id").alias("quake_message_id"),
-        F.col("point.message_id").alias("position_message_id"),
-        *("event_id", "vessel_id", "distance_km", "gap_s"),
-    )
-    return [into_table(lake, "gold", "live_quake_vessels", pairs)]
+    def points(rows: DataFrame, feed: Feed) -> DataFrame:
+        at = F.col(feed.time_column).alias("at")
+        return rows.select("message_id", feed.id_column, "lat", "lon", at, EVENT_DAY).distinct()
+
+    def pairs(quakes: DataFrame, positions: DataFrame) -> DataFrame:
+        return proximity_join(quakes, positions, reach).select(
+            F.col("anchor.message_id").alias("quake_message_id"),
+            F.col("point.message_id").alias("position_message_id"),
+            *("event_id", "vessel_id", "distance_km", "gap_s", f"anchor.{EVENT_DAY}"),
+        )
+
+    def pair_up(lake: Lake, messages: DataFrame, batch: Mark) -> None:
+        significant = timely_rows_of(messages, QUAKES).where(F.col("magnitude") >= min_magnitude)
+        with (
+            cached(points(significant, QUAKES)) as new_quakes,
+            cached(points(timely_rows_of(messages, POSITIONS), POSITIONS)) as new_positions,
+        ):
+            quakes, positions = run_together(
+                lake.spark,
+                lambda: lake.table("silver", "live_quakes", EVENT_DAY).append(new_quakes, batch).read(),
+                lambda: lake.table("silver", "live_positions", EVENT_DAY).append(new_positions, batch).read(),
+            )
+            found = pairs(new_quakes, positions).union(pairs(quakes, new_positions))
+            table = lake.table("gold", "live_quake_vessels", EVENT_DAY)
+            upsert(table, found, ["quake_message_id", "position_message_id"], lambda rows: rows.distinct(), batch)
+
+    return Consumer("live_quake_vessels", pair_up)
 
 
 def stream_latest_vessel_position(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, deliveries: int = DEFAULT_DELIVERIES
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep a live table of where every vessel was last seen. A late message never moves one back."""
-    vessels = replay_input(spark, data_dir, lake_dir, last_sighting_consumer, deliveries).read("gold", "live_vessels")
+    vessels = consume_input(Lake(spark, lake_dir), data_dir, LAST_SIGHTINGS, batch_bytes).read("gold", "live_vessels")
     sighting = (f"sighting.{name}" for name in ("observed_at", *_SIGHTING))
     return vessels.select("vessel_id", *sighting, "naming.vessel_name")
 
 
 def stream_quake_vessel_proximity(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, deliveries: int = DEFAULT_DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    *,
+    batch_bytes: int = BATCH_BYTES,
+    min_magnitude: float = SIGNIFICANT_MAGNITUDE,
+    reach: Reach = VESSEL_NEARBY,
 ) -> DataFrame:
     """Pair live reports of significant earthquakes with live vessel positions nearby."""
-    lake = replay_input(spark, data_dir, lake_dir, quake_proximity_consumer, deliveries)
-    return lake.read("gold", "live_quake_vessels")
+    lake = consume_input(Lake(spark, lake_dir), data_dir, quake_proximity_consumer(min_magnitude, reach), batch_bytes)
+    return lake.read("gold", "live_quake_vessels").drop(EVENT_DAY)

@@ -54,6 +54,7 @@ def awkward_tables(seed=1):
         "stream_messages": _stream(draw),
         "watch_region": _regions(),
         "alert_rule_log": _rules(draw),
+        "landed_files": _uploads(draw),
     }
 
 
@@ -241,6 +242,16 @@ def _responses(draw):
     return [(number, *call[:-1], *_reply(draw), call[-1]) for number, call in enumerate(calls)]
 
 
+def _uploads(draw):
+    def key():
+        day, dated = (draw.mostly(DATES[-1], *ODD_DATES) for _ in range(2))
+        batch, feed = draw.choice([*BATCHES, "a+b %20", "_hidden", "12:30"]), draw.mostly("feed_a", "_x_", "Feed", "")
+        own = f"api/active_fires/ingest_date={day}/{batch}/{feed}_{dated}.csv"
+        return draw.mostly(own, _file_key(draw), _file_key(draw), f"{own}.tmp", "/elsewhere/", "")
+
+    return [(number, key(), draw.moment(), _csv_body(draw), None) for number in draw.sample(range(120), 120)]
+
+
 def _reply(draw):
     url = f"https://source.example/{draw.mostly(SAMPLE_API_KEY, 'open')}"
     return url, draw.moment(days=2, step_hours=12), draw.mostly(200, 500, None), draw.mostly(draw.randrange(9), None)

@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import json
 import math
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -34,13 +35,27 @@ def frame(spark, schema, rows):
 
 
 def write_inputs(folder, **rows_by_table):
-    """Write all input tables, empty unless given, and return their folder."""
+    """Write all input tables, empty unless given, and return their folder. One given as None is left out."""
     Path(folder).mkdir(exist_ok=True)
     for name in SCHEMAS:
-        pq.write_table(arrow_table(name, rows_by_table.get(name, [])), f"{folder}/{name}.parquet")
+        if (rows := rows_by_table.get(name, [])) is not None:
+            pq.write_table(arrow_table(name, rows), f"{folder}/{name}.parquet")
     return str(folder)
 
 
+def message(number, hours, source, **fields):
+    """A JSON message of the stream that arrives so many hours after the start."""
+    payload = json.dumps({"lat": 1.0, "lon": 179.9} | fields, default=datetime.isoformat)
+    return number, at(hours=hours), source, payload
+
+
+def alert_item(number, hours, **fields):
+    """Likewise an XML message of the disaster alerts."""
+    texts = {name: each.isoformat() if isinstance(each, datetime) else each for name, each in fields.items()}
+    children = "".join(f"<{name}>{text}</{name}>" for name, text in ({"lat": 0, "lon": 0} | texts).items())
+    return number, at(hours=hours), "disaster_alerts", f"<item>{children}</item>"
+
+
 def dicts(result):
     return (result if isinstance(result, pa.Table) else result.toArrow()).to_pylist()
 

@@ -1,6 +1,7 @@
 import pytest
 
 from hazardlake import __main__ as command_line
+from hazardlake.defaults import SAMPLE_API_KEY
 from hazardlake.jobs import JOBS
 
 
@@ -34,3 +35,17 @@ def test_mistakes_are_explained_briefly(capsys, tmp_path, job, hint):
     with pytest.raises(SystemExit):
         command_line.main([job, str(tmp_path / "absent")])
     assert hint in capsys.readouterr().err.splitlines()[-1]
+
+
+def test_a_job_that_writes_diagnostics_demands_the_secret(capsys, awkward_dir):
+    with pytest.raises(SystemExit):
+        command_line.main(["quarantine_sink", awkward_dir])
+    assert "--secret-variable" in capsys.readouterr().err.splitlines()[-1]
+
+
+def test_a_failed_verdict_fails_the_command_once_the_good_files_are_loaded(capsys, monkeypatch, awkward_dir, lake):
+    monkeypatch.setenv("FIRE_API_KEY", SAMPLE_API_KEY)
+    with pytest.raises(SystemExit) as stopped:
+        command_line.main(["fire_ingest_batch", awkward_dir, "--lake", lake.path, "--secret-variable", "FIRE_API_KEY"])
+    assert stopped.value.code == 1 and "FEED_A" in capsys.readouterr().err
+    assert lake.read("bronze", "fires").count() > 0

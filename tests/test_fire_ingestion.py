@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -11,15 +12,16 @@ from pyspark.sql import functions as F
 
 from hazardlake import jobs
 from hazardlake.operators.checks import CheckFailed
-from hazardlake.plans.ingestion.fire_landing import register_landed_files, store_fire_files
+from hazardlake.plans.ingestion.fire_landing import store_fire_files
 from hazardlake.plans.ingestion.fire_loading import fire_loader
 from hazardlake.plans.ingestion.fire_payloads import MAX_BODY_BYTES, judge_areas, judge_availability
 from hazardlake.plans.ingestion.fire_planning import target_dates
 from hazardlake.plans.ingestion.fire_runs import fetch_fires, ingest_fires
 from hazardlake.plans.ingestion.fire_verdicts import with_verdict
+from hazardlake.plans.ingestion.landed_files import load_landed_files
 from hazardlake.plans.ingestion.object_keys import new_batch_id, paged_name, quarantine_key
 from hazardlake.sources.tables import Table
-from tests.support import DETECTION, HEADER, at, dicts, frame, second_opinion, stored_files, tuples
+from tests.support import DETECTION, HEADER, at, dicts, frame, second_opinion, stored_files, tuples, write_inputs
 
 SECRET = "not-a-real-key"
 DAY = "2024-03-07"
@@ -226,20 +228,81 @@ def test_of_several_bodies_for_one_key_the_first_storable_one_stays(spark, lake,
 
 def test_files_landed_by_another_tool_load_with_lineage_from_their_paths(lake):
     landed = {key_of("feed_a", "old"): TWO_ROWS, key_of("bad"): b"junk", key_of("Odd Name"): ONE_ROW}
+    landed[key_of("empty", "_hidden")] = b""
     for key, body in landed.items():
         Path(lake.path, "raw", key).parent.mkdir(parents=True, exist_ok=True)
         Path(lake.path, "raw", key).write_bytes(body)
-    register_landed_files(lake)
-    bronze = fire_loader(lake).load(register_landed_files(lake))
+    for _ in range(2):
+        outcomes = load_landed_files(lake, SECRET).select("object_key", "outcome")
+        assert dict(tuples(outcomes)) == dict(zip(landed, ("loaded", "unsound", "misnamed", "unsound"), strict=True))
+    assert {key for key, *_ in tuples(lake.read("quarantine", "landed_files"))} == set(list(landed)[1:])
+    bronze = lake.read("bronze", "fires")
     lineage = ("FEED_A", "old", key_of("feed_a", "old"), date(2024, 3, 11))
     assert tuples(bronze.select("data_id", "_batch_id", "_source_file", "_batch_date")) == [lineage] * 2
     assert stored_files(lake) == landed
 
 
+def test_uploads_keep_their_notes_and_a_rerun_takes_only_later_ones(spark, lake, tmp_path):
+    notes = [("Row_Count", "9"), ("batch_id", None), ("owner", "a"), ("OWNER", "b")]
+    uploads = [(2, key_of("a"), at(), ONE_ROW, None), (1, key_of("a"), at(), TWO_ROWS, notes)]
+    uploads.append((3, key_of("b", SECRET), at(), f"Invalid key {SECRET}".encode(), None))
+    later = [(4, key_of("a", "a b+c:d"), at(), ONE_ROW, None), (5, key_of("A"), at(), ONE_ROW, None)]
+    for rows in (uploads, uploads + later):
+        data_dir = write_inputs(tmp_path / "inputs", landed_files=rows)
+        result = jobs.landed_file_load(spark, data_dir, lake.path, secret=SECRET)
+    assert tuples(result.select("outcome", "_batch_id")) == [
+        ("loaded", "a b+c:d"),
+        *[("loaded", "run")] * 2,
+        ("misnamed", None),
+        ("unsound", None),
+    ]
+    quarantined = tuples(lake.read("quarantine", "landed_files").select("object_key", "sample"))
+    assert quarantined == [(key_of("b", "***"), "Invalid key ***"), (key_of("A"), None)]
+    metadata = lake.read("manifest", "active_fires").where("record_count = 2").first()["metadata"]
+    assert metadata == {
+        **{"source": "active_fires", "data_id": "A", "data_date": DAY, "batch_id": "run"},
+        **{"ingest_date": "2024-03-11", "row_count": "9", "owner": "b"},
+    }
+
+
+def test_a_caller_may_add_metadata_to_fetched_files(spark, lake):
+    notes = F.expr("array(named_struct('meta_name', 'Operator', 'meta_text', 'night shift'))")
+    calls = responses(spark, [call("area", "A", ONE_ROW)]).withColumn("extra_metadata", notes)
+    assert store_fire_files(lake, calls).first()["metadata"]["operator"] == "night shift"
+
+
+def test_a_failed_quarantine_write_is_that_feeds_error(spark, lake):
+    record = f"quarantine/stream/active_fires/ingest_date=2024-03-11/run/a_{DAY}_payload_error.json"
+    Path(lake.path, "raw", record).mkdir(parents=True)
+    outcomes = fetch_fires(lake, *inputs(spark, [*feed("A", b"junk"), *feed("B", ONE_ROW)]))
+    assert tuples(outcomes.select("data_id", "status", *COUNTS)) == [("A", "error", 0, 0, 1), ("B", "ok", 1, 0, 0)]
+    assert "write failed" in outcomes.where("data_id = 'A'").first()["errors"][0]
+
+
+def test_an_unreadable_listing_is_every_feeds_error_and_the_run_stays_pending(spark, lake, tmp_path):
+    calls = [each | {"response_id": number} for number, each in enumerate([*feed("A", ONE_ROW), *feed("B", ONE_ROW)])]
+    tables = {"ingest_runs": [{"batch_id": "run", "started_at": at(days=10)}], "fire_responses": calls}
+    alarms = []
+
+    def ingest():
+        summary = jobs.fire_ingest_batch(spark, str(tmp_path / "inputs"), lake.path, secret=SECRET, alarm=alarms.append)
+        return tuples(summary.select(*COUNTS, "row_count", "verdict"))
+
+    write_inputs(tmp_path / "inputs", **tables, raw_objects=None)
+    assert ingest() == [(0, 0, 2, 0, "failed")]
+    (tmp_path / "inputs/raw_objects.parquet").write_bytes(b"not a Parquet file")
+    assert ingest() == [(0, 0, 2, 0, "failed")]
+    assert stored_files(lake) == {} and lake.read("audit", "fire_listing_errors").count() == 4
+
+    write_inputs(tmp_path / "inputs", **tables)
+    assert ingest() == [(2, 0, 0, 2, "passed")]
+    assert [alarm.rpartition(": ")[2] for alarm in alarms] == ["A, B"] * 2
+
+
 def test_bronze_refuses_rows_without_lineage(spark, lake):
     row = (*DETECTION.split(","), "A", "run", at(), None, "active_fires", date(2024, 3, 1))
     with pytest.raises(PySparkException, match="_source_file must not be null"):
-        fire_loader(lake).adopt(frame(spark, "fire_bronze", [row]), "history")
+        fire_loader(lake).adopt(frame(spark, "fire_bronze", [row]))
 
 
 def test_quarantine_records_read_back_as_they_were_rejected(spark, awkward_dir):
@@ -248,14 +311,16 @@ def test_quarantine_records_read_back_as_they_were_rejected(spark, awkward_dir):
     rejected = {response_id: row for response_id, row in rejected.items() if row["iso_date"]}
     records = dicts(jobs.quarantine_sink(spark, awkward_dir))
     assert sorted(record["response_id"] for record in records) == sorted(rejected)
-    for record in records:
+    claimed = Counter()
+    for record in sorted(records, key=lambda record: record["response_id"]):
         row = rejected[record["response_id"]]
         name = f"{row['feed_token']}_{row['data_date']}"
+        stem = f"quarantine/stream/active_fires/ingest_date={row['ingest_date']}/{row['batch_id']}/{name}_payload_error"
+        claimed[stem] += 1
         assert record.pop("error_message")
         assert record == {
             "response_id": row["response_id"],
-            "object_key": f"quarantine/stream/active_fires/ingest_date={row['ingest_date']}/{row['batch_id']}"
-            f"/{name}_payload_error.json",
+            "object_key": f"{stem}.json" if claimed[stem] == 1 else f"{stem}_{row['response_id']}.json",
             "source": "active_fires",
             "name": name,
             "batch_id": row["batch_id"],
@@ -264,3 +329,11 @@ def test_quarantine_records_read_back_as_they_were_rejected(spark, awkward_dir):
             "url": row["url"].replace("fake.key+42", "***"),
             "sample": row["body"].replace(b"fake.key+42", b"***")[:2000].decode(errors="replace") or None,
         }
+
+
+def test_of_two_spellings_of_a_feed_the_later_call_gets_a_key_of_its_own(spark, lake, tmp_path):
+    calls = [call("area", name, b"junk") | {"response_id": number} for number, name in ((7, "a"), (8, "A"))]
+    records = jobs.quarantine_sink(spark, write_inputs(tmp_path / "inputs", fire_responses=calls), lake.path)
+    stem = f"quarantine/stream/active_fires/ingest_date=2024-03-11/run/a_{DAY}_payload_error"
+    assert tuples(records.select("response_id", "object_key")) == [(7, f"{stem}.json"), (8, f"{stem}_8.json")]
+    assert set(stored_files(lake)) == {f"{stem}.json", f"{stem}_8.json"}

@@ -1,6 +1,7 @@
 """Jobs that keep tables: repeating them, cutting their input differently, and resuming them."""
 
 import json
+from datetime import date
 
 import pytest
 
@@ -8,7 +9,23 @@ from hazardlake import jobs
 from hazardlake.operators.checks import CheckFailed, require_dimension
 from hazardlake.plans import daily
 from hazardlake.plans.ingestion.configuration import rule_cursor, sync_rules
-from tests.support import assert_same_rows, at, dicts, frame, second_opinion, stored_files, tuples, write_inputs
+from hazardlake.plans.silver import feed_tables
+from hazardlake.plans.silver.feed_tables import merge_feed, publish_feed
+from hazardlake.plans.silver.feeds import FEEDS, POSITIONS
+from hazardlake.plans.silver.fires import publish_detections
+from hazardlake.sources.inputs import read_input
+from tests.awkward_tables import awkward_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    dicts,
+    frame,
+    message,
+    second_opinion,
+    stored_files,
+    tuples,
+    write_inputs,
+)
 
 
 def test_rules_are_inserted_updated_deleted_and_revived(spark, lake):
@@ -25,8 +42,8 @@ def test_rules_are_inserted_updated_deleted_and_revived(spark, lake):
     assert sync(log[:2] * 2) == [(1, 1), (2, 2)]
     assert (sync(log[:3]), rule_cursor(lake)) == ([(2, 2)], 3)
     assert sync(log) == [(1, 5), (2, 4)]
-    commits = lake.table("config", "alert_rule").tags()
-    assert sync(log) == [(1, 5), (2, 4)] and lake.table("config", "alert_rule").tags() == commits
+    commits = lake.table("config", "alert_rule").version()
+    assert sync(log) == [(1, 5), (2, 4)] and lake.table("config", "alert_rule").version() == commits
 
 
 def test_disaster_history_depends_neither_on_the_cuts_nor_on_a_rerun(spark, awkward_dir, lake):
@@ -59,6 +76,16 @@ def test_pages_land_as_lines_and_load_once(spark, lake, tmp_path):
     assert json.loads(rejection)["error_message"] == "The body reports an error" and secret not in rejection
 
 
+def test_a_record_keeps_its_own_text_in_the_raw_store(spark, lake, tmp_path):
+    odd = rf'{{"date":"x", "huge": 1e400, "long": {"1234567890" * 4}123, "half": "\ud83d", "text": "\\u00e9 ]\n"}}'
+    escaped = '{"date":\r\n  "a\\u00f1o \\ud83d\\ude42"}'
+    body = f' {{"records": [1], "more": {{"records": []}}, "rec\\u006frds" : [ {odd} ,\n{escaped}]}}'
+    page = {"response_id": 1, "source_system": "economic_series", "batch_id": "run", "series_id": "s", "body": body}
+    data_dir = write_inputs(tmp_path / "inputs", json_pages=[page | {"requested_at": at(), "http_status": 200}])
+    assert tuples(jobs.ndjson_page_sink(spark, data_dir, lake.path).select("record_count")) == [(2,)]
+    assert list(stored_files(lake).values()) == [f'{odd}\n{{"date":"año 🙂"}}'.encode()]
+
+
 def test_valid_and_rejected_fire_rows_add_up_to_bronze(spark, awkward_dir, lake):
     jobs.fire_semantic_quarantine(spark, awkward_dir, lake.path)
     bronze = spark.read.parquet(f"{awkward_dir}/fire_bronze.parquet")
@@ -99,3 +126,73 @@ def test_the_daily_run_resumes_after_a_failed_stage(spark, awkward_dir, lake, mo
     lake.publish("gold", "dim_alert_rule", lake.read("gold", "dim_alert_rule").limit(0))
     with pytest.raises(CheckFailed, match="fact_alert_evaluation.in_dim_alert_rule"):
         daily.check_gold(lake)
+
+
+def test_a_daily_run_on_grown_inputs_equals_a_fresh_one(spark, awkward_dir, lake, tmp_path):
+    tables = awkward_tables()
+    growing = ["fire_bronze", *(feed.table_name for feed in FEEDS)]
+    for inputs in (tables | {name: tables[name][::2] for name in growing}, tables):
+        sizes = jobs.daily_lakehouse_run(spark, write_inputs(tmp_path / "inputs", **inputs), lake.path, sync=False)
+    assert_same_rows(sizes, second_opinion(awkward_dir, "daily_lakehouse_run"))
+    quakes = second_opinion(awkward_dir, "silver_earthquakes")
+    assert_same_rows(lake.read("silver", "earthquakes").select(quakes.column_names), quakes)
+
+
+def test_the_next_day_reports_its_changes_on_the_sample_tables(spark, sample_dir):
+    report = jobs.incremental_lakehouse_run(spark, sample_dir)
+    assert_same_rows(report.drop("batch_id"), second_opinion(sample_dir, "silver_changes"))
+
+
+def test_the_next_day_equals_a_rebuild_and_its_rerun_writes_nothing(spark, awkward_dir, lake):
+    def versions():
+        layers = ("bronze", "silver", "quarantine")
+        return {(layer, name): lake.table(layer, name).version() for layer in layers for name in lake.table_names(layer)}
+
+    alarms = []
+    report = jobs.incremental_lakehouse_run(spark, awkward_dir, lake.path, alarm=alarms.append).toArrow()
+    assert_same_rows(report.drop_columns("batch_id"), second_opinion(awkward_dir, "silver_changes"))
+    assert report["batch_id"].null_count == 0 and "FEED_A" in alarms[0]
+    assert lake.read("gold", "fact_vessel_position").count() == lake.read("silver", "vessel_positions").count()
+    readings = lake.table("silver", "station_readings")
+    first_day = set(readings.changes(0, 1)[0].inputFiles())
+    assert len(first_day & set(readings.read().inputFiles())) > len(first_day) / 2
+
+    before = versions()
+    assert_same_rows(jobs.incremental_lakehouse_run(spark, awkward_dir, lake.path), report)
+    assert versions() == before
+
+    assert_same_rows(lake.read("silver", "fires"), publish_detections(lake, lake.read("bronze", "fires")))
+    for feed in FEEDS:
+        merged = lake.read("silver", feed.silver_name)
+        assert_same_rows(merged, publish_feed(lake, read_input(spark, awkward_dir, feed.table_name), feed))
+
+
+def test_a_large_feed_is_stored_by_the_hour_and_a_correction_rewrites_only_its_own(spark, lake, monkeypatch):
+    def merge(*hours_and_speeds):
+        rows = [(int(speed), at(days=1), "V", None, at(hours=hours), 0.0, 0.0, speed) for hours, speed in hours_and_speeds]
+        merge_feed(lake, frame(spark, "vessel_positions", rows), POSITIONS)
+        return set(lake.read("silver", "vessel_positions").inputFiles())
+
+    monkeypatch.setattr(feed_tables, "MOST_MESSAGES_BY_DAY", 2)
+    before, after = merge((0, 1.0), (1, 2.0), (2, 3.0)), merge((1, 4.0))
+    assert len(before) == len(after) == 3 and len(before & after) == 2
+    assert tuples(lake.read("silver", "vessel_positions").select("speed_knots")) == [(1.0,), (3.0,), (4.0,)]
+
+
+def test_the_quality_dashboard_counts_the_stream_and_shows_strangers_apart(spark, lake, tmp_path):
+    sound = message(1, 10, "vessel_positions", vessel_id="v", observed_at=at(hours=9))
+    broken, stranger = (2, at(hours=11), "vessel_positions", "{"), (3, at(hours=12), "stranger", "{}")
+    data_dir = write_inputs(
+        tmp_path / "inputs",
+        stream_messages=[sound, sound, broken, stranger],
+        vessel_positions=[(1, at(), "W", None, at(), 91.0, 0.0, None)],
+        fire_responses=[{"requested_at": at(), "http_status": 200, "latency_ms": 30}, {"requested_at": at()}],
+    )
+    overview = jobs.quality_dashboard(spark, data_dir, lake.path, as_of=at(hours=12), sla_hours={"vessel_positions": 3})
+    rows = {row[0]: row[1:] for row in tuples(overview)}
+    assert rows["vessel_positions"] == (3, 1, 1, ["located", "unique_key"], 3.0, True, at(hours=11), *[None] * 4)
+    assert rows["fire_bronze"] == (0, 0, 0, [], None, False, None, None, None, 0.5, 30.0)
+    assert len(rows) == 5
+    batches = lake.read("audit", "stream_batches").drop("batch_id")
+    assert tuples(batches) == [("unknown", 0, 1), ("vessel_positions", 2, 1)]
+    assert tuples(lake.read("audit", "source_health").select("request_date", "error_count")) == [(date(2024, 3, 1), 1)]

@@ -1,39 +1,57 @@
 """Every job whose result SQL can state, on the sample tables and on borderline rows."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from hazardlake import crosscheck
 from hazardlake.jobs import JOBS
+from hazardlake.sources.tables import Table
 from tests.support import assert_same_rows, second_opinion
 
 ROW_BY_ROW_OR_ALL_PAIRS = ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
+def assert_plan_scales(rows):
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert not [operator for operator in ROW_BY_ROW_OR_ALL_PAIRS if operator in plan]
+
+
 @pytest.fixture(scope="module")
 def outcomes(request, spark):
-    """The selected jobs, run side by side: on small tables a job spends most of its time planning."""
+    """The selected jobs, run side by side: on small tables a job spends most of its time planning.
+
+    The plans of their results and of all that they write to tables are checked on the way.
+    """
 
     def run(name, data_dir):
         result = JOBS[name](spark, data_dir)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        assert_plan_scales(result)
+        return result.toArrow()
+
+    def checked_draft(table, rows, *options, **named):
+        assert_plan_scales(rows)
+        return draft(table, rows, *options, **named)
 
+    draft = Table.draft
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {
-        (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "draft", checked_draft)
+        yield {
+            (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+            for case in cases
+            if case["tables"] != "sample_dir" or "TEST_DATA_DIR" in os.environ
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if crosscheck.has_statement(name)])
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
 def test_job_agrees_with_its_sql(request, outcomes, name, tables):
     expected = second_opinion(request.getfixturevalue(tables), name)
-    actual, plan = outcomes[name, tables].result()
+    actual = outcomes[name, tables].result()
     assert expected.num_rows > 0
     assert actual.column_names == expected.column_names
     assert_same_rows(actual, expected)
-    assert not [operator for operator in ROW_BY_ROW_OR_ALL_PAIRS if operator in plan]

@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazardlake import jobs
-from hazardlake.operators import lookups
+from hazardlake.operators import lookups, nearby
 from hazardlake.operators.lookups import skew_safe
 from hazardlake.operators.proximity import Reach, proximity_join
+from hazardlake.operators.rules import with_lowest_ceilings
 from hazardlake.operators.timelines import with_previous, with_row_number
 from hazardlake.operators.trailing import with_baseline, with_rate_of_change
+from hazardlake.plans.gold.stations import read_rules_and_regions
 from hazardlake.plans.silver.feeds import POSITIONS, read_clean
 from hazardlake.plans.silver.fires import read_detections
 from hazardlake.sources.inputs import read_input
@@ -100,6 +102,38 @@ def test_a_port_with_many_anchors_is_split(cluster, monkeypatch):
     assert sum(loads) == ROWS and max(loads) < 0.15 * ROWS
 
 
+def test_a_dense_port_compares_far_fewer_than_all_pairs(spark, monkeypatch):
+    def during_an_hour(count):
+        place = (0.5 + F.sin("id") / 100).alias("lat"), (0.5 + F.cos("id") / 100).alias("lon")
+        return spark.range(count).select("id", *place, F.timestamp_micros(F.col("id") * (3_600_000_000 // count)).alias("at"))
+
+    compared, judge = [], nearby._judge
+
+    def counting(meetings, *others):
+        compared.append(meetings.count())
+        return judge(meetings, *others)
+
+    monkeypatch.setattr(nearby, "_judge", counting)
+    positions = during_an_hour(ROWS).withColumn("vessel", F.col("id") % 10).drop("id")
+    found = nearby.summarise_nearby(during_an_hour(1000), positions, Reach(100, timedelta(hours=1)))
+    assert found.agg(F.sum("point_count")).first()[0] == 1000 * ROWS
+    assert sum(compared) < 0.01 * 1000 * ROWS
+
+
+@pytest.mark.parametrize("name", ["quake_vessel_exposure", "buoy_anomalies", "disaster_corroboration"])
+def test_the_periods_of_the_anchors_reach_the_scan_of_the_positions(spark, awkward_dir, capsys, name):
+    jobs.JOBS[name](spark, awkward_dir).explain("formatted")
+    (pushed,) = re.findall(r"vessel_positions.parquet\]\nPushedFilters: .*", capsys.readouterr().out)
+    assert "GreaterThanOrEqual(observed_at" in pushed and "LessThanOrEqual(observed_at" in pushed
+
+
+def test_readings_find_their_ceilings_without_being_repeated_or_shuffled(spark, awkward_dir):
+    readings = read_input(spark, awkward_dir, "station_readings").where("abs(lat + lon) < 999")
+    limited = with_lowest_ceilings(readings, *read_rules_and_regions(spark, awkward_dir), {"limit": "buoy_z"})
+    plan = final_plan(limited)
+    assert "Generate" not in plan and set(re.findall(r"hashpartitioning\((\w+)", plan)) == {"_scope"}
+
+
 def test_copies_are_dropped_before_the_only_shuffle_of_a_staging(spark, awkward_dir):
     for clean in (read_detections(spark, awkward_dir), read_clean(spark, awkward_dir, POSITIONS)):
         plan = final_plan(clean)

@@ -2,12 +2,14 @@
 
 from collections import defaultdict
 from datetime import timedelta
+from functools import partial
 from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from hazardlake.operators import lookups, proximity
+from hazardlake.operators import lookups, nearby, proximity
 from hazardlake.operators.clustering import with_clusters
 from hazardlake.operators.components import connected_components
 from hazardlake.operators.proximity import Reach, nearest_in_time, proximity_join
@@ -151,3 +153,30 @@ def test_regions_are_broadcast_only_up_to_the_limit(spark, monkeypatch, capsys,
     assert_same_rows(joined, [(lat, lon, each) for lat, lon, region_ids in expected for each in region_ids or [None]])
     joined.explain()
     assert ("Broadcast" in capsys.readouterr().out) == (limit > 0)
+
+
+@pytest.mark.parametrize(
+    ("reach", "few_anchors", "broadcast_rows"),
+    [
+        (Reach(100, timedelta(hours=1)), 1000, 10**6),
+        (Reach(100, timedelta(hours=1)), 0, 10**6),
+        (Reach(100, timedelta(hours=1)), 0, 0),
+        (Reach(60, timedelta(0)), 0, 10**6),
+        (Reach(9_000, timedelta(minutes=30)), 0, 10**6),
+    ],
+)
+def test_summaries_of_nearby_points_are_exact(spark, monkeypatch, reach, few_anchors, broadcast_rows):
+    monkeypatch.setattr(nearby, "FEW_ANCHORS", few_anchors)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(proximity, "ANCHORS_PER_SHARE", 4)
+    random = Random(5)
+    anchors = points_around(random, 60, 1.5, 300)
+    points = [(number % 3 or None, *rest) for number, *rest in points_around(random, 4000, 1.5, 300) + anchors * 2]
+    gaps = defaultdict(list)
+    for one in anchors:
+        for other in filter(partial(is_within, reach, one), points):
+            gaps[one[0], other[0]].append(abs(other[3] - one[3]).total_seconds())
+    fleets = frame(spark, POINTS, points).withColumnRenamed("id", "fleet")
+    found = nearby.summarise_nearby(frame(spark, POINTS, anchors), fleets, reach).groupBy("id", "fleet")
+    expected = [(*key, len(own), min(own)) for key, own in gaps.items()]
+    assert_same_rows(found.agg(F.sum("point_count"), F.min("nearest_gap_s")), expected)

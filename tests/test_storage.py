@@ -1,3 +1,4 @@
+import json
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from hazardlake.operators.dedup import greatest_per_key
 from hazardlake.operators.merge import upsert
 from hazardlake.operators.portions import split_in_order
+from hazardlake.sources import tables
 from hazardlake.sources.lake import Lake
 from hazardlake.sources.objects import KEY_TAKEN
 from hazardlake.sources.scratch import shared_folder
-from hazardlake.sources.tables import SchemaChanged
+from hazardlake.sources.tables import Mark, SchemaChanged, WriterChanged
 from tests.support import dicts, frame, stored_files, tuples
 
 ROWS = "key int, day string, version int"
@@ -38,12 +40,26 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
 
 
 @pytest.mark.parametrize("partition_by", [None, "day"])
-def test_a_tagged_write_happens_once(spark, lake, partition_by):
+def test_a_marked_write_happens_once(spark, lake, partition_by):
     table = lake.table("bronze", "rows", partition_by)
-    for tag in ("first/try", "first/try", "second"):
-        table.append(frame(spark, ROWS, [(1, "mon", 1)]), tag)
+    for number in (0, 0, 1, 0):
+        table.append(frame(spark, ROWS, [(1, "mon", 1)]), Mark("some/writer", number))
     assert tuples(lake.read("bronze", "rows")) == [(1, "mon", 1)] * 2
-    assert table.tags() == ["first/try", "second"]
+    assert (table.progress("some/writer"), table.progress("another")) == (1, None)
+    with pytest.raises(WriterChanged):
+        table.append(frame(spark, ROWS, []), Mark("some/writer", 0, origin="anew"))
+
+
+def test_notes_stay_short_however_many_batches_come_and_a_follower_gets_each_row_once(spark, lake, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_AT", 3)
+    table, follower = lake.table("bronze", "rows", "day"), lake.table("silver", "rows")
+    for number in range(10):
+        table.append(frame(spark, ROWS, [(number, "mon", 1)]), Mark("stream", number))
+        if number in (1, 9):
+            follower.append(*table.news_for(follower))
+    note = json.loads(max(Path(table.path, "_commits").glob("*.json")).read_text())
+    assert len(note["folders"]) == 2 and len(note["marks"]) == 1
+    assert tuples(table.read()) == tuples(follower.read()) == [(number, "mon", 1) for number in range(10)]
 
 
 @pytest.mark.parametrize("partition_by", [None, "day"])
@@ -77,6 +93,19 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, lake):
     assert [file for file in table.read().inputFiles() if "day=mon" in file] == monday
 
 
+def test_a_merge_appends_new_keys_and_rewrites_only_folders_with_a_real_change(spark, tmp_path):
+    table = Lake(spark, str(tmp_path / "a %20+b")).table("silver", "rows", "day")
+
+    def files_after(*rows):
+        upsert(table, frame(spark, ROWS, [(key, "a b:c/+", version) for key, version in rows]), ["key"], newest)
+        return set(table.read().inputFiles())
+
+    first, second = files_after((1, 5)), files_after((1, 4), (2, 5))
+    assert first < second == files_after((1, 5), (2, 5)) and table.version() == 2
+    assert files_after((2, 6)) & second == first
+    assert tuples(table.read().select("key", "version")) == [(1, 5), (2, 6)]
+
+
 def test_a_stopped_merge_leaves_the_table_readable(spark, lake):
     def failing_on_stored_rows(rows):
         version = F.when(F.col("version") == 5, F.raise_error("stopped")).otherwise(F.col("version"))
@@ -98,7 +127,11 @@ def test_a_lake_may_lie_in_a_folder_with_an_odd_name(spark, tmp_path):
 def test_objects_round_trip_byte_for_byte_and_stay_inside_the_store(spark, lake, tmp_path):
     keys = ["a/b.csv", "a/b.csv.gz", "a//b.csv", "../../b.csv", "a/./b.csv", "a/" + "x" * 400, "a/\0", "é %20/b"]
     objects = {key: bytes(range(256)) * place for place, key in enumerate(keys)}
-    assert {row["write_error"] for row in dicts(lake.raw.put(frame(spark, OBJECTS, objects.items())))} == {None}
+    receipts = dicts(lake.raw.put(frame(spark, OBJECTS, objects.items())))
+    assert {row["write_error"] for row in receipts} == {None}
+    assert stored_files(lake) == {row["stored_path"]: objects[row["object_key"]] for row in receipts}
+    sizes = {path: len(content) for path, content in stored_files(lake).items() if path.startswith("a/")}
+    assert dict(tuples(lake.raw.list("a"))) == sizes
     read_back = lake.raw.get(frame(spark, "object_key string", [(key,) for key in [*keys, "absent"]]))
     assert dict(tuples(read_back)) == objects | {"absent": None}
     assert all(Path(lake.path, "raw") in path.parents for path in tmp_path.rglob("*") if path.is_file())

@@ -1,37 +1,88 @@
-"""What sets the streaming jobs apart: restarts, retries and state that outlives a micro-batch."""
+"""What sets the streaming jobs apart: restarts, retries, late files and memory that outlives a micro-batch."""
 
 import json
-from datetime import datetime, timedelta
-from functools import partial
+import os
+from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from hazardlake import jobs
-from hazardlake.plans.silver.feeds import POSITIONS, merge_feed, publish_feed
+from hazardlake.plans.silver.feed_tables import merge_feed, publish_feed
+from hazardlake.plans.silver.feeds import POSITIONS
+from hazardlake.sources.lake import Lake
 from hazardlake.sources.tables import Table
-from hazardlake.streaming.disasters import level_change_consumer
-from hazardlake.streaming.landing import bronze_consumer
-from hazardlake.streaming.runner import drain, read_message_folder, start
+from hazardlake.streaming import hazards
+from hazardlake.streaming.disasters import LEVEL_CHANGES
+from hazardlake.streaming.health import HEARTBEATS, outages
+from hazardlake.streaming.landing import BRONZE
+from hazardlake.streaming.messages import decode
+from hazardlake.streaming.runner import drain, read_message_files, start
 from hazardlake.streaming.silver import silver_consumer
-from hazardlake.streaming.stations import reading_consumer
-from hazardlake.streaming.vessels import last_sighting_consumer, quake_proximity_consumer
-from tests.support import assert_same_rows, at, frame, second_opinion, tuples
+from hazardlake.streaming.stations import READINGS_ONCE
+from hazardlake.streaming.vessels import LAST_SIGHTINGS, quake_proximity_consumer
+from tests.awkward_tables import awkward_tables
+from tests.support import (
+    alert_item,
+    arrow_table,
+    assert_same_rows,
+    at,
+    frame,
+    message,
+    second_opinion,
+    tuples,
+    write_inputs,
+)
+
+STREAM_JOBS = [job.__name__ for job in jobs.JOBS_BY_AREA["streaming"]]
 
 
-def message(number, hours, source, **fields):
-    payload = json.dumps({"lat": 1.0, "lon": 179.9} | fields, default=datetime.isoformat)
-    return number, at(hours=hours), source, payload
+def add_file(folder, messages):
+    Path(folder).mkdir(parents=True, exist_ok=True)
+    path = f"{folder}/{len(os.listdir(folder))}.parquet"
+    # A running stream must not see half a file.
+    pq.write_table(arrow_table("stream_messages", messages), f"{folder}/.draft")
+    os.replace(f"{folder}/.draft", path)
+    return path
 
 
 def deliver(lake, messages):
-    frame(lake.spark, "stream_messages", messages).write.mode("append").parquet(f"{lake.path}/inbox")
-    return read_message_folder(lake.spark, f"{lake.path}/inbox")
+    add_file(f"{lake.path}/deliveries", messages)
+    return read_message_files(lake.spark, f"{lake.path}/deliveries")
 
 
 def consume(lake, consumer, *deliveries):
     for messages in deliveries:
-        drain(lake.spark, consumer(lake, deliver(lake, messages)))
+        drain(lake, deliver(lake, messages), consumer)
+
+
+@pytest.fixture(scope="module")
+def after_late_files(request, spark, tmp_path_factory):
+    """The selected jobs, side by side, on messages in no order: a file per micro-batch, and one after a restart."""
+    tables = awkward_tables()
+    messages = tables["stream_messages"]
+
+    def run(name, folder):
+        data_dir = write_inputs(folder / "inputs", **tables | {"stream_messages": None})
+        for share in (0, 1):
+            add_file(f"{data_dir}/stream_messages.parquet", messages[share::3])
+        jobs.JOBS[name](spark, data_dir, str(folder / "lake"), batch_bytes=1)
+        os.utime(add_file(f"{data_dir}/stream_messages.parquet", messages[2::3]), (1e9, 1e9))
+        return jobs.JOBS[name](spark, data_dir, str(folder / "lake"), batch_bytes=1).toArrow(), folder / "lake"
+
+    names = [item.callspec.params["name"] for item in request.session.items if "after_late_files" in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in names}
+
+
+@pytest.mark.parametrize("name", STREAM_JOBS)
+def test_the_result_depends_neither_on_batches_nor_on_their_order(after_late_files, awkward_dir, name):
+    result, lake_dir = after_late_files[name].result()
+    assert_same_rows(result, second_opinion(awkward_dir, name))
+    assert len(list(lake_dir.glob("checkpoints/*/commits/[0-9]"))) == 3 and not (lake_dir / "inbox").exists()
 
 
 @pytest.mark.parametrize(
@@ -42,25 +93,73 @@ def consume(lake, consumer, *deliveries):
         ("stream_dedup_readings", "silver/live_readings", True),
         ("stream_freshness", "audit/stream_freshness", True),
         ("stream_vessel_upsert", "quarantine/live_vessel_positions", False),
-        ("stream_disaster_level_changes", "silver/live_disasters", False),
+        ("stream_disaster_level_changes", "gold/disaster_level_changes", False),
     ],
 )
 def test_a_crash_in_a_micro_batch_neither_loses_nor_doubles_rows(
-    spark, awkward_dir, lake, monkeypatch, name, table_name, crashes_after_commit
+    spark, awkward_dir, lake, tmp_path, monkeypatch, name, table_name, crashes_after_commit
 ):
-    commit = Table.commit
+    commit, tables = Table.commit, awkward_tables()
+    data_dir = write_inputs(tmp_path / "inputs", **tables | {"stream_messages": None})
+    for share in (0, 1):
+        add_file(f"{data_dir}/stream_messages.parquet", tables["stream_messages"][share::2])
 
-    def crashing(table, draft, mode, tag):
-        is_target = table.path.endswith(table_name) and tag.endswith("1")
+    def crashing(table, draft, mark=None, retired=()):
+        is_target = table.path.endswith(table_name) and mark and mark.number == 1
         if crashes_after_commit or not is_target:
-            commit(table, draft, mode, tag)
+            commit(table, draft, mark, retired)
         if is_target:
             raise ConnectionError("lost")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
         patch.setattr(Table, "commit", crashing)
-        jobs.JOBS[name](spark, awkward_dir, lake.path, deliveries=3)
-    assert_same_rows(jobs.JOBS[name](spark, awkward_dir, lake.path, deliveries=1), second_opinion(awkward_dir, name))
+        jobs.JOBS[name](spark, data_dir, lake.path, batch_bytes=1)
+    assert_same_rows(jobs.JOBS[name](spark, data_dir, lake.path), second_opinion(awkward_dir, name))
+
+
+def test_a_rewritten_input_gives_only_what_is_new_even_if_that_arrived_earlier(spark, lake, tmp_path):
+    def position(number, hours):
+        return message(number, hours, "vessel_positions", vessel_id=f"v{number}", observed_at=at())
+
+    first = [position(1, 5), position(2, 6), (3, at(hours=7), "stranger", "")]
+    grown = [*first, position(2, 6), position(4, 7), position(5, 1), (6, at(), "stranger", "")]
+    landed = [(number, at(), f"L{number}", None, at(), 0.0, 0.0, 1.0) for number in (1, 2)]
+    for messages, positions in ((first, landed[:1]), (grown, landed), (grown, landed)):
+        data_dir = write_inputs(tmp_path / "inputs", stream_messages=messages, vessel_positions=positions)
+        bronze = jobs.stream_to_bronze(spark, data_dir, lake.path)
+        silver = jobs.stream_vessel_upsert(spark, data_dir, lake.path)
+    assert tuples(bronze.select("message_id")) == [(1,), (2,), (2,), (4,), (5,)]
+    assert tuples(lake.read("quarantine", "bronze_messages").select("message_id")) == [(3,), (6,)]
+    assert [name for (name,) in tuples(silver.select("vessel_id"))] == ["L1", "L2", "V1", "V2", "V4", "V5"]
+
+
+def test_a_folder_without_files_gives_empty_tables(spark, tmp_path):
+    (tmp_path / "stream_messages.parquet").mkdir()
+    assert jobs.stream_freshness(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_new_checkpoint_is_refused_instead_of_skipping_batches(lake, monkeypatch):
+    consume(lake, HEARTBEATS, [message(1, 0, "earthquakes")])
+    monkeypatch.setattr(Lake, "checkpoint_path", lambda _, name: f"{lake.path}/elsewhere/{name}")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        consume(lake, HEARTBEATS, [message(2, 1, "earthquakes")])
+
+
+def test_a_file_that_is_hours_late_closes_the_outage_it_seemed_to_be(lake):
+    every_quarter = [message(number, number / 4, "earthquakes") for number in range(37)]
+    consume(lake, HEARTBEATS, every_quarter[:4] + every_quarter[16:])
+    assert tuples(outages(lake.read("audit", "stream_heartbeats")).select("silence_s")) == [(13 * 900.0,)]
+    consume(lake, HEARTBEATS, every_quarter[4:16])
+    assert outages(lake.read("audit", "stream_heartbeats")).isEmpty()
+
+
+def test_nothing_may_follow_the_object_of_a_payload(spark):
+    # The payloads are corrupted on purpose.
+    sound = json.dumps({"event_id": "q", "event_ts": "2024-03-01T00:00:00Z"})
+    tails = ["", ',"end of the document"', ',"end of the document"]', "]", f",{sound}"]
+    messages = [(number, at(), "earthquakes", sound + tail) for number, tail in enumerate(tails)]
+    reasons = tuples(decode(frame(spark, "stream_messages", messages)).select("message_id", "rejection_reason"))
+    assert [reason for _, reason in reasons] == [None, *["malformed"] * 4]
 
 
 def test_the_first_timely_reading_wins_and_the_untimely_are_kept_aside(lake):
@@ -70,7 +169,7 @@ def test_the_first_timely_reading_wins_and_the_untimely_are_kept_aside(lake):
 
     consume(
         lake,
-        reading_consumer,
+        READINGS_ONCE,
         [reading(1, 9, 10, "1"), reading(3, 11, 10, "3"), reading(2, 11, 10, "2"), reading(4, 34, 34, "4")],
         [reading(5, 34, 10, "5"), reading(6, 35, 11, "6"), reading(7, 35, 9, "7")],
     )
@@ -88,7 +187,7 @@ def test_a_quake_and_a_position_meet_whichever_comes_first_and_however_late(lake
 
     consume(
         lake,
-        quake_proximity_consumer,
+        quake_proximity_consumer(),
         [position(1, 0, 0), quake(2, 5, 5), quake(3, 25, 25), position(4, 25, 25)],
         [position(4, 25, 25), quake(5, 25, 1), position(6, 30, 6)],
     )
@@ -98,29 +197,60 @@ def test_a_quake_and_a_position_meet_whichever_comes_first_and_however_late(lake
 
 def test_levels_are_remembered_across_a_restart(lake):
     def item(number, updated, level):
-        fields = {"event_id": "d", "alert_level": level, "updated_at": at(hours=updated).isoformat()}
-        children = "".join(f"<{name}>{text}</{name}>" for name, text in fields.items())
-        return number, at(hours=10 + number), "disaster_alerts", f"<item>{children}<lat>0</lat><lon>0</lon></item>"
+        return alert_item(number, 10 + number, event_id="d", alert_level=level, updated_at=at(hours=updated))
 
     copy, stale, repeat, correction = item(1, 2, "green"), item(3, 1, "green"), item(4, 2, "RED"), item(5, 2, "orange")
-    consume(lake, level_change_consumer, [copy, item(2, 2, "red")], [copy, stale, repeat, correction])
+    consume(lake, LEVEL_CHANGES, [copy, item(2, 2, "red")], [copy, stale, repeat, correction])
     changes = lake.read("gold", "disaster_level_changes").select("message_id", "previous_level", "change_kind")
     assert tuples(changes) == [(1, None, "new"), (2, "green", "raised"), (5, "red", "lowered")]
 
 
 def test_a_live_position_wins_a_tie_with_a_landed_one_even_without_a_speed(spark, lake):
-    merge_feed(lake, frame(spark, "vessel_positions", [(1, at(hours=90), "V", None, at(), 0.0, 0.0, 9.0)]), POSITIONS)
-    correction = message(1, 90, "vessel_positions", vessel_id="v", observed_at=at())
-    consume(lake, partial(silver_consumer, feed=POSITIONS), [correction])
+    landed = frame(spark, "vessel_positions", [(1, at(hours=90), "V", None, at(), 0.0, 0.0, 9.0)])
+    merge_feed(lake, landed, POSITIONS)
+    consume(lake, silver_consumer(POSITIONS), [message(1, 90, "vessel_positions", vessel_id="v", observed_at=at())])
+    merge_feed(lake, landed, POSITIONS)
     assert tuples(lake.read("silver", "vessel_positions").select("lat", "speed_knots")) == [(1.0, None)]
 
 
 def test_a_rebuild_of_silver_keeps_what_the_stream_landed(spark, lake):
-    consume(lake, bronze_consumer, [message(2, 1, "vessel_positions", vessel_id="live", observed_at=at())])
+    consume(lake, BRONZE, [message(2, 1, "vessel_positions", vessel_id="live", observed_at=at())])
     landed = frame(spark, "vessel_positions", [(1, at(), "LANDED", None, at(), 0.0, 0.0, 9.0)])
     assert tuples(publish_feed(lake, landed, POSITIONS).select("vessel_id")) == [("LANDED",), ("LIVE",)]
 
 
+def test_revisions_withdraw_hazards_and_vessels_and_only_those_are_counted_again(spark, lake, tmp_path, monkeypatch):
+    def quake(name, lat):
+        return 0, at(), name, at(), lat, 0.0, 5.0, None
+
+    data_dir = write_inputs(
+        tmp_path / "inputs",
+        quake_reports=[quake("LEFT", 1.0), quake("QUIET", 40.0), quake("WEAK", 60.0)],
+        vessel_positions=[(0, at(), name, None, at(), lat, 0.0, None) for name, lat in (("A", 1.0), ("B", 40.0))],
+        disaster_updates=[(0, at(), "OVER", "flood", "red", None, at(), 70.0, 0.0, None, None, True, None)],
+        stream_messages=[
+            message(1, 9, "vessel_positions", vessel_id="a", observed_at=at(), lat=-2.2, lon=0.0),
+            message(2, 9, "earthquakes", event_id="weak", event_ts=at(), magnitude=4.9),
+            message(3, 9, "earthquakes", event_id="quiet", event_ts=at(), magnitude=1.0, lat=91),
+            alert_item(4, 30, event_id="over", alert_level="red", updated_at=at(hours=1), is_active="false"),
+            alert_item(5, 30, event_id="new", alert_level="orange", updated_at=at(hours=24), is_active="true"),
+        ],
+    )
+    searched, search = [], hazards.summarise_nearby
+
+    def recording(anchors, *others):
+        searched.extend(tuples(anchors.select("event_id")))
+        return search(anchors, *others)
+
+    monkeypatch.setattr(hazards, "summarise_nearby", recording)
+    gold = jobs.stream_to_gold(spark, data_dir, lake.path)
+    assert tuples(gold.select("event_id", "vessel_count")) == [("LEFT", 0), ("NEW", 1), ("QUIET", 1)]
+    # Each is counted at the start and then held against the positions that changed; only one is counted again.
+    assert (searched.count(("QUIET",)), searched.count(("LEFT",))) == (2, 3)
+    rejected = lake.read("quarantine", "earthquakes").select("message_id", "source_system", "batch_id")
+    assert tuples(rejected) == [(3, "earthquakes", "bronze_0000000000")]
+
+
 def test_a_running_consumer_keeps_its_table_current(lake):
     def report(number, observed, name):
         return message(number, 9, "vessel_positions", vessel_id="v", observed_at=at(hours=observed), vessel_name=name)
@@ -129,7 +259,7 @@ def test_a_running_consumer_keeps_its_table_current(lake):
         query.processAllAvailable()
         return tuples(lake.read("gold", "live_vessels").select("sighting.observed_at", "naming.vessel_name"))
 
-    (query,) = start(last_sighting_consumer(lake, deliver(lake, [report(1, 5, None)])), every=timedelta(seconds=0.2))
+    query = start(lake, deliver(lake, [report(1, 5, None)]), LAST_SIGHTINGS, every=timedelta(seconds=0.2))
     try:
         assert last_seen() == [(at(hours=5), None)]
         deliver(lake, [report(2, 3, "Alba")])
