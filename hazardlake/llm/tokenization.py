@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazardlake.functions.columns import with_computed
 from hazardlake.llm.batches import map_portions, portions, share
 from hazardlake.llm.bpe import ID_TYPE, BytePairEncoding
 from hazardlake.sources.scratch import materialize
@@ -36,13 +37,13 @@ class Tokenizer:
         """
         texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         is_long = (F.octet_length("text") > leaf_chars) & (F.length("text") > leaf_chars)
-        encoded = texts.where(~is_long).select("doc_id", self._encode_leaf(F.col("text")).alias("token_ids"))
+        encoded = self._encode_leaves(texts.where(~is_long))
 
         leaves = materialize(_halve(texts.where(is_long), leaf_chars))
         nodes = None
         for level in range(leaves.agg(F.max("depth")).first()[0] or 0, 0, -1):
-            entering = leaves.where(F.col("depth") == level).repartition("tree", "place")
-            entering = entering.select("tree", "doc_id", "place", self._encode_leaf(F.col("text")).alias("token_ids"))
+            entering = leaves.where(F.col("depth") == level).drop("depth")
+            entering = self._encode_leaves(entering.repartition("tree", "place"))
             nodes = self._join_halves(entering if nodes is None else nodes.union(entering))
         return encoded if nodes is None else encoded.union(nodes.select("doc_id", "token_ids"))
 
@@ -60,9 +61,10 @@ class Tokenizer:
 
         return F.arrow_udf(decode_ids, "string")(token_ids)
 
-    def _encode_leaf(self, text: Column) -> Column:
+    def _encode_leaves(self, leaves: DataFrame) -> DataFrame:
         encoding = self._encoding
-        return map_portions(lambda leaves: encoding.value.encode_all(leaves), text, _IDS)
+        token_ids = map_portions(lambda texts: encoding.value.encode_all(texts), F.col("text"), _IDS)
+        return with_computed(leaves, token_ids=token_ids).drop("text")
 
     def _join_halves(self, nodes: DataFrame) -> DataFrame:
         encoding = self._encoding
@@ -75,7 +77,7 @@ class Tokenizer:
         halves = nodes.withColumns({"side": F.col("place") % 2, "place": F.shiftright("place", 1)})
         pairs = halves.groupBy("tree", "doc_id", "place").agg(left.alias("left"), right.alias("right"))
         joined = F.arrow_udf(concatenate, _IDS)("left", "right")
-        return pairs.select("tree", "doc_id", "place", joined.alias("token_ids"))
+        return with_computed(pairs, token_ids=joined).drop("left", "right")
 
 
 def id_arrays(lists: pa.Array) -> Iterator[np.ndarray]:
