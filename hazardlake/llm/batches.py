@@ -12,6 +12,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 PORTION_SIZE = 1 << 20
+BATCH_BYTES = 4 << 20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def portions(values: Iterable, size_of: Callable[[Any], int] = len, limit: int = PORTION_SIZE) -> Iterator[list]:
@@ -33,16 +36,31 @@ def texts_of(column: pa.Array) -> Iterator[str]:
         yield (value.as_py() or b"").decode(errors="replace")
 
 
+def over_batches(function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
+    """A column function of Arrow batches.
+
+    Spark's usual batches hold up to 64 MB of text, and both the JVM and each Python worker keep several times that
+    for good. So this lowers the session's limit to `BATCH_BYTES`, unless the caller has chosen one.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    return F.arrow_udf(function, result_type)
+
+
+def arrow_type(spark_type: str) -> pa.DataType:
+    return to_arrow_type(DataType.fromDDL(spark_type))
+
+
 def map_portions(function: Callable[[list[str]], list], text: Column, result_type: str) -> Column:
     """Apply a function from a list of texts to a list of results, to about a million characters at a time."""
-    spark_type = DataType.fromDDL(result_type)
-    arrow_type = to_arrow_type(spark_type)
+    results_type = arrow_type(result_type)
 
     def over_texts(texts: pa.Array) -> pa.Array:
-        results = [pa.array(function(portion), arrow_type) for portion in portions(texts_of(texts))]
-        return pa.concat_arrays(results or [pa.array([], arrow_type)])
+        results = [pa.array(function(portion), results_type) for portion in portions(texts_of(texts))]
+        return pa.chunked_array(results, results_type).combine_chunks()
 
-    return F.arrow_udf(over_texts, spark_type)(text.cast("string"))
+    return over_batches(over_texts, result_type)(text.cast("string"))
 
 
 def map_texts(function: Callable[[str], Any], text: Column, result_type: str) -> Column:

@@ -14,10 +14,8 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
-from hazardlake.llm.batches import texts_of
+from hazardlake.llm.batches import arrow_type, over_batches, share, texts_of
 from hazardlake.llm.corpus import unused_name
 from hazardlake.sources.scratch import materialize
 
@@ -64,12 +62,12 @@ def mark_contamination(
     automata, each scan adding to the findings of the one before, with the same result.
     """
     size = windows.agg(F.sum(F.length("window") + F.length("item_id"))).first()[0] or 1
-    shares = math.ceil(size / automaton_chars)
+    automata = math.ceil(size / automaton_chars)
     marked = documents.withColumn(output, F.lit(None).cast(FINDINGS))
-    for share in range(shares):
-        own = windows.where(F.pmod(F.xxhash64("window", "item_id"), F.lit(shares)) == share)
+    for number in range(automata):
+        own = windows.where(F.pmod(F.xxhash64("window", "item_id"), F.lit(automata)) == number)
         # A stored result between two scans keeps their automata out of one executor's memory.
-        marked = materialize(marked) if share else marked
+        marked = materialize(marked) if number else marked
         marked = marked.withColumn(output, _scan(own, marked["text"], marked[output]))
     return marked
 
@@ -85,14 +83,14 @@ def _scan(windows: DataFrame, text: Column, earlier: Column) -> Column:
     for window, item_ids in windows.groupBy("window").agg(F.collect_list("item_id")).collect():
         automaton.add_word(f" {window} ", (window.count(" ") + 1, item_ids))
     automaton.make_automaton()
-    shared = windows.sparkSession.sparkContext.broadcast(automaton if len(automaton) else None)
-    arrow_type = to_arrow_type(DataType.fromDDL(FINDINGS))
+    shared = share(automaton if len(automaton) else None)
+    findings_type = arrow_type(FINDINGS)
 
     def find_windows(texts: pa.Array, known: pa.Array) -> pa.Array:
         pairs = zip(texts_of(texts), known.to_pylist(), strict=True)
-        return pa.array([_findings(shared.value, *pair) for pair in pairs], arrow_type)
+        return pa.array([_findings(shared.value, *pair) for pair in pairs], findings_type)
 
-    return F.arrow_udf(find_windows, FINDINGS)(text.cast("string"), earlier)
+    return over_batches(find_windows, FINDINGS)(text.cast("string"), earlier)
 
 
 def _findings(automaton: ahocorasick.Automaton | None, text: str, earlier: dict | None) -> tuple:

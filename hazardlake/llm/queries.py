@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazardlake.llm.batches import over_batches
 from hazardlake.llm.corpus import read_corpus
 from hazardlake.llm.decontamination import benchmark_windows, mark_contamination
 from hazardlake.llm.exact_dedup import find_copies
@@ -115,7 +116,7 @@ def round_trip(documents: DataFrame, tokenizer_path: str | None = None) -> DataF
     return tokenizer.encode(documents).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(_digest_ids, "string")("token_ids").alias("ids_sha256"),
+        over_batches(_digest_ids, "string")("token_ids").alias("ids_sha256"),
         F.sha2(tokenizer.decode(F.col("token_ids")), 256).alias("decoded_sha256"),
         "token_ids",
     )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardlake.functions.columns import with_computed
-from hazardlake.llm.batches import map_portions, portions, share
+from hazardlake.llm.batches import map_portions, over_batches, portions, share
 from hazardlake.llm.bpe import ID_TYPE, BytePairEncoding
 from hazardlake.sources.scratch import materialize
 
@@ -59,7 +59,7 @@ class Tokenizer:
             texts = (_spell(spellings, ids) for ids in id_arrays(lists))
             return pa.chunked_array([pa.array(portion) for portion in portions(texts)], pa.string()).combine_chunks()
 
-        return F.arrow_udf(decode_ids, "string")(token_ids)
+        return over_batches(decode_ids, "string")(token_ids)
 
     def _encode_leaves(self, leaves: DataFrame) -> DataFrame:
         encoding = self._encoding
@@ -76,7 +76,7 @@ class Tokenizer:
         left, right = (F.first(F.when(F.col("side") == side, F.col("token_ids")), ignorenulls=True) for side in (0, 1))
         halves = nodes.withColumns({"side": F.col("place") % 2, "place": F.shiftright("place", 1)})
         pairs = halves.groupBy("tree", "doc_id", "place").agg(left.alias("left"), right.alias("right"))
-        joined = F.arrow_udf(concatenate, _IDS)("left", "right")
+        joined = over_batches(concatenate, _IDS)("left", "right")
         return with_computed(pairs, token_ids=joined).drop("left", "right")
 
 

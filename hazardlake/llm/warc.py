@@ -14,10 +14,9 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from hazardlake.llm.batches import portions
+from hazardlake.llm.batches import arrow_type, over_batches, portions
 from hazardlake.llm.warc_records import inspect, split_archive
 from hazardlake.sources.objects import ObjectStore
 
@@ -131,14 +130,12 @@ def record_id(name: Column) -> Column:
 
 
 def _inspect(record: Column) -> Column:
-    arrow_type = to_arrow_type(DataType.fromDDL(_SOURCE))
+    source_type = arrow_type(_SOURCE)
 
     def inspect_records(records: pa.Array) -> pa.Array:
-        contents = (each.as_py() or b"" for each in records)
-        inspected = [pa.array(list(map(inspect, portion)), arrow_type) for portion in portions(contents)]
-        return pa.chunked_array(inspected, arrow_type).combine_chunks()
+        return pa.array([inspect(each.as_py() or b"") for each in records], source_type)
 
-    return F.arrow_udf(inspect_records, _SOURCE)(record.cast("binary"))
+    return over_batches(inspect_records, _SOURCE)(record.cast("binary"))
 
 
 def _read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
