@@ -2,7 +2,7 @@
 
 Stripping the markup leaves one line per block of text, and blank lines where the layout changes or furniture
 stood. The text lengths are summed over a sliding window of lines. The article is where that curve surges, up to
-where it dives to nothing; a page may have several such stretches.
+where it dives to nothing. Of several such stretches the weightiest stays, with those that are laid out like it.
 
 Minified pages have no line breaks to show their layout, and a sidebar can be longer than a short article. So
 stripping also goes by what the markup says: elements that call themselves menus, adverts, comments and the like
@@ -11,8 +11,8 @@ leave blank lines, as does all that lies outside a declared article.
 
 import re
 from collections import Counter
-from dataclasses import dataclass
-from itertools import chain, groupby
+from functools import partial
+from itertools import chain, count, groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -43,10 +43,13 @@ _STATE_NAME = re.compile(r"(?:category|has|is|no|tag|with)[-_]", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-_LAYOUT_TAGS = frozenset("article center div main section table".split())
+_LAYOUT_TAGS = frozenset("article center div main section table td".split())
 _ENDED_BY_SIBLING = frozenset("a dd dt li p td th".split())
 _PAGE, _MAIN, _ARTICLE = range(3)
 
+# A stretch under the headline beats one without that is up to so many times longer, such as a long discussion.
+_HEADLINE_WEIGHT = 8
+
 
 def main_text(html: Column, window_lines: int = WINDOW_LINES, surge_chars: int = SURGE_CHARS) -> Column:
     """The blocks of the article in page order, joined by a space, from the whole page.
@@ -60,7 +63,7 @@ def main_text(html: Column, window_lines: int = WINDOW_LINES, surge_chars: int =
 def extract(html: str, window_lines: int = WINDOW_LINES, surge_chars: int = SURGE_CHARS) -> str:
     lines = _strip(html)
     stretches = find_stretches([line.length for line in lines], window_lines, surge_chars)
-    return " ".join(line.text for stretch in stretches for line in lines[stretch] if line.text)
+    return " ".join(line.text for line in _article(lines, stretches) if line.text)
 
 
 def find_stretches(lengths: list[int], window_lines: int, surge_chars: int) -> list[slice]:
@@ -75,23 +78,55 @@ def find_stretches(lengths: list[int], window_lines: int, surge_chars: int) -> l
     ]
 
 
-@dataclass
-class _Line:
-    text: str = ""
-    length: int = 0
-    scope: int = _PAGE
-
-
 class _Element(NamedTuple):
-    """An open element, with what it inherits from those around it."""
+    """An open element, with what it inherits from those around it.
+
+    `look` is its tag and class. `container` numbers the nearest layout element, and `trail` digests the looks of all.
+    """
 
     tag: str = ""
     look: str = ""
+    container: int = 0
+    trail: int = 0
     scope: int = _PAGE
     furniture: bool = False
     may_wrap_article: bool = True
 
 
+class _Line(NamedTuple):
+    """A block's text, its length unless it is mostly links, and the element in which it stands."""
+
+    element: _Element
+    text: str = ""
+    length: int = 0
+
+
+def _article(lines: list[_Line], stretches: list[slice]) -> list[_Line]:
+    """The lines of the main stretch, from its headline on, and of the stretches that continue it."""
+    if not stretches:
+        return []
+
+    def with_headline(stretch: slice) -> slice:
+        before = next((at for at in range(stretch.start - 1, -1, -1) if lines[at].text), stretch.start)
+        return slice(before, stretch.stop) if lines[before].element.tag == "h1" else stretch
+
+    def weight(stretch: slice) -> int:
+        own = lines[with_headline(stretch)]
+        has_headline = any(line.length and line.element.tag == "h1" for line in own)
+        return sum(line.length for line in own) * (_HEADLINE_WEIGHT if has_headline else 1)
+
+    def home(stretch: slice) -> _Element:
+        return max(lines[stretch], key=lambda line: line.length).element
+
+    main = max(stretches, key=weight)
+    trail, container = home(main).trail, home(main).container
+    chosen = [with_headline(main), *(stretch for stretch in stretches if home(stretch).trail == trail)]
+    # An insert, such as an advert or a table, makes the curve dive without ending the container around it.
+    if siblings := [at for at, line in enumerate(lines) if line.length and line.element.container == container > 0]:
+        chosen.append(slice(siblings[0], siblings[-1] + 1))
+    return [lines[at] for at in sorted({at for stretch in chosen for at in range(stretch.start, stretch.stop)})]
+
+
 def _strip(html: str) -> list[_Line]:
     lines, runs, linked_chars, elements = [], [], 0, _OpenElements()
     for kind, tag, attributes, content in chain(markup.walk(html), [(markup.OPEN, "br", "", "")]):
@@ -106,12 +141,12 @@ def _strip(html: str) -> list[_Line]:
             continue
         if text := markup.line_of(runs):
             is_menu = around.scope != _ARTICLE and 2 * linked_chars > len(text)
-            lines.append(_Line(text, 0 if is_menu else len(text), around.scope))
+            lines.append(_Line(around, text, 0 if is_menu else len(text)))
         runs, linked_chars = [], 0
         if tag in _LAYOUT_TAGS or tag in FURNITURE_TAGS:
             # A container that looks like the one before it continues a series; another begins something new.
             is_new = kind == markup.OPEN and elements.innermost.look != elements.last_closed.look
-            lines += [_Line(scope=around.scope)] * (2 if is_new else 1)
+            lines += [_Line(around)] * (2 if is_new else 1)
     return _within_narrowest_scope(lines)
 
 
@@ -120,6 +155,7 @@ class _OpenElements:
 
     def __init__(self):
         self._stack, self.counts, self.last_closed = [_Element()], Counter(), _Element()
+        self._numbers = count(1)
 
     @property
     def innermost(self) -> _Element:
@@ -130,7 +166,7 @@ class _OpenElements:
             while self._close().tag != tag:
                 continue
         if kind == markup.OPEN and tag not in markup.VOID and not (tag == "svg" and attributes.endswith("/")):
-            self._stack.append(_enter(self.innermost, tag, markup.parse_attributes(attributes)))
+            self._stack.append(_enter(self.innermost, tag, markup.parse_attributes(attributes), next(self._numbers)))
             self.counts[tag] += 1
 
     def _close(self) -> _Element:
@@ -139,9 +175,11 @@ class _OpenElements:
         return self.last_closed
 
 
-def _enter(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
+def _enter(parent: _Element, tag: str, attributes: dict[str, str], number: int) -> _Element:
     role, look = attributes.get("role", "").lower(), f"{tag} {attributes.get('class', '')}"
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
+    box = (number, hash((parent.trail, look))) if tag in _LAYOUT_TAGS else (parent.container, parent.trail)
+    element = partial(_Element, tag, look, *box)
     is_named_article = any(map(_ARTICLE_NAME.fullmatch, names))
     words = {word.lower() for name in names if not _STATE_NAME.match(name) for word in _NAME_WORD.findall(name)}
     if tag in ("html", "body", "main") or tag == "article" and is_named_article:
@@ -154,17 +192,17 @@ def _enter(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
     if signs or hidden or role in FURNITURE_ROLES:
         # Whole pages get wrapped in a form or a "sidebar layout", and the end tags of menus get lost.
         may_wrap = bool(signs) and signs <= {"form", "header", "nav", "sidebar"} and not hidden
-        return _Element(tag, look, parent.scope, True, parent.may_wrap_article and may_wrap)
+        return element(parent.scope, True, parent.may_wrap_article and may_wrap)
 
     if tag == "article" or role == "article":
         # An article inside another is as a rule a comment on it.
         scope = _MAIN if parent.scope == _ARTICLE else _ARTICLE
         is_wrapped = parent.may_wrap_article and parent.tag in FURNITURE_TAGS
-        return _Element(tag, look, scope, parent.furniture and not is_wrapped, False)
+        return element(scope, parent.furniture and not is_wrapped, False)
     if tag == "main" or role == "main":
-        return _Element(tag, look, max(parent.scope, _MAIN), parent.furniture and not parent.may_wrap_article, False)
+        return element(max(parent.scope, _MAIN), parent.furniture and not parent.may_wrap_article, False)
     scope = max(parent.scope, _MAIN) if is_named_article else parent.scope
-    return _Element(tag, look, scope, parent.furniture, parent.may_wrap_article)
+    return element(scope, parent.furniture, parent.may_wrap_article)
 
 
 def _within_narrowest_scope(lines: list[_Line]) -> list[_Line]:
@@ -172,8 +210,9 @@ def _within_narrowest_scope(lines: list[_Line]) -> list[_Line]:
 
     A declaration that covers next to nothing of much text, such as a teaser card, is not believed.
     """
-    chars = [sum(line.length for line in lines if line.scope >= scope) for scope in (_PAGE, _MAIN, _ARTICLE)]
+    chars = [sum(line.length for line in lines if line.element.scope >= scope) for scope in (_PAGE, _MAIN, _ARTICLE)]
     believed = max(scope for scope, inside in enumerate(chars) if 10 * inside >= chars[_PAGE])
     if believed == _PAGE:
         return lines
-    return [line if line.scope >= believed else _Line() for line in lines if line.text or line.scope < believed]
+    spaced = (line for line in lines if line.text or line.element.scope < believed)
+    return [line if line.element.scope >= believed else _Line(line.element) for line in spaced]
