@@ -95,7 +95,8 @@ def _halve(texts: DataFrame, leaf_chars: int) -> DataFrame:
         "text",
         F.ceil(F.log2(F.length("text") / leaf_chars)).alias("depth"),
     )
-    leaf = F.format_string("(?s).{1,%d}", F.ceil(F.length("text") / F.pow(2, "depth")))
+    # Possessive, or Java would recurse at every change between characters below and beyond U+FFFF.
+    leaf = F.format_string("(?s).{1,%d}+", F.ceil(F.length("text") / F.pow(2, "depth")))
     cut = F.posexplode(F.regexp_extract_all("text", leaf, 0))
     return trees.select("tree", "doc_id", "depth", cut.alias("place", "text"))
 
