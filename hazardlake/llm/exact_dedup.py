@@ -142,9 +142,9 @@ def _merge_pages(entries: DataFrame) -> DataFrame:
     """Compare the best entries of the pages of a bucket by their bytes, and tell the others the outcome."""
     heads = entries.where("kept").select(*_CHAIN_ENTRY, "key", "group_size", _preference().alias("rank"))
     groups = heads.groupBy("hash", "key").agg(F.min("rank").alias("best"), F.sum("group_size").alias("group_size"))
-    outcomes = heads.drop("group_size").join(skew_safe(groups), ["hash", "key"]).select(
-        *_CHAIN_ENTRY, F.col("best.doc_id").alias("keep_id"), "group_size", (F.col("rank") == F.col("best")).alias("won")
-    )
+    ranked = heads.drop("group_size").join(skew_safe(groups), ["hash", "key"])
+    won = F.col("rank") == F.col("best")
+    outcomes = ranked.select(*_CHAIN_ENTRY, F.col("best.doc_id").alias("keep_id"), "group_size", won.alias("won"))
     told = entries.drop("keep_id", "group_size").join(outcomes, _CHAIN_ENTRY)
     return told.withColumn("kept", F.col("kept") & F.col("won"))
 

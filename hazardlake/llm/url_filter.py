@@ -51,7 +51,9 @@ class Rule:
 DEFAULT_VOCABULARY = Vocabulary()
 
 
-def judge_url(url: Column, rules: Sequence[Rule] = (), vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> dict[str, Column]:
+def judge_url(
+    url: Column, rules: Sequence[Rule] = (), vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> dict[str, Column]:
     """The columns `host`, `path`, `rule`, `verdict` and the vocabulary's `hits`, by name.
 
     The host follows the first `://` and has A-Z lower-cased; a null URL or one without `://` has an empty host
@@ -90,7 +92,7 @@ def term_hits(url: Column, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> Colum
     def count_terms(address: str) -> tuple:
         padded = f" {unquote(address).casefold()} "
         matches = automaton.iter(padded) if len(automaton) else ()
-        found = {term for last, term in matches if not (padded[last - len(term)].isalpha() or padded[last + 1].isalpha())}
+        found = {term for end, term in matches if not (padded[end - len(term)].isalpha() or padded[end + 1].isalpha())}
         soft = sorted(found - strict)
         weight = round(sum(weights[term] for term in soft), 9)
         too_soft = len(soft) >= vocabulary.min_soft_terms and weight >= vocabulary.min_soft_weight

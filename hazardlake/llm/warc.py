@@ -79,8 +79,9 @@ def derive_records(records: DataFrame, origin: Column | None = None) -> DataFram
         "source_payload_digest": "payload_digest",
         "problem": "problem",
     }
+    of_source = [F.col(old).alias(new) for new, old in inherited.items()]
     derived = (
-        sources.select("origin", "truncated", F.inline(both), *(F.col(old).alias(new) for new, old in inherited.items()))
+        sources.select("origin", "truncated", F.inline(both), *of_source)
         .where((F.col("warc_type") == "metadata") | F.isnotnull("block"))
         .withColumns({"content_length": F.octet_length("block").cast("bigint"), "block_digest": digest(F.col("block"))})
     )
@@ -160,4 +161,4 @@ def _pack_all(batches: Iterator[pa.RecordBatch], archive_bytes: int) -> Iterator
             if own := [member for kind, member in portion if kind == wanted]:
                 content = b"".join(own)
                 key = f"{hashlib.sha256(content).hexdigest()}.{ending}"
-                yield pa.RecordBatch.from_pylist([{"object_key": key, "records": len(own), "content": content}], _ARCHIVES)
+                yield pa.record_batch([[key], [len(own)], [content]], schema=_ARCHIVES)
