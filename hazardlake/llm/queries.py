@@ -2,12 +2,13 @@
 
 import hashlib
 import os
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlake.llm.batches import over_batches
+from hazardlake.llm.batches import arrow_type, over_batches
 from hazardlake.llm.corpus import read_corpus
 from hazardlake.llm.decontamination import benchmark_windows, mark_contamination
 from hazardlake.llm.exact_dedup import find_copies
@@ -31,6 +32,8 @@ URL_RULES = (
     Rule("block", "net", "/fr/"),
 )
 
+_ROUND_TRIP = "struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string, token_ids: array<int>>"
+
 
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those with the same text but for white space."""
@@ -113,17 +116,18 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_path: str | None
 def round_trip(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Encode and decode every text. The vocabulary is by default `TOKENIZER_FILE` in the folder `$TOKENIZER_DIR`."""
     tokenizer = Tokenizer(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    return tokenizer.encode(documents).select(
-        "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        over_batches(_digest_ids, "string")("token_ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode(F.col("token_ids")), 256).alias("decoded_sha256"),
-        "token_ids",
-    )
+    described = arrow_type(_ROUND_TRIP)
+
+    def describe(lists: pa.Array) -> pa.Array:
+        texts = (text.encode() for text in tokenizer.texts_of(lists))
+        columns = [lists.value_lengths().cast(pa.int64()), _digests(id_arrays(lists)), _digests(texts), lists]
+        return pa.StructArray.from_arrays(columns, fields=list(described))
+
+    return tokenizer.encode(documents, then=over_batches(describe, _ROUND_TRIP)).select("doc_id", "token_ids.*")
 
 
-def _digest_ids(lists: pa.Array) -> pa.Array:
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in id_arrays(lists)], pa.string())
+def _digests(contents: Iterable) -> pa.Array:
+    return pa.array([hashlib.sha256(content).hexdigest() for content in contents], pa.string())
 
 
 def _predictions(documents: DataFrame, assessment: Column, threshold: float, offsets: str) -> DataFrame:

@@ -5,7 +5,7 @@ leaves are short. The leaves are spread over the cluster and encoded independent
 one shuffle that brings two halves together and mends their join, so only the last join sees a whole document.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -13,14 +13,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazardlake.functions.columns import with_computed
-from hazardlake.llm.batches import map_portions, over_batches, portions, share
+from hazardlake.functions.columns import as_column, union_all, with_computed
+from hazardlake.llm.batches import map_portions, over_batches, share
 from hazardlake.llm.bpe import ID_TYPE, BytePairEncoding
 from hazardlake.sources.scratch import materialize
 
 LEAF_CHARS = 32_768
 
 _IDS = "array<int>"
+_NODE = ("tree", "doc_id", "place")
 
 
 class Tokenizer:
@@ -29,55 +30,50 @@ class Tokenizer:
     def __init__(self, path: str):
         self._encoding = share(BytePairEncoding(path))
 
-    def encode(self, documents: DataFrame, leaf_chars: int = LEAF_CHARS) -> DataFrame:
+    def encode(
+        self, documents: DataFrame, leaf_chars: int = LEAF_CHARS, then: Callable[[Column], Column] = as_column
+    ) -> DataFrame:
         """`doc_id` and `token_ids` for each row, as if its whole `text` had been encoded in one go.
 
         A null text is empty and has no ids. Rows are encoded one by one even if their `doc_id` is null or
         repeated. Other columns are ignored, and an empty table gives no rows.
+
+        `token_ids` holds what `then` makes of the ids. If that is an Arrow function, it runs in the Python worker
+        that made them; applied to the result it would need a second one in every task.
         """
         texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         is_long = (F.octet_length("text") > leaf_chars) & (F.length("text") > leaf_chars)
-        encoded = self._encode_leaves(texts.where(~is_long))
+        ids_of_text = map_portions(lambda leaves: self._encoding.value.encode_all(leaves), F.col("text"), _IDS)
+        ids_of_halves = over_batches(lambda lefts, rights: self._concatenate(lefts, rights), _IDS)("left", "right")
+        short = with_computed(texts.where(~is_long), token_ids=then(ids_of_text)).drop("text")
 
-        leaves = materialize(_halve(texts.where(is_long), leaf_chars))
-        nodes = None
+        leaves, nodes = materialize(_halve(texts.where(is_long), leaf_chars)), []
         for level in range(leaves.agg(F.max("depth")).first()[0] or 0, 0, -1):
-            entering = leaves.where(F.col("depth") == level).drop("depth")
-            entering = self._encode_leaves(entering.repartition("tree", "place"))
-            nodes = self._join_halves(entering if nodes is None else nodes.union(entering))
-        return encoded if nodes is None else encoded.union(nodes.select("doc_id", "token_ids"))
+            entering = leaves.where(F.col("depth") == level).repartition("tree", "place")
+            halves = union_all([*nodes, entering.select(*_NODE, ids_of_text.alias("token_ids"))])
+            joined = with_computed(_paired(halves), token_ids=ids_of_halves if level > 1 else then(ids_of_halves))
+            nodes = [joined.select(*_NODE, "token_ids")]
+        return union_all(each.select("doc_id", "token_ids") for each in (short, *nodes))
 
     def decode(self, token_ids: Column) -> Column:
         """The text of ids, special tokens included.
 
         Null is empty, unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
         """
-        encoding = self._encoding
 
         def decode_ids(lists: pa.Array) -> pa.Array:
-            spellings = pa.array(encoding.value.token_bytes, pa.large_binary())
-            texts = (_spell(spellings, ids) for ids in id_arrays(lists))
-            return pa.chunked_array([pa.array(portion) for portion in portions(texts)], pa.string()).combine_chunks()
+            return pa.array(self.texts_of(lists), pa.string())
 
         return over_batches(decode_ids, "string")(token_ids)
 
-    def _encode_leaves(self, leaves: DataFrame) -> DataFrame:
-        encoding = self._encoding
-        token_ids = map_portions(lambda texts: encoding.value.encode_all(texts), F.col("text"), _IDS)
-        return with_computed(leaves, token_ids=token_ids).drop("text")
-
-    def _join_halves(self, nodes: DataFrame) -> DataFrame:
-        encoding = self._encoding
-
-        def concatenate(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-            joined = map(encoding.value.concatenate, id_arrays(lefts), id_arrays(rights))
-            return pa.array(list(joined), pa.list_(pa.int32()))
+    def texts_of(self, lists: pa.Array) -> list[str]:
+        """What `decode` does, for an Arrow function to call on its batch."""
+        spellings = pa.array(self._encoding.value.token_bytes, pa.large_binary())
+        return [_spell(spellings, ids) for ids in id_arrays(lists)]
 
-        left, right = (F.first(F.when(F.col("side") == side, F.col("token_ids")), ignorenulls=True) for side in (0, 1))
-        halves = nodes.withColumns({"side": F.col("place") % 2, "place": F.shiftright("place", 1)})
-        pairs = halves.groupBy("tree", "doc_id", "place").agg(left.alias("left"), right.alias("right"))
-        joined = over_batches(concatenate, _IDS)("left", "right")
-        return with_computed(pairs, token_ids=joined).drop("left", "right")
+    def _concatenate(self, lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        joined = map(self._encoding.value.concatenate, id_arrays(lefts), id_arrays(rights))
+        return pa.array(list(joined), pa.list_(pa.int32()))
 
 
 def id_arrays(lists: pa.Array) -> Iterator[np.ndarray]:
@@ -101,6 +97,13 @@ def _halve(texts: DataFrame, leaf_chars: int) -> DataFrame:
     return trees.select("tree", "doc_id", "depth", cut.alias("place", "text"))
 
 
+def _paired(nodes: DataFrame) -> DataFrame:
+    """The `left` and `right` half of each parent. The last one of a tree may lack its right half."""
+    left, right = (F.first(F.when(F.col("side") == side, F.col("token_ids")), ignorenulls=True) for side in (0, 1))
+    halves = nodes.withColumns({"side": F.col("place") % 2, "place": F.shiftright("place", 1)})
+    return halves.groupBy(*_NODE).agg(left.alias("left"), right.alias("right"))
+
+
 def _spell(spellings: pa.Array, ids: np.ndarray) -> str:
     spelled = spellings.take(ids[(ids >= 0) & (ids < len(spellings))])
     return str(spelled.buffers()[2][: spelled.total_values_length], "utf-8", "replace")
