@@ -4,9 +4,9 @@ The field learns from labelled tokens. Where only documents are labelled, Spark
 explain the labels, and their occurrences in toxic documents become the labelled tokens.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import chain, groupby
+from itertools import chain, count, groupby, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -48,12 +48,13 @@ class ToxicityModel:
 
         A span is a run of words that are each more likely toxic than not, with the greatest of their marginals.
         A text that is null or has no words scores 0. The bounds on training also bound the broadcast model.
+        Each row is judged alone: repeated rows get equal results, no rows give none, and no other column matters.
         """
         shared = share(self)
         return map_portions(lambda texts: shared.value.assess_texts(texts), text, ASSESSMENT)
 
     def assess_texts(self, texts: Sequence[str]) -> list[tuple]:
-        words = _Words(texts, lambda trait: self.traits.get(trait, 0))
+        words = _Words(texts, self.traits)
         marginals = self.tagger.marginals(words, words.counts)
         scores = self.verdict.marginals(_evidence(marginals, words.counts), np.ones_like(words.counts))
         per_text = np.split(marginals, np.cumsum(words.counts)[:-1])
@@ -89,7 +90,7 @@ def fit_toxicity(
 def fit_spans(texts: Sequence[str], spans: Sequence[Sequence[tuple[int, int]]], penalty: float = 0.1) -> ToxicityModel:
     """Learn from texts with the offsets of their toxic spans. A word is toxic if it starts inside one."""
     traits: dict[str, int] = {}
-    words = _Words(texts, lambda trait: traits.setdefault(trait, len(traits) + 1))
+    words = _Words(texts, traits, learns=True)
     labels = np.fromiter(chain.from_iterable(map(_word_labels, texts, spans)), bool)
     tagger = fit_chain(words, words.counts, labels, penalty)
 
@@ -139,41 +140,41 @@ def toxic_words(examples: DataFrame) -> DataFrame:
 class _Words:
     """The words of several texts as a sparse feature matrix, held as the traits of each distinct word.
 
-    The weights are a bias, then three per trait: for the word itself, for the word before and for the word after.
-    Of the neighbours only the whole word counts. Trait 0 is any unknown one, and its weights stay 0.
+    The weights are a bias, one per trait, and two more per whole word: for standing before and after a word.
+    `numbers` counts the traits from 1, whole words first. Trait 0 is any unknown one, and its own weight stays 0.
     """
 
     # Makes numpy leave `vector @ words` to this class.
     __array_ufunc__ = None
 
-    def __init__(self, texts: Sequence[str], number_of: Callable[[str], int]):
+    def __init__(self, texts: Sequence[str], numbers: dict[str, int], learns: bool = False):
         per_text = [pa.array(_WORD.findall(text), pa.string()) for text in texts]
         coded = pa.chunked_array(per_text, pa.string()).combine_chunks().dictionary_encode()
-        spellings = coded.dictionary.to_numpy(zero_copy_only=False)
-        numbers = map(number_of, chain.from_iterable(map(_traits, spellings)))
-        self.counts = np.array([len(words) for words in per_text], np.int64)
-        self._traits = np.fromiter(numbers, np.int64).reshape(-1, 1 + len(STEM_LENGTHS))
+        words = [spelling.lower() for spelling in coded.dictionary.to_numpy(zero_copy_only=False)]
+        traits = words + [f"{word[:length]}-{length}" for length in STEM_LENGTHS for word in words]
+        if learns:
+            numbers.update(zip(dict.fromkeys(traits), count(1), strict=False))
+        self.counts = np.array([len(own) for own in per_text], np.int64)
+        self._traits = np.fromiter(map(numbers.get, traits, repeat(0)), np.int64).reshape(1 + len(STEM_LENGTHS), -1)
         self._spelling = coded.indices.to_numpy().astype(np.int64)
 
-        whole, ends = self._traits[self._spelling, 0], np.cumsum(self.counts)[self.counts > 0]
+        whole, ends = self._traits[0, self._spelling], np.cumsum(self.counts)[self.counts > 0]
         self._before, self._after = np.roll(whole, 1), np.roll(whole, -1)
         self._before[ends - len(whole)] = self._after[ends - 1] = 0
-        self.shape = (len(whole), 1 + 3 * (self._traits.max(initial=0) + 1))
+        self._known = len(numbers) + 1
+        self.shape = (len(whole), 1 + self._known + 2 * (whole.max(initial=0) + 1))
 
     def __matmul__(self, weights: np.ndarray) -> np.ndarray:
-        own, before, after = weights[1:].reshape(3, -1)
-        return (weights[0] + own[self._traits].sum(axis=1))[self._spelling] + before[self._before] + after[self._after]
+        bias, own, beside = np.split(weights, [1, 1 + self._known])
+        before, after = np.split(beside, 2)
+        return (bias + own[self._traits].sum(axis=0))[self._spelling] + before[self._before] + after[self._after]
 
     def __rmatmul__(self, values: np.ndarray) -> np.ndarray:
-        size = self.shape[1] // 3
-        per_trait = np.repeat(np.bincount(self._spelling, values), self._traits.shape[1])
-        sums = ((self._traits.ravel(), per_trait), (self._before, values), (self._after, values))
-        return np.concatenate([[values.sum()], *(np.bincount(*each, minlength=size) for each in sums)])
-
-
-def _traits(spelling: str) -> list[str]:
-    word = spelling.lower()
-    return [word, *[f"{word[:length]}-{length}" for length in STEM_LENGTHS]]
+        per_trait = np.tile(np.bincount(self._spelling, values), len(self._traits))
+        own = np.bincount(self._traits.ravel(), per_trait, self._known)
+        whole_words = (self.shape[1] - 1 - self._known) // 2
+        beside = (np.bincount(neighbours, values, whole_words) for neighbours in (self._before, self._after))
+        return np.concatenate([[values.sum()], own, *beside])
 
 
 def _word_labels(text: str, spans: Sequence[tuple[int, int]]) -> np.ndarray:
