@@ -2,9 +2,8 @@
 
 Nothing else in the library imports this package. `queries` applies each operator to the input tables.
 
-Operators that judge one text at a time are column functions, so they shuffle nothing, give repeated rows
-equal results, return no rows for an empty table and cannot clash with any other column. Offsets count
-code points of the original text from 0, and a span's end is exclusive.
+Operators that judge one text at a time are column functions, so they shuffle nothing. Offsets count code
+points of the original text from 0, and a span's end is exclusive.
 """
 
 import sys

@@ -55,7 +55,9 @@ def main_text(html: Column, window_lines: int = WINDOW_LINES, surge_chars: int =
     """The blocks of the article in page order, joined by a space, from the whole page.
 
     The curve surges where `window_lines` lines hold `surge_chars` of text outside links, or at its peak on a page
-    with less. Null, or a page with nothing but furniture and links, gives an empty text.
+    with less. Of equally weighty stretches the first is the main one. Null, or a page with nothing but furniture
+    and links, gives an empty text.
+    Each row is judged alone: repeated rows get equal results, no rows give none, and no other column matters.
     """
     return map_texts(lambda page: extract(page, window_lines, surge_chars), html, "string")
 
