@@ -26,7 +26,7 @@ _ROUNDING_KM = 1e-6
 
 
 def summarise_nearby(anchors: DataFrame, points: DataFrame, reach: Reach) -> DataFrame:
-    """Rows that each stand for `point_count` points within reach of an anchor; together they cover each such pair once.
+    """Rows that each stand for `point_count` points within reach of an anchor; together they cover each pair once.
 
     Both sides have `lat`, `lon` and `at`. The result has the anchor's columns and the other columns of the points,
     in which the points of a row agree; no other name may be on both sides. `nearest_gap_s` is their least distance
@@ -35,33 +35,30 @@ def summarise_nearby(anchors: DataFrame, points: DataFrame, reach: Reach) -> Dat
     search = Search(anchors, reach)
     traits = [name for name in points.columns if name not in ("lat", "lon", "at")]
     own = [F.col(f"anchor.{name}") for name in anchors.columns]
+    columns = [*anchors.columns, *traits, "point_count", "nearest_gap_s", "distance_km"]
     if search.fullest_bucket <= FEW_ANCHORS:
-        gap = F.abs("gap_s").alias("nearest_gap_s")
-        return search.pairs(points).select(*own, *traits, F.lit(1).cast("bigint").alias("point_count"), gap, "distance_km")
+        singly = F.lit(1).cast("bigint"), F.abs("gap_s"), "distance_km"
+        return search.pairs(points).select(*own, *traits, *singly).toDF(*columns)
 
-    points = materialize(search.in_buckets(points).withColumn("_traits", F.struct(*BUCKET, *traits)))
-    fullest = points.groupBy("_traits").count().agg(F.max("count")).first()[0] or 1
+    points = materialize(search.in_buckets(points).withColumn("_root", F.struct(*BUCKET, *traits)))
+    fullest = points.groupBy("_root").count().agg(F.max("count")).first()[0] or 1
     depth = max(1, math.ceil(math.log(fullest, _BRANCHING)))
-    # The last level tells single moments and places apart, so none of its boxes lies on a border.
-    boxes = [F.col("_traits"), *(_box(reach, level) for level in range(1, depth)), F.struct("lat", "lon", "at")]
-    paths = [F.struct(*(box.alias(f"level{at}") for at, box in enumerate(boxes[: end + 1]))) for end in range(depth + 1)]
-
-    found, meetings = [], search.meet(_summaries(points, paths[0]).select("*", *(f"_path.level0.{name}" for name in BUCKET)))
-    for level in range(depth + 1):
-        judged = materialize(_judge(meetings, own, reach))
-        inside = judged.where("_is_inside").select("*", *(f"_path.level0.{name}" for name in traits))
-        found.append(inside.select(*anchors.columns, *traits, "point_count", "nearest_gap_s", "distance_km"))
-        if level < depth:
-            opened = judged.where(~F.col("_is_inside")).select(*anchors.columns, F.col("_path").alias("_parent"))
-            parts = _summaries(points, paths[level + 1]).withColumn("_parent", F.col("_path").dropFields(f"level{level + 1}"))
-            meetings = opened.alias("anchor").join(skew_safe(parts).alias("point"), "_parent")
-    return union_all(found)
+    path = [F.col("_root")]
+    roots = _summaries(points, F.struct(path)).select("*", *(f"_path._root.{name}" for name in BUCKET))
+    levels = [materialize(_judge(search.meet(roots), own, reach))]
+    for level in range(1, depth + 1):
+        # The last level tells single moments and places apart, so none of its boxes lies on a border.
+        path.append((_box(reach, level) if level < depth else F.struct("lat", "lon", "at")).alias(f"box{level}"))
+        parts = _summaries(points, F.struct(path)).withColumn("_parent", F.col("_path").dropFields(f"box{level}"))
+        opened = levels[-1].where(~F.col("_is_inside")).select(*anchors.columns, F.col("_path").alias("_parent"))
+        levels.append(materialize(_judge(opened.alias("anchor").join(skew_safe(parts), "_parent"), own, reach)))
+    return union_all(boxes.where("_is_inside").select("*", "_path._root.*").select(columns) for boxes in levels)
 
 
 def _box(reach: Reach, level: int) -> Column:
     degrees = max(math.degrees(reach.angle), 1e-9) / math.sqrt(_BRANCHING) ** level
-    span = max(2 * micros(reach.window) // _BRANCHING**level, 1)
-    return F.array(F.floor(F.col("lat") / degrees), F.floor(F.col("lon") / degrees), floor_divide(F.unix_micros("at"), span))
+    moment = floor_divide(F.unix_micros("at"), max(2 * micros(reach.window) // _BRANCHING**level, 1))
+    return F.array(F.floor(F.col("lat") / degrees), F.floor(F.col("lon") / degrees), moment)
 
 
 def _summaries(points: DataFrame, path: Column) -> DataFrame:

@@ -4,7 +4,7 @@ import math
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
-from itertools import pairwise
+from itertools import pairwise, starmap
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 
 from hazardlake.functions.columns import union_all
 from hazardlake.functions.geo import EARTH_RADIUS_KM, distance_km
-from hazardlake.functions.times import DAY, SECOND, floor_divide, micros, micros_between, seconds_between
+from hazardlake.functions.times import (
+    DAY,
+    EVENT_DAY,
+    SECOND,
+    floor_divide,
+    micros,
+    micros_between,
+    seconds_between,
+    utc_day,
+)
 from hazardlake.operators.lookups import as_lookup, lookup_strategy
 from hazardlake.sources.scratch import checkpoint, materialize
 
@@ -106,7 +115,8 @@ class Search:
 
     A point goes to one bucket of space and time, an anchor to the eight or so that its reach touches. Few
     anchors are broadcast, and the points stay where they are. The anchors' periods become a filter on the
-    points, which Spark pushes into the scan, even below a deduplication whose key holds the time.
+    points, which Spark pushes into the scan, even below a deduplication whose key holds the time. If the
+    points have `EVENT_DAY`, whole partitions are skipped.
     """
 
     def __init__(self, anchors: DataFrame, reach: Reach):
@@ -142,12 +152,14 @@ class Search:
 
     def _placed(self, points: DataFrame) -> DataFrame:
         (grid, period), window = _buckets(self._reach), micros(self._reach.window)
-        in_range = (
-            F.col("at").between(F.timestamp_micros(F.lit(first - window)), F.timestamp_micros(F.lit(last + window)))
-            for first, last in self._ranges
-        )
+
+        def during(first: int, last: int) -> Column:
+            start, end = (F.timestamp_micros(F.lit(each)) for each in (first - window, last + window))
+            days = F.col(EVENT_DAY).between(utc_day(start), utc_day(end)) if EVENT_DAY in points.columns else True
+            return F.col("at").between(start, end) & days
+
         bucket = {"_cell": grid.cell(F.col("lat"), F.col("lon")), "_period": floor_divide(F.unix_micros("at"), period)}
-        return points.where(reduce(or_, in_range, F.lit(False))).withColumns(bucket)
+        return points.where(reduce(or_, starmap(during, self._ranges), F.lit(False))).withColumns(bucket)
 
 
 def proximity_join(anchors: DataFrame, points: DataFrame, reach: Reach) -> DataFrame:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazardlake.functions.times import EVENT_DAY
 from hazardlake.operators.concurrency import run_together
 from hazardlake.operators.history import is_valid_at
 from hazardlake.operators.rules import evaluate_rules, rule_history, tidy_rules
 from hazardlake.plans.gold.stations import read_rules_and_regions
 from hazardlake.plans.silver.feeds import READINGS, read_clean
-from hazardlake.plans.silver.validity import EVENT_DAY
 from hazardlake.sources.inputs import read_input
 from hazardlake.sources.lake import Lake
 

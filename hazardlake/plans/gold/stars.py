@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlake.functions.columns import union_all
-from hazardlake.functions.times import utc_day
+from hazardlake.functions.times import EVENT_DAY, utc_day
 from hazardlake.operators.checks import require_dimension
 from hazardlake.operators.concurrency import run_together
 from hazardlake.operators.dedup import greatest_per_key
@@ -27,7 +27,6 @@ from hazardlake.plans.silver.feeds import (
     read_clean,
 )
 from hazardlake.plans.silver.fires import DETECTION_KEY, read_detections
-from hazardlake.plans.silver.validity import EVENT_DAY
 from hazardlake.sources.inputs import read_input
 from hazardlake.sources.lake import Lake
 

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from hazardlake.functions.columns import holds
 from hazardlake.functions.geo import distance_km
-from hazardlake.functions.times import HOUR, seconds_between
+from hazardlake.functions.times import EVENT_DAY, HOUR, seconds_between
 from hazardlake.operators.proximity import Reach
 from hazardlake.operators.regions import join_regions, with_region_ids
 from hazardlake.operators.timelines import find_runs, with_previous
 from hazardlake.plans.silver.feeds import POSITIONS, read_clean, valid_messages
-from hazardlake.plans.silver.validity import EVENT_DAY
 from hazardlake.sources.inputs import read_input
 
 VESSEL_NEARBY = Reach(radius_km=100, window=HOUR)
@@ -25,7 +24,7 @@ JUMP_MIN_KM = 5
 
 def vessel_points(positions: DataFrame) -> DataFrame:
     """Positions in the shape that `proximity_join` takes."""
-    return positions.select("vessel_id", "lat", "lon", F.col("observed_at").alias("at"))
+    return positions.select("vessel_id", "lat", "lon", F.col("observed_at").alias("at"), EVENT_DAY)
 
 
 def region_visits(positions: DataFrame, regions: DataFrame, max_silence: timedelta = LONG_SILENCE) -> DataFrame:

@@ -3,12 +3,12 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hazardlake.operators.checks import CheckFailed
 from hazardlake.operators.lookups import as_lookup
-from hazardlake.plans.ingestion.landing import with_contents
+from hazardlake.plans.ingestion.landing import reading_work, with_contents
 from hazardlake.sources.lake import Lake
 from hazardlake.sources.scratch import checkpoint
 from hazardlake.sources.tables import Draft, Mark, Table
@@ -66,8 +66,10 @@ class BronzeLoader:
         """Write the rows of the pending files, unseen by readers. The notes of an abandoned load are dropped."""
         mark = Mark(_LOADER, self._finished_loads() + 1)
         noted = self.pending(files).drop("metadata").withColumn("load_no", F.lit(mark.number))
-        self._ledger.replace(noted.unionByName(self._loaded()) if self._ledger.exists() else noted)
-        files = self._ledger.read().where(F.col("load_no") == mark.number)
+        ledger = noted.unionByName(self._loaded()) if self._ledger.exists() else noted
+        is_noted, measured = F.col("load_no") == mark.number, Observation()
+        self._ledger.replace(ledger.observe(measured, F.sum(F.when(is_noted, reading_work())).alias("work")))
+        files = self._ledger.read().where(is_noted)
         lineage = {
             "_batch_id": F.col("batch_id"),
             "_ingested_at": F.current_timestamp(),
@@ -75,7 +77,7 @@ class BronzeLoader:
             "_source_system": F.col("source_system"),
             "_batch_date": F.col("ingest_date"),
         }
-        contents = with_contents(self.lake, files).withColumns(lineage)
+        contents = with_contents(self.lake, files, measured.get["work"] or 0).withColumns(lineage)
         rows = require_values(self.parse(contents), self.not_null)
         return Attempt(mark, files, self.table.draft(rows, rebalance=False))
 
@@ -89,14 +91,15 @@ class BronzeLoader:
         self.table.commit(attempt.rows, attempt.mark)
 
     def adopt(self, rows: DataFrame) -> None:
-        """Take over rows that were loaded elsewhere, but for those that the table has.
+        """Take over rows that were loaded elsewhere, unless the table has them or has loaded their file itself.
 
         Rows are counted per file and load. Only where the counts differ are the rows themselves compared.
         """
         rows = require_values(rows, self.not_null)
         if self.table.exists():
             stored, load = self.table.read(), list(LINEAGE)
-            grown = checkpoint(rows.groupBy(load).count().subtract(stored.groupBy(load).count()))
+            counts = rows.groupBy(load).count().subtract(stored.groupBy(load).count())
+            grown = checkpoint(self.pending(counts.withColumn("object_key", F.col("_source_file"))))
             if grown.isEmpty():
                 return
             offered, known = (each.join(as_lookup(grown), load, "semi") for each in (rows, stored))

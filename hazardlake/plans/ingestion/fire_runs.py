@@ -206,10 +206,10 @@ def _land_targets(lake: Lake, targets: DataFrame, responses: DataFrame, masker:
         )
         written = csv_objects(responses.join(as_lookup(sound), "response_id"))
         rejected = landing.quarantine_objects(as_payloads(unsound), masker)
-        receipts = landing.store_objects(lake, FIRE_SOURCE, written.unionByName(rejected))
-        failed = receipts.where(F.isnotnull("write_error")).select("response_id", F.col("write_error").alias("_new"))
-        if failed.isEmpty():
+        receipts, failures = landing.store_objects(lake, FIRE_SOURCE, written.unionByName(rejected))
+        if not failures:
             return routed
+        failed = receipts.where(F.isnotnull("write_error")).select("response_id", F.col("write_error").alias("_new"))
         marked = targets.join(failed, F.col("area.response_id") == F.col("response_id"), "left")
         marked = marked.withColumn("write_error", F.coalesce("write_error", "_new"))
         targets = checkpoint(marked.select(*targets.columns))

@@ -29,8 +29,8 @@ _FIRE_FOLDER = f"{RAW_PREFIX}/{FIRE_SOURCE}"
 _WELL_NAMED = rf"\A{_FIRE_FOLDER}/ingest_date=({ISO_DATE})/([^/]+)/([a-z0-9_]+)_({ISO_DATE})\.csv\z"
 
 
-def store_uploads(lake: Lake, uploads: DataFrame) -> DataFrame:
-    """Put each `body` under its `object_key`, the least `file_id` of a key winning; return the receipts.
+def store_uploads(lake: Lake, uploads: DataFrame) -> landing.Receipts:
+    """Put each `body` under its `object_key`, the least `file_id` of a key winning.
 
     The uploader's notes are kept as the objects' metadata.
     """
@@ -133,7 +133,7 @@ def landed_file_load(
         lambda: fire_loader(lake).adopt(read_input(spark, data_dir, "fire_bronze")),
     )
     files = load_landed_files(lake, secret).select("outcome", F.col("object_key").alias("_source_file"))
-    landing.require_written(receipts)
+    receipts.require_written()
     is_loaded = F.col("outcome") == "loaded"
     loaded = lake.read("bronze", "fires").join(as_lookup(files.where(is_loaded)), "_source_file")
     rows = loaded.select(

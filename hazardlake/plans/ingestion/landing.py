@@ -6,8 +6,9 @@ series as Bronze is to name it), `name` (its stem in keys) and `page_no`.
 
 import math
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,8 +49,19 @@ _MOST_BYTES_PER_TASK = 512 << 20
 _BYTES_PER_OPENED_FILE = 32 << 10
 
 
-def store_objects(lake: Lake, manifest_name: str, objects: DataFrame) -> DataFrame:
-    """Write the objects that the manifest does not list yet, and return one receipt for each.
+class Receipts(NamedTuple):
+    """One row per object that was to be written, and how many of them report an error."""
+
+    rows: DataFrame
+    failures: int
+
+    def require_written(self) -> None:
+        if self.failures:
+            require_written(self.rows)
+
+
+def store_objects(lake: Lake, manifest_name: str, objects: DataFrame) -> Receipts:
+    """Write the objects that the manifest does not list yet.
 
     A failed write stops nothing: its receipt has a `write_error`, and a later call tries it again.
     """
@@ -59,7 +71,9 @@ def store_objects(lake: Lake, manifest_name: str, objects: DataFrame) -> DataFra
     receipts = lake.raw.put(objects).withColumns(
         {"write_error": F.when(~was_recorded, F.col("write_error")), "written_at": F.current_timestamp()}
     )
-    return lake.table("manifest", manifest_name).log(receipts)
+    errors = Observation()
+    logged = lake.table("manifest", manifest_name).log(receipts.observe(errors, F.count("write_error").alias("count")))
+    return Receipts(logged, errors.get["count"])
 
 
 def first_per_key(
@@ -83,7 +97,7 @@ def first_per_key(
 
 def store_all(lake: Lake, manifest_name: str, objects: DataFrame) -> None:
     """Like `store_objects`, but raise afterwards if a write failed."""
-    require_written(store_objects(lake, manifest_name, objects))
+    store_objects(lake, manifest_name, objects).require_written()
 
 
 def require_written(receipts: DataFrame) -> None:
@@ -114,9 +128,14 @@ def stored_files(lake: Lake, manifest_name: str) -> DataFrame:
     return stored_objects(lake, manifest_name).where(~_is_quarantine_record())
 
 
-def with_contents(lake: Lake, stored: DataFrame) -> DataFrame:
-    """Add each stored object's `content`, in as many tasks as the objects' sizes call for."""
-    work = stored.agg(F.sum(F.col("size_bytes") + _BYTES_PER_OPENED_FILE)).first()[0] or 1
+def reading_work() -> Column:
+    """What it costs to read a stored object, in bytes."""
+    return F.col("size_bytes") + _BYTES_PER_OPENED_FILE
+
+
+def with_contents(lake: Lake, stored: DataFrame, work: int | None = None) -> DataFrame:
+    """Add each stored object's `content`, in as many tasks as the sum of their `reading_work` calls for."""
+    work = (stored.agg(F.sum(reading_work())).first()[0] if work is None else work) or 1
     per_core = work / lake.spark.sparkContext.defaultParallelism
     per_task = min(max(per_core, _LEAST_BYTES_PER_TASK), _MOST_BYTES_PER_TASK)
     return lake.raw.get(stored.repartition(math.ceil(work / per_task)))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlake.functions.columns import union_all
-from hazardlake.functions.times import HOUR, time_bucket
+from hazardlake.functions.times import EVENT_DAY, HOUR, time_bucket
 from hazardlake.operators.concurrency import run_together
 from hazardlake.operators.dedup import least_per_key
 from hazardlake.operators.merge import KEY_BUCKET, key_bucket, revise, upsert
@@ -27,7 +27,7 @@ from hazardlake.plans.silver.feeds import (
     valid_messages,
     with_lineage,
 )
-from hazardlake.plans.silver.validity import EVENT_DAY, publish_split
+from hazardlake.plans.silver.validity import publish_split
 from hazardlake.sources.arrivals import InputFiles
 from hazardlake.sources.inputs import read_input
 from hazardlake.sources.lake import Lake

@@ -14,10 +14,10 @@ from pyspark.sql.types import StructType
 from hazardlake.functions.columns import finite, holds
 from hazardlake.functions.geo import grid_cell, is_located
 from hazardlake.functions.text import number, tidy
-from hazardlake.functions.times import utc_day
+from hazardlake.functions.times import EVENT_DAY, utc_day
 from hazardlake.operators.checks import row_as_json
 from hazardlake.operators.dedup import greatest_per_key
-from hazardlake.plans.silver.validity import EVENT_DAY, rejected_rows, valid_rows
+from hazardlake.plans.silver.validity import rejected_rows, valid_rows
 from hazardlake.sources.inputs import SCHEMAS, read_input
 
 # What each kind of station measures, the alert levels in rising order, and the stations' "no value".

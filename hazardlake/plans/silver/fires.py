@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from hazardlake.functions.columns import holds, with_computed
 from hazardlake.functions.geo import grid_cell, is_located
 from hazardlake.functions.text import iso_date, number, tidy
-from hazardlake.functions.times import MINUTE, micros, utc_day, utc_midnight
+from hazardlake.functions.times import EVENT_DAY, MINUTE, micros, utc_day, utc_midnight
 from hazardlake.operators.concurrency import run_together
 from hazardlake.operators.dedup import greatest_per_key
 from hazardlake.operators.merge import upsert
-from hazardlake.plans.silver.validity import EVENT_DAY, publish_split, rejected_rows, valid_rows
+from hazardlake.plans.silver.validity import publish_split, rejected_rows, valid_rows
 from hazardlake.sources.inputs import FIRE_COLUMNS, read_input
 from hazardlake.sources.lake import Lake
 from hazardlake.sources.tables import Mark

@@ -9,9 +9,6 @@ from hazardlake.functions.columns import all_matches, any_of
 from hazardlake.operators.concurrency import run_together
 from hazardlake.sources.lake import Lake
 
-# The column by which large Silver and Gold tables are partitioned: the UTC day of the event time.
-EVENT_DAY = "event_day"
-
 
 def valid_rows(frame: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
     """Rows for which none of the named faults is true."""

@@ -4,13 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazardlake.functions.times import EVENT_DAY
 from hazardlake.operators.concurrency import run_together
 from hazardlake.operators.dedup import least_per_key
 from hazardlake.operators.merge import upsert
 from hazardlake.operators.rules import evaluate_rules
 from hazardlake.plans.gold.stations import read_rules_and_regions
 from hazardlake.plans.silver.feeds import ARRIVAL_ORDER, READINGS, message_faults, valid_messages
-from hazardlake.plans.silver.validity import EVENT_DAY
 from hazardlake.sources.lake import Lake
 from hazardlake.sources.scratch import cached
 from hazardlake.sources.tables import Mark

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazardlake.functions.times import EVENT_DAY
 from hazardlake.operators.concurrency import run_together
 from hazardlake.operators.merge import KEY_BUCKET, key_bucket, upsert
 from hazardlake.operators.proximity import Reach, proximity_join
 from hazardlake.plans.gold.quakes import SIGNIFICANT_MAGNITUDE
 from hazardlake.plans.gold.vessels import VESSEL_NEARBY
 from hazardlake.plans.silver.feeds import ARRIVAL_ORDER, POSITIONS, QUAKES, Feed
-from hazardlake.plans.silver.validity import EVENT_DAY
 from hazardlake.sources.lake import Lake
 from hazardlake.sources.scratch import cached
 from hazardlake.sources.tables import Mark

@@ -149,12 +149,14 @@ def test_without_training_rows_every_detection_is_nominal(spark, awkward_dir):
 
 def test_the_forecast_has_no_scale_of_its_own_and_shrugs_off_a_faulty_sensor(spark):
     def forecasts(metres, *others):
-        rows = [("s", "gauge_height", at(hours=hour), metres * math.sin(hour / 9), 0.0, 0.0) for hour in range(0, 900, 2)]
+        hours = range(0, 900, 2)
+        rows = [("s", "gauge_height", at(hours=hour), metres * math.sin(hour / 9), 0.0, 0.0) for hour in hours]
         schema = "station_id string, metric string, observed_at timestamp, value double, lat double, lon double"
         later = height_forecasts(frame(spark, schema, [*rows, *others]), training_ends=at(hours=800))
         return later.dropna().orderBy("observed_at").toPandas().select_dtypes(float) / metres
 
-    assert forecasts(500)["forecast_height"].tolist() == pytest.approx(forecasts(1)["forecast_height"].tolist(), abs=1e-4)
+    large, small = (forecasts(metres)["forecast_height"].tolist() for metres in (500, 1))
+    assert large == pytest.approx(small, abs=1e-4)
     spikes = [("t", "gauge_height", at(hours=hour), 1e300 if hour == 6 else 1.0, 0.0, 0.0) for hour in range(0, 20, 2)]
     disturbed = forecasts(1, *spikes)
     errors = [math.dist(disturbed[name], disturbed["actual_height"]) for name in ("forecast_height", "gauge_height")]

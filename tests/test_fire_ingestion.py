@@ -299,6 +299,14 @@ def test_an_unreadable_listing_is_every_feeds_error_and_the_run_stays_pending(sp
     assert [alarm.rpartition(": ")[2] for alarm in alarms] == ["A, B"] * 2
 
 
+def test_a_file_that_the_lake_loaded_itself_is_not_adopted_again(spark, lake):
+    loader = fire_loader(lake)
+    own = loader.load(store_fire_files(lake, responses(spark, [call("area", "A", ONE_ROW)])))
+    elsewhere = own.withColumn("_ingested_at", F.lit(at()))
+    loader.adopt(elsewhere.union(elsewhere.withColumn("_source_file", F.lit("another"))))
+    assert tuples(loader.table.read().select("_source_file")) == [("another",), (key_of("a"),)]
+
+
 def test_bronze_refuses_rows_without_lineage(spark, lake):
     row = (*DETECTION.split(","), "A", "run", at(), None, "active_fires", date(2024, 3, 1))
     with pytest.raises(PySparkException, match="_source_file must not be null"):

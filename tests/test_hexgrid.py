@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazardlake import jobs
+from hazardlake.functions.columns import union_all
 from hazardlake.functions.hexgrid import MAX_RESOLUTION, hexagon, hexagon_centre
 from hazardlake.plans.gold.observations import KINDS
 from tests.support import dicts, frame, great_circle_km, second_opinion, tuples
@@ -48,7 +49,7 @@ def test_a_centre_lies_in_its_own_cell(cells):
 
 def test_every_coarser_cell_has_a_finer_one_at_its_centre(spark, cells):
     centres = frame(spark, "lat double, lon double", [(cell["centre_lat"], cell["centre_lon"]) for cell in cells])
-    coarser = tuples(centres.withColumn("coarser", hexagon_centre(hexagon(RESOLUTION - 1))).select("lat", "lon", "coarser.*"))
+    coarser = tuples(centres.select("*", F.inline(F.array(hexagon_centre(hexagon(RESOLUTION - 1))))))
     assert sum(great_circle_km(*places) < 1e-6 for places in coarser) == 10 * 4 ** (RESOLUTION - 1) + 2
 
 
@@ -73,7 +74,7 @@ def test_every_observation_is_keyed_by_a_hexagon_around_it(spark, awkward_dir):
 def test_at_every_resolution_an_observation_counts_in_the_hexagon_that_contains_it(spark, awkward_dir):
     pyramid = dicts(jobs.hexagon_coverage(spark, awkward_dir))
     counted = Counter({(cell["hexagon"], kind): cell[f"{kind}s"] for cell in pyramid for kind in KINDS})
-    keyed = [row for each in range(4, 9) for row in dicts(jobs.hexagon_spatial_key(spark, awkward_dir, resolution=each))]
+    keyed = dicts(union_all(jobs.hexagon_spatial_key(spark, awkward_dir, resolution=each) for each in range(4, 9)))
     assert counted == Counter((row["hexagon"], row["kind"]) for row in keyed)
     parents = Counter((row["parent_hexagon"], row["kind"]) for row in keyed if row["resolution"] > 4)
     assert parents == Counter((row["hexagon"], row["kind"]) for row in keyed if row["resolution"] < 8)

@@ -145,8 +145,8 @@ def test_the_next_day_reports_its_changes_on_the_sample_tables(spark, sample_dir
 
 def test_the_next_day_equals_a_rebuild_and_its_rerun_writes_nothing(spark, awkward_dir, lake):
     def versions():
-        layers = ("bronze", "silver", "quarantine")
-        return {(layer, name): lake.table(layer, name).version() for layer in layers for name in lake.table_names(layer)}
+        tables = [(layer, name) for layer in ("bronze", "silver", "quarantine") for name in lake.table_names(layer)]
+        return {table: lake.table(*table).version() for table in tables}
 
     alarms = []
     report = jobs.incremental_lakehouse_run(spark, awkward_dir, lake.path, alarm=alarms.append).toArrow()
@@ -168,8 +168,8 @@ def test_the_next_day_equals_a_rebuild_and_its_rerun_writes_nothing(spark, awkwa
 
 
 def test_a_large_feed_is_stored_by_the_hour_and_a_correction_rewrites_only_its_own(spark, lake, monkeypatch):
-    def merge(*hours_and_speeds):
-        rows = [(int(speed), at(days=1), "V", None, at(hours=hours), 0.0, 0.0, speed) for hours, speed in hours_and_speeds]
+    def merge(*reports):
+        rows = [(int(speed), at(days=1), "V", None, at(hours=hours), 0.0, 0.0, speed) for hours, speed in reports]
         merge_feed(lake, frame(spark, "vessel_positions", rows), POSITIONS)
         return set(lake.read("silver", "vessel_positions").inputFiles())
 

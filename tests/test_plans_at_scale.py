@@ -105,7 +105,8 @@ def test_a_port_with_many_anchors_is_split(cluster, monkeypatch):
 def test_a_dense_port_compares_far_fewer_than_all_pairs(spark, monkeypatch):
     def during_an_hour(count):
         place = (0.5 + F.sin("id") / 100).alias("lat"), (0.5 + F.cos("id") / 100).alias("lon")
-        return spark.range(count).select("id", *place, F.timestamp_micros(F.col("id") * (3_600_000_000 // count)).alias("at"))
+        moment = F.timestamp_micros(F.col("id") * (3_600_000_000 // count))
+        return spark.range(count).select("id", *place, moment.alias("at"))
 
     compared, judge = [], nearby._judge
 

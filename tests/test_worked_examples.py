@@ -81,12 +81,13 @@ def test_anomalous_buoys(expect):
         return [*earlier, reading(station, "pressure", 168, last)]
 
     never = [*series("SHORT", 99, start=-MOMENT), *series("FLAT", 99, values=[10] * 5), *series("MILD", 12.99)]
+    limits = [rule(1, "buoy_z", 2.0, "strict"), rule(2, "buoy_z", 9.0, "STRICT"), rule(3, "buoy_z", 5.0, "LAX")]
     expect(
         jobs.buoy_anomalies,
         "station_id baseline_mean z_score z_limit vessel_ids",
         [("AT", 10.0, -3.0, 3.0, ["V", "W"]), ("STRICT", 10.0, 2.0, 2.0, ["V", "W"])],
         station_readings=[*series("AT", 7), *series("STRICT", 12), *series("LAX", 14), *never],
-        alert_rule_log=[rule(1, "buoy_z", 2.0, "strict"), rule(2, "buoy_z", 9.0, "STRICT"), rule(3, "buoy_z", 5.0, "LAX")],
+        alert_rule_log=limits,
         vessel_positions=[position("W", 167, 0.899), position("V", 169, 0.0), position("X", 168, 0.9)],
     )
 
@@ -98,7 +99,7 @@ def test_flood_status(expect):
         for station, height in heights.items()
         for hours, value in ((234 - MOMENT, 0), (234, 5), (240, height), (240 + MOMENT, 99))
     ]
-    rules = [rule(1, "gauge_height", 10.0, region=1), rule(2, "gauge_height", 12.0, "ABOVE"), rule(3, "gauge_rise", 0.5)]
+    rules = [rule(1, "gauge_height", 10.0, region=1), rule(2, "gauge_height", 12.0, "ABOVE")]
     ignored = [rule(4, "gauge_height", 1.0, direction="below"), rule(5, "gauge_height", 1.0, active=False)]
     expect(
         jobs.gauge_flood_status,
@@ -111,7 +112,7 @@ def test_flood_status(expect):
             ("OUTSIDE", None, None, "no_rule"),
         ],
         station_readings=[*readings, reading("ABOVE", "discharge", 1, 70), reading("ABOVE", "discharge", 2, -999999)],
-        alert_rule_log=rules + ignored,
+        alert_rule_log=[*rules, rule(3, "gauge_rise", 0.5), *ignored],
         watch_region=BOXES,
     )
 
@@ -129,7 +130,8 @@ FIRES = [
 def test_fire_activity(expect):
     expect(
         jobs.fire_activity,
-        "region_id activity_date detections high_confidence satellite_count frp_mean change_from_previous_day is_active",
+        "region_id activity_date detections high_confidence satellite_count frp_mean"
+        " change_from_previous_day is_active",
         [
             (1, date(2024, 3, 7), 1, 0, 1, 2.0, 1, False),
             (2, date(2024, 3, 7), 1, 0, 1, 2.0, 1, False),
@@ -158,17 +160,18 @@ def test_the_fire_star(expect):
 
 
 def test_what_corroborates_a_disaster(expect):
-    serious = [update("D", "orange", 238, 24, magnitude=4.4), update("D", "green", 240 + MOMENT), update("E", "red", 240)]
+    serious = [update("D", "orange", 238, 24, magnitude=4.4), update("D", "green", 240 + MOMENT)]
     over = [update("EASED", "red", 1), update("EASED", "green", 2), update("OVER", "red", 1, active=False)]
-    other_quakes = [quake("FAR", 24, 0.9, 4.4), quake("LATE", 24 + 61 * MOMENT, 0.0, 4.4), quake("VAGUE", 24, 0.0, None)]
+    others = [quake("FAR", 24, 0.9, 4.4), quake("LATE", 24 + 61 * MOMENT, 0.0, 4.4), quake("VAGUE", 24, 0.0, None)]
+    gauge = [reading("G", "discharge", 48, 1), reading("G", "discharge", 9, ".")]
     expect(
         jobs.disaster_corroboration,
         "event_id hours_since_update same_quake_count quake_count fire_count gauge_count buoy_count vessel_count",
         [("D", 2.0, 1, 3, 1, 1, 0, 1), ("E", 0.0, 0, 0, 0, 0, 1, 0)],
-        disaster_updates=serious + over,
-        quake_reports=[quake("SAME", 24 + 60 * MOMENT, 0.899, 3.9), *other_quakes],
+        disaster_updates=[*serious, update("E", "red", 240), *over],
+        quake_reports=[quake("SAME", 24 + 60 * MOMENT, 0.899, 3.9), *others],
         fire_bronze=[detection(0, 2.248, 1), detection(0, 2.249, 2), detection(0, 0, 3, "1")],
-        station_readings=[reading("G", "discharge", 48, 1), reading("G", "discharge", 9, "."), reading("B", "pressure", 216, 1)],
+        station_readings=[*gauge, reading("B", "pressure", 216, 1)],
         vessel_positions=[position("V", 0, 0.0), position("V", 1, 0.0), position("W", 1, 0.0), position("W", 1, 3.0)],
     )
 
@@ -178,7 +181,12 @@ def test_only_mutual_first_choices_are_one_earthquake(expect):
     expect(
         jobs.event_reconciliation,
         "quake_id disaster_id origin magnitude",
-        [("Q1", "D1", "both", 5.0), ("Q2", None, "catalogue", 5.0), (None, "D2", "alerts", 5.0), (None, "D3", "alerts", None)],
+        [
+            ("Q1", "D1", "both", 5.0),
+            ("Q2", None, "catalogue", 5.0),
+            (None, "D2", "alerts", 5.0),
+            (None, "D3", "alerts", None),
+        ],
         quake_reports=[quake("Q1", 0, 0.0, 5.0), quake("Q2", 20 * MOMENT, 0.0, 5.0)],
         disaster_updates=[
             update("D1", "red", 1, 10 * MOMENT, magnitude=5.5, active=False),
@@ -207,12 +215,12 @@ def test_readings_are_judged_by_the_rules_of_their_time(expect):
 
 
 def test_the_vessel_star(expect):
-    track = [position("V", 1, 180.0, name="Old"), position("v", 2, -180.0, name=" New "), position("V", 3, 7.0, name=" ")]
+    track = [position("V", 1, 180.0, name="Old"), position("v", 2, -180.0, name=" New ")]
     expect(
         jobs.vessel_star_schema,
         "vessel_id vessel_name first_seen_at last_seen_at last_lon fact_rows cell_count",
         [("V", "New", hour(1), hour(3), 7.0, 3, 2)],
-        vessel_positions=[*track, *track, position("V", 4, 181.0)],
+        vessel_positions=[*track, *track, position("V", 3, 7.0, name=" "), position("V", 4, 181.0)],
     )
 
 
