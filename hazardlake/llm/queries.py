@@ -116,10 +116,10 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_path: str | None
 def round_trip(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Encode and decode every text. The vocabulary is by default `TOKENIZER_FILE` in the folder `$TOKENIZER_DIR`."""
     tokenizer = Tokenizer(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    described = arrow_type(_ROUND_TRIP)
+    decode, described = tokenizer.batch_decoder(), arrow_type(_ROUND_TRIP)
 
     def describe(lists: pa.Array) -> pa.Array:
-        texts = (text.encode() for text in tokenizer.texts_of(lists))
+        texts = (text.as_buffer() for text in decode(lists))
         columns = [lists.value_lengths().cast(pa.int64()), _digests(id_arrays(lists)), _digests(texts), lists]
         return pa.StructArray.from_arrays(columns, fields=list(described))
 

@@ -43,8 +43,9 @@ class Tokenizer:
         """
         texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         is_long = (F.octet_length("text") > leaf_chars) & (F.length("text") > leaf_chars)
-        ids_of_text = map_portions(lambda leaves: self._encoding.value.encode_all(leaves), F.col("text"), _IDS)
-        ids_of_halves = over_batches(lambda lefts, rights: self._concatenate(lefts, rights), _IDS)("left", "right")
+        encoding = self._encoding
+        ids_of_text = map_portions(lambda leaves: encoding.value.encode_all(leaves), F.col("text"), _IDS)
+        ids_of_halves = over_batches(lambda *halves: _concatenate(encoding.value, *halves), _IDS)("left", "right")
         short = with_computed(texts.where(~is_long), token_ids=then(ids_of_text)).drop("text")
 
         leaves, nodes = materialize(_halve(texts.where(is_long), leaf_chars)), []
@@ -60,20 +61,17 @@ class Tokenizer:
 
         Null is empty, unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
         """
+        return over_batches(self.batch_decoder(), "string")(token_ids)
 
-        def decode_ids(lists: pa.Array) -> pa.Array:
-            return pa.array(self.texts_of(lists), pa.string())
-
-        return over_batches(decode_ids, "string")(token_ids)
+    def batch_decoder(self) -> Callable[[pa.Array], pa.Array]:
+        """What `decode` does, for another Arrow function to call on its batch."""
+        encoding = self._encoding
 
-    def texts_of(self, lists: pa.Array) -> list[str]:
-        """What `decode` does, for an Arrow function to call on its batch."""
-        spellings = pa.array(self._encoding.value.token_bytes, pa.large_binary())
-        return [_spell(spellings, ids) for ids in id_arrays(lists)]
+        def decode_ids(lists: pa.Array) -> pa.Array:
+            spellings = pa.array(encoding.value.token_bytes, pa.large_binary())
+            return pa.array([_spell(spellings, ids) for ids in id_arrays(lists)], pa.string())
 
-    def _concatenate(self, lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        joined = map(self._encoding.value.concatenate, id_arrays(lefts), id_arrays(rights))
-        return pa.array(list(joined), pa.list_(pa.int32()))
+        return decode_ids
 
 
 def id_arrays(lists: pa.Array) -> Iterator[np.ndarray]:
@@ -104,6 +102,10 @@ def _paired(nodes: DataFrame) -> DataFrame:
     return halves.groupBy(*_NODE).agg(left.alias("left"), right.alias("right"))
 
 
+def _concatenate(encoding: BytePairEncoding, lefts: pa.Array, rights: pa.Array) -> pa.Array:
+    return pa.array(list(map(encoding.concatenate, id_arrays(lefts), id_arrays(rights))), pa.list_(pa.int32()))
+
+
 def _spell(spellings: pa.Array, ids: np.ndarray) -> str:
     spelled = spellings.take(ids[(ids >= 0) & (ids < len(spellings))])
     return str(spelled.buffers()[2][: spelled.total_values_length], "utf-8", "replace")
