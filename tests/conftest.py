@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         # Tiny inputs never repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
+        # Keeps the working folder off the workers' path: on a cluster they need not have the package.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
     }
     # A task gets a second attempt, as it would after losing its executor.
     session = build_session("local[*, 2]", settings)
