@@ -4,10 +4,10 @@ No pair of documents is ever a row, and no task holds more than two blocks of do
 
 1. Documents with equal sets become one node, so a mass of copies costs what one document does.
 2. Nodes that share a band's key are candidates. Each key's best connected node is its hub, and all keys of a
-   hub form one circle. A text therefore travels about once, however many bands it collides in.
+   hub, and of the hubs next to it, form one circle. So a text travels about once, however many bands it shares.
 3. A circle is dealt into blocks, and a task links each block's members with each other and with the hub. This
    settles a circle of one block, and also a huge circle whose members all resemble the hub.
-4. What a crowded circle leaves open is keyed anew by the shingles that set a member apart from the hub, which
+4. What a crowded circle leaves open is keyed anew by the shingles that set a member apart from the rest, which
    separates documents that only share a passage. This repeats while it halves the work.
 5. The last circles are checked block against block, but for blocks already known to be connected. Nothing is
    capped, so no candidate link is lost.
@@ -25,10 +25,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from hazardlake.functions.columns import union_all
 from hazardlake.llm.batches import map_texts, portions, texts_of
 from hazardlake.llm.corpus import keep_survivors, text_hash
 from hazardlake.llm.minmax import MinMaxHasher, shingle_set
 from hazardlake.operators.components import connected_components
+from hazardlake.operators.dedup import top_per_key
 from hazardlake.operators.lookups import as_lookup, skew_safe
 from hazardlake.sources.scratch import materialize
 
@@ -54,6 +56,7 @@ class Likeness:
 
 DEFAULT_LIKENESS = Likeness()
 
+_TYPICAL_TEXTS = 8
 _SKETCH = "struct<n_shingles: bigint, set_digest: binary, keys: array<bigint>>"
 _OUTCOME = pa.schema(
     {"node": pa.int64(), "n_shingles": pa.int64(), "root": pa.int64(), "keys": pa.list_(pa.int64())}
@@ -96,13 +99,13 @@ def drop_near_copies(documents: DataFrame, likeness: Likeness = DEFAULT_LIKENESS
 
 def _components(nodes: DataFrame, documents: DataFrame, likeness: Likeness) -> DataFrame:
     """The `component` of each `node` that has a link."""
-    circles = _circles(nodes.withColumn("label", F.col("node")))
+    circles = _circles(nodes.withColumn("label", F.col("node")), merge_neighbours=True)
     candidates = as_lookup(circles.select("node"))
     texts = materialize(documents.toDF("node", "text").join(candidates, "node", "left_semi").distinct())
     outcomes = _check(circles, texts, likeness, exhaustive=False)
     components = connected_components(_links(outcomes))
     while not (crowded := outcomes.where(F.isnotnull("keys"))).isEmpty():
-        before, circles = circles, _circles(_with_labels(crowded, components))
+        before, circles = circles, _circles(_with_labels(crowded, components), merge_neighbours=False)
         outcomes = _check(circles, texts, likeness, exhaustive=2 * circles.count() > before.count())
         components = connected_components(_links(outcomes).union(components))
     return components
@@ -117,34 +120,40 @@ def _links(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("node") != F.col("root")).select(F.col("node").alias("a"), F.col("root").alias("b"))
 
 
-def _circles(nodes: DataFrame) -> DataFrame:
+def _circles(nodes: DataFrame, merge_neighbours: bool) -> DataFrame:
     """Gather nodes around hubs, so that any two with a common key and different labels meet in some circle.
 
-    A member is `settled` if it is known to be connected with the hub, as the hub itself is.
+    A member is `settled` if it is known to be connected with the hub, as the hub itself is. Keys that overlap
+    much, as bands do, call for `merge_neighbours`: each hub then yields to the best hub that it shares a key with.
     """
     postings = nodes.select("node", "n_shingles", "label", F.explode("keys").alias("key"))
     buckets = postings.groupBy("key").agg(F.count("*").alias("size"), (F.min("label") < F.max("label")).alias("mixed"))
     shared = materialize(postings.join(skew_safe(buckets.where("mixed").drop("mixed")), "key"))
 
     ranked = shared.withColumn("reach", F.sum("size").over(Window.partitionBy("node")))
-    hubs = ranked.groupBy("key").agg(F.max(F.struct("reach", "node", "label")).alias("hub"))
-    settled = F.col("label") == F.col("hub.label")
-    members = shared.join(skew_safe(hubs), "key").select(
-        F.col("hub.node").alias("hub"), "node", "n_shingles", "label", settled.alias("settled")
-    )
-    return materialize(members.distinct())
+    member = F.struct("node", "n_shingles", "label")
+    hubs = ranked.groupBy("key").agg(F.max(F.struct("reach", member.alias("member"))).alias("hub"))
+    led = shared.join(skew_safe(hubs), "key").select("hub", member.alias("member")).distinct()
+    if merge_neighbours:
+        best = led.groupBy(F.col("member.node").alias("lesser")).agg(F.max("hub").alias("greater"))
+        led = led.join(skew_safe(best), F.col("hub.member.node") == F.col("lesser")).withColumn("hub", F.col("greater"))
+    members = led.select(F.col("hub.member").alias("hub"), F.inline(F.array("member", "hub.member")))
+    described = {"hub": F.col("hub.node"), "settled": F.col("label") == F.col("hub.label")}
+    return materialize(members.withColumns(described).distinct())
 
 
 def _check(circles: DataFrame, texts: DataFrame, likeness: Likeness, exhaustive: bool) -> DataFrame:
     """Link the members of each tile, which is an open block of a circle with one of its settled blocks.
 
-    If `exhaustive`, open blocks also meet each other. Otherwise a circle with several hands out new `keys`.
+    If `exhaustive`, open blocks also meet each other. Otherwise a circle with several hands out new `keys`, for
+    which the hub brings along what is usual in the circle: a few members' texts, as one more row without a label.
     """
     share = F.greatest(F.col("n_shingles") / likeness.block_shingles, F.lit(1 / likeness.block_documents))
     share, settled = F.least(share, F.lit(1)).cast("decimal(10, 9)"), F.col("settled")
     sizes = circles.groupBy("hub").agg(
         F.ceil(F.sum(F.when(~settled, share))).cast("int").alias("open_blocks"),
         F.ceil(F.sum(F.when(settled, share))).cast("int").alias("settled_blocks"),
+        F.min("n_shingles").alias("shortest"),
     )
     # Open blocks are numbered from 0 up and settled blocks from -1 down.
     draw = F.xxhash64("hub", "node")
@@ -153,13 +162,20 @@ def _check(circles: DataFrame, texts: DataFrame, likeness: Likeness, exhaustive:
     partners = F.when(settled, F.sequence(F.lit(0), last_open)).otherwise(
         F.sequence(-F.col("settled_blocks"), last_open if exhaustive else F.lit(-1))
     )
-    unfinished = F.lit(not exhaustive) & (last_open > 0)
-    members = circles.join(skew_safe(sizes), "hub").join(texts, "node").withColumn("block", block)
+    sized = circles.join(skew_safe(sizes), "hub")
+    typical = top_per_key(sized.where(F.lit(not exhaustive) & (last_open > 0)), ["hub"], [draw], _TYPICAL_TEXTS, "rank")
+    usual = typical.join(texts, "node").groupBy(sizes.columns).agg(
+        F.col("hub").alias("node"),
+        F.lit(True).alias("settled"),
+        F.array_join(F.sort_array(F.collect_list("text")), " ").alias("text"),
+    )
     tiles = (
-        members.withColumn("partner", F.explode(partners))
+        union_all([sized.join(texts, "node"), usual])
+        .withColumn("block", block)
+        .withColumn("partner", F.explode(partners))
         .where(F.col("partner") != F.col("block"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .select("hub", "low", "high", "node", "label", unfinished.alias("unfinished"), "text")
+        .select("hub", "low", "high", "node", "label", "shortest", "text")
     )
     gathered = tiles.repartition("hub", "low", "high").sortWithinPartitions("hub", "low", "high")
     return materialize(gathered.mapInArrow(partial(_check_tiles, likeness), from_arrow_schema(_OUTCOME)))
@@ -177,15 +193,17 @@ def _check_tiles(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Itera
         yield pa.RecordBatch.from_pylist(portion, _OUTCOME)
 
 
-def _check_tile(members: list[dict], percent: int) -> Iterator[dict]:
+def _check_tile(rows: list[dict], percent: int) -> Iterator[dict]:
+    usual = next((row["shingles"] for row in rows if row["label"] is None), None)
+    members = [row for row in rows if row["label"] is not None]
     sets = [member["shingles"] for member in members]
     roots = _link(sets, np.array([member["label"] for member in members]), percent)
-    hub_sets = [member["shingles"] for member in members if member["unfinished"] and member["node"] == member["hub"]]
-    usual = np.unique(np.concatenate(hub_sets)) if hub_sets else None
     for member, shingles, root in zip(members, sets, roots, strict=True):
-        keys = None if usual is None else _telling_shingles(shingles, usual, percent) ^ member["hub"]
-        if keys is not None or root != member["label"]:
-            yield {"node": member["node"], "n_shingles": len(shingles), "root": root, "keys": keys}
+        outcome = {"node": member["node"], "n_shingles": len(shingles), "root": root}
+        if usual is not None:
+            yield outcome | {"keys": _telling_shingles(shingles, usual, member["shortest"], percent) ^ member["hub"]}
+        elif root != member["label"]:
+            yield outcome
 
 
 def _link(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> np.ndarray:
@@ -210,12 +228,13 @@ def _link(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> np.ndarra
     return labels
 
 
-def _telling_shingles(shingles: np.ndarray, usual: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which any two linked sets have one in common.
+def _telling_shingles(shingles: np.ndarray, usual: np.ndarray, shortest: int, percent: int) -> np.ndarray:
+    """Keys of which any two linked sets of a circle have one in common; no set is smaller than `shortest`.
 
-    With shingles ordered alike in all sets, the first one that a set shares with a partner comes no later than
-    just after as many as the partner may lack. The usual shingles come last, and the key 0 stands for them all.
+    All sets are sorted alike, so the first unusual shingle that a set shares with a partner comes no later than just
+    after as many as the partner may lack. A set that usual shingles alone could link also gets the key 0.
     """
-    needed = len(shingles) * (100 - percent) // 100 + 1
     unusual = shingles[~np.isin(shingles, usual, assume_unique=True)].view(np.int64)
-    return np.append(unusual, 0)[:needed]
+    keys = unusual[: len(shingles) * (100 - percent) // 100 + 1]
+    least_union = max(len(shingles), shortest + len(unusual))
+    return np.append(keys, 0) if 100 * (len(shingles) - len(unusual)) >= percent * least_union else keys

@@ -73,16 +73,17 @@ def test_a_mass_of_near_copies_and_a_common_passage_cost_linear_work(spark, monk
     checked, check = [], near_dedup._check
 
     def counting(circles, *others, exhaustive):
-        checked.append(circles.count())
+        checked.append((circles.count(), exhaustive))
         return check(circles, *others, exhaustive=exhaustive)
 
     monkeypatch.setattr(near_dedup, "_check", counting)
     original, passage = prose("original", 120), prose("passage", 80)
     texts = [f"{original} {number}" for number in range(3000)]
     texts += [f"{passage} {prose(number, 30)}" for number in range(3000)]
-    assert components(spark, texts, Likeness(85)) == [0] * 3000 + list(range(3000, 6000))
-    first_round, second_round = checked
-    assert first_round < 2 * len(texts) and second_round < 100
+    assert components(spark, texts, Likeness(85, block_documents=32)) == [0] * 3000 + list(range(3000, 6000))
+    # A small word after the passage is common too, and takes another pass to be told apart.
+    members, block_against_block = zip(*checked, strict=True)
+    assert sum(members) < 1.5 * len(texts) and not any(block_against_block)
 
 
 def test_long_texts_are_compared_whole(spark):
