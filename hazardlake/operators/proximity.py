@@ -4,13 +4,13 @@ import math
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
-from itertools import pairwise, starmap
+from itertools import pairwise
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazardlake.functions.columns import union_all
+from hazardlake.functions.columns import as_column, union_all
 from hazardlake.functions.geo import EARTH_RADIUS_KM, distance_km
 from hazardlake.functions.times import (
     DAY,
@@ -152,14 +152,16 @@ class Search:
 
     def _placed(self, points: DataFrame) -> DataFrame:
         (grid, period), window = _buckets(self._reach), micros(self._reach.window)
-
-        def during(first: int, last: int) -> Column:
-            start, end = (F.timestamp_micros(F.lit(each)) for each in (first - window, last + window))
-            days = F.col(EVENT_DAY).between(utc_day(start), utc_day(end)) if EVENT_DAY in points.columns else True
-            return F.col("at").between(start, end) & days
-
-        bucket = {"_cell": grid.cell(F.col("lat"), F.col("lon")), "_period": floor_divide(F.unix_micros("at"), period)}
-        return points.where(reduce(or_, starmap(during, self._ranges), F.lit(False))).withColumns(bucket)
+        spans = [
+            (F.timestamp_micros(F.lit(first - window)), F.timestamp_micros(F.lit(last + window)))
+            for first, last in self._ranges
+        ]
+        for name, bound in (("at", as_column), (EVENT_DAY, utc_day)):
+            if name in points.columns:
+                during = (F.col(name).between(bound(start), bound(end)) for start, end in spans)
+                points = points.where(reduce(or_, during, F.lit(False)))
+        cell = grid.cell(F.col("lat"), F.col("lon"))
+        return points.withColumns({"_cell": cell, "_period": floor_divide(F.unix_micros("at"), period)})
 
 
 def proximity_join(anchors: DataFrame, points: DataFrame, reach: Reach) -> DataFrame:

@@ -42,7 +42,7 @@ def store_uploads(lake: Lake, uploads: DataFrame) -> landing.Receipts:
 
     numbered = uploads.withColumnRenamed("file_id", "response_id")
     kept = landing.first_per_key(lake, UPLOADS, numbered, F.col("object_key"), as_objects)
-    return landing.store_objects(lake, UPLOADS, kept)
+    return landing.store_objects(lake, UPLOADS, kept, may_displace=True)
 
 
 def key_parts(key: str = "object_key") -> dict[str, Column]:

@@ -60,7 +60,7 @@ class Receipts(NamedTuple):
             require_written(self.rows)
 
 
-def store_objects(lake: Lake, manifest_name: str, objects: DataFrame) -> Receipts:
+def store_objects(lake: Lake, manifest_name: str, objects: DataFrame, may_displace: bool = False) -> Receipts:
     """Write the objects that the manifest does not list yet.
 
     A failed write stops nothing: its receipt has a `write_error`, and a later call tries it again.
@@ -68,7 +68,7 @@ def store_objects(lake: Lake, manifest_name: str, objects: DataFrame) -> Receipt
     objects = unlisted(lake, manifest_name, objects)
     # A record from an interrupted run differs only in its rejection time, and stands.
     was_recorded = _is_quarantine_record() & F.col("write_error").eqNullSafe(KEY_TAKEN)
-    receipts = lake.raw.put(objects).withColumns(
+    receipts = lake.raw.put(objects, may_displace).withColumns(
         {"write_error": F.when(~was_recorded, F.col("write_error")), "written_at": F.current_timestamp()}
     )
     errors = Observation()

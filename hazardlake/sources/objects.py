@@ -43,15 +43,18 @@ class ObjectStore:
         # Hadoop and Arrow name the S3 protocol differently.
         self.uri = re.sub("^s3[an]:", "s3:", Folder(spark, path).uri())
 
-    def put(self, objects: DataFrame) -> DataFrame:
+    def put(self, objects: DataFrame, may_displace: bool = False) -> DataFrame:
         """Store each `content` under its `object_key` when the returned frame is computed.
 
         In place of `content`, the result has the key's `stored_path`, the `size_bytes` and `etag` (the MD5)
         of what it now holds, and `write_error` unless that is the content. An existing object is never
         touched, so a retried task does no harm. Keys must be distinct.
+
+        A file system cannot hold both the keys `a` and `a/b`. With `may_displace`, an object whose path cannot
+        be written lies under the digest of its whole key instead.
         """
         schema = StructType([*objects.drop("content").schema, *from_arrow_schema(_RECEIPT)])
-        return objects.mapInArrow(partial(_put_all, self.uri), schema)
+        return objects.mapInArrow(partial(_put_all, self.uri, may_displace), schema)
 
     def get(self, keys: DataFrame) -> DataFrame:
         """Add the `content` stored under each `object_key`; null where there is no such object.
@@ -105,8 +108,7 @@ def _write(files: fs.FileSystem, path: str, content: bytes) -> None:
         raise
 
 
-def _write_once(files: fs.FileSystem, root: str, key: str, content: bytes) -> dict:
-    stored_path = relative_path(key)
+def _write_once(files: fs.FileSystem, root: str, stored_path: str, content: bytes) -> dict:
     path = f"{root}/{stored_path}"
     try:
         stored = _read(files, path)
@@ -123,13 +125,18 @@ def _write_once(files: fs.FileSystem, root: str, key: str, content: bytes) -> di
     }
 
 
-def _put_all(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _put_all(uri: str, may_displace: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, root = fs.FileSystem.from_uri(uri)
+
+    def put(key: str, content: bytes) -> dict:
+        receipt = _write_once(files, root, relative_path(key), content)
+        if may_displace and "stored_path" not in receipt:
+            return _write_once(files, root, f"~/{hashlib.sha256(key.encode()).hexdigest()}", content)
+        return receipt
+
     for batch in batches:
-        receipts = [
-            _write_once(files, root, key.as_py(), content.as_py())
-            for key, content in zip(batch["object_key"], batch["content"], strict=True)
-        ]
+        objects = zip(batch["object_key"], batch["content"], strict=True)
+        receipts = [put(key.as_py(), content.as_py()) for key, content in objects]
         result = batch.drop_columns("content")
         for field in _RECEIPT:
             result = result.append_column(field, pa.array([each.get(field.name) for each in receipts], field.type))
