@@ -1,7 +1,7 @@
 """The daily run: ingest, sync, build Silver and Gold, test, and check that the marts are there.
 
-Ingestion and Silver take only what is new to them, and every Gold table is replaced in one commit, so
-the way to resume after a failed stage is to run again on the same lake.
+Ingestion, Silver and the large facts take only what is new to them, and every Gold table changes in one
+commit, so the way to resume after a failed stage is to run again on the same lake.
 """
 
 from functools import partial
@@ -16,13 +16,12 @@ from hazardlake.operators.concurrency import run_together
 from hazardlake.operators.rules import current_rules
 from hazardlake.plans.gold import stars
 from hazardlake.plans.gold.alerts import publish_alert_star
-from hazardlake.plans.gold.observations import CleanSources
 from hazardlake.plans.ingestion.configuration import sync_regions, sync_rules
 from hazardlake.plans.ingestion.fire_loading import fire_loader
 from hazardlake.plans.ingestion.fire_runs import Alarm, ingest_fires, log_alarm, read_fire_inputs
 from hazardlake.plans.quality.integrity import run_suite
 from hazardlake.plans.silver.feed_tables import merge_landed, merge_streamed
-from hazardlake.plans.silver.feeds import FEEDS
+from hazardlake.plans.silver.feeds import FEEDS, POSITIONS, READINGS, UPDATES
 from hazardlake.plans.silver.fires import merge_loaded_fires
 from hazardlake.sources.inputs import read_input
 from hazardlake.sources.lake import Lake
@@ -71,15 +70,16 @@ def refresh_configuration(lake: Lake, data_dir: str, sync: bool) -> tuple[DataFr
 
 
 def build_gold(lake: Lake, rules: DataFrame, regions: DataFrame) -> None:
-    """Rebuild the dimensions and facts from the lake's Silver tables."""
-    silver = CleanSources.from_lake(lake)
+    """Bring the dimensions and facts up to date with the lake's Silver tables, as a rebuild would."""
+    fires = lake.table("silver", "fires")
+    positions, readings, updates = (lake.table("silver", feed.silver_name) for feed in (POSITIONS, READINGS, UPDATES))
     run_together(
         lake.spark,
-        lambda: stars.publish_fire_star(lake, silver.detections, regions, unassigned_member=False),
-        lambda: stars.publish_vessel_star(lake, silver.positions),
-        lambda: stars.publish_disaster_star(lake, silver.updates, regions),
-        lambda: lake.publish("gold", "dim_station", stars.station_dimension(silver.readings)),
-        lambda: publish_alert_star(lake, silver.readings, rules, regions),
+        lambda: stars.publish_fire_star(lake, fires, regions, unassigned_member=False),
+        lambda: stars.publish_vessel_star(lake, positions),
+        lambda: stars.publish_disaster_star(lake, updates.read(), regions),
+        lambda: lake.publish("gold", "dim_station", stars.station_dimension(readings.read())),
+        lambda: publish_alert_star(lake, readings, rules, regions),
     )
 
 

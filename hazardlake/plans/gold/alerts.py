@@ -7,22 +7,26 @@ from hazardlake.functions.times import EVENT_DAY
 from hazardlake.operators.concurrency import run_together
 from hazardlake.operators.history import is_valid_at
 from hazardlake.operators.rules import evaluate_rules, rule_history, tidy_rules
+from hazardlake.plans.gold.facts import Source, publish_fact
 from hazardlake.plans.gold.stations import read_rules_and_regions
 from hazardlake.plans.silver.feeds import READINGS, read_clean
 from hazardlake.sources.inputs import read_input
 from hazardlake.sources.lake import Lake
 
 
-def publish_alert_star(lake: Lake, readings: DataFrame, rules: DataFrame, regions: DataFrame) -> DataFrame:
+def publish_alert_star(lake: Lake, readings: Source, rules: DataFrame, regions: DataFrame) -> DataFrame:
     """Write `dim_alert_rule` and `fact_alert_evaluation`; return the fact."""
-    fact = evaluate_rules(readings, rules, regions).select(
-        *READINGS.key,
-        *("rule.alert_rule_id", "value", "rule.threshold", "rule.direction", "margin", "is_breached"),
-        EVENT_DAY,
-    )
+
+    def facts_of(rows: DataFrame) -> DataFrame:
+        return evaluate_rules(rows, rules, regions).select(
+            *READINGS.key,
+            *("rule.alert_rule_id", "value", "rule.threshold", "rule.direction", "margin", "is_breached"),
+            EVENT_DAY,
+        )
+
     return run_together(
         lake.spark,
-        lambda: lake.publish("gold", "fact_alert_evaluation", fact, EVENT_DAY),
+        lambda: publish_fact(lake, "fact_alert_evaluation", readings, facts_of, rules, regions),
         lambda: lake.publish("gold", "dim_alert_rule", tidy_rules(rules).drop("is_deleted")),
     )[0]
 

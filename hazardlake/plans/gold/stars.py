@@ -16,6 +16,7 @@ from hazardlake.operators.checks import require_dimension
 from hazardlake.operators.concurrency import run_together
 from hazardlake.operators.dedup import greatest_per_key
 from hazardlake.operators.regions import join_regions, with_region_ids
+from hazardlake.plans.gold.facts import Source, publish_fact
 from hazardlake.plans.gold.fires import UNASSIGNED
 from hazardlake.plans.silver.feeds import (
     ARRIVAL_ORDER,
@@ -43,7 +44,7 @@ def dimension_key(dimension: str, natural_key: str) -> Column:
     return F.md5(F.concat_ws(":", F.lit(dimension), F.col(natural_key).cast("string"))).alias(f"{dimension}_key")
 
 
-def publish_fire_star(lake: Lake, detections: DataFrame, regions: DataFrame, unassigned_member: bool = True) -> Star:
+def publish_fire_star(lake: Lake, detections: Source, regions: DataFrame, unassigned_member: bool = True) -> Star:
     """A detection is a fact of every region that contains it.
 
     Outside all regions it belongs to the member "unassigned" or, without that member, has a null key.
@@ -54,26 +55,29 @@ def publish_fire_star(lake: Lake, detections: DataFrame, regions: DataFrame, una
         members = union_all([regions, unassigned])
     else:
         key = F.when(F.isnotnull("region_id"), key).alias("region_key")
-    fact = join_regions(detections, regions, "left").select(
-        key, *DETECTION_KEY, "cell", "satellite", "confidence", "frp", utc_day("detected_at").alias(EVENT_DAY)
-    )
+
+    def facts_of(rows: DataFrame) -> DataFrame:
+        return join_regions(rows, regions, "left").select(
+            key, *DETECTION_KEY, "cell", "satellite", "confidence", "frp", utc_day("detected_at").alias(EVENT_DAY)
+        )
+
     written = run_together(
         lake.spark,
         lambda: lake.publish("gold", "dim_region", members.select(key, "*")),
-        lambda: lake.publish("gold", "fact_fire_detection", fact, EVENT_DAY),
+        lambda: publish_fact(lake, "fact_fire_detection", detections, facts_of, members),
     )
     return _checked(Star(*written), "region_key")
 
 
-def publish_vessel_star(lake: Lake, positions: DataFrame) -> Star:
+def publish_vessel_star(lake: Lake, positions: Source) -> Star:
     """Few reports carry a name, so the dimension takes it from the latest one that does."""
-    rows = positions.select(
+    columns = (
         dimension_key("vessel", "vessel_id"),
         *("vessel_id", "observed_at", "lat", "lon", "cell", "speed_knots"),
         F.col("vessel_name").alias("reported_name"),
         EVENT_DAY,
     )
-    fact = lake.publish("gold", "fact_vessel_position", rows, EVENT_DAY)
+    fact = publish_fact(lake, "fact_vessel_position", positions, lambda rows: rows.select(*columns))
     at = F.col("observed_at")
     vessels = fact.groupBy("vessel_id", "vessel_key").agg(
         F.max_by("reported_name", F.when(F.isnotnull("reported_name"), at)).alias("vessel_name"),

@@ -70,6 +70,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.path = path
+        self.name = "/".join(path.split("/")[-2:])
         self.partition_by = partition_by
         self._commits = Folder(spark, f"{path}/_commits")
 
@@ -116,15 +117,20 @@ class Table:
     def read_folders(self, folders: Collection[str]) -> DataFrame:
         return self._scan(StructType.fromJson(self._state().schema), folders)
 
+    def turnover(self, since: int, until: int) -> tuple[set[str], set[str]]:
+        """The folders that were written, and those that were retired, between two versions."""
+        before, after = (set(self._state(version).folders) for version in (since, until))
+        return after - before, before - after
+
     def changes(self, since: int, until: int) -> tuple[DataFrame, DataFrame]:
         """The rows that were added and removed between two versions. Folders that stayed are not read."""
-        before, after = (set(self._state(version).folders) for version in (since, until))
-        written, retired = self.read_folders(after - before), self.read_folders(before - after)
-        return (written.exceptAll(retired), retired.exceptAll(written)) if before - after else (written, retired)
+        new, gone = self.turnover(since, until)
+        written, retired = self.read_folders(new), self.read_folders(gone)
+        return (written.exceptAll(retired), retired.exceptAll(written)) if gone else (written, retired)
 
     def news_for(self, reader: "Table") -> tuple[DataFrame, Mark]:
         """The rows added since another table last took some, and the mark with which it is to take them."""
-        mark = Mark("/".join(self.path.split("/")[-2:]), self.version())
+        mark = Mark(self.name, self.version())
         return self.changes(reader.progress(mark.writer) or 0, mark.number)[0], mark
 
     def append(
