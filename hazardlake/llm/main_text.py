@@ -6,12 +6,12 @@ where it dives to nothing. Of several such stretches the weightiest stays, with
 
 Minified pages have no line breaks to show their layout, and a sidebar can be longer than a short article. So
 stripping also goes by what the markup says: elements that call themselves menus, adverts, comments and the like
-leave blank lines, as does all that lies outside a declared article.
+leave blank lines, as does all that lies outside a declared article. Names can mislead, since whole pages get wrapped
+in a form or a "sidebar layout", so they are weighed against where the headline and the bulk of the text are.
 """
 
 import re
-from collections import Counter
-from functools import partial
+from collections import Counter, defaultdict
 from itertools import chain, count, groupby
 from typing import NamedTuple
 
@@ -31,10 +31,20 @@ FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
 )
 FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie
-    cookies copyright disclaimer foot footer gdpr header login masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo recommended related replies reply respond share sharing side sidebar signup
-    social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad adbox ads adsbygoogle adslot advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
+    commentlist comments consent cookie cookies copyright disclaimer disqus foot footer gdpr header login masthead menu
+    modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply respond
+    share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+)
+
+# The signs of furniture that are also found around an article, by design or because an end tag got lost.
+_WRAPPING_SIGNS = frozenset("form header nav side sidebar widget".split())
+
+# Headings under which readers' comments and teasers follow an article.
+_AFTERWORD = re.compile(
+    r"(?:(?:\d+|readers?'?) )?comments(?: \(\d+\))?|\d+ (?:comment|replies|responses)|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories)",
+    re.IGNORECASE,
 )
 
 # Class names and ids that mark the article itself, and those that only describe a state, as `has-sidebar` does.
@@ -44,10 +54,11 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _LAYOUT_TAGS = frozenset("article center div main section table td".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ENDED_BY_SIBLING = frozenset("a dd dt li p td th".split())
 _PAGE, _MAIN, _ARTICLE = range(3)
 
-# A stretch under the headline beats one without that is up to so many times longer, such as a long discussion.
+# Text under the headline beats text without that is up to so many times longer, such as a long discussion.
 _HEADLINE_WEIGHT = 8
 
 
@@ -63,7 +74,7 @@ def main_text(html: Column, window_lines: int = WINDOW_LINES, surge_chars: int =
 
 
 def extract(html: str, window_lines: int = WINDOW_LINES, surge_chars: int = SURGE_CHARS) -> str:
-    lines = _strip(html)
+    lines = _before_afterword(_within_narrowest_scope(_within_wrapper(_strip(html), surge_chars)), surge_chars)
     stretches = find_stretches([line.length for line in lines], window_lines, surge_chars)
     return " ".join(line.text for line in _article(lines, stretches) if line.text)
 
@@ -81,18 +92,24 @@ def find_stretches(lengths: list[int], window_lines: int, surge_chars: int) -> l
 
 
 class _Element(NamedTuple):
-    """An open element, with what it inherits from those around it.
+    """An open element, with what it inherits from those around it. Elements are numbered as they open.
 
-    `look` is its tag and class. `container` numbers the nearest layout element, and `trail` digests the looks of all.
+    `look` is its tag and class. `container` is the nearest layout element, `outer` the next, and `trail` digests the
+    looks of all. `declarer` is the element that set the `scope`. `suspect` is the nearest one that is furniture
+    unless it turns out to wrap the article.
     """
 
     tag: str = ""
     look: str = ""
     container: int = 0
+    outer: int = 0
     trail: int = 0
     scope: int = _PAGE
+    declarer: int = 0
+    suspect: int = 0
     furniture: bool = False
-    may_wrap_article: bool = True
+    linked: bool = False
+    is_code: bool = False
 
 
 class _Line(NamedTuple):
@@ -102,6 +119,22 @@ class _Line(NamedTuple):
     text: str = ""
     length: int = 0
 
+    @property
+    def is_headline(self) -> bool:
+        return self.length > 0 and self.element.tag == "h1"
+
+    def blanked(self, spare_headline: bool) -> "_Line":
+        """A spared headline weighs nothing, but an article that follows it and has none may still claim it."""
+        return _Line(self.element, self.text if spare_headline and self.is_headline else "")
+
+
+def _has_headline(lines: list[_Line]) -> bool:
+    return any(line.is_headline for line in lines)
+
+
+def _chars(lines: list[_Line]) -> int:
+    return sum(line.length for line in lines)
+
 
 def _article(lines: list[_Line], stretches: list[slice]) -> list[_Line]:
     """The lines of the main stretch, from its headline on, and of the stretches that continue it."""
@@ -110,32 +143,46 @@ def _article(lines: list[_Line], stretches: list[slice]) -> list[_Line]:
 
     def with_headline(stretch: slice) -> slice:
         before = next((at for at in range(stretch.start - 1, -1, -1) if lines[at].text), stretch.start)
-        return slice(before, stretch.stop) if lines[before].element.tag == "h1" else stretch
+        is_claimed = lines[before].element.tag == "h1" and not _has_headline(lines[stretch])
+        return slice(before, stretch.stop) if is_claimed else stretch
 
     def weight(stretch: slice) -> int:
         own = lines[with_headline(stretch)]
-        has_headline = any(line.length and line.element.tag == "h1" for line in own)
-        return sum(line.length for line in own) * (_HEADLINE_WEIGHT if has_headline else 1)
+        return _chars(own) * _HEADLINE_WEIGHT ** _has_headline(own)
 
     def home(stretch: slice) -> _Element:
         return max(lines[stretch], key=lambda line: line.length).element
 
     main = max(stretches, key=weight)
-    trail, container = home(main).trail, home(main).container
-    chosen = [with_headline(main), *(stretch for stretch in stretches if home(stretch).trail == trail)]
+    body, main = home(main), with_headline(main)
+    chosen = [main, *(stretch for stretch in stretches if home(stretch).trail == body.trail)]
+    top = next((at for at in range(main.start, main.stop) if lines[at].is_headline), None)
+
     # An insert, such as an advert or a table, makes the curve dive without ending the container around it.
-    if siblings := [at for at, line in enumerate(lines) if line.length and line.element.container == container > 0]:
+    # Where the headline stands beside that container, so do the other parts of the article.
+    is_in_parts = top is not None and lines[top].element.container == body.outer > 0
+    around = body.outer if is_in_parts else body.container
+    siblings = [
+        at
+        for at, (element, _, length) in enumerate(lines)
+        if length and (element.container == around > 0 or is_in_parts and element.outer == around)
+    ]
+    if siblings:
         chosen.append(slice(siblings[0], siblings[-1] + 1))
-    return [lines[at] for at in sorted({at for stretch in chosen for at in range(stretch.start, stretch.stop)})]
+    kept = sorted({at for stretch in chosen for at in range(stretch.start, stretch.stop)})
+    if top is not None and body.scope == _PAGE and not _has_headline([lines[at] for at in kept if at < top]):
+        kept = [at for at in kept if at >= top]
+    return [lines[at] for at in kept]
 
 
 def _strip(html: str) -> list[_Line]:
     lines, runs, linked_chars, elements = [], [], 0, _OpenElements()
+    blocks_in = Counter()
     for kind, tag, attributes, content in chain(markup.walk(html), [(markup.OPEN, "br", "", "")]):
         around = elements.innermost
         if kind == markup.TEXT and not around.furniture:
             runs.append(content)
-            linked_chars += len(content) if elements.counts["a"] else 0
+            linked_chars += len(content) if around.linked else 0
         if kind in (markup.TEXT, markup.RAW):
             continue
         elements.pass_tag(kind, tag, attributes)
@@ -144,12 +191,16 @@ def _strip(html: str) -> list[_Line]:
         if text := markup.line_of(runs):
             is_menu = around.scope != _ARTICLE and 2 * linked_chars > len(text)
             lines.append(_Line(around, text, 0 if is_menu else len(text)))
+            blocks_in[around.container] += around.tag not in _LAYOUT_TAGS
         runs, linked_chars = [], 0
         if tag in _LAYOUT_TAGS or tag in FURNITURE_TAGS:
             # A container that looks like the one before it continues a series; another begins something new.
-            is_new = kind == markup.OPEN and elements.innermost.look != elements.last_closed.look
+            # Nameless divisions all look alike, so they make a series only as single paragraphs.
+            last = elements.last_closed
+            ends_series = last.look == "div " and blocks_in[last.container] > 1
+            is_new = kind == markup.OPEN and (elements.innermost.look != last.look or ends_series)
             lines += [_Line(around)] * (2 if is_new else 1)
-    return _within_narrowest_scope(lines)
+    return lines
 
 
 class _OpenElements:
@@ -178,10 +229,13 @@ class _OpenElements:
 
 
 def _enter(parent: _Element, tag: str, attributes: dict[str, str], number: int) -> _Element:
-    role, look = attributes.get("role", "").lower(), f"{tag} {attributes.get('class', '')}"
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-    box = (number, hash((parent.trail, look))) if tag in _LAYOUT_TAGS else (parent.container, parent.trail)
-    element = partial(_Element, tag, look, *box)
+    look = f"{tag} {attributes.get('class') or attributes.get('id', '').rstrip('0123456789')}"
+    linked = parent.linked or tag == "a" and "href" in attributes
+    element = parent._replace(tag=tag, look=look, linked=linked, is_code=parent.is_code or tag in ("code", "pre"))
+    if tag in _LAYOUT_TAGS:
+        element = element._replace(container=number, outer=parent.container, trail=hash((parent.trail, look)))
+
+    role, names = attributes.get("role", "").lower(), [] if element.is_code else _names(tag, attributes)
     is_named_article = any(map(_ARTICLE_NAME.fullmatch, names))
     words = {word.lower() for name in names if not _STATE_NAME.match(name) for word in _NAME_WORD.findall(name)}
     if tag in ("html", "body", "main") or tag == "article" and is_named_article:
@@ -190,31 +244,78 @@ def _enter(parent: _Element, tag: str, attributes: dict[str, str], number: int)
     if parent.scope == _ARTICLE:
         # An article's own header holds its headline.
         signs -= {"header"}
-    hidden = "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
-    if signs or hidden or role in FURNITURE_ROLES:
-        # Whole pages get wrapped in a form or a "sidebar layout", and the end tags of menus get lost.
-        may_wrap = bool(signs) and signs <= {"form", "header", "nav", "sidebar"} and not hidden
-        return element(parent.scope, True, parent.may_wrap_article and may_wrap)
+    if "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style", "")) or role in FURNITURE_ROLES:
+        return element._replace(furniture=True)
+    if signs:
+        may_wrap = signs <= _WRAPPING_SIGNS and parent.scope != _ARTICLE and tag not in markup.INLINE
+        return element._replace(suspect=number) if may_wrap else element._replace(furniture=True)
 
-    if tag == "article" or role == "article":
+    if "article" in (tag, role):
         # An article inside another is as a rule a comment on it.
-        scope = _MAIN if parent.scope == _ARTICLE else _ARTICLE
-        is_wrapped = parent.may_wrap_article and parent.tag in FURNITURE_TAGS
-        return element(scope, parent.furniture and not is_wrapped, False)
-    if tag == "main" or role == "main":
-        return element(max(parent.scope, _MAIN), parent.furniture and not parent.may_wrap_article, False)
-    scope = max(parent.scope, _MAIN) if is_named_article else parent.scope
-    return element(scope, parent.furniture, parent.may_wrap_article)
+        return element._replace(scope=_MAIN if parent.scope == _ARTICLE else _ARTICLE, declarer=number)
+    if ("main" in (tag, role) or is_named_article) and parent.scope != _ARTICLE:
+        return element._replace(scope=_MAIN, declarer=number)
+    return element
+
+
+def _names(tag: str, attributes: dict[str, str]) -> list[str]:
+    """What an element calls itself. The id of a heading, and a label of several words, only repeat some text."""
+    label = attributes.get("aria-label", "")
+    own_id = "" if tag in _HEADINGS else attributes.get("id", "")
+    return f"{attributes.get('class', '')} {own_id} {'' if ' ' in label else label}".split()
+
+
+def _within_wrapper(lines: list[_Line], least_chars: int) -> list[_Line]:
+    """Blank the suspects, or else all but the one that wraps the article.
+
+    That one holds a declaration, or a headline and `least_chars` of text, and outweighs the text outside them all.
+    """
+    parts = defaultdict(list, {0: []})
+    for line in lines:
+        parts[line.element.suspect].append(line)
+
+    def weight(suspect: int) -> int:
+        own = parts[suspect]
+        is_declared = any(line.element.declarer > suspect for line in own)
+        credit = is_declared + (_has_headline(own) and (not suspect or _chars(own) >= least_chars)) - bool(suspect)
+        return _chars(own) * _HEADLINE_WEIGHT**credit if credit >= 0 else 0
+
+    wrapper = max(parts, key=weight)
+    return [line if line.element.suspect == wrapper else line.blanked(line.element.scope > _PAGE) for line in lines]
 
 
 def _within_narrowest_scope(lines: list[_Line]) -> list[_Line]:
     """Blank what is outside the declared article or main part, and close the gaps inside it.
 
-    A declaration that covers next to nothing of much text, such as a teaser card, is not believed.
+    A declaration that covers next to nothing of much text, such as a teaser card, is not believed unless it has the
+    only headline. Beside an article with a headline, those without are teasers or comments.
     """
-    chars = [sum(line.length for line in lines if line.element.scope >= scope) for scope in (_PAGE, _MAIN, _ARTICLE)]
-    believed = max(scope for scope, inside in enumerate(chars) if 10 * inside >= chars[_PAGE])
+    headlines = [line.element for line in lines if line.is_headline]
+
+    def is_believed(scope: int) -> bool:
+        inside = [line for line in lines if line.length and line.element.scope >= scope]
+        has_the_headline = len(headlines) == 1 and headlines[0].scope >= scope and len(inside) > 1
+        return has_the_headline or 10 * _chars(inside) >= _chars(lines)
+
+    believed = next(filter(is_believed, (_ARTICLE, _MAIN)), _PAGE)
     if believed == _PAGE:
         return lines
-    spaced = (line for line in lines if line.text or line.element.scope < believed)
-    return [line if line.element.scope >= believed else _Line(line.element) for line in spaced]
+    headed = {element.declarer for element in headlines if element.scope == believed == _ARTICLE}
+
+    def is_inside(line: _Line) -> bool:
+        return line.element.scope >= believed and (not headed or line.element.declarer in headed)
+
+    spaced = (line for line in lines if line.text or not is_inside(line))
+    return [line if is_inside(line) else line.blanked(believed == _MAIN) for line in spaced]
+
+
+def _before_afterword(lines: list[_Line], least_chars: int) -> list[_Line]:
+    """The lines up to a heading that announces comments or teasers, `least_chars` or more below the headline."""
+    top = max((at for at, line in enumerate(lines) if line.is_headline), default=len(lines))
+    chars = 0
+    for at, (element, text, length) in enumerate(lines[top:], top):
+        may_end = element.tag in _HEADINGS and element.scope != _ARTICLE and chars >= least_chars
+        if may_end and _AFTERWORD.fullmatch(text):
+            return lines[:at]
+        chars += length
+    return lines

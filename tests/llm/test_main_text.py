@@ -12,7 +12,8 @@ from tests.llm.support import prose, write_corpus
 from tests.support import assert_same_rows, dicts, evaluate
 
 FIRST, SECOND, OTHER = (prose(seed, 40) for seed in range(3))
-BODY = f"<h1>Head</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>"
+PARAGRAPHS = f"<p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>"
+BODY = f"<h1>Head</h1>{PARAGRAPHS}"
 ARTICLE = f"Head {FIRST} Yes. {SECOND}"
 LINKS = "".join(f'<li><a href="/{number}">Section number {number}</a>' for number in range(20))
 
@@ -55,12 +56,39 @@ def test_a_stretch_runs_from_the_foot_of_a_surge_to_its_dive():
         f"<form><nav><ul>{LINKS}</ul><main>{BODY}</main></form>",
         f'<div>{BODY}</div><div hidden>{OTHER}</div><p style="display: none">{OTHER}<div role=dialog>{OTHER}</div>',
         f'<TITLE>{OTHER}</TITLE><SCRIPT>x = "</p><p>{OTHER}"</SCRIPT><!-- <p>{OTHER} --><DIV title="a > b">{BODY}',
+        f"<article>{BODY}</article><article><h3>Teaser</h3><p>{OTHER}</article>",
+        f"<div><article>{BODY}</article><ol><li><article><p>{OTHER}</article></ol></div>",
+        f"<div class=a>{BODY}<h3>2 Comments</h3><div class=b>{OTHER}</div><div class=b>{OTHER}</div></div>",
+        f"<div>We use cookies.</div><div>{BODY}</div><div>© Site</div>",
+        f'<div class="layout sidebar-left"><div>{BODY}</div><div class=sidebar>{OTHER * 9}</div></div>',
+        f"<div class=content-sidebar-wrap><article>{BODY}</article><div class=sidebar>{OTHER}</div></div>",
+        f"<article>{BODY}</article><div class=sidebar><article><p>{OTHER * 9}</article></div>",
+        f"<form><div id=menu>{LINKS}</div><div id=content>{BODY}</div><div id=footer>{OTHER}</div></form>",
+        f"<div class=widget><div class=post>{BODY}</div></div><div class=widget>{OTHER}</div>",
+        f"<div class=post><div class=entry-header><h1>Head</h1></div><div class=entry-content>{PARAGRAPHS}</div></div>",
+        f"<header><h1>Site</h1></header><main><header><h1>Head</h1></header>{PARAGRAPHS}</main>",
+        f"<h1>Site</h1><main>{BODY}</main>",
+        f"<div><h1>Head</h1><div class=article-body>{PARAGRAPHS}</div></div>",
+        f"<div><h1>Head</h1><section class=a>{FIRST}</section><section class=b>Yes.</section>"
+        f"<section class=c>{SECOND}</section></div><div class=d>{OTHER}</div>",
+        f'<article>{BODY}<div class=adbox>{OTHER}</div><div aria-label="Advertisement">{OTHER}</div></article>',
+        f"<div><a name=top>{BODY}</div>",
     ],
 )
 def test_the_article_is_found_in_many_layouts(page):
     assert extract(page) == ARTICLE
 
 
+def test_a_tiny_article_beats_a_long_discussion_and_an_empty_one_gives_nothing():
+    assert extract(f"<article><h1>Head</h1><p>Yes.</article><div>{f'<p>{OTHER}' * 9}</div>") == "Head Yes."
+    assert extract(f"<header><h1>Site</h1><p>Motto</header><article></article><div class=sidebar>{OTHER}</div>") == ""
+
+
+def test_anchors_of_headings_and_highlighted_code_are_no_furniture():
+    page = '<article><h2 id="social-life">Social life</h2><pre>x = 1 <span class="comment"># one</span></pre></article>'
+    assert extract(page) == "Social life x = 1 # one"
+
+
 def test_text_is_decoded_once_and_inline_tags_part_no_words():
     block = " un<b>believ</b>able\n\t&amp;lt; 3 < 4&nbsp;&#233;&#x1F642;<br>x"
     assert extract(f"<article><p>{block}</p><p><a href=/>link</a></article>") == "unbelievable &lt; 3 < 4 é🙂 x link"
