@@ -5,14 +5,18 @@ per position, or anything that multiplies with vectors from both sides as one do
 """
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
 # Odds beyond e**30 mean certainty anyway, and products of a few of them still fit a double.
 _LOG_ODDS_RANGE = (-30, 30)
 
+# The many working arrays of a lattice of this length stay in the processor's cache.
+_POSITIONS_AT_ONCE = 1 << 15
+
 
 @dataclass(frozen=True)
 class ChainModel:
@@ -23,7 +27,7 @@ class ChainModel:
 
     def marginals(self, features, lengths: np.ndarray) -> np.ndarray:
         """The probability of label 1 at every position, given its whole sequence."""
-        return _Lattice(self, features, _firsts(lengths)).marginals
+        return np.concatenate([lattice.marginals for _, lattice in _lattices(self, features, _firsts(lengths))])
 
 
 def fit_chain(features, lengths: np.ndarray, labels: np.ndarray, penalty: float, steps: int = 100) -> ChainModel:
@@ -36,9 +40,13 @@ def fit_chain(features, lengths: np.ndarray, labels: np.ndarray, penalty: float,
         return ChainModel(parameters[4:], parameters[:4].reshape(2, 2))
 
     def loss_and_slope(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        lattice = _Lattice(model_of(parameters), features, firsts)
-        loss = lattice.log_partition() - _dot(lattice.scores, labels) - _dot(np.log(lattice.steps).ravel(), seen_pairs)
-        slope = np.concatenate([lattice.expected_pairs() - seen_pairs, (lattice.marginals - labels) @ features])
+        loss = -_dot(np.clip(parameters[:4], *_LOG_ODDS_RANGE), seen_pairs)
+        expected_pairs, errors = np.zeros(4), np.empty(len(labels))
+        for positions, lattice in _lattices(model_of(parameters), features, firsts):
+            loss += lattice.log_partition() - _dot(lattice.scores, labels[positions])
+            expected_pairs += lattice.expected_pairs()
+            errors[positions] = lattice.marginals - labels[positions]
+        slope = np.concatenate([expected_pairs - seen_pairs, errors @ features])
         return loss + penalty / 2 * _dot(parameters, parameters), slope + penalty * parameters
 
     return model_of(_minimise(loss_and_slope, np.zeros(4 + features.shape[1]), steps))
@@ -54,12 +62,20 @@ def _firsts(lengths: np.ndarray) -> np.ndarray:
     return firsts
 
 
+def _lattices(model: ChainModel, features, firsts: np.ndarray) -> Iterator[tuple[slice, "_Lattice"]]:
+    """The positions and the lattice of each run of whole sequences. No positions give one empty run."""
+    scores, starts = features @ model.weights, np.flatnonzero(firsts)
+    cuts = starts[1:][np.diff(starts // _POSITIONS_AT_ONCE) > 0]
+    for start, end in pairwise([0, *cuts, len(firsts)]):
+        yield slice(start, end), _Lattice(scores[start:end], model.transitions, firsts[start:end])
+
+
 class _Lattice:
     """The forward and backward messages, as odds of label 1. Both include their own position's score."""
 
-    def __init__(self, model: ChainModel, features, firsts: np.ndarray):
-        self.scores = np.clip(features @ model.weights, *_LOG_ODDS_RANGE)
-        self.steps = np.exp(np.clip(model.transitions, *_LOG_ODDS_RANGE))
+    def __init__(self, scores: np.ndarray, transitions: np.ndarray, firsts: np.ndarray):
+        self.scores = np.clip(scores, *_LOG_ODDS_RANGE)
+        self.steps = np.exp(np.clip(transitions, *_LOG_ODDS_RANGE))
         self.firsts, self.lasts = firsts, np.roll(firsts, -1)
         odds = np.exp(self.scores)
         self.forward = _messages(odds, firsts, self.steps)

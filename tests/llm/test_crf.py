@@ -3,6 +3,7 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
+from hazardlake.llm import crf
 from hazardlake.llm.crf import ChainModel, fit_chain
 
 
@@ -22,13 +23,23 @@ def test_marginals_equal_those_of_enumeration():
     assert model.marginals(features, lengths) == pytest.approx(np.concatenate(expected))
 
 
+def test_a_sequence_has_the_same_marginals_alone_as_among_very_many_positions():
+    random, lengths = np.random.default_rng(2), np.array([30_000, 0, 2_768, 1, 70_000, 5, 0, 40_000])
+    model = ChainModel(random.normal(size=3), random.normal(size=(2, 2)))
+    features = random.normal(size=(lengths.sum(), 3))
+    alone = [model.marginals(each, np.array([len(each)])) for each in np.split(features, np.cumsum(lengths))]
+    assert np.allclose(model.marginals(features, lengths), np.concatenate(alone))
+
+
 def test_a_long_sequence_of_extreme_scores_stays_finite():
     features = np.random.default_rng(0).choice([-1e6, 1e6], size=(500_000, 1))
     marginals = ChainModel(np.ones(1), np.eye(2) * 5).marginals(features, np.array([len(features)]))
     assert marginals == pytest.approx((features[:, 0] > 0).astype(float), abs=1e-6)
 
 
-def test_fitting_finds_the_best_penalised_likelihood():
+@pytest.mark.parametrize("positions_at_once", [7, 1000])
+def test_fitting_finds_the_best_penalised_likelihood(positions_at_once, monkeypatch):
+    monkeypatch.setattr(crf, "_POSITIONS_AT_ONCE", positions_at_once)
     random, lengths = np.random.default_rng(1), np.full(30, 4)
     features = random.normal(size=(120, 2))
     labels = features[:, 0] + random.normal(size=120) > 0
