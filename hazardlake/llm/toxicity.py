@@ -6,10 +6,11 @@ explain the labels, and their occurrences in toxic documents become the labelled
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import chain, count, groupby, repeat
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ _WORD = regex.compile(WORD)
 class ToxicityModel:
     """`tagger` labels words by the `traits` that it knows. `verdict` weighs a text's marginals against its length."""
 
-    traits: dict[str, int]
+    traits: tuple[pa.Array, ...]
     tagger: ChainModel
     verdict: ChainModel
 
@@ -89,8 +90,7 @@ def fit_toxicity(
 
 def fit_spans(texts: Sequence[str], spans: Sequence[Sequence[tuple[int, int]]], penalty: float = 0.1) -> ToxicityModel:
     """Learn from texts with the offsets of their toxic spans. A word is toxic if it starts inside one."""
-    traits: dict[str, int] = {}
-    words = _Words(texts, traits, learns=True)
+    words = _Words(texts)
     labels = np.fromiter(chain.from_iterable(map(_word_labels, texts, spans)), bool)
     tagger = fit_chain(words, words.counts, labels, penalty)
 
@@ -98,7 +98,7 @@ def fit_spans(texts: Sequence[str], spans: Sequence[Sequence[tuple[int, int]]],
     counts = np.append(words.counts, 0)
     evidence = _evidence(tagger.marginals(words, counts), counts)
     verdict = fit_chain(evidence, np.ones_like(counts), sums_per_sequence(labels, counts) > 0, penalty)
-    return ToxicityModel(traits, tagger, verdict)
+    return ToxicityModel(words.known, tagger, verdict)
 
 
 def toxic_words(examples: DataFrame) -> DataFrame:
@@ -107,15 +107,17 @@ def toxic_words(examples: DataFrame) -> DataFrame:
     In toxic texts a word counts once per pair of neighbours, so copies of one toxic document do not discredit
     its harmless words. A stem must beat the chance that one of so many looks as lopsided by accident.
     """
-    texts = examples.select("label", F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0).alias("words"))
+    words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
+    toxic_texts = examples.where("label = 1").select("label", words.alias("words"))
     in_context = F.transform(
         "words",
         lambda word, at: F.struct(
             word.alias("word"), F.hash(F.get("words", at - 1), F.get("words", at + 1)).alias("neighbours")
         ),
     )
-    toxic_uses = texts.where("label = 1").select(F.inline(in_context), "label").distinct().drop("neighbours")
-    uses = toxic_uses.union(texts.where("label = 0").select(F.explode("words"), "label"))
+    toxic_uses = toxic_texts.select(F.inline(in_context), "label").distinct().drop("neighbours")
+    # Exploding a named column would make Spark add a filter that splits each text twice more.
+    uses = toxic_uses.union(examples.where("label = 0").select(F.explode(words), "label"))
     counts = materialize(uses.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("total")))
     toxic_total, total, vocabulary = counts.agg(F.sum("toxic"), F.sum("total"), F.count("*")).first()
     if not toxic_total or toxic_total == total:
@@ -141,38 +143,39 @@ class _Words:
     """The words of several texts as a sparse feature matrix, held as the traits of each distinct word.
 
     The weights are a bias, one per trait, and two more per whole word: for standing before and after a word.
-    `numbers` counts the traits from 1, whole words first. Trait 0 is any unknown one, and its own weight stays 0.
+    `known` lists the whole words and then the stems of each length, by default those of these texts. They are
+    numbered from 1 in that order. Trait 0 is any unknown one, and its own weight stays 0.
     """
 
     # Makes numpy leave `vector @ words` to this class.
     __array_ufunc__ = None
 
-    def __init__(self, texts: Sequence[str], numbers: dict[str, int], learns: bool = False):
+    def __init__(self, texts: Sequence[str], known: tuple[pa.Array, ...] = ()):
         per_text = [pa.array(_WORD.findall(text), pa.string()) for text in texts]
         coded = pa.chunked_array(per_text, pa.string()).combine_chunks().dictionary_encode()
-        words = [spelling.lower() for spelling in coded.dictionary.to_numpy(zero_copy_only=False)]
-        traits = words + [f"{word[:length]}-{length}" for length in STEM_LENGTHS for word in words]
-        if learns:
-            numbers.update(zip(dict.fromkeys(traits), count(1), strict=False))
+        words = pc.utf8_lower(coded.dictionary)
+        traits = [words, *(pc.utf8_slice_codeunits(words, 0, length) for length in STEM_LENGTHS)]
+        self.known = known or tuple(map(pc.unique, traits))
         self.counts = np.array([len(own) for own in per_text], np.int64)
-        self._traits = np.fromiter(map(numbers.get, traits, repeat(0)), np.int64).reshape(1 + len(STEM_LENGTHS), -1)
+        *firsts, self._trait_count = np.cumsum([1, *map(len, self.known)])
+        numbers = map(pc.add, map(pc.index_in, traits, self.known), firsts)
+        self._traits = np.array([own.fill_null(0).to_numpy() for own in numbers], np.int64)
         self._spelling = coded.indices.to_numpy().astype(np.int64)
 
         whole, ends = self._traits[0, self._spelling], np.cumsum(self.counts)[self.counts > 0]
         self._before, self._after = np.roll(whole, 1), np.roll(whole, -1)
         self._before[ends - len(whole)] = self._after[ends - 1] = 0
-        self._known = len(numbers) + 1
-        self.shape = (len(whole), 1 + self._known + 2 * (whole.max(initial=0) + 1))
+        self.shape = (len(whole), 1 + self._trait_count + 2 * (len(self.known[0]) + 1))
 
     def __matmul__(self, weights: np.ndarray) -> np.ndarray:
-        bias, own, beside = np.split(weights, [1, 1 + self._known])
+        bias, own, beside = np.split(weights, [1, 1 + self._trait_count])
         before, after = np.split(beside, 2)
         return (bias + own[self._traits].sum(axis=0))[self._spelling] + before[self._before] + after[self._after]
 
     def __rmatmul__(self, values: np.ndarray) -> np.ndarray:
         per_trait = np.tile(np.bincount(self._spelling, values), len(self._traits))
-        own = np.bincount(self._traits.ravel(), per_trait, self._known)
-        whole_words = (self.shape[1] - 1 - self._known) // 2
+        own = np.bincount(self._traits.ravel(), per_trait, self._trait_count)
+        whole_words = len(self.known[0]) + 1
         beside = (np.bincount(neighbours, values, whole_words) for neighbours in (self._before, self._after))
         return np.concatenate([[values.sum()], own, *beside])
 
