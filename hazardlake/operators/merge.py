@@ -1,27 +1,71 @@
 """Folding an increment into a stored table."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazardlake.functions.columns import ColumnLike, as_column
 from hazardlake.sources.scratch import cached
 from hazardlake.sources.tables import FILE, Mark, Table, folders_of
 
 # The column by which tables are partitioned whose keys hold no time.
 KEY_BUCKET = "key_bucket"
 
+# A partition is built in shares of about so many rows, each by one task.
+ROWS_PER_SHARE = 250_000
+
+_SHARE = "_share"
+_LOTS = 512
+
 
 def key_bucket(key: str, buckets: int = 16) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).alias(KEY_BUCKET)
 
 
+def count_shares(rows: DataFrame, partition: ColumnLike, key_part: str) -> int | None:
+    """Into how many shares the fullest partition falls; None if the copies of one key might overfill a share.
+
+    Only the speed of `rebuild` depends on the answer, so rows may be counted before they are parsed or validated.
+    """
+    lots = rows.groupBy(as_column(partition).alias("partition"), F.pmod(F.xxhash64(key_part), F.lit(_LOTS))).count()
+    loads = lots.groupBy("partition").agg(F.sum("count").alias("whole"), F.max("count").alias("lot"))
+    whole, lot = loads.agg(F.max("whole"), F.max("lot")).first()
+    return math.ceil(whole / ROWS_PER_SHARE) if whole and lot <= ROWS_PER_SHARE else None
+
+
+def with_share(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The keys, and the share if `rebuild` has dealt the rows out. Grouping by both needs no further shuffle."""
+    return [*keys, _SHARE] if _SHARE in rows.columns else list(keys)
+
+
+def rebuild(
+    table: Table,
+    rows: DataFrame,
+    keys: Sequence[str],
+    resolve: Callable[[DataFrame], DataFrame],
+    mark: Mark | None = None,
+    shares: int | None = None,
+) -> None:
+    """Make the resolved rows the whole content of a table; see `upsert`.
+
+    Given `shares`, each partition's keys are dealt to so many tasks, which both resolve and write them. Otherwise
+    the rows are shuffled twice, by key and by partition, but a key's copies are combined before they travel.
+    """
+    if shares:
+        share = F.xxhash64(table.partition_by, F.pmod(F.xxhash64(*keys), F.lit(shares)))
+        rows = rows.withColumn(_SHARE, share).repartition(_SHARE)
+    table.replace(resolve(rows).drop(_SHARE), mark, rebalance=not shares)
+
+
 def upsert(
     table: Table,
     increment: DataFrame,
     keys: Sequence[str],
     resolve: Callable[[DataFrame], DataFrame],
     mark: Mark | None = None,
+    shares: Callable[[], int | None] = lambda: None,
 ) -> None:
     """Insert new keys and update present ones, in one commit.
 
@@ -30,12 +74,13 @@ def upsert(
     increments; otherwise pass a `mark`.
 
     Keys are not null. If the table has partitions (days, say), the increment has that column and the
-    keys determine it. Only partitions that the increment touches are read.
+    keys determine it. Only partitions that the increment touches are read. `shares` is asked only
+    if there is no table yet; see `rebuild`.
     """
     if table.has(mark):
         return
     if not table.exists():
-        table.replace(resolve(increment), mark)
+        rebuild(table, increment, keys, resolve, mark, shares())
         return
     # Once the increment is cached its size is known, and a small one is joined without shuffling the table.
     with cached(increment):

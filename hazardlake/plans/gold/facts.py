@@ -21,7 +21,8 @@ def publish_fact(
 
     `derive` treats each row by itself and keeps its day; `settings` are the tables that it looks things up in.
     A fact that follows a table gets the facts of new rows appended, and only a day in which Silver rewrote
-    something is derived again. Other settings than last time rebuild all days.
+    something is derived again. Other settings than last time rebuild all days. Each file of such a table holds
+    a single day, so its facts are written where they are read, without a shuffle.
     """
     fact = lake.table("gold", name, EVENT_DAY)
     if isinstance(source, DataFrame):
@@ -29,14 +30,14 @@ def publish_fact(
 
     mark = Mark(" ".join([source.name, *map(_digest, settings)]), source.version())
     if (seen := fact.progress(mark.writer)) is None:
-        fact.replace(derive(source.read()), mark)
+        fact.replace(derive(source.read()), mark, rebalance=False)
     elif seen < mark.number:
         written, retired = map(source.read_folders, source.turnover(seen, mark.number))
         # There are no more days than folders in the table's note. As literals they reach the scans.
         days = retired.agg(F.collect_set(F.unix_date(EVENT_DAY))).first()[0]
         is_stale = F.col(EVENT_DAY).isin([F.date_from_unix_date(F.lit(day)) for day in days])
         rows = source.read().where(is_stale).union(written.where(~is_stale))
-        fact.append(derive(rows), mark, retired=folders_of(fact.locate().where(is_stale)))
+        fact.append(derive(rows), mark, rebalance=False, retired=folders_of(fact.locate().where(is_stale)))
     return fact.read()
 
 

@@ -79,8 +79,10 @@ def publish_vessel_star(lake: Lake, positions: Source) -> Star:
     )
     fact = publish_fact(lake, "fact_vessel_position", positions, lambda rows: rows.select(*columns))
     at = F.col("observed_at")
-    vessels = fact.groupBy("vessel_id", "vessel_key").agg(
-        F.max_by("reported_name", F.when(F.isnotnull("reported_name"), at)).alias("vessel_name"),
+    # An aggregate of text makes Spark sort its input, so the names are found apart, from the rows that have one.
+    named = fact.where(F.isnotnull("reported_name"))
+    names = named.groupBy("vessel_id").agg(F.max_by("reported_name", at).alias("vessel_name"))
+    tracks = fact.groupBy("vessel_id").agg(
         F.min(at).alias("first_seen_at"),
         F.max(at).alias("last_seen_at"),
         F.max_by("lat", at).alias("last_lat"),
@@ -88,6 +90,9 @@ def publish_vessel_star(lake: Lake, positions: Source) -> Star:
         F.count("*").alias("fact_rows"),
         F.count_distinct("cell").alias("cell_count"),
     )
+    vessels = tracks.join(names, "vessel_id", "left").select(
+        "vessel_id", dimension_key("vessel", "vessel_id"), "vessel_name", *tracks.columns[1:]
+    )
     return _checked(Star(lake.publish("gold", "dim_vessel", vessels), fact), "vessel_key")
 
 

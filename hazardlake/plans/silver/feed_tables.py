@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlake.functions.columns import union_all
-from hazardlake.functions.times import EVENT_DAY, HOUR, time_bucket
+from hazardlake.functions.times import DAY, EVENT_DAY, HOUR, time_bucket
 from hazardlake.operators.concurrency import run_together
 from hazardlake.operators.dedup import least_per_key
-from hazardlake.operators.merge import KEY_BUCKET, key_bucket, revise, upsert
+from hazardlake.operators.merge import KEY_BUCKET, count_shares, key_bucket, rebuild, revise, upsert, with_share
 from hazardlake.plans.silver.feeds import (
     ARRIVAL_ORDER,
     FEEDS,
@@ -27,7 +27,6 @@ from hazardlake.plans.silver.feeds import (
     valid_messages,
     with_lineage,
 )
-from hazardlake.plans.silver.validity import publish_split
 from hazardlake.sources.arrivals import InputFiles
 from hazardlake.sources.inputs import read_input
 from hazardlake.sources.lake import Lake
@@ -49,12 +48,17 @@ def all_messages(lake: Lake, landed: DataFrame, feed: Feed) -> DataFrame:
 def publish_feed(lake: Lake, landed: DataFrame, feed: Feed) -> DataFrame:
     """Rebuild a feed's Silver and quarantine tables from `all_messages`; return the Silver table."""
     messages = all_messages(lake, landed, feed)
-    if feed is QUAKES:
-        clean = _catalogue(_reports(lake).replace(_newest(_as_stored(messages, feed), _REPORT_KEY)).read())
-    else:
-        clean = _newest(_as_stored(messages, feed), feed.key)
+    table, rows = lake.table("silver", feed.silver_name, _layout(messages, feed)), _as_stored(messages, feed)
+
+    def publish_clean() -> None:
+        if feed is QUAKES:
+            table.replace(_catalogue(_reports(lake).replace(_newest(rows, _REPORT_KEY)).read()))
+        else:
+            rebuild(table, rows, feed.key, partial(_newest, keys=feed.key), shares=_shares(table, messages, feed))
+
     rejected = _first_rejections(rejected_messages(messages, feed))
-    return publish_split(lake, feed.silver_name, clean, rejected, _layout(messages, feed))[0]
+    run_together(lake.spark, publish_clean, partial(lake.publish, "quarantine", feed.silver_name, rejected))
+    return table.read()
 
 
 def merge_feed(lake: Lake, messages: DataFrame, feed: Feed, mark: Mark | None = None) -> None:
@@ -62,7 +66,7 @@ def merge_feed(lake: Lake, messages: DataFrame, feed: Feed, mark: Mark | None =
     table, rows = lake.table("silver", feed.silver_name), _as_stored(messages, feed)
     table = table.as_stored() if table.exists() else lake.table("silver", feed.silver_name, _layout(messages, feed))
     if feed is not QUAKES:
-        upsert(table, rows, feed.key, partial(_newest, keys=feed.key), mark)
+        upsert(table, rows, feed.key, partial(_newest, keys=feed.key), mark, partial(_shares, table, messages, feed))
         return
 
     # The catalogue counts an event's distinct reports, so those are kept too, and it is derived from them.
@@ -159,6 +163,11 @@ def _layout(messages: DataFrame, feed: Feed) -> str:
     return EVENT_HOUR if messages.count() > MOST_MESSAGES_BY_DAY else EVENT_DAY
 
 
+def _shares(table: Table, messages: DataFrame, feed: Feed) -> int | None:
+    span = HOUR if table.partition_by == EVENT_HOUR else DAY
+    return count_shares(messages, time_bucket(feed.time_column, span), feed.time_column)
+
+
 def _as_stored(messages: DataFrame, feed: Feed) -> DataFrame:
     is_timed = feed.time_column in feed.key
     partition = time_bucket(feed.time_column, HOUR).alias(EVENT_HOUR) if is_timed else key_bucket(feed.id_column)
@@ -167,7 +176,8 @@ def _as_stored(messages: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _newest(rows: DataFrame, keys: Sequence[str], **figures: Column) -> DataFrame:
-    """The newest row of each key, with any further aggregates. Copies are combined before the shuffle."""
+    """The newest row of each key, with any further aggregates."""
+    keys = with_share(rows, keys)
     rank = [name for name in (*ARRIVAL_ORDER, "_batch_id") if name not in keys]
     others = [name for name in rows.columns if name not in (*keys, *rank, "_was_landed")]
     aggregates = {"_newest": F.max(F.struct(*rank, *others)), "_was_landed": F.max("_was_landed"), **figures}

@@ -1,6 +1,7 @@
 """Fire detections: from Bronze text to one typed row per detection."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from hazardlake.functions.text import iso_date, number, tidy
 from hazardlake.functions.times import EVENT_DAY, MINUTE, micros, utc_day, utc_midnight
 from hazardlake.operators.concurrency import run_together
 from hazardlake.operators.dedup import greatest_per_key
-from hazardlake.operators.merge import upsert
+from hazardlake.operators.merge import count_shares, rebuild, upsert, with_share
 from hazardlake.plans.silver.validity import publish_split, rejected_rows, valid_rows
 from hazardlake.sources.inputs import FIRE_COLUMNS, read_input
 from hazardlake.sources.lake import Lake
@@ -84,14 +85,19 @@ def read_detections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_detections(lake: Lake, bronze: DataFrame) -> DataFrame:
     """Rebuild `silver/fires` and `quarantine/fires` from all of Bronze; return the Silver table."""
-    stored = _resolve_stored(_as_stored(bronze))
-    return publish_split(lake, "fires", stored, rejected_detections(bronze), EVENT_DAY)[0]
+    table = lake.table("silver", "fires", EVENT_DAY)
+    run_together(
+        lake.spark,
+        lambda: rebuild(table, _as_stored(bronze), DETECTION_KEY, _resolve_stored, shares=_shares(bronze)),
+        lambda: lake.publish("quarantine", "fires", rejected_detections(bronze)),
+    )
+    return table.read()
 
 
 def merge_detections(lake: Lake, bronze_increment: DataFrame, mark: Mark | None = None) -> None:
     """Fold Bronze rows into `silver/fires`. Increments may come in any order and any number of times."""
     table = lake.table("silver", "fires", EVENT_DAY)
-    upsert(table, _as_stored(bronze_increment), DETECTION_KEY, _resolve_stored, mark)
+    upsert(table, _as_stored(bronze_increment), DETECTION_KEY, _resolve_stored, mark, partial(_shares, bronze_increment))
 
 
 def merge_loaded_fires(lake: Lake) -> None:
@@ -160,6 +166,10 @@ def _typed(rows: DataFrame, *extras: str) -> DataFrame:
     )
 
 
+def _shares(bronze: DataFrame) -> int | None:
+    return count_shares(bronze, "acq_date", "latitude")
+
+
 def _as_stored(bronze: DataFrame) -> DataFrame:
     """A stored detection keeps its winning raw row, so that a merge breaks ties as a rebuild would."""
     return valid_detections(bronze).select(
@@ -173,7 +183,7 @@ def _as_stored(bronze: DataFrame) -> DataFrame:
 
 def _resolve_stored(rows: DataFrame) -> DataFrame:
     firsts = ("first_batch_date", "_first_load")
-    winners = rows.groupBy(*DETECTION_KEY, EVENT_DAY).agg(
+    winners = rows.groupBy(*with_share(rows, DETECTION_KEY), EVENT_DAY).agg(
         F.max("_raw").alias("_raw"), *(F.min(name).alias(name) for name in firsts)
     )
     return _typed(winners.select("*", "_raw.*"), "_source_system", *firsts, "_raw", EVENT_DAY)

@@ -147,9 +147,9 @@ class Table:
         self.commit(draft)
         return self.read_draft(draft)
 
-    def replace(self, rows: DataFrame, mark: Mark | None = None) -> "Table":
+    def replace(self, rows: DataFrame, mark: Mark | None = None, rebalance: bool = True) -> "Table":
         """Make the rows the whole content. Earlier marks are forgotten."""
-        self.commit(self.draft(rows), mark, None)
+        self.commit(self.draft(rows, rebalance), mark, None)
         return self
 
     def draft(self, rows: DataFrame, rebalance: bool = True, foldings: int = 0) -> Draft:

@@ -4,20 +4,25 @@ import re
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hazardlake import jobs
-from hazardlake.operators import lookups, nearby
+from hazardlake.operators import lookups, merge, nearby
 from hazardlake.operators.lookups import skew_safe
 from hazardlake.operators.proximity import Reach, proximity_join
 from hazardlake.operators.rules import with_lowest_ceilings
 from hazardlake.operators.timelines import with_previous, with_row_number
 from hazardlake.operators.trailing import with_baseline, with_rate_of_change
+from hazardlake.plans.gold.stars import publish_vessel_star
 from hazardlake.plans.gold.stations import read_rules_and_regions
+from hazardlake.plans.silver.feed_tables import merge_feed
 from hazardlake.plans.silver.feeds import POSITIONS, read_clean
-from hazardlake.plans.silver.fires import read_detections
+from hazardlake.plans.silver.fires import merge_detections, read_detections
 from hazardlake.sources.inputs import read_input
+from hazardlake.sources.lake import Lake
 from hazardlake.streaming.messages import timely_rows_of
+from tests.support import tuples
 
 ROWS = 120_000
 
@@ -161,3 +166,38 @@ def test_wide_columns_are_not_read_without_need(spark, awkward_dir, capsys, name
     jobs.JOBS[name](spark, awkward_dir).explain("formatted")
     schemas = re.findall("ReadSchema: .*", capsys.readouterr().out)
     assert schemas and not any(unread in schema for schema in schemas)
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of the latest write to each table."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans["/".join(path.split("/")[-3:-1])] = final_plan(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+def test_rows_are_shuffled_once_on_their_way_to_silver_and_a_fact(spark, awkward_dir, lake, written_plans):
+    merge_detections(lake, read_input(spark, awkward_dir, "fire_bronze"))
+    merge_feed(lake, read_input(spark, awkward_dir, "vessel_positions"), POSITIONS)
+    publish_vessel_star(lake, lake.table("silver", "vessel_positions"))
+    expected = {"silver/fires": 1, "silver/vessel_positions": 1, "gold/fact_vessel_position": 0}
+    assert {name: written_plans[name].count("Exchange ") for name in expected} == expected
+
+
+def test_a_full_day_is_built_in_shares_unless_one_key_would_overfill_its_own(cluster, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge, "ROWS_PER_SHARE", 100)
+    rows = cluster.range(1000).select((F.col("id") % 500).alias("key"), F.lit("mon").alias("day"))
+    assert merge.count_shares(rows.withColumn("key", F.lit(1)), "day", "key") is None
+
+    def counted(copies):
+        return copies.groupBy(*merge.with_share(copies, ["key"]), "day").count()
+
+    table = Lake(cluster, str(tmp_path)).table("silver", "rows", "day")
+    merge.rebuild(table, rows, ["key"], counted, shares=merge.count_shares(rows, "day", "key"))
+    assert sorted(tuples(table.read())) == [(key, "mon", 2) for key in range(500)]
+    assert 5 < len(table.read().inputFiles()) <= 10
