@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardlake.functions.columns import ColumnLike, as_column
+from hazardlake.operators.lookups import as_lookup
 from hazardlake.sources.scratch import cached
 from hazardlake.sources.tables import FILE, Mark, Table, folders_of
 
@@ -82,10 +83,11 @@ def upsert(
     if not table.exists():
         rebuild(table, increment, keys, resolve, mark, shares())
         return
-    # Once the increment is cached its size is known, and a small one is joined without shuffling the table.
+    # Even of a large increment few keys are stored already. Finding them first spares the stored rows a shuffle.
     with cached(increment):
-        rivals = table.locate(near=increment).join(increment.select(*keys).distinct(), list(keys), "semi")
-        with cached(rivals):
+        stored = table.locate(near=increment)
+        present = stored.select(*keys).join(increment.select(*keys).distinct(), list(keys), "semi")
+        with cached(present), cached(stored.join(as_lookup(present), list(keys), "semi")) as rivals:
             revise(table, rivals, resolve(increment.union(rivals.select(increment.columns))), keys, mark)
 
 
@@ -101,6 +103,8 @@ def revise(table: Table, stored: DataFrame, wanted: DataFrame, keys: Sequence[st
         if not outdated and not mark and changes.isEmpty():
             return
         kept = table.read_folders(outdated)
-        added = changes.where(F.isnotnull("new")).select("new.*").hint("rebalance", *filter(None, [table.partition_by]))
-        rows = added.unionByName(kept.join(changes.where(F.isnotnull(FILE)), keys, "anti")) if outdated else added
+        rows = changes.where(F.isnotnull("new")).select("new.*").hint("rebalance", *filter(None, [table.partition_by]))
+        if outdated:
+            replaced = as_lookup(changes.where(F.isnotnull(FILE)).select(keys))
+            rows = rows.unionByName(kept.join(replaced, keys, "anti"))
         table.append(rows.select(kept.columns), mark, rebalance=False, retired=outdated)

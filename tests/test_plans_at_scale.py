@@ -201,3 +201,20 @@ def test_a_full_day_is_built_in_shares_unless_one_key_would_overfill_its_own(clu
     merge.rebuild(table, rows, ["key"], counted, shares=merge.count_shares(rows, "day", "key"))
     assert sorted(tuples(table.read())) == [(key, "mon", 2) for key in range(500)]
     assert 5 < len(table.read().inputFiles()) <= 10
+
+
+def test_a_large_increment_with_few_corrections_leaves_the_stored_rows_unshuffled(cluster, tmp_path, monkeypatch):
+    def rows(first, version):
+        return cluster.range(first, first + 1000).withColumn("version", F.lit(version))
+
+    joins, revise = [], merge.revise
+
+    def recording(table, stored, *others):
+        joins.append(re.search(r"\w+Join", final_plan(stored))[0])
+        revise(table, stored, *others)
+
+    monkeypatch.setattr(merge, "revise", recording)
+    table = Lake(cluster, str(tmp_path)).table("silver", "rows").replace(rows(0, 1))
+    merge.upsert(table, rows(990, 2), ["id"], lambda both: both.groupBy("id").agg(F.max("version").alias("version")))
+    assert sorted(tuples(table.read())) == [(key, 1 if key < 990 else 2) for key in range(1990)]
+    assert joins == ["BroadcastHashJoin"]
