@@ -2,7 +2,8 @@
 
 Where anchors crowd, the points are summed up in a tree of ever smaller boxes of place and time. A box that lies
 wholly within an anchor's reach counts as it is, one wholly outside is dropped, and only a box on the border is
-opened. The result is exact, and an anchor's work grows with the border instead of with the points.
+opened. The result is exact, and an anchor's work grows with the border instead of with the points. The tree costs
+a shuffle per level, so it takes only large groups of like points among many anchors. All others are tested singly.
 """
 
 import math
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 from hazardlake.functions.columns import union_all
 from hazardlake.functions.geo import EARTH_RADIUS_KM, distance_km
 from hazardlake.functions.times import SECOND, floor_divide, micros
-from hazardlake.operators.lookups import skew_safe
+from hazardlake.operators.lookups import as_lookup, skew_safe
 from hazardlake.operators.proximity import BUCKET, Reach, Search
 from hazardlake.sources.scratch import materialize
 
-# With no more anchors than this in any bucket, testing each pair is linear in the points anyway.
+# With no more anchors than this in a bucket, testing each pair is linear in the points anyway. With no more like points
+# than this, it is linear in the rows that would sum them up.
 FEW_ANCHORS = 128
 
 # A box is cut into so many slices of time, and into as many squares.
@@ -36,12 +38,22 @@ def summarise_nearby(anchors: DataFrame, points: DataFrame, reach: Reach) -> Dat
     traits = [name for name in points.columns if name not in ("lat", "lon", "at")]
     own = [F.col(f"anchor.{name}") for name in anchors.columns]
     columns = [*anchors.columns, *traits, "point_count", "nearest_gap_s", "distance_km"]
+
+    def singly(pairs: DataFrame) -> DataFrame:
+        return pairs.select(*own, *traits, F.lit(1).cast("bigint"), F.abs("gap_s"), "distance_km").toDF(*columns)
+
     if search.fullest_bucket <= FEW_ANCHORS:
-        singly = F.lit(1).cast("bigint"), F.abs("gap_s"), "distance_km"
-        return search.pairs(points).select(*own, *traits, *singly).toDF(*columns)
+        return singly(search.pairs(points))
+
+    root = F.struct(*BUCKET, *traits).alias("_root")
+    sizes = search.in_buckets(points, more_than=FEW_ANCHORS).groupBy(*BUCKET, *traits).agg(F.count("*").alias("_size"))
+    large = materialize(sizes.where(F.col("_size") > FEW_ANCHORS).select(root, "_size"))
+    if not (fullest := large.agg(F.max("_size")).first()[0]):
+        return singly(search.pairs(points))
 
-    points = materialize(search.in_buckets(points).withColumn("_root", F.struct(*BUCKET, *traits)))
-    fullest = points.groupBy("_root").count().agg(F.max("count")).first()[0] or 1
+    placed, large = search.placed(points).select("*", root), as_lookup(large.select("_root"))
+    scattered = singly(search.pairs(placed.join(large, "_root", "anti").select(points.columns)))
+    points = materialize(placed.join(large, "_root", "semi"))
     depth = max(1, math.ceil(math.log(fullest, _BRANCHING)))
     path = [F.col("_root")]
     roots = _summaries(points, F.struct(path)).select("*", *(f"_path._root.{name}" for name in BUCKET))
@@ -52,7 +64,8 @@ def summarise_nearby(anchors: DataFrame, points: DataFrame, reach: Reach) -> Dat
         parts = _summaries(points, F.struct(path)).withColumn("_parent", F.col("_path").dropFields(f"box{level}"))
         opened = levels[-1].where(~F.col("_is_inside")).select(*anchors.columns, F.col("_path").alias("_parent"))
         levels.append(materialize(_judge(opened.alias("anchor").join(skew_safe(parts), "_parent"), own, reach)))
-    return union_all(boxes.where("_is_inside").select("*", "_path._root.*").select(columns) for boxes in levels)
+    inside = (boxes.where("_is_inside").select("*", "_path._root.*").select(columns) for boxes in levels)
+    return union_all([*inside, scattered])
 
 
 def _box(reach: Reach, level: int) -> Column:

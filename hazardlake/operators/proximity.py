@@ -80,8 +80,7 @@ class BandGrid:
         """Repeat each row once for every cell that a circle around its `lat` and `lon` may touch."""
         lat, lon, band, columns = F.col("lat"), F.col("lon"), F.col("_band"), F.col("_columns")
         south, north = F.greatest(lat - radius_degrees, F.lit(-90)), F.least(lat + radius_degrees, F.lit(90))
-        widest = F.asin(F.least(math.sin(math.radians(radius_degrees)) / F.cos(F.radians(lat)), F.lit(1)))
-        half_width = F.when(F.abs(lat) + radius_degrees < 90, F.degrees(widest)).otherwise(180)
+        half_width = _half_width(lat, radius_degrees)
         west = self._column(lon - half_width, columns)
         east = F.least(self._column(lon + half_width, columns), west + columns - 1)
         return (
@@ -134,13 +133,15 @@ class Search:
 
     def pairs(self, points: DataFrame) -> DataFrame:
         """See `proximity_join`."""
-        pairs = self.meet(self._placed(points)).where(self._reach.covers("anchor", "point"))
+        is_near = _is_in_box(self._reach) & self._reach.covers("anchor", "point")
+        pairs = self.meet(self.placed(points)).where(is_near).drop("_half_width")
         gap = seconds_between("anchor.at", "point.at")
         return pairs.select("*", _distance("anchor", "point").alias("distance_km"), gap.alias("gap_s"))
 
-    def in_buckets(self, points: DataFrame) -> DataFrame:
-        """The points that share a bucket with any anchor, with the `BUCKET` columns."""
-        return self._placed(points).join(self._probes.select(BUCKET).distinct().hint(self._strategy), BUCKET, "semi")
+    def in_buckets(self, points: DataFrame, more_than: int = 0) -> DataFrame:
+        """The points that share a bucket with more than so many anchors, with the `BUCKET` columns."""
+        buckets = self._probes.groupBy(BUCKET).count().where(F.col("count") > more_than).select(BUCKET)
+        return self.placed(points).join(buckets.hint(self._strategy), BUCKET, "semi")
 
     def meet(self, placed: DataFrame) -> DataFrame:
         """Each `anchor` with each `point` of its buckets; the points are any rows with the `BUCKET` columns."""
@@ -150,7 +151,8 @@ class Search:
         same_bucket = [F.col(f"anchor.{name}") == F.col(f"point.{name}") for name in keys]
         return probes.hint(self._strategy).alias("anchor").join(placed.alias("point"), same_bucket)
 
-    def _placed(self, points: DataFrame) -> DataFrame:
+    def placed(self, points: DataFrame) -> DataFrame:
+        """The points of the anchors' periods, with the `BUCKET` columns."""
         (grid, period), window = _buckets(self._reach), micros(self._reach.window)
         spans = [
             (F.timestamp_micros(F.lit(first - window)), F.timestamp_micros(F.lit(last + window)))
@@ -217,8 +219,22 @@ def _probes(anchors: DataFrame, reach: Reach) -> DataFrame:
     grid, period = _buckets(reach)
     clock, window = F.unix_micros("at"), micros(reach.window)
     periods = F.sequence(floor_divide(clock - window, period), floor_divide(clock + window, period))
-    around = grid.with_cells_around(anchors, math.degrees(reach.angle) + _SLACK_DEGREES, "_cell")
-    return around.withColumn("_period", F.explode(periods))
+    radius = math.degrees(reach.angle) + _SLACK_DEGREES
+    boxed = anchors.withColumn("_half_width", _half_width(F.col("lat"), radius))
+    return grid.with_cells_around(boxed, radius, "_cell").withColumn("_period", F.explode(periods))
+
+
+def _half_width(lat: Column, radius_degrees: float) -> Column:
+    """How many degrees of longitude a circle reaches to either side of its centre."""
+    widest = F.asin(F.least(math.sin(math.radians(radius_degrees)) / F.cos(F.radians(lat)), F.lit(1)))
+    return F.when(F.abs(lat) + radius_degrees < 90, F.degrees(widest)).otherwise(180)
+
+
+def _is_in_box(reach: Reach) -> Column:
+    """Whether the point is in the box around the anchor's circle. That spares most of a bucket the trigonometry."""
+    north, east = (F.abs(F.col(f"point.{name}") - F.col(f"anchor.{name}")) for name in ("lat", "lon"))
+    is_in_band = north <= math.degrees(reach.angle) + _SLACK_DEGREES
+    return is_in_band & (F.least(east, 360 - east) <= F.col("anchor._half_width"))
 
 
 def _split_crowded_buckets(probes: DataFrame, placed: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -8,7 +8,7 @@ skipped, which makes retries harmless. A table has one writer at a time.
 
 import json
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -128,6 +128,12 @@ class Table:
         written, retired = self.read_folders(new), self.read_folders(gone)
         return (written.exceptAll(retired), retired.exceptAll(written)) if gone else (written, retired)
 
+    def differences(self, since: int, until: int, columns: Sequence[str]) -> DataFrame:
+        """The distinct values of `columns` that came or went between two versions. Other columns are not read."""
+        written, retired = (self.read_folders(folders).select(*columns) for folders in self.turnover(since, until))
+        signed = written.withColumn("_sign", F.lit(1)).union(retired.withColumn("_sign", F.lit(-1)))
+        return signed.groupBy(*columns).agg(F.sum("_sign").alias("_sign")).where(F.col("_sign") != 0).drop("_sign")
+
     def news_for(self, reader: "Table") -> tuple[DataFrame, Mark]:
         """The rows added since another table last took some, and the mark with which it is to take them."""
         mark = Mark(self.name, self.version())

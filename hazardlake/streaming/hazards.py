@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlake.functions.columns import union_all, zero_if_null
+from hazardlake.functions.times import EVENT_DAY
 from hazardlake.operators.concurrency import run_together
 from hazardlake.operators.dedup import greatest_per_key
 from hazardlake.operators.nearby import summarise_nearby
@@ -70,7 +71,8 @@ def refresh_hazards(lake: Lake, min_magnitude: float, reaches: Mapping[str, Reac
     if (seen := gold.progress(mark.writer)) is None:
         gold.replace(counted(hazards), mark)
         return
-    disturbed = vessels_near(hazards, checkpoint(union_all(positions.changes(seen, mark.number)))).select(_HAZARD)
+    moves = positions.differences(seen, mark.number, [*POSITIONS.key, "lat", "lon", EVENT_DAY])
+    disturbed = vessels_near(hazards, checkpoint(moves)).select(_HAZARD)
     unchanged = gold.read().drop("vessel_count").intersect(hazards).join(disturbed.distinct(), _HAZARD, "anti")
     settled = checkpoint(gold.read().join(unchanged, _HAZARD, "semi"))
     gold.replace(counted(hazards.join(settled, _HAZARD, "anti")).unionByName(settled), mark)

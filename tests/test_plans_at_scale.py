@@ -22,7 +22,7 @@ from hazardlake.plans.silver.fires import merge_detections, read_detections
 from hazardlake.sources.inputs import read_input
 from hazardlake.sources.lake import Lake
 from hazardlake.streaming.messages import timely_rows_of
-from tests.support import tuples
+from tests.support import frame, tuples
 
 ROWS = 120_000
 
@@ -218,3 +218,30 @@ def test_a_large_increment_with_few_corrections_leaves_the_stored_rows_unshuffle
     merge.upsert(table, rows(990, 2), ["id"], lambda both: both.groupBy("id").agg(F.max("version").alias("version")))
     assert sorted(tuples(table.read())) == [(key, 1 if key < 990 else 2) for key in range(1990)]
     assert joins == ["BroadcastHashJoin"]
+
+
+def test_a_crowd_of_anchors_sends_only_its_large_groups_of_points_through_the_tree(spark, monkeypatch):
+    def crowd(count, lat):
+        place = F.lit(lat).alias("lat"), F.lit(0.5).alias("lon")
+        return spark.range(count, numPartitions=1).select("id", *place, F.timestamp_seconds("id").alias("at"))
+
+    summed, summaries = set(), nearby._summaries
+
+    def counting(points, path):
+        summed.add(points.count())
+        return summaries(points, path)
+
+    monkeypatch.setattr(nearby, "_summaries", counting)
+    ferry, distant_ferry = (crowd(200, lat).withColumn("id", F.lit(-1)) for lat in (0.5, 40.5))
+    points = ferry.union(distant_ferry).union(crowd(50, 0.5)).withColumnRenamed("id", "vessel")
+    found = nearby.summarise_nearby(crowd(150, 0.5).union(crowd(1, 40.5)), points, Reach(100, timedelta(hours=1)))
+    assert found.agg(F.sum("point_count")).first()[0] == 150 * 250 + 200
+    assert summed == {200}
+
+
+def test_differences_between_versions_ignore_the_other_columns(spark, lake):
+    table = lake.table("silver", "rows")
+    for rows in ([(1, 1.0, "a"), (2, 2.0, "b"), (3, 3.0, "c")], [(1, 1.0, "renamed"), (2, 2.5, "b"), (4, None, "d")]):
+        table.replace(frame(spark, "key int, lat double, name string", rows))
+    assert tuples(table.differences(1, 2, ["key", "lat"])) == [(2, 2.0), (2, 2.5), (3, 3.0), (4, None)]
+    assert table.differences(2, 2, ["key", "lat"]).isEmpty()
