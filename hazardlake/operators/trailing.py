@@ -13,6 +13,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazardlake.functions.columns import with_computed
 from hazardlake.functions.times import floor_divide, hours_between, micros, time_bucket
 
 # Builds one summary from aggregates of a value, passing each through the function it is given.
@@ -44,12 +45,13 @@ def with_baseline(
     count, mean = baseline["count"], baseline["mean"]
     score = F.try_divide(F.col(value) - mean, F.sqrt(F.try_divide(baseline["squares"], count - 1)))
     is_usable = (count >= min_points) & (baseline["least"] < baseline["greatest"])
-    return rows.select(
-        *frame.columns,
-        count.alias("baseline_count"),
-        F.when(count > 0, mean).alias("baseline_mean"),
-        F.when(is_usable, F.when(F.abs(score) < _Z_NOISE, 0.0).otherwise(score)).alias("z_score"),
-    )
+    # A filter on the score would otherwise copy all the merging into the join, in a method too large for the JIT.
+    return with_computed(
+        rows.select(*frame.columns, baseline),
+        baseline_count=count,
+        baseline_mean=F.when(count > 0, mean),
+        z_score=F.when(is_usable, F.when(F.abs(score) < _Z_NOISE, 0.0).otherwise(score)),
+    ).drop("_trailing")
 
 
 def with_rate_of_change(

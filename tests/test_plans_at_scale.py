@@ -245,3 +245,12 @@ def test_differences_between_versions_ignore_the_other_columns(spark, lake):
         table.replace(frame(spark, "key int, lat double, name string", rows))
     assert tuples(table.differences(1, 2, ["key", "lat"])) == [(2, 2.0), (2, 2.5), (3, 3.0), (4, None)]
     assert table.differences(2, 2, ["key", "lat"]).isEmpty()
+
+
+def test_a_filter_on_the_score_leaves_the_baseline_small_enough_to_be_compiled(one_hot_key, capsys):
+    scored = with_baseline(one_hot_key.where("value > 0.99"), ["key"], "at", "value", timedelta(days=7))
+    strays = scored.where(F.round(F.abs("z_score"), 6) >= 1)
+    assert strays.toArrow().num_rows > 0
+    strays.explain("codegen")
+    # The JVM only ever interprets a method of more than 8000 bytes.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
