@@ -109,12 +109,10 @@ def find_runs(
         labels.alias("_labels"),
         *(value.alias(name) for name, value in maxima.items()),
     )
-    greatest = [F.max(name).alias(name) for name in maxima]
-    pieces = _runs_inside_slices(rows, keys, max_gap, greatest)
+    pieces = _runs_inside_slices(rows, keys, max_gap, list(maxima))
     at_edge = F.col("_opens_slice") | F.col("next_at").isNull()
     pieces = pieces.withColumn("_lane", _lane(at_edge, F.col("_slice")))
-    runs = _stitch_runs(pieces, [*keys, "_lane"], max_gap, greatest)
-    return runs.where(F.isnotnull("label")).drop("_lane")
+    return _stitch_runs(pieces, [*keys, "_lane"], max_gap, list(maxima)).drop("_lane")
 
 
 def _lane(at_edge: Column, slice_no: Column) -> Column:
@@ -127,56 +125,45 @@ def _follows_closely(earlier: Column, later: Column, max_gap: timedelta | None)
 
 
 def _runs_inside_slices(
-    rows: DataFrame, keys: Sequence[str], max_gap: timedelta | None, greatest: list[Column]
+    rows: DataFrame, keys: Sequence[str], max_gap: timedelta | None, maxima: Sequence[str]
 ) -> DataFrame:
     in_slice = Window.partitionBy(*keys, "_slice").orderBy("_at")
-    neighbours = {
-        "_labels_before": F.lag("_labels").over(in_slice),
-        "_before": F.lag("_at").over(in_slice),
-        "_after": F.lead("_at").over(in_slice),
-    }
-    goes_on = F.array_contains("_labels_before", F.col("label")) & _follows_closely(
-        F.col("_before"), F.col("_at"), max_gap
-    )
-    with_label = Window.partitionBy(*keys, "_slice", "label").orderBy("_at")
-    return (
-        rows.withColumns(neighbours)
-        # Rows without a label stay for now: they are what separates runs in neighbouring slices.
-        .withColumn("label", F.explode_outer("_labels"))
-        .withColumn("_piece", F.count_if(~holds(goes_on)).over(with_label))
-        .groupBy(*keys, "_slice", "label", "_piece")
-        .agg(
-            F.min("_at").alias("first_at"),
-            F.max("_at").alias("last_at"),
-            F.max_by("_after", "_at").alias("next_at"),
-            F.count("*").alias("row_count"),
-            F.bool_or(F.col("_before").isNull()).alias("_opens_slice"),
-            *greatest,
-        )
-    )
+    neighbours = {"next_at": F.lead("_at").over(in_slice), "_opens_slice": F.lag("_at").over(in_slice).isNull()}
+    alone = {"first_at": F.col("_at"), "last_at": F.col("_at"), "row_count": F.lit(1)}
+    # Rows without a label stay for now: they are what separates runs in neighbouring slices.
+    pieces = rows.withColumns(neighbours | alone).withColumn("label", F.explode_outer("_labels"))
+    return _join_pieces(pieces, [*keys, "_slice"], max_gap, ["_opens_slice", *maxima])
 
 
-def _stitch_runs(
-    pieces: DataFrame, keys: Sequence[str], max_gap: timedelta | None, greatest: list[Column]
-) -> DataFrame:
-    of_key = Window.partitionBy(*keys)
-    next_slice = of_key.orderBy("_slice_no").rangeBetween(1, 1)
-    with_label = Window.partitionBy(*keys, "label").orderBy("first_at")
-    goes_on = (F.lag("next_at").over(with_label) == F.col("first_at")) & _follows_closely(
-        F.lag("last_at").over(with_label), F.col("first_at"), max_gap
-    )
-    return (
-        pieces.withColumn("_slice_no", F.dense_rank().over(of_key.orderBy("_slice")))
-        .withColumn("next_at", F.coalesce("next_at", F.min("first_at").over(next_slice)))
-        .withColumn("_starts_run", ~holds(goes_on))
-        .withColumn("_run", F.count_if("_starts_run").over(with_label))
-        .groupBy(*keys, "label", "_run")
-        .agg(
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.max_by("next_at", "last_at").alias("next_at"),
-            F.sum("row_count").alias("row_count"),
-            *greatest,
-        )
-        .drop("_run")
-    )
+def _stitch_runs(pieces: DataFrame, keys: Sequence[str], max_gap: timedelta | None, maxima: Sequence[str]) -> DataFrame:
+    later_slices = Window.partitionBy(*keys).orderBy(F.desc("_slice")).rangeBetween(Window.unboundedPreceding, -1)
+    linked = pieces.withColumn("next_at", F.coalesce("next_at", F.min("first_at").over(later_slices)))
+    return _join_pieces(linked.where(F.isnotnull("label")), keys, max_gap, maxima)
+
+
+def _join_pieces(pieces: DataFrame, keys: Sequence[str], max_gap: timedelta | None, maxima: Sequence[str]) -> DataFrame:
+    """Make one of a label's pieces that follow each other directly.
+
+    There may be nearly as many runs as rows, too many to group in memory. So a run's figures are read off running
+    aggregates at its last piece, all in the same sort order.
+    """
+    in_order = Window.partitionBy(*keys, "label").orderBy("first_at")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    first_at, last_at, next_at = F.col("first_at"), F.col("last_at"), F.col("next_at")
+
+    def breaks(last: Column, following: Column, first: Column) -> Column:
+        return ~holds((following == first) & _follows_closely(last, first, max_gap))
+
+    def at_start(rising: Column) -> Column:
+        return F.max(F.when(F.col("_starts"), rising)).over(so_far)
+
+    borders = {
+        "_starts": breaks(F.lag(last_at).over(in_order), F.lag(next_at).over(in_order), first_at),
+        "_ends": breaks(last_at, next_at, F.lead(first_at).over(in_order)),
+        "_rows": F.sum("row_count").over(so_far),
+    }
+    starts = {"_since": at_start(first_at), "_rows_before": at_start(F.col("_rows") - F.col("row_count"))}
+    greatest = {name: F.max(F.struct("_since", name)).over(so_far)[name] for name in maxima}
+    ends = pieces.withColumns(borders).withColumns(starts).withColumns(greatest).where("_ends")
+    row_count = (F.col("_rows") - F.col("_rows_before")).alias("row_count")
+    return ends.select(*keys, "label", F.col("_since").alias("first_at"), last_at, next_at, row_count, *maxima)

@@ -12,7 +12,7 @@ from hazardlake.operators import lookups, merge, nearby
 from hazardlake.operators.lookups import skew_safe
 from hazardlake.operators.proximity import Reach, proximity_join
 from hazardlake.operators.rules import with_lowest_ceilings
-from hazardlake.operators.timelines import with_previous, with_row_number
+from hazardlake.operators.timelines import find_runs, with_previous, with_row_number
 from hazardlake.operators.trailing import with_baseline, with_rate_of_change
 from hazardlake.plans.gold.stars import publish_vessel_star
 from hazardlake.plans.gold.stations import read_rules_and_regions
@@ -254,3 +254,10 @@ def test_a_filter_on_the_score_leaves_the_baseline_small_enough_to_be_compiled(o
     strays.explain("codegen")
     # The JVM only ever interprets a method of more than 8000 bytes.
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
+def test_a_task_that_finds_runs_holds_its_rows_at_most_twice(one_hot_key):
+    runs = find_runs(one_hot_key, ["key"], "at", F.array(F.lit(1)))
+    stages = final_plan(runs).split("Exchange ")
+    assert max(len(re.findall(r"Sort \[|Aggregate\(", stage)) for stage in stages) == 2
+    assert runs.toArrow()["row_count"].to_pylist() == [ROWS]
