@@ -1,5 +1,8 @@
 """The input tables and their fixed schemas. Nothing is inferred."""
 
+from contextlib import suppress
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # The header of the fire source's CSV files, in order.
@@ -85,6 +88,8 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     # So a sibling session makes this one, and the union hands it over.
     sibling = spark.newSession()
     for setting, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
-        sibling.conf.set(setting, value)
+        # A session may list settings of the whole application, such as its memory, which no session can change.
+        with suppress(AnalysisException):
+            sibling.conf.set(setting, value)
     sibling.conf.set("spark.sql.parquet.columnarReaderBatchSize", _ROWS_AT_ONCE[name])
     return scan(spark).limit(0).union(scan(sibling))
